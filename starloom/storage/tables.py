@@ -40,8 +40,11 @@ class BatchTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never finished. They can go when no job uses the table."""
-        used = {folder.partition("/")[0] for folder in self._folders()}
-        return [self._path(name) for name in list_names(self.spark, f"{self.root}/data") if name not in used]
+        used = set(self._folders())
+        parents = {folder.partition("/")[0] for folder in used}
+        stored = list_names(self.spark, f"{self.root}/data")
+        found = (folder for name in stored for folder in (self._parts(name) if name in parents else [name]))
+        return [self._path(folder) for folder in found if folder not in used]
 
     def _folders(self) -> list[str]:
         return self._journal.last().get("folders", [])
@@ -67,6 +70,9 @@ class BatchTable:
         folder = f"{batch}-{uuid.uuid4().hex}"
         layout = [self.partition_by] if self.partition_by else []
         write_table(rows.to(self.schema), self._path(folder), layout, rebalance=False)
+        return self._parts(folder)
+
+    def _parts(self, folder: str) -> list[str]:
         if not self.partition_by:
             return [folder]
         return [f"{folder}/{name}" for name in list_names(self.spark, self._path(folder)) if "=" in name]
