@@ -1,29 +1,50 @@
-"""Settings of a refresh, so that one job runs in any environment without a change of code."""
+"""Settings of the jobs, so that they run in any environment without a change of code."""
 
 import json
+import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
+from importlib.resources import files
 from pathlib import Path
 from typing import Any
 
 from starloom.operators.dimensions import DimensionSpec
+from starloom.plans.facts import CUSTOMER_MATCHES
+from starloom.quality.rules import AcceptedValues, Rule, rules_from_config
+from starloom.sources.csv import BINDINGS
+from starloom.sources.parquet import table_name
 
 SOURCE_FORMATS = ("csv", "zip", "parquet", "csv_table", "zip_table")
-CUSTOMER_MATCHES = ("address", "person")
 
-# The statuses that an order may have.
-ACCEPTED_ORDER_STATUS = (
-    "delivered",
-    "shipped",
-    "canceled",
-    "invoiced",
-    "processing",
-    "unavailable",
-    "approved",
-    "created",
-)
+_CHOICES = {"source_format": SOURCE_FORMATS, "bind": BINDINGS, "customer_match": CUSTOMER_MATCHES}
+_DEFAULTS = tomllib.loads((files("starloom") / "defaults.toml").read_text(encoding="utf-8"))
 
-_SECTIONS = ("data", "model", "data_quality", "report")
+
+@dataclass(frozen=True)
+class QualityConfig:
+    """What the sources are checked against.
+
+    Attributes:
+        accepted_order_status: The statuses that an order may have.
+        rules: Keys, references and any further rules. Sources are named ``shop_<source>``.
+    """
+
+    accepted_order_status: Sequence[str]
+    rules: Sequence[Rule] = ()
+
+    @classmethod
+    def from_mapping(cls, section: Mapping[str, Any] | None = None) -> "QualityConfig":
+        """Read a ``data_quality`` section. What it leaves out is taken from ``defaults.toml``."""
+        values = _known_settings(cls, {**_DEFAULTS["data_quality"], **(section or {})})
+        return cls(values["accepted_order_status"], rules_from_config(values["rules"]))
+
+    def status_rule(self) -> AcceptedValues:
+        """The rule that the accepted statuses stand for."""
+        return AcceptedValues(table_name("orders"), ["order_status"], values=self.accepted_order_status)
+
+    def all_rules(self) -> list[Rule]:
+        """The listed rules, then the one for the order status."""
+        return [*self.rules, self.status_rule()]
 
 
 @dataclass(frozen=True)
@@ -42,9 +63,9 @@ class RefreshConfig:
         customer_match: ``address`` ties a sale to the ordering account's address. ``person`` ties it
             to every address of that person, which counts the sale once per address.
         dimensions: Further dimensions to store beside the five built-in ones.
-        validate: Whether to check the stored model before it is released to readers.
-        accepted_order_status: The statuses that pass validation.
-        rules: Quality rules for the sources, as ``quality.rules.rules_from_config`` reads them.
+        partition_fact_by_day: Whether the fact gets a folder per ``date_key``, so that a report on
+            some days reads only those. It pays once a day fills a file.
+        quality: If set, the stored model and the sources are checked before the model is released.
         year, top: The year and the length of the category report.
     """
 
@@ -57,27 +78,25 @@ class RefreshConfig:
     profiling_path: str | None = None
     customer_match: str = "address"
     dimensions: Sequence[DimensionSpec] = ()
-    validate: bool = False
-    accepted_order_status: Sequence[str] = ACCEPTED_ORDER_STATUS
-    rules: Sequence[Mapping[str, Any]] = ()
+    partition_fact_by_day: bool = False
+    quality: QualityConfig | None = None
     year: int = 2018
     top: int = 10
 
     def __post_init__(self):
-        for name, allowed in (("source_format", SOURCE_FORMATS), ("customer_match", CUSTOMER_MATCHES)):
+        for name, allowed in _CHOICES.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> "RefreshConfig":
-        """Read the sections ``data``, ``model``, ``data_quality`` and ``report``.
-
-        An unknown key in one of them is an error, since it is most likely a misspelled setting.
-        """
-        values = {name: value for section in _SECTIONS for name, value in (settings.get(section) or {}).items()}
-        if unknown := sorted(values.keys() - cls.__dataclass_fields__.keys()):
-            raise ValueError(f"unknown settings: {', '.join(unknown)}")
+        """Read the sections ``data``, ``model`` and ``report``. A ``data_quality`` section turns checks on."""
+        values = {}
+        for section in ("data", "model", "report"):
+            values |= _known_settings(cls, settings.get(section) or {})
         values["dimensions"] = tuple(DimensionSpec(**spec) for spec in values.get("dimensions", ()))
+        if "data_quality" in settings:
+            values["quality"] = QualityConfig.from_mapping(settings["data_quality"])
         return cls(**values)
 
     def file_of(self, source: str) -> str:
@@ -86,12 +105,21 @@ class RefreshConfig:
 
 
 def read_settings(path: str) -> dict[str, Any]:
-    """The settings in a JSON file, or in a YAML file if PyYAML is installed."""
+    """The settings in a JSON or TOML file, or in a YAML file if PyYAML is installed."""
     text = Path(path).read_text(encoding="utf-8")
     if path.endswith(".json"):
         return json.loads(text)
+    if path.endswith(".toml"):
+        return tomllib.loads(text)
     try:
         import yaml
     except ImportError as error:
-        raise RuntimeError(f"reading {path} needs PyYAML; a .json file works without it") from error
+        raise RuntimeError(f"reading {path} needs PyYAML; a .json or .toml file works without it") from error
     return yaml.safe_load(text)
+
+
+def _known_settings(config: type, values: Mapping[str, Any]) -> Mapping[str, Any]:
+    """Refuse an unknown key, since it is most likely a misspelled setting."""
+    if unknown := sorted(values.keys() - {setting.name for setting in fields(config)}):
+        raise ValueError(f"unknown settings: {', '.join(unknown)}")
+    return values

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from starloom.functions.text import quoted
 
 
-def encode_tuple(columns: Sequence[str]) -> Column:
-    """Text that is equal for two rows exactly when all the columns are, nulls included.
+def tuple_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns that is the same in every run.
 
-    Each value is written as ``<length>:<value>`` and a null as ``~``, so neither a separator
-    inside a value nor the place of a null can make two tuples look alike.
+    Spark's hash skips nulls and so can't tell ``('a', null)`` from ``(null, 'a')``. Each value is
+    therefore preceded by whether it is null.
     """
-    texts = (f"string({quoted(name)})" for name in columns)
-    return F.concat_ws("|", *(F.expr(f"coalesce(length({t}) || ':' || {t}, '~')") for t in texts))
+    return F.expr(f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in map(quoted, columns))})")
 
 
-def tuple_hash(columns: Sequence[str], hex_digits: int = 15) -> Column:
-    """A non-negative number from the MD5 of the encoded tuple, which any SQL engine can recompute."""
-    digest = F.md5(encode_tuple(columns))
-    return F.conv(F.substring(digest, 1, hex_digits), 16, 10).cast("bigint")
+def any_null(columns: Sequence[str]) -> Column:
+    """True where at least one of the columns is null."""
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))

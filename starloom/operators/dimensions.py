@@ -3,13 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import tuple_hash
-from starloom.operators.joins import lookup, skew_join, without_match
+from starloom.functions.text import quoted
+from starloom.operators.joins import lookup, skew_join
 from starloom.operators.rows import as_expression, project
 
+# Of a key's 63 bits. The other three tell up to eight members with one hash apart.
+_HASH_BITS = 60
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -25,31 +29,18 @@ class DimensionSpec:
 
 
 def with_surrogate_key(
-    members: DataFrame,
-    key: str,
-    grain: Sequence[str] | None = None,
-    taken: DataFrame | None = None,
-    hex_digits: int = 15,
+    rows: DataFrame, key: str, grain: Sequence[str] | None = None, hash_bits: int = _HASH_BITS
 ) -> DataFrame:
-    """Give rows that differ in ``grain`` (all columns by default) a unique 64-bit ``key``.
+    """The distinct rows, each with a unique, non-negative 64-bit ``key``, in one shuffle.
 
-    The high bits are a hash of the grain, so a member gets the same key in every run, on any
-    partitioning and after a lost executor. Among billions of members a few hashes will collide, so
-    the low bits number the members that share one. Keys in ``taken`` are not handed out again.
+    The high bits are a hash of the ``grain`` (all columns by default), so a member gets the same key
+    in every run, on any partitioning and after a lost executor. Among billions of members a few
+    hashes will collide, so the low bits number the members that share one. Only those are gathered
+    into one row: copies of a member collapse before the shuffle.
     """
-    grain = list(grain or members.columns)
-    spare_bits = 63 - 4 * hex_digits
-    hashed = members.withColumn("_first_key", F.shiftleft(tuple_hash(grain, hex_digits), spare_bits))
-    place = F.row_number().over(Window.partitionBy("_first_key").orderBy(*grain)) - 1
-    if taken is not None:
-        slot = F.shiftleft(F.shiftright(key, spare_bits), spare_bits).alias("_first_key")
-        hashed = skew_join(hashed, taken.groupBy(slot).agg(F.max(key).alias("_last_key")), "_first_key", "left")
-        place += F.expr("coalesce(_last_key - _first_key + 1, 0)")
-    numbered = hashed.withColumn("_place", place).withColumn(
-        key,
-        F.expr(f"if(_place < {2**spare_bits}, _first_key + _place, raise_error('too many members share a hash'))"),
-    )
-    return numbered.select(*members.columns, key)
+    member = F.struct(*map(quoted, rows.columns))
+    slots = rows.groupBy(_slot(grain or rows.columns, hash_bits)).agg(F.collect_set(member).alias("members"))
+    return _number_members(slots.withColumn("taken", F.lit(0)), key, hash_bits)
 
 
 def dimension_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -59,13 +50,31 @@ def dimension_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def build_dimension(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One keyed row per member."""
-    return with_surrogate_key(dimension_members(rows, spec), spec.key)
+    return with_surrogate_key(project(rows, spec.attributes), spec.key)
 
 
-def new_members(dimension: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+def new_members(dimension: DataFrame, rows: DataFrame, spec: DimensionSpec, hash_bits: int = _HASH_BITS) -> DataFrame:
     """The keyed members of ``rows`` that ``dimension`` lacks. Appending them changes no stored key."""
-    unseen = without_match(dimension_members(rows, spec), dimension, list(spec.attributes), nulls_match=True)
-    return with_surrogate_key(unseen, spec.key, taken=dimension)
+    both = dimension.unionByName(project(rows, spec.attributes), allowMissingColumns=True)
+    member, is_stored = F.struct(*map(quoted, spec.attributes)), F.isnotnull(spec.key)
+    slots = both.groupBy(_slot(list(spec.attributes), hash_bits)).agg(
+        F.array_except(F.collect_set(member), F.collect_set(F.when(is_stored, member))).alias("members"),
+        F.max(spec.key).alias("last_key"),
+    )
+    return _number_members(slots.withColumn("taken", F.expr("coalesce(last_key - slot + 1, 0)")), spec.key, hash_bits)
+
+
+def _slot(grain: Sequence[str], hash_bits: int) -> Column:
+    """The first of the keys that are reserved for a grain's hash."""
+    return F.shiftleft(F.shiftrightunsigned(tuple_hash(grain), 64 - hash_bits), 63 - hash_bits).alias("slot")
+
+
+def _number_members(slots: DataFrame, key: str, hash_bits: int) -> DataFrame:
+    """Give the ``members`` of each ``slot`` its keys after those that are ``taken``."""
+    room = 2 ** (63 - hash_bits)
+    numbered = slots.selectExpr("slot", "taken", "posexplode(sort_array(array_distinct(members))) AS (place, member)")
+    own_key = f"if(taken + place < {room}, slot + taken + place, raise_error('too many members share a hash'))"
+    return numbered.select("member.*", F.expr(own_key).alias(key))
 
 
 def attach_key(rows: DataFrame, dimension: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -14,6 +14,7 @@ from starloom.functions.text import NO_LABEL, normalize_label
 from starloom.operators.centroids import centroids
 from starloom.operators.dimensions import DimensionSpec, build_dimension
 from starloom.operators.joins import lookup
+from starloom.storage.workspace import work_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -61,6 +62,14 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
     return means.selectExpr("zip_prefix", "latitude", "longitude", f"coalesce(zip_prefix, {_NULL_ZIP_KEY}) AS geo_key")
 
 
+def known_zips(geolocation: DataFrame) -> DataFrame:
+    """The part of the geolocation dimension that ``locate`` needs, for jobs that don't store the rest.
+
+    Zips are few however many samples there are, so as a work table they save addresses a shuffle.
+    """
+    return work_table(dim_geolocation(geolocation).select("zip_prefix", "geo_key"), "known-zips")
+
+
 def locate(rows: DataFrame, zip_column: str, dim_geo: DataFrame) -> DataFrame:
     """Add ``zip_prefix`` and ``geo_key``, both null where the zip has no location sample."""
     return lookup(rows, dim_geo, {zip_column: "zip_prefix"}, ["zip_prefix", "geo_key"])
@@ -96,14 +105,17 @@ def dim_date(rows: DataFrame, timestamp: str = "order_purchase_timestamp") -> Da
     return described.withColumn("date_key", F.expr("year * 10000L + month * 100 + day"))
 
 
-def build_dimensions(sources: Tables, dim_geo: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All five dimensions by name, optionally around a geolocation dimension that is already stored."""
-    if dim_geo is None:
-        dim_geo = dim_geolocation(sources["geolocation"])
+def fact_dimensions(sources: Tables, dim_geo: DataFrame) -> dict[str, DataFrame]:
+    """The four dimensions that the fact points to, by name. Two of them point to ``dim_geo`` in turn."""
     return {
-        "dim_geolocation": dim_geo,
         "dim_customer": dim_customer(sources["customers"], dim_geo),
         "dim_product": dim_product(sources["products"], sources["translation"]),
         "dim_seller": dim_seller(sources["sellers"], dim_geo),
         "dim_date": dim_date(sources["orders"]),
     }
+
+
+def build_dimensions(sources: Tables) -> dict[str, DataFrame]:
+    """All five dimensions by name. Only the geolocation, which the others share, is computed at once."""
+    dim_geo = work_table(dim_geolocation(sources["geolocation"]), "dim-geolocation")
+    return {"dim_geolocation": dim_geo} | fact_dimensions(sources, dim_geo)

@@ -3,10 +3,9 @@
 Null keys never match, repeated source rows multiply, and orders of every status count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.config import CUSTOMER_MATCHES
 from starloom.functions.dates import event_date
 from starloom.operators.dimensions import attach_key, resolve_keys
 from starloom.operators.joins import flag_match, skew_join
@@ -14,6 +13,7 @@ from starloom.operators.rows import split_incomplete
 from starloom.plans.dimensions import CUSTOMER, Tables, build_dimensions, locate
 from starloom.plans.lines import priced_lines
 
+CUSTOMER_MATCHES = ("address", "person")
 FACT_KEYS = ("product_key", "customer_key", "seller_key", "date_key")
 FACT_COLUMNS = (*FACT_KEYS, "order_id", "price", "freight_value")
 
@@ -31,7 +31,7 @@ def in_role(dimension: DataFrame, role: str) -> DataFrame:
 
 def resolve_date_key(rows: DataFrame, timestamp: str, dim_date: DataFrame) -> DataFrame:
     """Add the date dimension's columns for the day of ``timestamp``; nulls if it has no such day."""
-    # One row per calendar day, so this side doesn't grow with the sales.
+    # Bounded by the calendar and not by the sales: at most 366 short rows a year.
     return rows.withColumn("purchase_date", event_date(timestamp)).join(F.broadcast(dim_date), "purchase_date", "left")
 
 
@@ -86,33 +86,40 @@ def fact_sales(sources: Tables, dimensions: Tables, customer_match: str = "addre
 
 
 def build_model(sources: Tables, customer_match: str = "address") -> dict[str, DataFrame]:
-    """The six model tables by name, as plans that nothing has computed or stored yet."""
+    """The six model tables by name, for questions that don't need them stored."""
     dimensions = build_dimensions(sources)
     return {**dimensions, "fact_sales": fact_sales(sources, dimensions, customer_match)}
 
 
-def rejected_lines(sources: Tables) -> DataFrame:
-    """The order lines that give no fact row, each once, with the first ``reason`` that applies."""
-    persons = sources["customers"].where("customer_unique_id IS NOT NULL")
-    orders = (
-        flag_match(sources["orders"], persons, "customer_id", "has_person")
-        .groupBy("order_id")
-        .agg(
-            F.expr("bool_or(has_person) AS has_customer"),
-            F.expr("bool_or(has_person AND order_purchase_timestamp IS NOT NULL) AS has_date"),
-        )
+def order_faults(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per order id, why none of its rows can give a fact row, as ``order_fault``; empty text if one can."""
+    fault = """CASE WHEN NOT bool_or(has_person) THEN 'no_customer'
+                    WHEN NOT bool_or(has_person AND order_purchase_timestamp IS NOT NULL) THEN 'no_date'
+                    ELSE '' END"""
+    flagged = flag_match(orders, customers.where("customer_unique_id IS NOT NULL"), "customer_id", "has_person")
+    return flagged.groupBy("order_id").agg(F.expr(fault).alias("order_fault"))
+
+
+def reject_reason(order_fault: Column, has_product: Column, has_seller: Column) -> Column:
+    """The first ``reason`` why a line gives no fact row, or null. A null ``order_fault`` means no order."""
+    return (
+        F.when(order_fault.isNull(), "no_order")
+        .when(order_fault != "", order_fault)
+        .when(~has_product, "no_product")
+        .when(~has_seller, "no_seller")
+        .when(F.isnull("price") | F.isnan("price"), "no_price")
+        .when(F.isnull("freight_value") | F.isnan("freight_value"), "no_freight")
+        .alias("reason")
     )
-    lines = skew_join(sources["order_items"], orders, "order_id", "left")
+
+
+def rejected_lines(sources: Tables) -> DataFrame:
+    """The order lines that give no fact row, each once, with its ``reason``."""
+    lines = flag_match(sources["order_items"], sources["sellers"], "seller_id", "has_seller")
     lines = flag_match(lines, sources["products"], "product_id", "has_product")
-    lines = flag_match(lines, sources["sellers"], "seller_id", "has_seller")
-    reason = """CASE WHEN has_customer IS NULL THEN 'no_order'
-                     WHEN NOT has_customer THEN 'no_customer'
-                     WHEN NOT has_date THEN 'no_date'
-                     WHEN NOT has_product THEN 'no_product'
-                     WHEN NOT has_seller THEN 'no_seller'
-                     WHEN price IS NULL OR isnan(price) THEN 'no_price'
-                     WHEN freight_value IS NULL OR isnan(freight_value) THEN 'no_freight' END"""
-    return lines.selectExpr(*sources["order_items"].columns, f"{reason} AS reason").where("reason IS NOT NULL")
+    lines = skew_join(lines, order_faults(sources["orders"], sources["customers"]), "order_id", "left")
+    reason = reject_reason(F.col("order_fault"), F.col("has_product"), F.col("has_seller"))
+    return lines.select(*sources["order_items"].columns, reason).where("reason IS NOT NULL")
 
 
 def fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:

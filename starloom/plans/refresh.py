@@ -6,8 +6,7 @@ that stopped needs no clean-up: it is simply started again.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +15,21 @@ from pyspark.sql.types import StructType
 from starloom.config import RefreshConfig
 from starloom.operators.dimensions import DimensionSpec, build_dimension
 from starloom.operators.rows import row_counts
-from starloom.plans.dimensions import Tables, dim_customer, dim_date, dim_geolocation, dim_product, dim_seller
+from starloom.plans.dimensions import DIMENSION_KEYS, Tables, dim_geolocation, fact_dimensions
 from starloom.plans.facts import fact_sales
 from starloom.plans.reports import top_categories
 from starloom.plans.validation import validate_model
 from starloom.quality.profile_store import new_run_id, save_profile
 from starloom.quality.profiles import estimate_profile
-from starloom.quality.rules import rules_from_config
 from starloom.sources.catalog import load_sources
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.files import Journal
-from starloom.storage.sinks import write_tables
+from starloom.storage.sinks import side_by_side, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
+StepListener = Callable[[str], None]
+
 
 class UnfinishedModelError(RuntimeError):
     """The last refresh is still running or has failed, so the stored tables may disagree."""
@@ -37,10 +37,19 @@ class UnfinishedModelError(RuntimeError):
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The stored ``model``, its category ``report``, and the ``checks`` and ``profile`` if configured."""
+    """What a refresh stored and found.
+
+    Attributes:
+        run_id: Names this run in the journal and among the saved profiles.
+        model: Scans of the stored tables, by name.
+        dimension_rows: The number of rows of each dimension.
+        report: The categories with the most revenue.
+        checks, profile: The report of the checks and the saved profile, where they are configured.
+    """
 
     run_id: str
     model: dict[str, DataFrame]
+    dimension_rows: dict[str, int]
     report: DataFrame
     checks: DataFrame | None
     profile: DataFrame | None
@@ -56,27 +65,23 @@ def refresh(
     return refresh_from(load_sources(spark, config, schemas), config)
 
 
-def refresh_from(
-    sources: Tables, config: RefreshConfig, on_step: Callable[[str], None] = lambda step: None
-) -> RefreshResult:
-    """Rebuild the model from sources that are already loaded.
+def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener = lambda step: None) -> RefreshResult:
+    """Rebuild the model from sources that are already loaded, and record the outcome in the journal.
 
     ``on_step`` hears of ``dimensions`` and ``fact`` once they are stored, and may raise to stop the run.
     """
-    rules = rules_from_config(config.rules)
-    run_id = new_run_id()
-    with _journaled(sources["orders"].sparkSession, config.output_path, run_id) as model:
-        model.update(store_dimensions(sources, config.output_path, config.dimensions))
-        if log.isEnabledFor(logging.INFO):
-            for name, count in row_counts(model).collect():
-                log.info("Stored %s with %d rows", name, count)
-        on_step("dimensions")
-        fact = fact_sales(sources, model, config.customer_match)
-        model.update(write_tables({"fact_sales": fact}, config.output_path))
-        on_step("fact")
-        checks = validate_model(model, sources, config.accepted_order_status, rules) if config.validate else None
-    profile = save_profile(estimate_profile(model), config.profiling_path, run_id) if config.profiling_path else None
-    return RefreshResult(run_id, model, top_categories(model, config.year, config.top), checks, profile)
+    journal, run_id = _journal(sources["orders"].sparkSession, config.output_path), new_run_id()
+    journal.add({"run_id": run_id, "state": "running"})
+    try:
+        model, dimension_rows = _store_model(sources, config, on_step)
+        checks, profile = _inspect_model(model, sources, config, run_id)
+    except Exception as error:
+        log.error("Refresh %s of %s failed: %s", run_id, config.output_path, error)
+        journal.add({"run_id": run_id, "state": "failed", "error": str(error)})
+        raise
+    schemas = {name: table.schema.toDDL() for name, table in model.items()}
+    journal.add({"run_id": run_id, "state": "complete", "tables": schemas, "dimension_rows": dimension_rows})
+    return RefreshResult(run_id, model, dimension_rows, top_categories(model, config.year, config.top), checks, profile)
 
 
 def store_dimensions(sources: Tables, root: str, extra: Sequence[DimensionSpec] = ()) -> dict[str, DataFrame]:
@@ -85,18 +90,9 @@ def store_dimensions(sources: Tables, root: str, extra: Sequence[DimensionSpec]
     Whatever is built from those scans has the keys that were stored, computes no dimension twice,
     and lets Spark choose its joins from real file sizes.
     """
-    independent = {
-        "dim_geolocation": dim_geolocation(sources["geolocation"]),
-        "dim_product": dim_product(sources["products"], sources["translation"]),
-        "dim_date": dim_date(sources["orders"]),
-        **{spec.name: build_dimension(sources[spec.source], spec) for spec in extra},
-    }
-    stored = write_tables(independent, root)
-    located = {
-        "dim_customer": dim_customer(sources["customers"], stored["dim_geolocation"]),
-        "dim_seller": dim_seller(sources["sellers"], stored["dim_geolocation"]),
-    }
-    return stored | write_tables(located, root)
+    dim_geo = write_table(dim_geolocation(sources["geolocation"]), f"{root}/dim_geolocation")
+    declared = {spec.name: build_dimension(sources[spec.source], spec) for spec in extra}
+    return {"dim_geolocation": dim_geo} | write_tables(fact_dimensions(sources, dim_geo) | declared, root)
 
 
 def refresh_status(spark: SparkSession, root: str) -> dict:
@@ -116,17 +112,32 @@ def _journal(spark: SparkSession, root: str) -> Journal:
     return Journal(spark, f"{root}/refreshes")
 
 
-@contextmanager
-def _journaled(spark: SparkSession, root: str, run_id: str) -> Iterator[dict[str, DataFrame]]:
-    """Record the start and the outcome of a refresh, which puts its tables into the yielded mapping."""
-    journal = _journal(spark, root)
-    journal.add({"run_id": run_id, "state": "running"})
-    model: dict[str, DataFrame] = {}
-    try:
-        yield model
-    except Exception as error:
-        log.error("Refresh %s of %s failed: %s", run_id, root, error)
-        journal.add({"run_id": run_id, "state": "failed", "error": str(error)})
-        raise
-    schemas = {name: table.schema.toDDL() for name, table in model.items()}
-    journal.add({"run_id": run_id, "state": "complete", "tables": schemas})
+def _store_model(
+    sources: Tables, config: RefreshConfig, on_step: StepListener
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Write the dimensions and then the fact. Returns their scans and the dimensions' row counts."""
+    model = store_dimensions(sources, config.output_path, config.dimensions)
+    dimension_rows = dict(sorted(row_counts(model).collect()))
+    for name, count in dimension_rows.items():
+        log.info("Stored %s with %d rows", name, count)
+    on_step("dimensions")
+    fact = fact_sales(sources, model, config.customer_match)
+    layout = ["date_key"] if config.partition_fact_by_day else []
+    model["fact_sales"] = write_table(fact, f"{config.output_path}/fact_sales", layout)
+    on_step("fact")
+    return model, dimension_rows
+
+
+def _inspect_model(model: Tables, sources: Tables, config: RefreshConfig, run_id: str) -> list[DataFrame | None]:
+    """The report of the checks and the saved profile; ``None`` for what is not configured."""
+
+    def check() -> DataFrame | None:
+        return validate_model(model, sources, config.quality.all_rules()) if config.quality else None
+
+    def profile() -> DataFrame | None:
+        if not config.profiling_path:
+            return None
+        keys = [*DIMENSION_KEYS.values(), *(spec.key for spec in config.dimensions)]
+        return save_profile(estimate_profile(model, identifiers=keys), config.profiling_path, run_id)
+
+    return side_by_side(model["fact_sales"].sparkSession, check, profile)

@@ -8,35 +8,29 @@ from pyspark.sql import functions as F
 from starloom.plans.dimensions import BUSINESS_KEYS, DIMENSION_KEYS, Tables
 from starloom.plans.facts import FACT_KEYS
 from starloom.quality.checks import run_checks
-from starloom.quality.rules import AcceptedValues, PrimaryKey, References, Rule
-from starloom.sources.parquet import by_table_name, table_name
+from starloom.quality.rules import PrimaryKey, References, Rule
+from starloom.sources.parquet import by_table_name
 from starloom.storage.workspace import checkpointed
 
+# Sound surrogate keys, fact keys that resolve, and unique business keys.
+MODEL_RULES = (
+    *(PrimaryKey(table, [key], name="surrogate_key") for table, key in DIMENSION_KEYS.items()),
+    *(References("fact_sales", [key], parent=table) for table, key in DIMENSION_KEYS.items() if key in FACT_KEYS),
+    *(PrimaryKey(table, [key], name="business_key") for table, key in BUSINESS_KEYS.items()),
+)
+
 
 class InvalidModelError(RuntimeError):
     """The stored keys are broken, so joins over the model would give wrong answers."""
 
 
-def model_rules(accepted_statuses: Sequence[str]) -> list[Rule]:
-    """Sound surrogate keys, fact keys that resolve, unique business keys and known order statuses."""
-    return [
-        *(PrimaryKey(table, [key], name="surrogate_key") for table, key in DIMENSION_KEYS.items()),
-        *(References("fact_sales", [key], parent=table) for table, key in DIMENSION_KEYS.items() if key in FACT_KEYS),
-        *(PrimaryKey(table, [key], name="business_key") for table, key in BUSINESS_KEYS.items()),
-        AcceptedValues(table_name("orders"), ["order_status"], values=accepted_statuses),
-    ]
-
-
-def validate_model(
-    model: Tables, sources: Tables, accepted_statuses: Sequence[str], more_rules: Sequence[Rule] = ()
-) -> DataFrame:
-    """Run the model's rules and return their report, as ``quality.checks.run_checks`` lays it out.
+def validate_model(model: Tables, sources: Tables, source_rules: Sequence[Rule] = ()) -> DataFrame:
+    """Run the model's rules and those of the sources, and return the report of ``run_checks``.
 
     Faults inherited from the sources are only reported. A broken surrogate key or fact key is the
     model's own fault and raises ``InvalidModelError``.
     """
-    rules = [*model_rules(accepted_statuses), *more_rules]
-    report = checkpointed(run_checks({**by_table_name(sources), **model}, rules))
+    report = checkpointed(run_checks({**by_table_name(sources), **model}, [*MODEL_RULES, *source_rules]))
     is_structural = "check_name = 'surrogate_key' OR (check_name = 'references' AND table_name = 'fact_sales')"
     if broken := report.where(f"NOT passed AND ({is_structural})").collect():
         faults = (f"{row.check_name} of {row.table_name}.{row.column_names}: {row.failed_rows} rows" for row in broken)

@@ -12,7 +12,7 @@ from starloom.functions.numbers import line_total
 from starloom.operators.dimensions import dimension_members
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import split_incomplete
-from starloom.plans.dimensions import CUSTOMER, PRODUCT, SELLER, Tables, categorize, dim_geolocation, locate
+from starloom.plans.dimensions import CUSTOMER, PRODUCT, SELLER, Tables, categorize, known_zips, locate
 from starloom.plans.facts import matches_by_person
 from starloom.plans.lines import dated_orders, orders_of_years
 from starloom.plans.reports import best_categories
@@ -26,7 +26,7 @@ def address_counts(customers: DataFrame, dim_geo: DataFrame) -> DataFrame:
 
 def member_weights(sources: Tables, customer_match: str) -> dict[str, DataFrame]:
     """What order lines are weighed against: ``order_weights``, ``seller_weights`` and ``categories``."""
-    dim_geo = dim_geolocation(sources["geolocation"])
+    dim_geo = known_zips(sources["geolocation"])
     accounts = sources["customers"].where("customer_unique_id IS NOT NULL")
     if matches_by_person(customer_match):
         accounts = skew_join(accounts, address_counts(accounts, dim_geo), "customer_unique_id")
@@ -42,18 +42,19 @@ def member_weights(sources: Tables, customer_match: str) -> dict[str, DataFrame]
 
 
 def weighted_category_revenue(order_items: DataFrame, weights: Tables) -> DataFrame:
-    """``revenue`` per ``year`` and ``category``, equal to that of the fact built from these lines."""
+    """``revenue`` per ``year`` and ``category``, equal to that of the fact built from these lines.
+
+    The lines are shuffled once, to their orders. Sellers and products meet only their sums.
+    """
     lines, _ = split_incomplete(order_items, ["price", "freight_value"])
-    sold = skew_join(lines, weights["seller_weights"], "seller_id").select(
-        "order_id", "product_id", (line_total() * F.col("listing_count")).alias("amount")
-    )
-    per_product = (
-        skew_join(sold, weights["order_weights"], "order_id")
-        .groupBy("year", "product_id")
-        .agg(F.expr("sum(amount * address_count) AS revenue"))
+    amounts = lines.select("order_id", "product_id", "seller_id", line_total().alias("amount"))
+    per_offer = (
+        skew_join(amounts, weights["order_weights"], "order_id")
+        .groupBy("year", "product_id", "seller_id")
+        .agg(F.expr("sum(amount * address_count) AS amount"))
     )
-    categorized = skew_join(per_product, weights["categories"], "product_id")
-    return categorized.groupBy("year", "category").agg(F.sum("revenue").alias("revenue"))
+    listed = skew_join(skew_join(per_offer, weights["seller_weights"], "seller_id"), weights["categories"], "product_id")
+    return listed.groupBy("year", "category").agg(F.expr("sum(amount * listing_count) AS revenue"))
 
 
 def top_categories_from_sources(

@@ -1,7 +1,7 @@
 """Run quality rules, and list or set aside what fails them.
 
-However many rules there are, each table is scanned once and all keys are counted in one shuffle,
-parents and children together. Hot keys collapse before that shuffle, and nothing is joined.
+However many rules there are, the keys of all tables are counted in one shuffle, parents and
+children together. Hot keys collapse before that shuffle, and no table is joined to another.
 """
 
 from collections import defaultdict
@@ -10,39 +10,67 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import any_null
 from starloom.functions.text import quoted
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import union_all
-from starloom.quality.rules import AcceptedValues, References, Rule
+from starloom.quality.rules import AcceptedValues, Key, KeyRule, References, RowRule, Rule
 from starloom.storage.sinks import write_tables
-from starloom.storage.workspace import checkpointed
+from starloom.storage.workspace import work_table
 
 Tables = Mapping[str, DataFrame]
 
 
-def _judged_keys(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """Per ``rule`` (its place in ``rules``) and ``key``, the ``rows`` that have it and whether they ``fail``."""
-    if not rules:
-        raise ValueError("there are no rules to check")
-    mentions = defaultdict(list)
-    for place, rule in enumerate(rules):
-        mentions[rule.table].append(F.struct(F.lit(place), F.lit(True), rule.key().alias("key")))
-        if isinstance(rule, References):
-            mentions[rule.parent].append(F.struct(F.lit(place), F.lit(False), rule.parent_key().alias("key")))
-    keys = union_all(
-        tables[name].select(F.inline(F.array(*each)).alias("rule", "is_checked", "key"))
-        for name, each in mentions.items()
-    )
-    verdicts = " ".join(f"WHEN {place} THEN {rule.fails}" for place, rule in enumerate(rules))
-    return (
-        keys.groupBy("rule", "key")
-        .agg(F.expr("count_if(is_checked) AS rows"), F.expr("count_if(NOT is_checked) AS parents"))
-        .withColumn("fail", F.expr(f"CASE rule {verdicts} END"))
-    )
+class _KeyCounts:
+    """How often each key occurs in the columns that some rules look at.
 
+    Columns that are looked up in the same parent form a ``domain``, in which the parent is side 0.
+    ``counts`` has a row per domain and key, with the key as text in ``parts`` and a count per side.
+    """
 
-def _of_rule(values: list[str]) -> Column:
-    return F.get(F.lit(values), "rule")
+    def __init__(self, tables: Tables, rules: Sequence[KeyRule]):
+        self._domains: dict[Key, list[Key]] = {}
+        for rule in rules:
+            sides = self._domains.setdefault(rule.listed_in(), [rule.listed_in()])
+            if rule.key() not in sides:
+                sides.append(rule.key())
+        self.parts = [f"_part_{place}" for place in range(max(len(rule.columns) for rule in rules))]
+        most_sides = max(map(len, self._domains.values()))
+        per_side = (F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(most_sides))
+        self.counts = self._mentions(tables).groupBy("domain", *self.parts).agg(*per_side)
+
+    def spelled(self, columns: Sequence[str]) -> list[str]:
+        """SQL for the ``parts`` of a key; a key of fewer columns is padded with empty text."""
+        texts = [f"string({quoted(name)})" for name in columns] + ["''"] * len(self.parts)
+        return [f"{text} AS {part}" for text, part in zip(texts, self.parts)]
+
+    def checked_rows(self, rule: KeyRule) -> Column:
+        """The rows of the rule's table that have the key; null for a key of another domain."""
+        domain = list(self._domains).index(rule.listed_in())
+        side = self._domains[rule.listed_in()].index(rule.key())
+        return F.expr(f"if(domain = {domain}, rows_{side}, NULL)")
+
+    def failed_rows(self, rule: KeyRule) -> Column:
+        """The same where the key breaks the rule, else null."""
+        return F.when(rule.fails(any_null(self.parts), F.col("rows_0")), self.checked_rows(rule))
+
+    def _mentions(self, tables: Tables) -> DataFrame:
+        """A row per key that a row holds, from one scan of each table."""
+        held = defaultdict(list)
+        for domain, sides in enumerate(self._domains.values()):
+            for side, (table, columns) in enumerate(sides):
+                held[table].append(f"struct({domain} AS domain, {side} AS side, {', '.join(self.spelled(columns))})")
+        return union_all(tables[table].selectExpr(f"inline(array({', '.join(keys)}))") for table, keys in held.items())
+
+
+def _outcome(rule: Rule, checked_rows: Column, failed_rows: Column) -> Column:
+    return F.struct(
+        F.lit(rule.name).alias("check_name"),
+        F.lit(rule.table).alias("table_name"),
+        F.lit(",".join(rule.columns)).alias("column_names"),
+        checked_rows.alias("checked_rows"),
+        failed_rows.alias("failed_rows"),
+    )
 
 
 def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -50,40 +78,42 @@ def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
 
     Columns: ``check_name``, ``table_name``, ``column_names``, ``checked_rows``, ``failed_rows``, ``passed``.
     """
-    judged = _judged_keys(tables, rules).select("rule", "rows", "fail")
-    every_rule = judged.sparkSession.range(0, len(rules), 1, 1).selectExpr("int(id)", "0L", "false")
-    totals = (
-        judged.union(every_rule)
-        .groupBy("rule")
-        .agg(F.sum("rows").alias("checked_rows"), F.expr("sum(if(fail, rows, 0)) AS failed_rows"))
-    )
-    return totals.select(
-        _of_rule([rule.name for rule in rules]).alias("check_name"),
-        _of_rule([rule.table for rule in rules]).alias("table_name"),
-        _of_rule([",".join(rule.columns) for rule in rules]).alias("column_names"),
-        "checked_rows",
-        "failed_rows",
-        F.expr("failed_rows = 0 AS passed"),
-    )
+    if not rules:
+        raise ValueError("there are no rules to check")
+    of_table = defaultdict(list)
+    for rule in rules:
+        if isinstance(rule, RowRule):
+            of_table[rule.table].append(_outcome(rule, F.count("*"), F.count_if(rule.fails())))
+    totals = [tables[table].agg(F.array(*outcomes).alias("outcomes")) for table, outcomes in of_table.items()]
+    if key_rules := [rule for rule in rules if isinstance(rule, KeyRule)]:
+        keys = _KeyCounts(tables, key_rules)
+        outcomes = (_outcome(rule, F.sum(keys.checked_rows(rule)), F.sum(keys.failed_rows(rule))) for rule in key_rules)
+        totals.append(keys.counts.agg(F.array(*outcomes).alias("outcomes")))
+    return union_all(totals).select(F.inline("outcomes")).fillna(0).withColumn("passed", F.col("failed_rows") == 0)
 
 
 def orphan_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """For the ``References`` among the rules, each ``missing_value`` and the rows that have it."""
     links = [rule for rule in rules if isinstance(rule, References)]
-    orphans = _judged_keys(tables, links).where("fail")
-    return orphans.select(
-        _of_rule([rule.table for rule in links]).alias("table_name"),
-        _of_rule([",".join(rule.columns) for rule in links]).alias("column_name"),
-        F.col("key").alias("missing_value"),
-        F.col("rows").alias("row_count"),
+    keys = _KeyCounts(tables, links)
+    per_rule = (
+        F.struct(
+            F.lit(rule.table).alias("table_name"),
+            F.lit(",".join(rule.columns)).alias("column_name"),
+            F.concat_ws("|", *keys.parts[: len(rule.columns)]).alias("missing_value"),
+            keys.failed_rows(rule).alias("row_count"),
+        )
+        for rule in links
     )
+    return keys.counts.where("rows_0 = 0").select(F.inline(F.array(*per_rule))).where("row_count > 0")
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each null-free key with several rows. A ``version_count`` of 1 means that they are plain copies."""
-    versions = rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)).groupBy(*rows.columns)
     return (
-        versions.agg(F.count("*").alias("_copies"))
+        rows.where(~any_null(key))
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
         .groupBy(*key)
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
         .where("row_count > 1")
@@ -94,35 +124,37 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a null in any of ``columns``, which ``null_columns`` names."""
     names = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in columns))
-    return rows.where(" OR ".join(f"{quoted(name)} IS NULL" for name in columns)).withColumn("null_columns", names)
+    return rows.where(any_null(columns)).withColumn("null_columns", names)
 
 
 def unaccepted_values(rows: DataFrame, rule: AcceptedValues, time: str) -> DataFrame:
     """Each value that fails the rule, its rows and their share, and its ``first_seen`` and ``last_seen``."""
     total = rows.select(F.count("*")).scalar()
-    failing = rows.where(rule.key().isNull()).groupBy(*rule.columns)
+    failing = rows.where(rule.fails()).groupBy(*rule.columns)
     seen = failing.agg(F.count("*").alias("row_count"), F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
     share = (F.col("row_count") / total).alias("row_share")
     return seen.select(*rule.columns, "row_count", share, "first_seen", "last_seen")
 
 
 def label_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
-    """Every row of ``table`` with ``failed_checks``: the names of its rules that the row breaks.
-
-    Rows are joined only to the failing keys, which in sound data are few.
-    """
-    rules = [rule for rule in rules if rule.table == table]
-    counted = [rule for rule in rules if rule.needs_other_rows]
-    failing = checkpointed(_judged_keys(tables, counted).where("fail").select("rule", "key")) if counted else None
-    rows, broken = tables[table], []
-    for place, rule in enumerate(rules):
-        if rule.needs_other_rows:
-            keys = failing.where(F.col("rule") == counted.index(rule)).selectExpr("key", f"true AS _fails_{place}")
-            rows = skew_join(rows.withColumn("_key", rule.key()), keys, {"_key": "key"}, "left", nulls_match=True)
-            broken.append(F.when(F.col(f"_fails_{place}"), rule.name))
-        else:
-            broken.append(F.when(rule.key().isNull(), rule.name))
-    return rows.select(*tables[table].columns, F.concat_ws(",", *broken).alias("failed_checks"))
+    """Every row of ``table`` with ``failed_checks``: the names of its rules that the row breaks."""
+    flags = {f"_fails_{place}": rule for place, rule in enumerate(rules) if rule.table == table}
+    rows = tables[table].withColumns({flag: rule.fails() for flag, rule in flags.items() if isinstance(rule, RowRule)})
+    if key_flags := {flag: rule for flag, rule in flags.items() if isinstance(rule, KeyRule)}:
+        rows = _flag_failing_keys(rows, _KeyCounts(tables, list(key_flags.values())), key_flags)
+    broken = F.concat_ws(",", *(F.when(F.col(flag), rule.name) for flag, rule in flags.items()))
+    return rows.select(*tables[table].columns, broken.alias("failed_checks"))
+
+
+def _flag_failing_keys(rows: DataFrame, keys: _KeyCounts, flags: Mapping[str, KeyRule]) -> DataFrame:
+    """Add a flag per rule. Rows are joined only to the failing keys, which in sound data are few."""
+    judged = keys.counts.select(*keys.parts, *((keys.failed_rows(rule) > 0).alias(flag) for flag, rule in flags.items()))
+    failing = work_table(judged.where(" OR ".join(flags)), "failing-keys")
+    for flag, rule in flags.items():
+        keyed = rows.selectExpr("*", *keys.spelled(rule.columns))
+        marks = failing.where(flag).select(*keys.parts, flag)
+        rows = skew_join(keyed, marks, keys.parts, "left", nulls_match=True).drop(*keys.parts)
+    return rows
 
 
 def quarantine_rows(tables: Tables, table: str, rules: Sequence[Rule], root: str) -> dict[str, DataFrame]:

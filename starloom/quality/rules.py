@@ -1,34 +1,30 @@
 """Quality rules: what they check, and how they are written in a configuration.
 
-A rule reduces each row to a ``key`` and decides per key, from the number of ``rows`` that have it and
-of ``parents`` that list it, whether those rows fail. ``quality.checks`` does the counting.
+A ``RowRule`` judges each row by itself. A ``KeyRule`` judges a key by how often it occurs, and
+``quality.checks`` does the counting.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import KW_ONLY, dataclass
-from typing import Any, ClassVar
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.keys import encode_tuple
+from starloom.functions.keys import any_null
 from starloom.functions.text import quoted
-from starloom.sources.parquet import table_name
 
 
-def _is_filled(columns: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+class Key(NamedTuple):
+    """Some columns of a table."""
 
-
-def key_text(columns: Sequence[str]) -> Column:
-    """The columns as one text, or null if any of them is."""
-    if len(columns) == 1:
-        return F.expr(f"string({quoted(columns[0])})")
-    return F.when(_is_filled(columns), encode_tuple(columns))
+    table: str
+    columns: tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class Rule:
+class Rule(ABC):
     """A check of some ``columns`` of a ``table``, reported under ``name``."""
 
     table: str
@@ -36,99 +32,98 @@ class Rule:
     _: KW_ONLY
     name: str = ""
 
-    fails: ClassVar[str]
-    needs_other_rows: ClassVar[bool] = True
+    def __post_init__(self):
+        if isinstance(self.columns, str) or not self.columns:
+            raise ValueError(f"{self.name} of {self.table} needs a list of columns, not {self.columns!r}")
+
+
+class RowRule(Rule):
+    """A rule that needs no other row."""
+
+    @abstractmethod
+    def fails(self) -> Column:
+        """True for a row that breaks the rule, else false."""
+
+
+class KeyRule(Rule):
+    """A rule about the rows that share a key."""
+
+    def key(self) -> Key:
+        """The columns that are checked."""
+        return Key(self.table, tuple(self.columns))
 
-    def key(self) -> Column:
-        """What rows are counted by."""
-        return key_text(self.columns)
+    def listed_in(self) -> Key:
+        """The columns in which a key is looked up."""
+        return self.key()
+
+    @abstractmethod
+    def fails(self, has_null: Column, listings: Column) -> Column:
+        """True for a key that breaks the rule, given the number of rows that list it."""
 
 
 @dataclass(frozen=True, kw_only=True)
-class NotNull(Rule):
+class NotNull(RowRule):
     """Fails rows with a null in any of the columns."""
 
     name: str = "not_null"
 
-    fails = "key IS NULL"
-    needs_other_rows = False
-
-    def key(self) -> Column:
-        return F.when(_is_filled(self.columns), "")
+    def fails(self) -> Column:
+        return any_null(self.columns)
 
 
 @dataclass(frozen=True, kw_only=True)
-class AcceptedValues(Rule):
+class AcceptedValues(RowRule):
     """Fails rows whose one column is not exactly one of ``values``."""
 
     values: Sequence[Any]
     allow_null: bool = True
     name: str = "accepted_values"
 
-    fails = "key IS NULL"
-    needs_other_rows = False
-
-    def key(self) -> Column:
+    def fails(self) -> Column:
         (column,) = self.columns
-        return F.when(F.coalesce(F.col(quoted(column)).isin(list(self.values)), F.lit(self.allow_null)), "")
+        return ~F.coalesce(F.col(quoted(column)).isin(list(self.values)), F.lit(self.allow_null))
 
 
 @dataclass(frozen=True, kw_only=True)
-class UniqueKey(Rule):
+class UniqueKey(KeyRule):
     """Fails every row of a repeated key. Keys with a null are left to ``NotNull``."""
 
     name: str = "unique_key"
 
-    fails = "key IS NOT NULL AND rows > 1"
+    def fails(self, has_null: Column, listings: Column) -> Column:
+        return ~has_null & (listings > 1)
 
 
 @dataclass(frozen=True, kw_only=True)
-class PrimaryKey(Rule):
+class PrimaryKey(KeyRule):
     """Fails every row whose key is repeated or has a null."""
 
     name: str = "primary_key"
 
-    fails = "key IS NULL OR rows > 1"
+    def fails(self, has_null: Column, listings: Column) -> Column:
+        return has_null | (listings > 1)
 
 
 @dataclass(frozen=True, kw_only=True)
-class References(Rule):
-    """Fails rows whose key is missing from table ``parent``. As in SQL, a key with a null passes."""
+class References(KeyRule):
+    """Fails rows whose key is missing from table ``parent``. As in SQL, a key with a null passes.
+
+    The parent's columns have the same names unless ``parent_columns`` gives others.
+    """
 
     parent: str
     parent_columns: Sequence[str] | None = None
     name: str = "references"
 
-    fails = "key IS NOT NULL AND parents = 0"
+    def listed_in(self) -> Key:
+        return Key(self.parent, tuple(self.parent_columns or self.columns))
 
-    def parent_key(self) -> Column:
-        """The key as the parent's rows give it; by default from columns of the same names."""
-        return key_text(self.parent_columns or self.columns)
+    def fails(self, has_null: Column, listings: Column) -> Column:
+        return ~has_null & (listings == 0)
 
 
 _KINDS = {kind.name: kind for kind in (NotNull, AcceptedValues, UniqueKey, PrimaryKey, References)}
 
-# The columns that are meant to identify a row of each source.
-SOURCE_KEYS = {
-    "customers": ("customer_id",),
-    "sellers": ("seller_id",),
-    "products": ("product_id",),
-    "orders": ("order_id",),
-    "order_items": ("order_id", "order_item_id"),
-    "translation": ("product_category_name",),
-}
-
-# Child source and column, then parent source and column.
-_FOREIGN_KEYS = (
-    ("order_items", "order_id", "orders", "order_id"),
-    ("order_items", "product_id", "products", "product_id"),
-    ("order_items", "seller_id", "sellers", "seller_id"),
-    ("orders", "customer_id", "customers", "customer_id"),
-    ("products", "product_category_name", "translation", "product_category_name"),
-    ("customers", "customer_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-    ("sellers", "seller_zip_code_prefix", "geolocation", "geolocation_zip_code_prefix"),
-)
-
 
 def rules_from_config(entries: Iterable[Mapping[str, Any]]) -> list[Rule]:
     """Rules from entries such as ``{check: unique_key, table: shop_orders, columns: [order_id]}``."""
@@ -138,19 +133,5 @@ def rules_from_config(entries: Iterable[Mapping[str, Any]]) -> list[Rule]:
         check = settings.pop("check", None)
         if check not in _KINDS:
             raise ValueError(f"check must be one of {tuple(_KINDS)}, not {check!r}")
-        if isinstance(settings.get("columns"), str):
-            raise ValueError(f"columns must be a list in {dict(entry)}")
         rules.append(_KINDS[check](**settings))
     return rules
-
-
-def source_rules(accepted_statuses: Sequence[str]) -> list[Rule]:
-    """The standard rules for the seven sources: their keys, their foreign keys and the order status."""
-    return [
-        *(kind(table_name(source), key) for source, key in SOURCE_KEYS.items() for kind in (NotNull, UniqueKey)),
-        *(
-            References(table_name(child), [column], parent=table_name(parent), parent_columns=[parent_column])
-            for child, column, parent, parent_column in _FOREIGN_KEYS
-        ),
-        AcceptedValues(table_name("orders"), ["order_status"], values=accepted_statuses),
-    ]

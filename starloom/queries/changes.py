@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.joins import lookup
 from starloom.plans import history, incremental, sampling
-from starloom.plans.dimensions import dim_geolocation
+from starloom.plans.dimensions import known_zips
 from starloom.sources.parquet import read_sources, read_table
 from starloom.storage.workspace import work_folder
 
@@ -26,7 +26,7 @@ def dim_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.grow_customer_dimension(
         read_table(spark, data_dir, "customers"),
         {1: read_table(spark, data_dir, "customer_changes")},
-        dim_geolocation(read_table(spark, data_dir, "geolocation")),
+        known_zips(read_table(spark, data_dir, "geolocation")),
         work_folder(spark, "dim-customer"),
     )
     member = ["customer_unique_id", "customer_city", "customer_state", "zip_prefix"]

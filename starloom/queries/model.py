@@ -45,7 +45,8 @@ def dim_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed row per person and address."""
-    return dimensions.dim_customer(read_table(spark, data_dir, "customers"), dim_geolocation(spark, data_dir))
+    zips = dimensions.known_zips(read_table(spark, data_dir, "geolocation"))
+    return dimensions.dim_customer(read_table(spark, data_dir, "customers"), zips)
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed row per seller and address."""
-    return dimensions.dim_seller(read_table(spark, data_dir, "sellers"), dim_geolocation(spark, data_dir))
+    zips = dimensions.known_zips(read_table(spark, data_dir, "geolocation"))
+    return dimensions.dim_seller(read_table(spark, data_dir, "sellers"), zips)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +104,8 @@ def fact_sales_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that never reach the sales fact, each with its reason."""
-    return facts.rejected_lines(read_sources(spark, data_dir, ["order_items", "orders", "customers", "products", "sellers"]))
+    sources = read_sources(spark, data_dir, ["order_items", "orders", "customers", "products", "sellers"])
+    return facts.rejected_lines(sources)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +136,7 @@ def sql_over_portuguese_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact flattened with its dimensions and their coordinates, stored by year and month."""
-    wide = reports.wide_sales(_described_sales(spark, data_dir, "address"), dim_geolocation(spark, data_dir))
+    sources = read_sources(spark, data_dir)
+    built = dimensions.build_dimensions(sources)
+    wide = reports.wide_sales(facts.described_sales(sources, built), built["dim_geolocation"])
     return write_table(wide, work_folder(spark, "sales-wide"), partition_by=["year", "month"])

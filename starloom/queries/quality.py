@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.config import ACCEPTED_ORDER_STATUS
+from starloom.config import QualityConfig
 from starloom.operators.rows import union_all
 from starloom.operators.sketches import heavy_keys
 from starloom.quality import anomalies, checks, drift, profiles
 from starloom.quality.profile_store import new_run_id, save_profile
-from starloom.quality.rules import SOURCE_KEYS, AcceptedValues, source_rules
+from starloom.quality.rules import Rule, UniqueKey
 from starloom.sources.parquet import by_table_name, read_sources, read_table, table_name
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.workspace import shared_folder, work_folder
@@ -26,40 +26,46 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFr
     return by_table_name(read_sources(spark, data_dir, names or SOURCE_SCHEMAS))
 
 
+def _rules() -> list[Rule]:
+    return QualityConfig.from_mapping().all_rules()
+
+
 def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All standard checks of the sources in one report."""
-    return checks.run_checks(_tables(spark, data_dir), source_rules(ACCEPTED_ORDER_STATUS))
+    """All configured checks of the sources in one report."""
+    return checks.run_checks(_tables(spark, data_dir), _rules())
 
 
 def dq_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated primary key, with plain copies told from conflicting versions."""
+    tables = _tables(spark, data_dir, "customers", "sellers", "products", "orders", "order_items", "translation")
     return union_all(
-        checks.repeated_keys(read_table(spark, data_dir, name), key).select(F.lit(table_name(name)).alias("table_name"), "*")
-        for name, key in SOURCE_KEYS.items()
+        checks.repeated_keys(tables[rule.table], rule.columns).select(F.lit(rule.table).alias("table_name"), "*")
+        for rule in _rules()
+        if isinstance(rule, UniqueKey)
     )
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines whose primary key is incomplete."""
-    return checks.rows_with_nulls(read_table(spark, data_dir, "order_items"), SOURCE_KEYS["order_items"])
+    return checks.rows_with_nulls(read_table(spark, data_dir, "order_items"), ["order_id", "order_item_id"])
 
 
 def dq_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign key values that have no parent row."""
-    return checks.orphan_values(_tables(spark, data_dir), source_rules(ACCEPTED_ORDER_STATUS))
+    return checks.orphan_values(_tables(spark, data_dir), _rules())
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order statuses outside the accepted list, how often they occur and since when."""
-    rule = AcceptedValues(table_name("orders"), ["order_status"], values=ACCEPTED_ORDER_STATUS)
+    """The order statuses outside the configured list, how often they occur and since when."""
+    rule = QualityConfig.from_mapping().status_rule()
     found = checks.unaccepted_values(read_table(spark, data_dir, "orders"), rule, "order_purchase_timestamp")
     return found.withColumnsRenamed({"first_seen": "first_purchase", "last_seen": "last_purchase"})
 
 
 def dq_quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the orders into a clean table and a quarantine with reasons, and return both as stored."""
-    tables, rules = _tables(spark, data_dir, "orders", "customers"), source_rules(ACCEPTED_ORDER_STATUS)
-    stored = checks.quarantine_rows(tables, table_name("orders"), rules, work_folder(spark, "checked-orders"))
+    tables = _tables(spark, data_dir, "orders", "customers")
+    stored = checks.quarantine_rows(tables, table_name("orders"), _rules(), work_folder(spark, "checked-orders"))
     both = stored["clean"].withColumn("failed_checks", F.lit("")).unionByName(stored["quarantine"])
     return both.withColumn("quarantined", F.col("failed_checks") != "")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.config import RefreshConfig
+from starloom.config import QualityConfig, RefreshConfig
 from starloom.operators.rows import row_counts
 from starloom.plans.refresh import RefreshResult, refresh, store_dimensions
 from starloom.plans.reports import category_revenue
@@ -28,6 +28,11 @@ def star_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_revenue(result.model)
 
 
+def star_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the typed exports, with the default settings, to a stored model and its category report."""
+    return _refresh(spark, data_dir, source_format="parquet").report
+
+
 def star_model_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six model tables and count their rows as stored."""
     return row_counts(_refresh(spark, data_dir, source_format="parquet", customer_match="person").model)
@@ -35,9 +40,13 @@ def star_model_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, check and profile the model, and return the report of the checks."""
-    profiles = work_folder(spark, "profiles")
     result = _refresh(
-        spark, data_dir, source_format="parquet", customer_match="person", validate=True, profiling_path=profiles
+        spark,
+        data_dir,
+        source_format="parquet",
+        customer_match="person",
+        quality=QualityConfig.from_mapping({"rules": []}),
+        profiling_path=work_folder(spark, "profiles"),
     )
     return summarize_checks(result.checks)
 

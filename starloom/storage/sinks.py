@@ -1,12 +1,16 @@
 """Parquet sinks that hand back what they stored."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-_CONCURRENT_WRITES = 8
+Result = TypeVar("Result")
+
+_CONCURRENT_ACTIONS = 8
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
@@ -27,19 +31,18 @@ def write_tables(
     root: str,
     partition_by: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, DataFrame]:
-    """Write each table to ``<root>/<name>`` and return scans of them.
+    """Write each table to ``<root>/<name>``, side by side, and return scans of them."""
+    layouts = partition_by or {}
+    writes = [partial(write_table, rows, f"{root}/{name}", layouts.get(name, ())) for name, rows in tables.items()]
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, side_by_side(spark, *writes)))
+
 
-    The writes run side by side, so that small tables don't leave the cluster idle.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent Spark actions at once, so that small ones don't leave the cluster idle.
+
+    All have ended when this returns their results or raises the first one's error.
     """
-    layouts = partition_by or {}
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(rows.sparkSession)(write_table),
-                rows,
-                f"{root}/{name}",
-                layouts.get(name, ()),
-            )
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.storage.sinks import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,3 +30,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, whose real size Spark then plans with.
+
+    For the side of a join that is usually small but comes from a large table. Spark would expect it
+    to be large and shuffle the other side before it learns better. Once stored, it is broadcast if
+    it is under the session's threshold and joined by a shuffle if not.
+    """
+    return write_table(rows, work_folder(rows.sparkSession, purpose))
