@@ -5,7 +5,7 @@ statistic then comes from those counts. ``estimate_profile`` shuffles only sketc
 to run on every load of a very large table.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -154,21 +154,22 @@ def frequent_values(tables: Tables, columns: Mapping[str, Sequence[str]], k: int
     )
 
 
-def estimate_profile(tables: Tables) -> DataFrame:
+def estimate_profile(tables: Tables, identifiers: Collection[str] = ()) -> DataFrame:
     """The columns of ``exact_profile`` in one scan per table.
 
     ``distinct_count`` is an estimate with a standard error of 0.8%, and each quartile is a value whose
-    rank is within 0.1% of the true one. Everything else is exact.
+    rank is within 0.1% of the true one. Everything else is exact. Numeric columns named in
+    ``identifiers`` are only counted, since the mean or median of a key says nothing.
     """
     return union_all(
-        rows.agg(F.array(*map(_estimates, rows.schema)).alias("columns")).select(
+        rows.agg(F.array(*(_estimates(field, identifiers) for field in rows.schema)).alias("columns")).select(
             F.lit(name).alias("table_name"), F.inline("columns")
         )
         for name, rows in tables.items()
     )
 
 
-def _estimates(field: T.StructField) -> Column:
+def _estimates(field: T.StructField, identifiers: Collection[str]) -> Column:
     name = quoted(field.name)
     value = f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
     quartiles = f"percentile_approx({value}, array({', '.join(map(str, QUARTILES.values()))}), 1000)"
@@ -181,11 +182,12 @@ def _estimates(field: T.StructField) -> Column:
         **{label: f"{quartiles}[{place}]" for place, label in enumerate(QUARTILES)},
     }
     is_number = _is_number(field)
+    is_measure = is_number and field.name not in identifiers
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.expr("count(*) AS row_count"),
         F.expr(f"count(*) - count({name}) AS null_count"),
         distinct_estimate(distinct_summary(name)).alias("distinct_count"),
         *(F.expr(f"string({'NULL' if is_number else sql}) AS {label}") for label, sql in of_text.items()),
-        *(F.expr(f"double({sql if is_number else 'NULL'}) AS {label}") for label, sql in of_numbers.items()),
+        *(F.expr(f"double({sql if is_measure else 'NULL'}) AS {label}") for label, sql in of_numbers.items()),
     )

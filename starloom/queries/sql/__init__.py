@@ -1,7 +1,8 @@
 """What the queries return, stated plainly in DuckDB's SQL over the exports, for tests to compare with.
 
 Each ``<name>.sql`` belongs to the query of that name. ``{{name}}`` stands for another statement as a
-subquery; those that several queries share are in ``shared``.
+subquery; those that several queries share are in ``shared``. DuckDB lacks the hash behind the
+surrogate keys, so statements that show keys call ``surrogate_key(member)``, which the tests define.
 """
 
 import re

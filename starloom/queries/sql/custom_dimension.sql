@@ -1,5 +1 @@
-SELECT order_id, order_status, ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [order_status::VARCHAR]],
-           '|')), 15))::BIGINT * 8 AS status_key
-FROM shop_orders
+SELECT order_id, order_status, surrogate_key(struct_pack(order_status)) AS status_key FROM shop_orders

@@ -1,6 +1 @@
-SELECT *, ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [customer_unique_id::VARCHAR, customer_city::VARCHAR, customer_state::VARCHAR, zip_prefix::VARCHAR, geo_key::VARCHAR]],
-           '|')), 15))::BIGINT * 8 AS customer_key
-FROM (SELECT DISTINCT customer_unique_id, customer_city, customer_state, zip_prefix, geo_key
-      FROM {{shared/located_customers}})
+SELECT *, surrogate_key(member) AS customer_key FROM {{shared/customer_members}} member

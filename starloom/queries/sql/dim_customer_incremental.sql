@@ -2,15 +2,10 @@ WITH added AS (
     SELECT customer_unique_id, customer_city, customer_state, zip_prefix, geo_key
     FROM shop_customer_changes LEFT JOIN {{dim_geolocation}} ON customer_zip_code_prefix = zip_prefix
     WHERE NOT is_deleted
-    EXCEPT SELECT * EXCLUDE (customer_key) FROM {{dim_customer}}
+    EXCEPT FROM {{shared/customer_members}}
 )
 SELECT customer_unique_id, customer_city, customer_state, zip_prefix, false AS is_new, customer_key AS earlier_key,
        customer_key
 FROM {{dim_customer}}
 UNION ALL
-SELECT customer_unique_id, customer_city, customer_state, zip_prefix, true, NULL,
-       ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [customer_unique_id::VARCHAR, customer_city::VARCHAR, customer_state::VARCHAR, zip_prefix::VARCHAR, geo_key::VARCHAR]],
-           '|')), 15))::BIGINT * 8
-FROM added
+SELECT customer_unique_id, customer_city, customer_state, zip_prefix, true, NULL, surrogate_key(added) FROM added

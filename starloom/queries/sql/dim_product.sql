@@ -1,5 +1 @@
-SELECT *, ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [product_id::VARCHAR, category::VARCHAR]],
-           '|')), 15))::BIGINT * 8 AS product_key
-FROM (SELECT DISTINCT * FROM {{normalize_label}})
+SELECT *, surrogate_key(member) AS product_key FROM {{shared/product_members}} member

@@ -1,6 +1 @@
-SELECT *, ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [seller_id::VARCHAR, seller_city::VARCHAR, seller_state::VARCHAR, zip_prefix::VARCHAR, geo_key::VARCHAR]],
-           '|')), 15))::BIGINT * 8 AS seller_key
-FROM (SELECT DISTINCT seller_id, seller_city, seller_state, zip_prefix, geo_key
-      FROM shop_sellers LEFT JOIN {{dim_geolocation}} ON seller_zip_code_prefix = zip_prefix)
+SELECT *, surrogate_key(member) AS seller_key FROM {{shared/seller_members}} member

@@ -1,5 +1,5 @@
 SELECT 'dim_geolocation' AS table_name, count(*) AS row_count FROM {{dim_geolocation}}
-UNION ALL SELECT 'dim_customer', count(*) FROM {{dim_customer}}
-UNION ALL SELECT 'dim_product', count(*) FROM {{dim_product}}
-UNION ALL SELECT 'dim_seller', count(*) FROM {{dim_seller}}
+UNION ALL SELECT 'dim_customer', count(*) FROM {{shared/customer_members}}
+UNION ALL SELECT 'dim_product', count(*) FROM {{shared/product_members}}
+UNION ALL SELECT 'dim_seller', count(*) FROM {{shared/seller_members}}
 UNION ALL SELECT 'dim_date', count(*) FROM {{dim_date}}

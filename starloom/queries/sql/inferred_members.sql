@@ -11,8 +11,5 @@ SELECT *,
             THEN 'listed' ELSE 'inferred' END AS member_kind,
        (SELECT count(*) FROM sold s
         WHERE s.dimension_name = m.dimension_name AND s.business_id IS NOT DISTINCT FROM m.business_id) AS line_count,
-       ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [business_id::VARCHAR]],
-           '|')), 15))::BIGINT * 8 AS member_key
+       surrogate_key(struct_pack(business_id)) AS member_key
 FROM members m

@@ -1,5 +1 @@
-SELECT *, ('0x' || left(md5(array_to_string(
-           [coalesce(length(v) || ':' || v, '~')
-            FOR v IN [person_id::VARCHAR, city::VARCHAR, state::VARCHAR]],
-           '|')), 15))::BIGINT * 8 AS member_key
-FROM {{distinct_rows}}
+SELECT *, surrogate_key(member) AS member_key FROM {{distinct_rows}} member

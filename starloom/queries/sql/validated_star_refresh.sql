@@ -1,7 +1,7 @@
 WITH ids AS (
-    SELECT 'dim_customer' AS table_name, customer_unique_id AS id FROM {{dim_customer}}
-    UNION ALL SELECT 'dim_seller', seller_id FROM {{dim_seller}}
-    UNION ALL SELECT 'dim_product', product_id FROM {{dim_product}}
+    SELECT 'dim_customer' AS table_name, customer_unique_id AS id FROM {{shared/customer_members}}
+    UNION ALL SELECT 'dim_seller', seller_id FROM {{shared/seller_members}}
+    UNION ALL SELECT 'dim_product', product_id FROM {{shared/product_members}}
 ), checks AS (
     SELECT if(table_name = 'fact_sales', 'references', 'surrogate_key') AS check_name, table_name,
            row_count AS checked_rows, 0::BIGINT AS failed_rows

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.config import ACCEPTED_ORDER_STATUS
+from starloom.config import QualityConfig
 from starloom.sources.parquet import read_sources, read_table
 from starloom.storage.workspace import work_folder
 from starloom.streaming import ingest, sales
@@ -67,4 +67,5 @@ def stream_order_lines_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of arriving order changes and of the checks that they fail."""
     changes, customers = read_stream(spark, data_dir, "order_changes"), read_table(spark, data_dir, "customers")
-    return monitor_order_changes(changes, customers, work_folder(spark, "monitor"), ACCEPTED_ORDER_STATUS).catch_up()
+    statuses = QualityConfig.from_mapping().accepted_order_status
+    return monitor_order_changes(changes, customers, work_folder(spark, "monitor"), statuses).catch_up()

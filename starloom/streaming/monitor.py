@@ -25,8 +25,8 @@ def monitor_order_changes(
     required = NotNull("changes", ["customer_id", "order_status", "order_purchase_timestamp"])
     faults = {
         "change_count": F.lit(True),
-        "incomplete_count": required.key().isNull(),
-        "bad_status_count": AcceptedValues("changes", ["order_status"], values=accepted_statuses).key().isNull(),
+        "incomplete_count": required.fails(),
+        "bad_status_count": AcceptedValues("changes", ["order_status"], values=accepted_statuses).fails(),
         "unknown_customer_count": F.expr("customer_id IS NOT NULL AND NOT has_account"),
         "late_count": hours_between("changed_at", "received_at") > late_hours,
     }

@@ -11,7 +11,7 @@ from starloom.functions.numbers import line_total
 from starloom.operators.joins import flag_match, skew_join
 from starloom.operators.rows import split_incomplete
 from starloom.plans.dimensions import Tables
-from starloom.plans.facts import FACT_COLUMNS, resolve_lines, resolve_orders
+from starloom.plans.facts import FACT_COLUMNS, order_faults, reject_reason, resolve_lines, resolve_orders
 from starloom.plans.lines import dated_orders, priced_lines
 from starloom.plans.refresh import store_dimensions
 from starloom.plans.reports import best_categories_per_year, star_join
@@ -36,7 +36,8 @@ def load_fact(order_items: DataFrame, sources: Tables, root: str, customer_match
     def store_standing(folder: str) -> Tables:
         dimensions = store_dimensions(sources, folder)
         orders = resolve_orders(sources, dimensions, customer_match).select("order_id", "customer_key", "date_key")
-        return dimensions | write_tables({"order_keys": orders}, folder)
+        faults = order_faults(sources["orders"], sources["customers"])
+        return dimensions | write_tables({"order_keys": orders, "order_faults": faults}, folder)
 
     standing = standing_tables(spark, root, store_standing)
     fact = AppendTable(spark, f"{root}/fact_sales", _FACT_SCHEMA)
@@ -60,15 +61,11 @@ def fact_quarantine(order_items: DataFrame, root: str) -> AppendTable:
 
 
 def _unresolved(lines: DataFrame, standing: Tables) -> DataFrame:
-    flagged = flag_match(lines, standing["order_keys"], "order_id", "has_order")
-    flagged = flag_match(flagged, standing["dim_product"], "product_id", "has_product")
+    flagged = flag_match(lines, standing["dim_product"], "product_id", "has_product")
     flagged = flag_match(flagged, standing["dim_seller"], "seller_id", "has_seller")
-    reason = """CASE WHEN NOT has_order THEN 'no_usable_order'
-                     WHEN NOT has_product THEN 'no_product'
-                     WHEN NOT has_seller THEN 'no_seller'
-                     WHEN price IS NULL OR isnan(price) THEN 'no_price'
-                     WHEN freight_value IS NULL OR isnan(freight_value) THEN 'no_freight' END"""
-    return flagged.selectExpr(*lines.columns, f"{reason} AS reason").where("reason IS NOT NULL")
+    flagged = skew_join(flagged, standing["order_faults"], "order_id", "left")
+    reason = reject_reason(F.col("order_fault"), F.col("has_product"), F.col("has_seller"))
+    return flagged.select(*lines.columns, reason).where("reason IS NOT NULL")
 
 
 def top_categories(

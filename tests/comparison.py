@@ -1,10 +1,12 @@
 """Compare Spark results with rows that were worked out another way."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import xxhash
 from pyspark.sql import DataFrame
 
 from starloom.sources.parquet import table_name, table_path
@@ -13,9 +15,24 @@ from starloom.sources.schemas import TABLE_SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+def surrogate_key(member_json: str) -> int:
+    """A member's key, from XXH64 chained over each value's null flag and bytes. Integer keys are 8 bytes."""
+    state = 42
+    for name, value in json.loads(member_json).items():
+        state = xxhash.xxh64_intdigest(int(value is None).to_bytes(4, "little"), state)
+        if isinstance(value, int):
+            width = 8 if name.endswith("_key") else 4
+            state = xxhash.xxh64_intdigest(value.to_bytes(width, "little", signed=True), state)
+        elif value is not None:
+            state = xxhash.xxh64_intdigest(value.encode(), state)
+    return state >> 4 << 3
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the exports in ``data_dir`` as views."""
     connection = duckdb.connect()
+    connection.create_function("key_of_json", surrogate_key)
+    connection.execute("CREATE MACRO surrogate_key(member) AS key_of_json(to_json(member)::VARCHAR)")
     for name in TABLE_SCHEMAS:
         path = Path(table_path(data_dir, name))
         if path.exists():

@@ -1,10 +1,10 @@
 """Column expressions against plain Python."""
 
 import csv
-import hashlib
 import math
 
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from starloom.functions.csv import header_names, parse_field, split_fields
 from starloom.functions.dates import hours_between
 from starloom.functions.geo import EARTH_RADIUS_KM, distance_km, to_point
-from starloom.functions.keys import encode_tuple, tuple_hash
+from starloom.functions.keys import tuple_hash
 from starloom.functions.numbers import exact_line_total, finite, log_scale
 from starloom.functions.text import fold_name, normalize_label
 from tests.made_up import INF, NAN, at, csv_text
@@ -88,13 +88,14 @@ def test_parsing(spark, kind, good, bad):
     assert evaluate(spark, F.expr(parse_field("value", kind)), [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
-def test_different_tuples_encode_differently(spark):
+def test_different_tuples_hash_differently(spark):
     tuples = [("a", None), (None, "a"), ("a", "~"), ("a|1:b", ""), ("a", "b"), ("", ""), (None, None), ("", None)]
-    assert spark.createDataFrame(tuples, "a string, b string").select(encode_tuple("ab")).distinct().count() == len(tuples)
+    assert spark.createDataFrame(tuples, "a string, b string").select(tuple_hash("ab")).distinct().count() == len(tuples)
 
 
 def test_tuple_hash_can_be_recomputed_elsewhere(spark):
-    assert evaluate(spark, tuple_hash(["value"]), ["é"]) == [int(hashlib.md5("1:é".encode()).hexdigest()[:15], 16)]
+    expected = xxhash.xxh64_intdigest("é".encode(), xxhash.xxh64_intdigest(bytes(4), 42))
+    assert evaluate(spark, tuple_hash(["value"]), ["é"])[0] % 2**64 == expected
 
 
 def test_numbers(spark):

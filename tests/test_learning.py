@@ -80,7 +80,6 @@ def test_freight_beats_the_median(spark, ample_dir):
     held_out = learning.freight_model(spark, ample_dir).where("line_set = 'held_out'").toPandas()
     median = one_value(ample_dir, f"SELECT median(freight_value) FROM ({FREIGHT_LINES}) WHERE line_set = 'training'")
     errors = [abs(held_out.freight_value - guess).mean() for guess in (held_out.predicted_freight, median)]
-    print("METRIC freight", errors)
     assert errors[0] <= 0.5 * errors[1]
 
 
@@ -88,7 +87,6 @@ def test_categories_beat_the_most_common(spark, ample_dir):
     held_out = learning.missing_category_model(spark, ample_dir).dropna().toPandas()
     common = one_value(ample_dir, f"SELECT mode(known_category) FROM ({CATALOGUE}) WHERE NOT is_asked")
     accuracy = (held_out.known_category == held_out.predicted_category).mean()
-    print("METRIC category", accuracy)
     assert accuracy >= max(0.3, 2 * (held_out.known_category == common).mean())
 
 
@@ -99,7 +97,6 @@ def test_segments_are_tight(spark, ample_dir):
     assert set(buyers.segment) == set(range(5))
     means = np.array([points[buyers.segment == segment].mean(axis=0) for segment in range(5)])
     squares = ((points[:, None] - means) ** 2).sum(axis=2)
-    print("METRIC segments", (squares.argmin(axis=1) == buyers.segment).mean(), ((points - means[buyers.segment]) ** 2).sum() / (points**2).sum())
     assert (squares.argmin(axis=1) == buyers.segment).mean() >= 0.95
     assert ((points - means[buyers.segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
@@ -107,7 +104,6 @@ def test_segments_are_tight(spark, ample_dir):
 def test_forecast_beats_repeating_the_last_week(spark, ample_dir):
     days = learning.category_demand_forecast(spark, ample_dir).toPandas()
     naive = one_value(ample_dir, f"SELECT sum((actual_lines - last_week) ^ 2) FROM ({DAILY_LINES})")
-    print("METRIC forecast", ((days.actual_lines - days.forecast_lines) ** 2).sum() / naive)
     assert ((days.actual_lines - days.forecast_lines) ** 2).sum() <= 0.8 * naive
 
 
@@ -115,7 +111,6 @@ def test_repeat_buyers_rank_above_the_others(spark, ample_dir):
     buyers = learning.repeat_purchase_model(spark, ample_dir).toPandas()
     again, others = buyers.bought_again.sum(), (~buyers.bought_again).sum()
     wins = buyers.repeat_probability.rank()[buyers.bought_again].sum() - again * (again + 1) / 2
-    print("METRIC auc", wins / (again * others), buyers.repeat_probability.mean(), buyers.bought_again.mean())
     assert wins / (again * others) >= 0.7
 
 
@@ -187,5 +182,4 @@ def test_recommendations_find_hidden_purchases_better_than_best_sellers(spark, m
     best_sellers = [product for product, _ in Counter(p for basket in known.values() for p in basket).most_common(300)]
     general = {(person, p) for person, basket in known.items() for p in [p for p in best_sellers if p not in basket][:10]}
     personal = set(recommend(owned.where(~is_hidden)).select(*owned.columns).collect())
-    print("METRIC recommend", len(personal & hidden), len(general & hidden), len(hidden))
     assert len(personal & hidden) > 1.2 * len(general & hidden)

@@ -15,7 +15,7 @@ from starloom.operators import distributions
 from starloom.operators.baskets import frequent_sets, repeated_pairs
 from starloom.operators.centroids import geometric_medians
 from starloom.operators.cube import cube_with_distinct
-from starloom.operators.dimensions import DimensionSpec, attach_key, build_dimension, with_surrogate_key
+from starloom.operators.dimensions import DimensionSpec, attach_key, build_dimension, new_members, with_surrogate_key
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import flag_match, lookup, skew_join
 from starloom.operators.ordered import first_after, group_sum, last_before, sliced_window, sum_before
@@ -78,8 +78,9 @@ def test_keys_survive_repartitioning_and_new_members(spark):
 
 
 def test_keys_are_unique_when_hashes_collide(spark):
-    stored = with_surrogate_key(spark.range(200), "key", hex_digits=1)
-    added = with_surrogate_key(spark.range(200, 400), "key", taken=stored, hex_digits=1)
+    stored = with_surrogate_key(spark.range(200), "key", hash_bits=4)
+    added = new_members(stored, spark.range(100, 400), DimensionSpec("dim", "ids", {"id": "id"}, "key"), hash_bits=4)
+    assert added.count() == 200
     assert stored.union(added).where("key >= 0").select("key").distinct().count() == 400
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.cli import main
-from starloom.config import ACCEPTED_ORDER_STATUS, RefreshConfig, read_settings
+from starloom.config import RefreshConfig, read_settings
 from starloom.operators.rows import row_counts
 from starloom.plans.facts import build_model, rejected_lines
 from starloom.plans.refresh import UnfinishedModelError, read_model, refresh, refresh_from, refresh_status
@@ -136,7 +136,7 @@ def test_broken_keys_fail_validation(spark, miniature_dir, table, spoil, fault):
     sources = read_sources(spark, miniature_dir)
     model = build_model(sources)
     with pytest.raises(InvalidModelError, match=fault):
-        validate_model({**model, table: spoil(model[table])}, sources, ACCEPTED_ORDER_STATUS)
+        validate_model({**model, table: spoil(model[table])}, sources)
 
 
 def test_wide_export_of_a_stored_model(spark, awkward_dir, tmp_path):
