@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, month_start
-from starloom.functions.numbers import exact_line_total
+from starloom.functions.numbers import line_cents
 from starloom.operators.distributions import rank_values, value_counts
 from starloom.operators.graph import connected_components
 from starloom.operators.joins import lookup, skew_join
@@ -40,15 +40,24 @@ def rfm_scores(order_items: DataFrame, orders: DataFrame, customers: DataFrame,
 
     A score follows the share of buyers who are strictly worse, so equal values score alike.
     """
-    persons = buyer_measures(order_items, orders, customers, exact_line_total())
-    values = {score: f"CAST({measure} AS DECIMAL(38, 2))" for score, measure in _RFM_MEASURES.items()}
-    stacked = ", ".join(f"'{score}', {value}" for score, value in values.items())
-    counts = value_counts(persons.selectExpr(f"stack({len(values)}, {stacked}) AS (kind, value)"), ["kind"], "value")
-    scores = checkpointed(rank_values(counts, ["kind"]).selectExpr("kind", "value", f"1 + {levels} * below DIV total AS score"))
-    for score, value in values.items():
-        scale = scores.where(F.col("kind") == score).selectExpr("value", f"int(score) AS {score}")
-        persons = skew_join(persons.withColumn("value", F.expr(value)), scale, "value").drop("value")
-    return persons.withColumn("revenue", F.col("revenue").cast("double"))
+    persons = buyer_measures(order_items, orders, customers, line_cents())
+    stacked = ", ".join(f"'{score}', bigint({measure})" for score, measure in _RFM_MEASURES.items())
+    measures = persons.selectExpr(f"stack({len(_RFM_MEASURES)}, {stacked}) AS (kind, value)")
+    # Scores grow with the value, so the least value of each score says it all: a few rows, however many buyers.
+    steps = (
+        rank_values(value_counts(measures, ["kind"], "value"), ["kind"])
+        .groupBy("kind", F.expr(f"1 + {levels} * below DIV total").alias("score"))
+        .agg(F.min("value").alias("start"))
+        .collect()
+    )
+
+    def score(kind: str) -> Column:
+        measure = F.expr(_RFM_MEASURES[kind])
+        reached = (F.when(measure >= step.start, step.score) for step in steps if step.kind == kind)
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    scored = persons.withColumns({kind: score(kind) for kind in _RFM_MEASURES})
+    return scored.withColumn("revenue", F.col("revenue") / 100)
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import exact_line_total
+from starloom.functions.numbers import line_cents
 from starloom.operators.baskets import frequent_sets, repeated_pairs
 from starloom.operators.ordered import group_sum, sliced_window, sum_before
 from starloom.operators.rows import top_k_per_group
@@ -15,12 +15,12 @@ def top_products(order_items: DataFrame, orders: DataFrame, products: DataFrame,
     per_product = (
         with_order(priced_lines(order_items), orders)
         .groupBy(F.year("purchase_date").alias("year"), "product_id")
-        .agg(F.count("*").alias("line_count"), F.sum(exact_line_total()).alias("revenue"))
+        .agg(F.count("*").alias("line_count"), F.sum(line_cents()).alias("cents"))
     )
     group = ["year", "product_category_name"]
     categorized = with_category(per_product, products).where("product_category_name IS NOT NULL")
-    best = top_k_per_group(categorized, group, "revenue", k, ["product_id"], "product_rank")
-    return best.selectExpr(*group, "product_rank", "product_id", "line_count", "double(revenue) AS revenue")
+    best = top_k_per_group(categorized, group, "cents", k, ["product_id"], "product_rank")
+    return best.selectExpr(*group, "product_rank", "product_id", "line_count", "cents / 100 AS revenue")
 
 
 def abc_classes(order_items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -29,24 +29,24 @@ def abc_classes(order_items: DataFrame, a_percent: int = 80, b_percent: int = 95
         priced_lines(order_items)
         .where("product_id IS NOT NULL")
         .groupBy("product_id")
-        .agg(F.sum(exact_line_total()).alias("revenue"))
-        .where("revenue > 0")
+        .agg(F.sum(line_cents()).alias("cents"))
+        .where("cents > 0")
     )
     ranked = sliced_window(
-        per_product.withColumn("descending", -F.col("revenue")),
+        per_product.withColumn("descending", -F.col("cents")),
         group=[],
         order=["descending", "product_id"],
         products_before=sum_before(F.lit(1)),
-        revenue_before=sum_before("revenue"),
-        total=group_sum("revenue"),
+        cents_before=sum_before("cents"),
+        total=group_sum("cents"),
     )
     return ranked.selectExpr(
         "product_id",
-        "double(revenue) AS revenue",
+        "cents / 100 AS revenue",
         "products_before + 1 AS revenue_rank",
-        "double(revenue_before + revenue) / double(total) AS cumulative_share",
-        f"""CASE WHEN revenue_before * 100 < total * {a_percent} THEN 'A'
-                 WHEN revenue_before * 100 < total * {b_percent} THEN 'B' ELSE 'C' END AS abc_class""",
+        "(cents_before + cents) / total AS cumulative_share",
+        f"""CASE WHEN cents_before * 100BD < total * {a_percent}BD THEN 'A'
+                 WHEN cents_before * 100BD < total * {b_percent}BD THEN 'B' ELSE 'C' END AS abc_class""",
     )
 
 
@@ -64,7 +64,7 @@ def bought_together(order_items: DataFrame) -> DataFrame:
 
 def frequent_category_sets(order_items: DataFrame, products: DataFrame, one_in: int = 1000) -> DataFrame:
     """Every set of two or more categories found in one of every ``one_in`` orders, and in at least two."""
-    sets = frequent_sets(with_category(order_items, products), "order_id", "product_category_name", one_in)
-    return sets.where("size(items) >= 2").selectExpr(
+    lines = with_category(order_items, products)
+    return frequent_sets(lines, "order_id", "product_category_name", one_in, min_items=2).selectExpr(
         "array_join(items, '|') AS categories", "size(items) AS set_size", "baskets AS order_count", "support"
     )

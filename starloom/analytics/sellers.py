@@ -3,27 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import line_total
-from starloom.operators.distributions import continuous_quantile, rank_values, value_counts
+from starloom.operators.distributions import continuous_quantile, rank_values
 from starloom.plans.lines import priced_lines, with_order
 
+_DISTINCT_COUNTS = {"order_count": "order_id", "product_count": "product_id", "account_count": "customer_id"}
+
 
 def scorecard(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per seller with sales: volume, reach, revenue, the exact median price and the share canceled."""
     lines = with_order(priced_lines(order_items).where("seller_id IS NOT NULL"), orders)
-    totals = lines.groupBy("seller_id").agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("product_id").alias("product_count"),
-        F.count_distinct("customer_id").alias("account_count"),
-        F.sum(line_total()).alias("revenue"),
-        F.expr("count_if(order_status = 'canceled') / count(*) AS canceled_share"),
-        F.min("purchase_date").alias("first_sale"),
-        F.max("purchase_date").alias("last_sale"),
+    ranked = rank_values(_tallies(lines), ["seller_id"])
+    return ranked.groupBy("seller_id").agg(
+        F.max("total").alias("line_count"),
+        *(F.sum(name).alias(name) for name in _DISTINCT_COUNTS),
+        F.expr("sum(value * weight + freight) AS revenue"),
+        continuous_quantile(0.5).alias("median_price"),
+        F.expr("sum(canceled) FILTER (WHERE value IS NOT NULL) / max(total) AS canceled_share"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
     )
-    prices = rank_values(value_counts(lines, ["seller_id"], "price"), ["seller_id"])
-    medians = prices.groupBy("seller_id").agg(continuous_quantile(0.5).alias("median_price"))
-    return totals.join(medians, "seller_id").select(
-        *("seller_id", "line_count", "order_count", "product_count", "account_count"),
-        *("revenue", "median_price", "canceled_share", "first_sale", "last_sale"),
+
+
+def _tallies(lines: DataFrame) -> DataFrame:
+    """Per seller, a row of sums for each price (``value``), and one without a price for the distinct counts.
+
+    One pass over the lines serves them all, so that they are joined to their orders only once.
+    """
+    counted = ["price", *_DISTINCT_COUNTS.values()]
+    return (
+        lines.groupingSets([["seller_id", name] for name in counted], "seller_id", *counted)
+        .agg(
+            F.count("*").alias("weight"),
+            F.sum("freight_value").alias("freight"),
+            F.expr("count_if(order_status = 'canceled') AS canceled"),
+            F.min("purchase_date").alias("first_sale"),
+            F.max("purchase_date").alias("last_sale"),
+        )
+        .groupBy("seller_id", F.col("price").alias("value"))
+        .agg(
+            *(F.count(column).alias(name) for name, column in _DISTINCT_COUNTS.items()),
+            *(F.sum(name).alias(name) for name in ("weight", "freight", "canceled")),
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
+        )
     )

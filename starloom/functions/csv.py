@@ -12,7 +12,7 @@ _FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 # A cast alone would also take padded values, "Infinity", "1.5f" or a year without a day.
 _WHOLE_NUMBER = r"[+-]?\d+"
-_NUMBER = r"[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d+)?|NaN"
+_NUMBER = r"[+-]?(\d++\.?\d*+|\.\d+)([eE][+-]?\d{1,3})?|NaN"
 _MOMENT = r"\d{4}-\d\d?-\d\d?( \d\d?:\d\d?:\d\d?)?"
 _PATTERNS = (
     (T.IntegralType, _WHOLE_NUMBER),
@@ -27,20 +27,26 @@ def split_lines(text: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The unquoted fields of a line. Only lines with a quote pay for the regular expression."""
-    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    careful = f"transform(regexp_extract_all(',' || {line}, r'{_FIELD}'), field -> {unquoted})"
-    return f"""if(contains({line}, '"'), {careful}, split({line}, ','))"""
+    """The fields of a line, still in their quotes. Only lines with a quote pay for the regular expression.
+
+    Unquoting them all here would need a lambda, which takes the whole stage out of code generation.
+    """
+    return f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, r'{_FIELD}'), split({line}, ','))"""
+
+
+def unquote(field: str) -> str:
+    """A field's text without the quotes around it, and with its inner quotes single."""
+    return f"""if({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
 def header_names(line: str) -> str:
-    """The names in a header line, without a byte-order mark. An empty line has none."""
-    bare = rf"regexp_replace({line}, r'\A﻿', '')"
-    return f"if({bare} = '', array(), {split_fields(bare)})"
+    """The names in a header line, without quotes or a byte-order mark. An empty line has none."""
+    bare = rf"regexp_replace({line}, r'\A\x{{FEFF}}', '')"
+    return f"if({bare} = '', array(), transform({split_fields(bare)}, name -> {unquote('name')}))"
 
 
 def parse_field(field: str, kind: T.DataType) -> str:
-    """A field as a value of its declared type; null if it is empty, missing or unparsable."""
+    """An unquoted field as a value of its declared type; null if it is empty, missing or unparsable."""
     for kinds, pattern in _PATTERNS:
         if isinstance(kind, kinds):
             return rf"if({field} RLIKE r'\A(?:{pattern})\z', try_cast({field} AS {kind.simpleString()}), NULL)"

@@ -20,3 +20,8 @@ def tuple_hash(columns: Sequence[str]) -> Column:
 def any_null(columns: Sequence[str]) -> Column:
     """True where at least one of the columns is null."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
+
+
+def all_null(columns: Sequence[str]) -> Column:
+    """True where every one of the columns is null."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in columns))

@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leaves room to add two amounts and to sum the result within Spark's 38 digits.
-_MONEY = "decimal(27,2)"
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -29,8 +26,14 @@ def log_scale(value: Column | str) -> Column:
 
 
 def cents(amount: Column | str) -> Column:
-    """A finite amount as a decimal, taken half-up to whole cents."""
-    return _column(amount).cast(_MONEY)
+    """A finite amount as a whole number of cents, taken half-up from its decimal spelling.
+
+    Going through a decimal is slow, so only amounts that are huge or close to half a cent do.
+    """
+    scaled = _column(amount) * 100
+    is_plain = (F.abs(scaled - F.rint(scaled)) < 0.4) & (F.abs(scaled) < 1e13)
+    careful = _column(amount).cast("decimal(19,2)") * 100
+    return F.when(is_plain, F.rint(scaled).cast("bigint")).otherwise(careful.cast("bigint"))
 
 
 def line_total(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:
@@ -38,8 +41,8 @@ def line_total(price: Column | str = "price", freight: Column | str = "freight_v
     return _column(price) + _column(freight)
 
 
-def exact_line_total(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:
-    """The line total as a decimal, each amount taken half-up to cents first.
+def line_cents(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:
+    """The line total in whole cents, each amount taken half-up first.
 
     Sums of it don't depend on row order, so they can be ranked and compared for equality.
     """

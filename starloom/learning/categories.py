@@ -1,6 +1,7 @@
 """Suggest categories for products that have none, and so fall out of every category report."""
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import finite, log_scale
 from starloom.learning.features import feature_vector, standardized
 from starloom.operators.joins import skew_join
-from starloom.operators.ordered import group_sum, sliced_window, sum_before
 from starloom.storage.workspace import checkpointed
 
 _ATTRIBUTES = ("product_name_lenght", "product_description_lenght", "product_photos_qty")
@@ -31,14 +31,16 @@ def predict_categories(products: DataFrame, order_items: DataFrame, held_out: Co
     name_length, *skewed = _ATTRIBUTES
     features = standardized(catalogue, [F.col(name_length), *map(log_scale, skewed), F.col("log_price")])
     described = catalogue.select("*", feature_vector(*features))
-    classes = _number_classes(catalogue.where("is_training"))
-    training = skew_join(described.where("is_training"), classes, "known_category")
-    scored = NaiveBayes(modelType="gaussian").fit(training).transform(described.where("NOT is_training"))
+    indexer = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc")
+    classes = indexer.fit(catalogue.where("is_training"))
+    training = classes.transform(described.where("is_training"))
+    model = NaiveBayes(modelType="gaussian").fit(training)
+    scored = model.transform(described.where("NOT is_training"))
 
     # A category that the seller doesn't offer has weight 1, so only the likeliest of those can win.
-    ranges = training.groupBy("seller_id", "label").agg(
-        F.expr(f"1 + count(*) / ({_PRODUCTS_TO_TRUST} * max(share)) AS weight")
-    )
+    catalogue_share = F.exp(F.get(F.lit(model.pi.toArray().tolist()), "label"))
+    ranges = training.groupBy("seller_id", F.col("label").cast("int").alias("label")).count()
+    ranges = ranges.withColumn("weight", 1 + F.col("count") / (_PRODUCTS_TO_TRUST * catalogue_share))
     offered = skew_join(scored.withColumn("chances", vector_to_array("probability")), ranges, "seller_id", "left")
     best = offered.groupBy("product_id", "known_category").agg(
         F.expr(
@@ -46,8 +48,7 @@ def predict_categories(products: DataFrame, order_items: DataFrame, held_out: Co
                             struct(chances[int(prediction)] AS score, int(prediction) AS label))).label AS label"""
         )
     )
-    names = classes.selectExpr("label", "known_category AS predicted_category")
-    return skew_join(best, names, "label").drop("label")
+    return best.select("product_id", "known_category", F.get(F.lit(classes.labels), "label").alias("predicted_category"))
 
 
 def _describe(products: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -61,10 +62,3 @@ def _describe(products: DataFrame, order_items: DataFrame) -> DataFrame:
         F.min("seller_id").alias("seller_id"), F.avg(F.log(finite("price"))).alias("log_price")
     )
     return listed.join(sold, "product_id", "left")
-
-
-def _number_classes(training: DataFrame) -> DataFrame:
-    """Each training category's ``label``, counted from 0, and its ``share`` of the products."""
-    counts = training.groupBy("known_category").count()
-    numbered = sliced_window(counts, [], ["known_category"], label=sum_before(F.lit(1)), total=group_sum("count"))
-    return checkpointed(numbered.selectExpr("known_category", "int(label) AS label", "count / total AS share"))

@@ -1,5 +1,7 @@
 """What the models share."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,13 +9,20 @@ from pyspark.sql import functions as F
 
 def feature_vector(*features: Column) -> Column:
     """The features as the ``features`` vector that MLlib expects; a null becomes 0."""
-    return array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features))).alias("features")
+    values = (F.zeroifnull(feature.cast("double")) for feature in features)
+    return array_to_vector(F.array(*values)).alias("features")
+
+
+def linear_score(features: Sequence[Column], coefficients: Iterable[float], intercept: float) -> Column:
+    """A fitted linear model as a plain expression, which spares every scored row its vector."""
+    terms = (F.zeroifnull(feature.cast("double")) * float(weight) for feature, weight in zip(features, coefficients))
+    return sum(terms, F.lit(intercept))
 
 
-def standardized(rows: DataFrame, features: list[Column]) -> list[Column]:
-    """The features shifted and scaled to mean 0 and deviation 1 over ``rows``; null where constant."""
+def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
+    """The features shifted and scaled to mean 0 and deviation 1 over ``rows``; 0 where null or constant."""
     moments = rows.select(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
     return [
-        F.try_divide(feature - F.lit(mean).cast("double"), F.lit(deviation).cast("double"))
+        F.zeroifnull((feature - mean) / deviation) if deviation else F.lit(0.0)
         for feature, (mean, deviation) in zip(features, moments)
     ]

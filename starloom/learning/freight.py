@@ -3,22 +3,24 @@
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.analytics.geography import with_route_km
 from starloom.functions.geo import to_point
 from starloom.functions.numbers import finite, is_finite, log_scale
-from starloom.learning.features import feature_vector
+from starloom.learning.features import feature_vector, linear_score
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import least_per_key
 from starloom.plans.lines import dated_orders
-from starloom.storage.workspace import checkpointed
+from starloom.storage.workspace import checkpointed, work_table
 
 # A product's own correction counts as much as the general model once it has this many lines.
 _LINES_TO_TRUST = 20
-# A price beyond this multiple of its product's typical price is taken for a slip of the keyboard.
-_IMPLAUSIBLE_PRICE = 5
+# The share of all prices, from the lowest, that are taken at face value.
+_PLAUSIBLE_PRICES = 0.995
+_BAND_KM = 50
+_PRICE_BANDS_PER_LOG_UNIT = 10
 
 
 def predict_freight(
@@ -40,19 +42,11 @@ def predict_freight(
         .otherwise("held_out")
     )
     routed = _routed_lines(order_items.where(is_finite("price")), orders, customers, sellers, geolocation)
-    lines = checkpointed(routed.select(*order_items.columns, "km", "plausible_price", line_set.alias("line_set")))
+    lines = checkpointed(routed.select(*order_items.columns, "km", line_set.alias("line_set")))
     is_training = F.col("line_set") == "training"
-    # Far beyond the usual prices, a straight line would let a few of them decide the slope.
-    ceiling = lines.where(is_training).select(F.percentile_approx("plausible_price", 0.995)).first()[0]
-    if ceiling is None:
-        return lines.select(*order_items.columns, "line_set", F.lit(0.0).alias("predicted_freight"))
-
-    price = F.least("plausible_price", F.lit(ceiling))
-    described = lines.select("*", feature_vector(F.col("km"), F.isnull("km"), price))
-    scored = LinearRegression(labelCol="freight_value", regParam=1e-6).fit(described.where(is_training)).transform(described)
-    corrections = scored.where(is_training).groupBy("product_id").agg(
-        F.expr(f"sum(freight_value - prediction) / (count(*) + {_LINES_TO_TRUST}) AS correction")
-    )
+    scored = lines.withColumn("prediction", _fit_tariff(lines.where(is_training)))
+    correction = F.expr(f"sum(freight_value - prediction) / (count(*) + {_LINES_TO_TRUST}) AS correction")
+    corrections = scored.where(is_training).groupBy("product_id").agg(correction)
     return skew_join(scored.where(~is_training), corrections, "product_id", "left").selectExpr(
         *order_items.columns,
         "line_set",
@@ -60,20 +54,34 @@ def predict_freight(
     )
 
 
+def _fit_tariff(training: DataFrame) -> Column:
+    """Freight as a linear function of ``km`` and ``price``, fitted to the means of similar lines."""
+    bands = checkpointed(
+        training.groupBy(F.floor(F.col("km") / _BAND_KM), F.floor(log_scale("price") * _PRICE_BANDS_PER_LOG_UNIT)).agg(
+            F.count("*").alias("lines"), *(F.avg(name).alias(name) for name in ("km", "price", "freight_value"))
+        )
+    )
+    # A few mistyped prices would otherwise decide the slope.
+    ceiling = bands.selectExpr(f"percentile(price, {_PLAUSIBLE_PRICES}, lines)").first()[0]
+    if ceiling is None:
+        return F.lit(0.0)
+    price = F.when(F.col("price").between(0.01, ceiling), F.col("price"))
+    features = [F.col("km"), F.isnull("km"), price, F.col("price") > ceiling, price.isNull()]
+    regression = LinearRegression(labelCol="freight_value", weightCol="lines", regParam=1e-6)
+    model = regression.fit(bands.select("freight_value", "lines", feature_vector(*features)))
+    return linear_score(features, model.coefficients.toArray(), model.intercept)
+
+
 def _routed_lines(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
 ) -> DataFrame:
-    """Each line of a dated order exactly once, with its distance ``km`` and a ``plausible_price``."""
+    """Each line of a dated order exactly once, with its ``purchase_date`` and its distance ``km``."""
     first_orders = least_per_key(dated_orders(orders), ["order_id"], ["purchase_date", "customer_id"])
     homes = customers.groupBy("customer_id").agg(F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"))
     depots = sellers.groupBy("seller_id").agg(F.min("seller_zip_code_prefix").alias("seller_zip_code_prefix"))
-    typical = lines.where("price > 0").groupBy("product_id").agg(F.expm1(F.avg(log_scale("price"))).alias("typical"))
     # Medians, because stray samples drag a zip's mean hundreds of kilometres away.
     middle = (F.percentile_approx(finite(name), 0.5, 100) for name in ("geolocation_lat", "geolocation_lng"))
-    points = geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix")).agg(
-        to_point(*middle).alias("point")
-    )
-    lines = skew_join(skew_join(lines, typical, "product_id", "left"), depots, "seller_id", "left")
-    lines = skew_join(lines, skew_join(first_orders, homes, "customer_id", "left"), "order_id")
-    plausible = f"if(price <= 0 OR price > {_IMPLAUSIBLE_PRICE} * typical, coalesce(typical, 0), price)"
-    return with_route_km(lines, points).withColumn("plausible_price", F.expr(plausible))
+    by_zip = geolocation.groupBy(F.col("geolocation_zip_code_prefix").alias("zip_prefix"))
+    points = work_table(by_zip.agg(to_point(*middle).alias("point")), "zip-points")
+    lines = skew_join(lines, depots, "seller_id", "left")
+    return with_route_km(skew_join(lines, skew_join(first_orders, homes, "customer_id", "left"), "order_id"), points)

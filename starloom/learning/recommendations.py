@@ -1,23 +1,21 @@
-"""Recommend products from what other buyers of the same products bought.
+"""Recommend products that others ordered along with what a buyer has, and best sellers beyond those.
 
-A candidate's score is its greatest similarity to anything that the buyer has. Under that score the
-best ``k`` for a buyer with ``m`` products all lie among the first ``m + k`` neighbours of those
-products, so the exact answer is found without scoring buyers against the catalogue.
+Every further product of an order is linked to the order's first, so an order of ``n`` products gives
+``n - 1`` links and not all their pairs. A product's *companions* are those that take a good share of
+its links. Shares add up to at most 1, which bounds the companions of even the most popular product.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.baskets import repeated_pairs
 from starloom.operators.joins import skew_join
 from starloom.operators.ordered import sliced_window, sum_before
-from starloom.operators.rows import top_k_per_group
+from starloom.operators.rows import least_per_key, top_k_per_group, union_all
 from starloom.plans.lines import account_orders
-from starloom.storage.workspace import checkpointed
+from starloom.storage.workspace import work_table
 
-# Added to a product's buyers, so that two coincidences among three buyers don't look like a rule.
+# Added to a product's links, so that one coincidence in two orders doesn't look like a rule.
 _DOUBT = 20
-_PAGE = 8
 
 
 def owned_products(order_items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -26,53 +24,60 @@ def owned_products(order_items: DataFrame, orders: DataFrame, customers: DataFra
     return lines.select("customer_unique_id", "product_id").dropna().distinct()
 
 
-def recommend(owned: DataFrame, k: int = 10) -> DataFrame:
+def learn_companions(order_items: DataFrame, min_share: float = 0.04) -> DataFrame:
+    """Per ``anchor`` product, each ``product_id`` whose share of its links, the ``score``, reaches ``min_share``."""
+    lines = order_items.dropna(subset=["order_id", "product_id"])
+    firsts = least_per_key(lines, ["order_id"], ["order_item_id", "product_id"])
+    links = (
+        skew_join(lines.select("order_id", "product_id"), firsts.selectExpr("order_id", "product_id AS first"), "order_id")
+        .where("product_id <> first")
+        .distinct()
+        .selectExpr("stack(2, first, product_id, product_id, first) AS (anchor, product_id)")
+        .groupBy("anchor", "product_id")
+        .count()
+    )
+    totals = links.groupBy("anchor").agg(F.sum("count").alias("total"))
+    shares = skew_join(links, totals, "anchor").selectExpr("anchor", "product_id", f"count / (total + {_DOUBT}) AS score")
+    return shares.where(F.col("score") >= min_share)
+
+
+def recommend(owned: DataFrame, companions: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer in ``owned``, the ``k`` best products that they don't have; fewer if none are left.
 
-    With ``reason`` ``bought_together``, ``score`` is the share of an owned product's buyers who also
-    bought this one. With ``best_seller`` it is the share of all buyers who did.
+    A product's ``score`` is its best as a companion of an owned product (``reason`` ``bought_together``)
+    or, if that is more, the share of all buyers who have it (``best_seller``).
     """
-    owned = checkpointed(owned.select("customer_unique_id", "product_id"))
-    depths = owned.groupBy("customer_unique_id").agg((F.count("*") + k).alias("depth"))
-    anchors = skew_join(owned.withColumnRenamed("product_id", "anchor"), depths, "customer_unique_id")
-    # Neighbours are fetched by page, so that a buyer never meets those beyond their depth.
-    pages = anchors.unionByName(depths, allowMissingColumns=True).withColumn(
-        "page", F.expr(f"explode(sequence(0, (depth - 1) DIV {_PAGE}))")
-    )
-    offers = (
-        skew_join(pages, _neighbours(owned), ["anchor", "page"], nulls_match=True)
-        .where("place < depth")
-        .selectExpr("customer_unique_id", "product_id", "score", "anchor IS NULL AS is_general", "false AS is_owned")
-    )
+    owned = work_table(owned.select("customer_unique_id", "product_id"), "owned-products")
+    offers = [
+        skew_join(owned.withColumnRenamed("product_id", "anchor"), companions, "anchor"),
+        _best_seller_offers(owned, k),
+        owned.withColumn("is_owned", F.lit(True)),
+    ]
     candidates = (
-        offers.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        union_all(offers, allow_missing=True)
         .groupBy("customer_unique_id", "product_id")
-        .agg(
-            F.max("score").alias("score"),
-            F.expr("max(if(is_general, score, NULL)) AS general_score"),
-            F.bool_or("is_owned").alias("is_owned"),
-        )
-        .where("NOT is_owned")
+        .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "is_owned")))
+        .where("is_owned IS NULL")
+        .withColumn("score", F.greatest("score", "popularity"))
     )
     return top_k_per_group(candidates, ["customer_unique_id"], "score", k, ["product_id"], "rank").selectExpr(
         "customer_unique_id",
         "rank",
         "product_id",
         "score",
-        "if(score = general_score, 'best_seller', 'bought_together') AS reason",
+        "if(score = popularity, 'best_seller', 'bought_together') AS reason",
     )
 
 
-def _neighbours(owned: DataFrame) -> DataFrame:
-    """Each ``anchor`` product's neighbours by ``place``, best first. Best sellers have a null anchor."""
-    both_ways = "stack(2, item_a, item_b, a_baskets, item_b, item_a, b_baskets) AS (anchor, product_id, buyers)"
-    similar = (
-        repeated_pairs(owned, "customer_unique_id", "product_id")
-        .selectExpr("pair_baskets", both_ways)
-        .selectExpr("anchor", "product_id", f"pair_baskets / (buyers + {_DOUBT}) AS score")
+def _best_seller_offers(owned: DataFrame, k: int) -> DataFrame:
+    """The first ``m + k`` best sellers for a buyer of ``m`` products: at least ``k`` of those are new to them."""
+    depths = work_table(owned.groupBy("customer_unique_id").agg((F.count("*") + k).alias("depth")), "buyer-depths")
+    buyers, deepest = depths.select(F.count("*"), F.max("depth")).first()
+    sales = owned.groupBy("product_id").count().withColumn("descending", -F.col("count"))
+    ranking = (
+        sliced_window(sales, [], ["descending", "product_id"], place=sum_before(F.lit(1)))
+        .where(F.col("place") < deepest)
+        .select("place", "product_id", (F.col("count") / buyers).alias("popularity"))
     )
-    all_buyers = owned.select(F.count_distinct("customer_unique_id")).scalar()
-    popular = owned.groupBy("product_id").count().select("product_id", (F.col("count") / all_buyers).alias("score"))
-    scored = similar.unionByName(popular, allowMissingColumns=True).withColumn("descending", -F.col("score"))
-    placed = sliced_window(scored, ["anchor"], ["descending", "product_id"], place=sum_before(F.lit(1)))
-    return placed.withColumn("page", F.expr(f"place DIV {_PAGE}"))
+    places = depths.selectExpr("customer_unique_id", "explode(sequence(0, depth - 1)) AS place")
+    return skew_join(places, work_table(ranking, "best-sellers"), "place")

@@ -1,17 +1,21 @@
 """The chance that a buyer comes back."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import log_scale
-from starloom.learning.features import feature_vector
+from starloom.learning.features import feature_vector, linear_score
 from starloom.plans.lines import purchases
 from starloom.storage.workspace import checkpointed
 
+_MEASURES = ("order_count", "recency", "tenure")
+# Buyers whose measures differ by less than about a tenth are one weighted training row.
+_STEPS_PER_LOG_UNIT = 10
+
 
 def predict_repeat_purchase(
     orders: DataFrame, customers: DataFrame, cut: date = date(2018, 10, 1), days: int = 180
@@ -21,36 +25,41 @@ def predict_repeat_purchase(
     The outcome after the cut is not known at the cut. So a logistic regression learns from the same
     question asked ``days`` earlier, whose answer is, and is then applied to the buyers of today.
     """
-    bought = checkpointed(purchases(orders, customers).select("customer_unique_id", "order_id", "purchase_date"))
-    training = checkpointed(_buyers_at(bought, cut - timedelta(days), days))
-    buyers = _buyers_at(bought, cut, days)
+    buyers = checkpointed(_buyers_at(purchases(orders, customers), {"past": cut - timedelta(days), "today": cut}, days))
+    training = checkpointed(
+        buyers.select("past.*")
+        .where("order_count > 0")
+        .groupBy("bought_again", *(F.floor(log_scale(name) * _STEPS_PER_LOG_UNIT) for name in _MEASURES))
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in _MEASURES))
+        .select("weight", feature_vector(*_features()), F.col("bought_again").cast("double").alias("label"))
+    )
     if training.isEmpty():
         # Without a history to learn from, assume that each buyer keeps their pace so far.
-        scored = buyers.withColumn("repeat_probability", F.expr(f"-expm1(-order_count * {days} / (tenure + {days}))"))
+        probability = F.expr(f"-expm1(-order_count * {days} / (tenure + {days}))")
     else:
-        model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_features(training))
-        scored = model.transform(_with_features(buyers))
-        scored = scored.withColumn("repeat_probability", vector_to_array("probability")[1])
-    return scored.select("customer_unique_id", "order_count", "bought_again", "repeat_probability")
-
-
-def _buyers_at(bought: DataFrame, cut: date, days: int) -> DataFrame:
-    """What was known of each buyer at ``cut``, and whether they bought in the ``days`` from then."""
-    return (
-        bought.withColumn("age", F.datediff(F.lit(cut), "purchase_date"))
-        .where(F.col("age") > -days)
-        .groupBy("customer_unique_id")
-        .agg(
-            F.expr("count(DISTINCT if(age > 0, order_id, NULL)) AS order_count"),
-            F.expr("min(if(age > 0, age, NULL)) AS recency"),
-            F.max("age").alias("tenure"),
-            F.expr("bool_or(age <= 0) AS bought_again"),
-        )
-        .where("order_count > 0")
-    )
+        model = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight").fit(training)
+        probability = 1 / (1 + F.exp(-linear_score(_features(), model.coefficients.toArray(), model.intercept)))
+    current = buyers.select("customer_unique_id", "today.*").where("order_count > 0")
+    return current.select("customer_unique_id", "order_count", "bought_again", probability.alias("repeat_probability"))
+
 
+def _features() -> list[Column]:
+    return [*map(log_scale, _MEASURES), F.col("recency"), F.col("order_count") > 1]
 
-def _with_features(buyers: DataFrame) -> DataFrame:
-    logs = map(log_scale, ("order_count", "recency", "tenure"))
-    features = feature_vector(*logs, F.col("recency"), F.col("order_count") > 1)
-    return buyers.select("*", features, F.col("bought_again").cast("double").alias("label"))
+
+def _buyers_at(bought: DataFrame, cuts: Mapping[str, date], days: int) -> DataFrame:
+    """Per buyer, a struct for each cut: what was known of them then, and whether they bought within ``days``."""
+    per_order, per_buyer = [], []
+    for name, cut in cuts.items():
+        age = f"datediff(DATE '{cut}', purchase_date)"
+        per_order += [
+            f"max({age}) AS {name}_first",
+            f"min(if({age} > 0, {age}, NULL)) AS {name}_last",
+            f"bool_or({age} BETWEEN {1 - days} AND 0) AS {name}_again",
+        ]
+        per_buyer.append(
+            f"""struct(count_if({name}_first > 0) AS order_count, min({name}_last) AS recency,
+                       max({name}_first) AS tenure, bool_or({name}_again) AS bought_again) AS {name}"""
+        )
+    orders = bought.groupBy("customer_unique_id", "order_id").agg(*map(F.expr, per_order))
+    return orders.groupBy("customer_unique_id").agg(*map(F.expr, per_buyer))

@@ -1,11 +1,11 @@
 """Segments of buyers with similar recency, frequency and spending."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from starloom.analytics.customers import buyer_measures
 from starloom.functions.numbers import line_total, log_scale
-from starloom.learning.features import feature_vector, standardized
+from starloom.learning.features import standardized
+from starloom.operators.clustering import cluster_of
 
 
 def segment_buyers(
@@ -16,9 +16,5 @@ def segment_buyers(
     Logarithms keep a few very large buyers from taking segments of their own.
     """
     persons = buyer_measures(order_items, orders, customers, line_total())
-    if persons.isEmpty():
-        return persons.selectExpr("*", "0 AS segment")
     measures = [log_scale(name) for name in ("recency_days", "order_count", "revenue")]
-    points = persons.select("*", feature_vector(*standardized(persons, measures)))
-    means = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=100, tol=0.005)
-    return means.fit(points).transform(points).drop("features")
+    return persons.withColumn("segment", cluster_of(persons, standardized(persons, measures), segments, seed))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
-from starloom.storage.workspace import checkpointed
+from starloom.storage.workspace import checkpointed, work_table
 
 
 def repeated_pairs(rows: DataFrame, basket: str, item: str, block_size: int = 64) -> DataFrame:
@@ -21,19 +21,29 @@ def repeated_pairs(rows: DataFrame, basket: str, item: str, block_size: int = 64
     elsewhere are looked up in that basket afterwards. A giant basket thus costs its size rather
     than its square. This is the prefix filter of set-similarity joins (Chaudhuri et al., ICDE 2006).
     """
-    members = checkpointed(rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = skew_join(members, checkpointed(sizes.where(F.col("size") > block_size)), "basket", "left")
-    items = checkpointed(
-        sized.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.expr("max(if(size IS NULL, NULL, struct(size, basket))) AS aside"))
-        .where("baskets >= 2")
-    )
-    pairable = skew_join(sized, items.drop("baskets"), "item").where("NOT (basket <=> aside.basket)")
-    pairs = _count_baskets_set_aside(_count_pairs(pairable, block_size), sized.where("size IS NOT NULL"))
+    listed = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
+    members = checkpointed(listed.distinct())
+    sizes = _basket_sizes(members, block_size)
+    sized = skew_join(members, sizes.drop("baskets"), "basket", "left")
+    in_large_baskets = work_table(sized.where("size IS NOT NULL"), "large-baskets")
+    largest = in_large_baskets.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("aside"))
+    pairable = skew_join(sized, largest, "item", "left").where("NOT (basket <=> aside.basket)")
+    pairs = _count_baskets_set_aside(_count_pairs(pairable, block_size), in_large_baskets)
+    items = members.groupBy("item").count()
     for side in "ab":
-        pairs = skew_join(pairs, items.selectExpr("item", f"baskets AS {side}_baskets"), {f"item_{side}": "item"})
-    return pairs.withColumn("all_baskets", sizes.select(F.count("*")).scalar())
+        pairs = skew_join(pairs, items.withColumnRenamed("count", f"{side}_baskets"), {f"item_{side}": "item"})
+    return pairs.withColumn("all_baskets", sizes.select(F.sum("baskets")).scalar())
+
+
+def _basket_sizes(members: DataFrame, block_size: int) -> DataFrame:
+    """The ``size`` of each large ``basket``, and a null basket that stands for so many small ``baskets``."""
+    sizes = (
+        members.groupBy("basket")
+        .count()
+        .groupBy(F.expr(f"if(count > {block_size}, basket, NULL)").alias("basket"))
+        .agg(F.max("count").alias("size"), F.count("*").alias("baskets"))
+    )
+    return work_table(sizes, "basket-sizes")
 
 
 def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
@@ -68,8 +78,10 @@ def _count_baskets_set_aside(pairs: DataFrame, in_large_baskets: DataFrame) -> D
     )
 
 
-def frequent_sets(rows: DataFrame, basket: str, item: str, one_in: int, min_baskets: int = 2) -> DataFrame:
-    """All item sets found in at least one of every ``one_in`` baskets, and in ``min_baskets``.
+def frequent_sets(
+    rows: DataFrame, basket: str, item: str, one_in: int, min_baskets: int = 2, min_items: int = 1
+) -> DataFrame:
+    """All sets of ``min_items`` or more found in at least one of every ``one_in`` baskets, and in ``min_baskets``.
 
     Returns the sorted ``items``, the number of ``baskets`` that hold them, and their ``support``.
     A basket becomes one row of distinct items, so use this for a vocabulary such as categories and
@@ -77,11 +89,14 @@ def frequent_sets(rows: DataFrame, basket: str, item: str, one_in: int, min_bask
     """
     members = rows.select(basket, item).dropna()
     baskets = checkpointed(members.groupBy(basket).agg(F.collect_set(item).alias("items")).select("items"))
-    total = baskets.count()
+    has_enough = F.size("items") >= min_items
+    total, mined = baskets.select(F.count("*"), F.count_if(has_enough)).first()
     needed = max(min_baskets, math.ceil(total / one_in))
-    if total < needed:
+    if mined < needed:
         found = baskets.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
     else:
         # Half a basket below the limit, so that floating point can't move it by one.
-        found = FPGrowth(minSupport=(needed - 0.5) / total).fit(baskets).freqItemsets
-    return found.selectExpr("sort_array(items) AS items", "freq AS baskets", f"try_divide(freq, {total}) AS support")
+        found = FPGrowth(minSupport=(needed - 0.5) / mined).fit(baskets.where(has_enough)).freqItemsets
+    return found.where(has_enough).selectExpr(
+        "sort_array(items) AS items", "freq AS baskets", f"try_divide(freq, {total}) AS support"
+    )

@@ -21,14 +21,13 @@ def cube_with_distinct(
     cells = rows.groupBy(distinct, *axes).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     marks = _first_in_subset(axes, distinct)
     marked = cells.repartition(distinct).withColumns({f"_first_{bits}": mark for bits, mark in marks.items()})
-    counts = (F.count_if(F.isnotnull(distinct) & F.col(f"_first_{bits}")) for bits in sorted(marks))
+    firsts = {f"_first_{bits}": F.count_if(F.isnotnull(distinct) & F.col(f"_first_{bits}")) for bits in sorted(marks)}
+    totals = [F.sum(name).alias(name) for name in sums]
     return (
-        marked.cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.array(*counts).alias("_counts"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
+        marked.groupBy(*axes)
+        .agg(*totals, *(count.alias(name) for name, count in firsts.items()))
+        .cube(*axes)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.array(*map(F.sum, firsts)).alias("_counts"), *totals)
         .select("rolled_up", *axes, *sums, F.expr("_counts[rolled_up]").alias(distinct_as))
     )
 
@@ -38,9 +37,9 @@ def _first_in_subset(axes: Sequence[str], distinct: str) -> dict[int, Column]:
     rotations = ([*axes[start:], *axes[:start]] for start in range(len(axes)))
     marks = {0: F.lit(True)}
     for ordering in chain(rotations, permutations(axes)):
-        for kept in range(len(axes)):
-            bits = sum(1 << (len(axes) - 1 - axes.index(name)) for name in ordering[kept:])
-            if bits not in marks:
-                window = Window.partitionBy(distinct, *ordering[:kept]).orderBy(*ordering[kept:])
-                marks[bits] = F.row_number().over(window) == 1
+        window = Window.partitionBy(distinct).orderBy(*ordering)
+        is_first = F.row_number().over(window) == 1
+        for kept, axis in enumerate(ordering):
+            marks.setdefault(sum(1 << (len(axes) - 1 - axes.index(name)) for name in ordering[kept:]), is_first)
+            is_first = is_first | ~F.lag(axis).over(window).eqNullSafe(F.col(axis))
     return marks

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import tuple_hash
 from starloom.functions.text import quoted
-from starloom.operators.joins import lookup, skew_join
-from starloom.operators.rows import as_expression, project
+from starloom.operators.joins import lookup, skew_join, with_match
+from starloom.operators.rows import Tables, as_expression, one_row, project
 
 # Of a key's 63 bits. The other three tell up to eight members with one hash apart.
 _HASH_BITS = 60
@@ -55,9 +55,13 @@ def build_dimension(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def new_members(dimension: DataFrame, rows: DataFrame, spec: DimensionSpec, hash_bits: int = _HASH_BITS) -> DataFrame:
     """The keyed members of ``rows`` that ``dimension`` lacks. Appending them changes no stored key."""
-    both = dimension.unionByName(project(rows, spec.attributes), allowMissingColumns=True)
+    slot, arrived = _slot(list(spec.attributes), hash_bits), project(rows, spec.attributes)
+    # Only the stored members that share a hash with an arrival matter, and a key shows its hash.
+    stored_slot = F.col(spec.key).bitwiseAND(-(2 ** (63 - hash_bits)))
+    rivals = with_match(dimension.withColumn("slot", stored_slot), arrived.select(slot), "slot")
+    both = rivals.unionByName(arrived.select("*", slot), allowMissingColumns=True)
     member, is_stored = F.struct(*map(quoted, spec.attributes)), F.isnotnull(spec.key)
-    slots = both.groupBy(_slot(list(spec.attributes), hash_bits)).agg(
+    slots = both.groupBy("slot").agg(
         F.array_except(F.collect_set(member), F.collect_set(F.when(is_stored, member))).alias("members"),
         F.max(spec.key).alias("last_key"),
     )
@@ -84,7 +88,7 @@ def attach_key(rows: DataFrame, dimension: DataFrame, spec: DimensionSpec) -> Da
     return lookup(described, dimension, probes, [spec.key], nulls_match=True).drop(*probes)
 
 
-def resolve_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def resolve_keys(rows: DataFrame, dimensions: Tables) -> DataFrame:
     """Add the columns of ``{business key: dimension}``, surrogate keys among them.
 
     A row without a member gets nulls, and one whose business key has several members repeats.
@@ -104,7 +108,7 @@ def members_with_inferred(listed: DataFrame, facts: DataFrame, business_key: str
     mentions = (
         listed.select(business_id, F.lit(True).alias("listed"), F.lit(0).alias("uses"))
         .union(facts.select(business_id, F.lit(False), F.lit(1)))
-        .union(listed.sparkSession.range(0, 1, 1, 1).selectExpr("string(NULL)", "false", "0"))
+        .union(one_row(listed.sparkSession).selectExpr("string(NULL)", "false", "0"))
     )
     kind = "CASE WHEN business_id IS NULL THEN 'unknown' WHEN bool_or(listed) THEN 'listed' ELSE 'inferred' END"
     members = mentions.groupBy("business_id").agg(F.expr(kind).alias("member_kind"), F.sum("uses").alias("line_count"))

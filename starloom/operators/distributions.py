@@ -5,6 +5,7 @@ count equal values first and place the counts with sliced running sums.
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,33 +22,42 @@ def value_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
 def rank_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add to value counts the number of smaller rows ``below``, and the group's ``total`` and ``mean``.
 
-    Group the result again and aggregate with the functions of this module.
+    Rows with a null value stay but count for nothing. Group the result again and aggregate it with
+    the functions of this module.
     """
+    weight = F.expr("if(value IS NULL, 0, weight)")
     ranked = sliced_window(
         counts,
         group,
         ["value"],
-        below=sum_before("weight"),
-        total=group_sum("weight"),
+        below=sum_before(weight),
+        total=group_sum(weight),
         mean=group_sum(F.expr("double(value) * weight")),
     )
-    return ranked.withColumn("mean", F.expr("mean / total"))
+    return ranked.withColumn("mean", F.try_divide("mean", "total"))
 
 
 def _value_at(place: str) -> str:
     return f"max(if({place} >= below AND {place} < below + weight, value, NULL))"
 
 
+def _as_ratio(share: float) -> tuple[int, int]:
+    """A share as whole numbers, because in floating point ``0.7 * 10`` lies just above place 7."""
+    return Fraction(share).limit_denominator(100_000).as_integer_ratio()
+
+
 def discrete_quantile(share: float) -> Column:
     """The value at place ``ceil(share * n)`` of the ascending values, counting from 1."""
-    return F.expr(_value_at(f"greatest(ceil({share} * total) - 1, 0)"))
+    parts, whole = _as_ratio(share)
+    return F.expr(_value_at(f"greatest({parts} * total - 1, 0) DIV {whole}"))
 
 
 def continuous_quantile(share: float) -> Column:
     """The value at place ``share * (n - 1)``, counting from 0 and interpolating between neighbours."""
-    place = f"{share} * (total - 1)"
-    low, high = _value_at(f"floor({place})"), _value_at(f"ceil({place})")
-    return F.expr(f"{low} + ({high} - {low}) * double(max({place} % 1))")
+    parts, whole = _as_ratio(share)
+    scaled = f"{parts} * (total - 1)"
+    low, high = _value_at(f"{scaled} DIV {whole}"), _value_at(f"({scaled} + {whole - 1}) DIV {whole}")
+    return F.expr(f"{low} + ({high} - {low}) * (max({scaled} % {whole}) / {whole})")
 
 
 def sample_stddev() -> Column:

@@ -73,19 +73,24 @@ def first_after(value: str) -> SlicedFunction:
     )
 
 
-def sliced_window(rows: DataFrame, group: Sequence[str], order: Sequence[str], **functions: SlicedFunction) -> DataFrame:
+def sliced_window(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **functions: SlicedFunction
+) -> DataFrame:
     """Add one column per function, over each ``group`` in ascending ``order`` with nulls first.
 
-    Rows must be unique in ``group`` and ``order``. Without a group all rows form one.
+    Without a group all rows form one. Rows that tie share a slice, so count equal values beforehand.
     """
     # Range bounds come from a sample and differ between evaluations, hence the checkpoint.
     sliced = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     window = Window.partitionBy("_slice", *group).orderBy(*order)
-    inside = sliced.withColumns({name: f.over(f.value, window) for name, f in functions.items()})
-    # At most two rows per shuffle partition, whatever the size of the data.
+    # A task per slice: hashing the slice numbers would give some tasks several and others none.
+    inside = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
+        {name: function.over(function.value, window) for name, function in functions.items()}
+    )
+    # At most two rows per slice, whatever the size of the data.
     carried = F.broadcast(_carried_over(sliced, group, order, functions))
     combined = skew_join(inside, carried, ["_slice", *group], "left", nulls_match=True).withColumns(
-        {name: f.combine(F.col(name), F.col(f"_carried_{name}")) for name, f in functions.items()}
+        {name: function.combine(F.col(name), F.col(f"_carried_{name}")) for name, function in functions.items()}
     )
     return combined.select(*rows.columns, *functions)
 
@@ -93,16 +98,11 @@ def sliced_window(rows: DataFrame, group: Sequence[str], order: Sequence[str], *
 def _carried_over(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], functions: dict[str, SlicedFunction]
 ) -> DataFrame:
-    """For the first and the last group of each slice, the functions over that group's slices."""
-    if group:
-        key = F.struct(*group)
-        ends = sliced.groupBy("_slice").agg(F.array(F.min(key), F.max(key)).alias("ends"))
-        edges = F.broadcast(ends.select("_slice", F.inline("ends")))
-        sliced = skew_join(sliced, edges, ["_slice", *group], "left_semi", nulls_match=True)
+    """For each slice of the groups that span several, the functions over that group's slices."""
+    carried = {f"_carried_{name}": function for name, function in functions.items()}
     summaries = sliced.groupBy("_slice", *group).agg(
-        *(f.summarize(F.struct(*order)).alias(f"_carried_{name}") for name, f in functions.items())
+        *(function.summarize(F.struct(*order)).alias(name) for name, function in carried.items())
     )
     window = Window.partitionBy(*group).orderBy("_slice")
-    return summaries.withColumns(
-        {f"_carried_{name}": f.over(f"_carried_{name}", window) for name, f in functions.items()}
-    )
+    columns = {name: function.over(name, window) for name, function in carried.items()}
+    return summaries.withColumns({**columns, "_slices": F.count("*").over(_whole(window))}).where("_slices > 1")

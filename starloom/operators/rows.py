@@ -3,11 +3,23 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
 
+Tables = Mapping[str, DataFrame]
+
+
+def session_of(tables: Tables) -> SparkSession:
+    """The session that some tables belong to."""
+    return next(iter(tables.values())).sparkSession
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from that an empty input must still report."""
+    return spark.range(1, numPartitions=1).select()
+
 
 def project(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     """Select ``{new name: expression}``; an expression is a ``Column``, a column name or SQL text."""
@@ -19,9 +31,9 @@ def as_expression(value: Column | str) -> Column:
     return F.expr(value) if isinstance(value, str) else value
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more DataFrames, columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), parts)
+def union_all(parts: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of one or more DataFrames, columns matched by name; with ``allow_missing``, absent ones are null."""
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), parts)
 
 
 def distinct_members(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -58,8 +70,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 def least_per_key(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each key's least combination of ``columns``, nulls last: a repeatable pick among duplicates."""
-    order = F.struct(*(part for name in columns for part in (F.isnull(name), name)))
-    return rows.groupBy(*key).agg(F.min_by(F.struct(*columns), order).alias("_least")).select(*key, "_least.*")
+    parts = (f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns)
+    least = rows.groupBy(*key).agg(F.expr(f"min(struct({', '.join(parts)})) AS _least"))
+    return least.select(*key, *(f"_least.{quoted(name)}" for name in columns))
 
 
 def top_k(rows: DataFrame, measure: Column | str, k: int, tie_break: Sequence[str]) -> DataFrame:
@@ -78,9 +91,9 @@ def top_k_per_group(
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def row_counts(tables: Tables) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, empty ones too. Parquet answers from its footers."""
-    spark = next(iter(tables.values())).sparkSession
-    names = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(tables))).alias("table_name"), F.lit(0).alias("rows"))
+    every_name = F.explode(F.lit(list(tables))).alias("table_name")
+    names = one_row(session_of(tables)).select(every_name, F.lit(0).alias("rows"))
     ones = (rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows")) for name, rows in tables.items())
     return union_all([names, *ones]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))

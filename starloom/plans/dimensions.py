@@ -4,19 +4,16 @@ Text is compared exactly and no business key is trusted to be unique: a person w
 or a product listed under two categories, has two members.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_parts, event_date
 from starloom.functions.text import NO_LABEL, normalize_label
 from starloom.operators.centroids import centroids
-from starloom.operators.dimensions import DimensionSpec, build_dimension
+from starloom.operators.dimensions import DimensionSpec, build_dimension, dimension_members
 from starloom.operators.joins import lookup
-from starloom.storage.workspace import work_table
-
-Tables = Mapping[str, DataFrame]
+from starloom.operators.rows import Tables
+from starloom.storage.workspace import work_table, work_tables
 
 
 def _columns(*names: str) -> dict[str, str]:
@@ -98,6 +95,21 @@ def dim_seller(sellers: DataFrame, dim_geo: DataFrame) -> DataFrame:
     return build_dimension(locate(sellers, "seller_zip_code_prefix", dim_geo), SELLER)
 
 
+def customer_members(customers: DataFrame, dim_geo: DataFrame) -> DataFrame:
+    """The rows of ``dim_customer`` without their keys."""
+    return dimension_members(locate(customers, "customer_zip_code_prefix", dim_geo), CUSTOMER)
+
+
+def product_members(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """The rows of ``dim_product`` without their keys."""
+    return dimension_members(categorize(products, translation), PRODUCT)
+
+
+def seller_members(sellers: DataFrame, dim_geo: DataFrame) -> DataFrame:
+    """The rows of ``dim_seller`` without their keys."""
+    return dimension_members(locate(sellers, "seller_zip_code_prefix", dim_geo), SELLER)
+
+
 def dim_date(rows: DataFrame, timestamp: str = "order_purchase_timestamp") -> DataFrame:
     """One member per day that occurs, keyed as ``yyyymmdd``. Days without a row are absent."""
     days = rows.where(F.isnotnull(timestamp)).select(event_date(timestamp).alias("purchase_date")).distinct()
@@ -116,6 +128,11 @@ def fact_dimensions(sources: Tables, dim_geo: DataFrame) -> dict[str, DataFrame]
 
 
 def build_dimensions(sources: Tables) -> dict[str, DataFrame]:
-    """All five dimensions by name. Only the geolocation, which the others share, is computed at once."""
+    """All five dimensions by name, for jobs that don't keep them.
+
+    The geolocation, products and sellers become work tables. Spark then knows their real sizes, and
+    doesn't shuffle the order lines for a dimension that turns out small enough to broadcast.
+    """
     dim_geo = work_table(dim_geolocation(sources["geolocation"]), "dim-geolocation")
-    return {"dim_geolocation": dim_geo} | fact_dimensions(sources, dim_geo)
+    built = {"dim_geolocation": dim_geo} | fact_dimensions(sources, dim_geo)
+    return built | work_tables({name: built[name] for name in ("dim_product", "dim_seller")}, "dimensions")

@@ -1,16 +1,18 @@
-"""The sales fact, an account of the lines that miss it, and a second fact at order grain.
+"""The sales fact, and a second fact at order grain.
 
 Null keys never match, repeated source rows multiply, and orders of every status count.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import event_date
-from starloom.operators.dimensions import attach_key, resolve_keys
-from starloom.operators.joins import flag_match, skew_join
-from starloom.operators.rows import split_incomplete
-from starloom.plans.dimensions import CUSTOMER, Tables, build_dimensions, locate
+from starloom.operators.dimensions import DimensionSpec, attach_key, resolve_keys
+from starloom.operators.joins import skew_join
+from starloom.operators.rows import Tables, split_incomplete
+from starloom.plans.dimensions import CUSTOMER, build_dimensions, locate
 from starloom.plans.lines import priced_lines
 
 CUSTOMER_MATCHES = ("address", "person")
@@ -47,8 +49,7 @@ def resolve_orders(sources: Tables, dimensions: Tables, customer_match: str) ->
 
     This happens per account and per order, before the many lines come in.
     """
-    orders = sources["orders"].select("order_id", "customer_id", "order_purchase_timestamp")
-    accounts = sources["customers"].where("customer_unique_id IS NOT NULL")
+    orders, accounts = sources["orders"], sources["customers"].where("customer_unique_id IS NOT NULL")
     if matches_by_person(customer_match):
         by_person = skew_join(orders, accounts.select("customer_id", "customer_unique_id"), "customer_id")
         placed = skew_join(by_person, dimensions["dim_customer"], "customer_unique_id")
@@ -76,13 +77,24 @@ def described_sales(sources: Tables, dimensions: Tables, customer_match: str = "
     return complete
 
 
-def fact_sales(sources: Tables, dimensions: Tables, customer_match: str = "address") -> DataFrame:
+def fact_sales(
+    sources: Tables, dimensions: Tables, customer_match: str = "address", declared: Sequence[DimensionSpec] = ()
+) -> DataFrame:
     """Order lines as four surrogate keys, the order id, price and freight. Identical lines all stay.
 
     By ``address`` a line goes to the ordering account's own address. By ``person`` it goes to every
-    address of that person, and so counts once per address.
+    address of that person, and so counts once per address. Each ``declared`` dimension that describes
+    orders or order lines adds its key as a further column.
     """
-    return described_sales(sources, dimensions, customer_match).select(*FACT_COLUMNS)
+    keyed, linked = dict(sources), linked_to_fact(declared)
+    for spec in linked:
+        keyed[spec.source] = attach_key(keyed[spec.source], dimensions[spec.name], spec)
+    return described_sales(keyed, dimensions, customer_match).select(*FACT_COLUMNS, *(spec.key for spec in linked))
+
+
+def linked_to_fact(declared: Sequence[DimensionSpec]) -> list[DimensionSpec]:
+    """The declared dimensions whose keys go onto the sales fact."""
+    return [spec for spec in declared if spec.source in ("orders", "order_items")]
 
 
 def build_model(sources: Tables, customer_match: str = "address") -> dict[str, DataFrame]:
@@ -91,37 +103,6 @@ def build_model(sources: Tables, customer_match: str = "address") -> dict[str, D
     return {**dimensions, "fact_sales": fact_sales(sources, dimensions, customer_match)}
 
 
-def order_faults(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per order id, why none of its rows can give a fact row, as ``order_fault``; empty text if one can."""
-    fault = """CASE WHEN NOT bool_or(has_person) THEN 'no_customer'
-                    WHEN NOT bool_or(has_person AND order_purchase_timestamp IS NOT NULL) THEN 'no_date'
-                    ELSE '' END"""
-    flagged = flag_match(orders, customers.where("customer_unique_id IS NOT NULL"), "customer_id", "has_person")
-    return flagged.groupBy("order_id").agg(F.expr(fault).alias("order_fault"))
-
-
-def reject_reason(order_fault: Column, has_product: Column, has_seller: Column) -> Column:
-    """The first ``reason`` why a line gives no fact row, or null. A null ``order_fault`` means no order."""
-    return (
-        F.when(order_fault.isNull(), "no_order")
-        .when(order_fault != "", order_fault)
-        .when(~has_product, "no_product")
-        .when(~has_seller, "no_seller")
-        .when(F.isnull("price") | F.isnan("price"), "no_price")
-        .when(F.isnull("freight_value") | F.isnan("freight_value"), "no_freight")
-        .alias("reason")
-    )
-
-
-def rejected_lines(sources: Tables) -> DataFrame:
-    """The order lines that give no fact row, each once, with its ``reason``."""
-    lines = flag_match(sources["order_items"], sources["sellers"], "seller_id", "has_seller")
-    lines = flag_match(lines, sources["products"], "product_id", "has_product")
-    lines = skew_join(lines, order_faults(sources["orders"], sources["customers"]), "order_id", "left")
-    reason = reject_reason(F.col("order_fault"), F.col("has_product"), F.col("has_seller"))
-    return lines.select(*sources["order_items"].columns, reason).where("reason IS NOT NULL")
-
-
 def fact_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per order id with its earliest purchase day, basket size and totals; zeros without lines."""
     days = orders.where("order_id IS NOT NULL").groupBy("order_id")

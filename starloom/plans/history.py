@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import hours_between
 from starloom.operators.joins import skew_join, with_match, without_match
+from starloom.operators.ordered import last_before, sliced_window
 from starloom.operators.rows import latest_per_key, least_per_key
 from starloom.operators.temporal import as_of_join, validity_periods
 from starloom.sources.schemas import CHANGE_ORDER
@@ -36,14 +37,12 @@ def account_history(customers: DataFrame, customer_changes: DataFrame) -> DataFr
 
     ``valid_from`` is null for the exported state, and the exclusive ``valid_to`` for a current one.
     """
-    exported = _exported_states(customers)
-    timeline = _changed_states(customer_changes).unionByName(
-        with_match(exported, customer_changes, "customer_id"), allowMissingColumns=True
-    )
+    changing = _exported_states(with_match(customers, customer_changes, "customer_id"))
+    timeline = _changed_states(customer_changes).unionByName(changing, allowMissingColumns=True)
     # Most accounts never change, and need not be sorted with the others.
-    unchanged = without_match(exported, customer_changes, "customer_id").withColumn("version_no", F.lit(1))
+    unchanged = _exported_states(without_match(customers, customer_changes, "customer_id"))
     versions = validity_periods(timeline, "customer_id", "changed_at", "state.present")
-    return versions.unionByName(unchanged, allowMissingColumns=True).selectExpr(
+    return versions.unionByName(unchanged.withColumn("version_no", F.lit(1)), allowMissingColumns=True).selectExpr(
         "customer_id", "version_no", "state.attributes.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current"
     )
 
@@ -83,3 +82,21 @@ def order_milestones(order_changes: DataFrame) -> DataFrame:
         "latest.order_purchase_timestamp AS purchased_at",
         *reached,
     ).withColumn("hours_to_deliver", hours_between("purchased_at", "delivered_at"))
+
+
+def status_transitions(order_changes: DataFrame) -> DataFrame:
+    """How often orders go ``from_status`` ``to_status`` in consecutive changes, and the ``mean_hours`` between.
+
+    Steps that repeat a status or go backwards point to a fault in the system that sends the changes.
+    """
+    changes = order_changes.select("order_id", "order_status", *CHANGE_ORDER).distinct()
+    steps = changes.withColumn("step", F.struct("order_status", "changed_at"))
+    return (
+        sliced_window(steps, ["order_id"], CHANGE_ORDER, earlier=last_before("step"))
+        .where("earlier IS NOT NULL")
+        .groupBy(F.col("earlier.order_status").alias("from_status"), F.col("order_status").alias("to_status"))
+        .agg(
+            F.count("*").alias("change_count"),
+            F.avg(hours_between("earlier.changed_at", "changed_at")).alias("mean_hours"),
+        )
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_start
 from starloom.operators.dimensions import build_dimension, new_members
-from starloom.operators.joins import flag_match, with_match, without_match
+from starloom.operators.joins import flag_match, skew_join, with_match
+from starloom.operators.rows import latest_per_key
 from starloom.plans.dimensions import CUSTOMER, locate
 from starloom.plans.lines import priced_lines, with_order
 from starloom.plans.validation import InvalidModelError
@@ -20,7 +21,7 @@ from starloom.quality.checks import run_checks
 from starloom.quality.rules import PrimaryKey
 from starloom.sources.schemas import CHANGE_ORDER
 from starloom.storage.tables import AppendTable, KeyedTable, PartitionedTable
-from starloom.storage.workspace import checkpointed
+from starloom.storage.workspace import work_table
 
 Batches = Mapping[int, DataFrame]
 
@@ -41,9 +42,10 @@ def upsert_orders(orders: DataFrame, batches: Batches, root: str) -> DataFrame:
     exported = orders.selectExpr("*", "'kept' AS merge_action", *_NO_CHANGE)
     table = KeyedTable(orders.sparkSession, root, exported.schema, ["order_id"], CHANGE_ORDER)
     table.load(exported)
-    for number in sorted(batches):
-        changes = flag_match(batches[number], table.read(), "order_id", "is_stored")
-        table.upsert(changes.withColumn("merge_action", F.expr("if(is_stored, 'updated', 'inserted')")), number)
+    for number, changes in sorted(batches.items()):
+        # Narrowing the table to the batch's orders first spares it a shuffle when the batch is small.
+        flagged = flag_match(changes, with_match(table.read(), changes, "order_id"), "order_id", "is_stored")
+        table.upsert(flagged.withColumn("merge_action", F.expr("if(is_stored, 'updated', 'inserted')")), number)
     return table.read().drop(*CHANGE_ORDER)
 
 
@@ -92,15 +94,26 @@ def load_monthly_sales(order_items: DataFrame, orders: DataFrame, batches: Batch
     spark = orders.sparkSession
     first = monthly_lines(order_items, orders)
     sales = PartitionedTable(spark, f"{root}/sales", first.schema, "month_start")
-    layout = orders.selectExpr("*", *_NO_CHANGE).schema
-    changed_orders = KeyedTable(spark, f"{root}/changed_orders", layout, ["order_id"], CHANGE_ORDER)
-    sales.replace([], first, 0)
+    versions = AppendTable(spark, f"{root}/order_versions", orders.selectExpr("*", *_NO_CHANGE).schema)
+    sales.replace([], first.hint("rebalance", "month_start"), 0)
     for number, changes in sorted(batches.items()):
-        if sales.has(number):
-            continue
-        changed_orders.upsert(changes, number)
-        gained = checkpointed(monthly_lines(order_items, with_match(changed_orders.read(), changes, "order_id")))
-        touched = with_match(sales.read(), changes, "order_id").unionByName(gained)
-        months = [row.month_start for row in touched.select("month_start").distinct().collect()]
-        sales.replace(months, without_match(sales.read(months), changes, "order_id").unionByName(gained), number)
+        if not sales.has(number):
+            _reload_orders(sales, order_items, _current_versions(versions, changes, number), number)
     return sales
+
+
+def _current_versions(versions: AppendTable, changes: DataFrame, batch: int) -> DataFrame:
+    """Store and return the version that counts of each order in ``changes``; it may have come earlier."""
+    earlier = with_match(versions.read_before(batch), changes, "order_id")
+    versions.append(latest_per_key(earlier.union(changes.select(*earlier.columns)), ["order_id"], CHANGE_ORDER), batch)
+    return versions.read(batch)
+
+
+def _reload_orders(sales: PartitionedTable, order_items: DataFrame, changed: DataFrame, batch: int) -> None:
+    """Swap the stored lines of the ``changed`` orders for those of their new versions."""
+    gained = work_table(monthly_lines(order_items, changed).hint("rebalance", "month_start"), "gained-lines")
+    lost = skew_join(sales.read(), changed, "order_id", "left_semi")
+    months = [row.month_start for row in lost.union(gained).select("month_start").distinct().collect()]
+    # The lines that stay are read month by month already, and are written back without a shuffle by month.
+    kept = skew_join(sales.read(months), changed, "order_id", "left_anti")
+    sales.replace(months, kept.union(gained), batch)

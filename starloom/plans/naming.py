@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from starloom.plans.dimensions import Tables
+from starloom.operators.rows import Tables
 
 # Each table's Portuguese name, and its columns in that layout's order.
 PORTUGUESE_NAMES = {

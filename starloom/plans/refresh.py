@@ -6,23 +6,23 @@ that stopped needs no clean-up: it is simply started again.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from starloom.config import RefreshConfig
 from starloom.operators.dimensions import DimensionSpec, build_dimension
-from starloom.operators.rows import row_counts
-from starloom.plans.dimensions import DIMENSION_KEYS, Tables, dim_geolocation, fact_dimensions
+from starloom.operators.rows import Tables, row_counts
+from starloom.plans.dimensions import DIMENSION_KEYS, dim_geolocation, fact_dimensions
 from starloom.plans.facts import fact_sales
 from starloom.plans.reports import top_categories
 from starloom.plans.validation import validate_model
+from starloom.quality.drift import drift_since_last_run
 from starloom.quality.profile_store import new_run_id, save_profile
 from starloom.quality.profiles import estimate_profile
 from starloom.sources.catalog import load_sources
-from starloom.sources.schemas import SOURCE_SCHEMAS
+from starloom.sources.schemas import SOURCE_SCHEMAS, Schemas
 from starloom.storage.files import Journal
 from starloom.storage.sinks import side_by_side, write_table, write_tables
 
@@ -45,6 +45,7 @@ class RefreshResult:
         dimension_rows: The number of rows of each dimension.
         report: The categories with the most revenue.
         checks, profile: The report of the checks and the saved profile, where they are configured.
+        drift: That profile set beside the one that was saved before it, if there is one.
     """
 
     run_id: str
@@ -53,11 +54,10 @@ class RefreshResult:
     report: DataFrame
     checks: DataFrame | None
     profile: DataFrame | None
+    drift: DataFrame | None
 
 
-def refresh(
-    spark: SparkSession, config: RefreshConfig, schemas: Mapping[str, StructType] = SOURCE_SCHEMAS
-) -> RefreshResult:
+def refresh(spark: SparkSession, config: RefreshConfig, schemas: Schemas = SOURCE_SCHEMAS) -> RefreshResult:
     """Rebuild the model from the configured sources.
 
     A missing source or an unreadable archive is an error before anything stored is touched.
@@ -81,7 +81,9 @@ def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener =
         raise
     schemas = {name: table.schema.toDDL() for name, table in model.items()}
     journal.add({"run_id": run_id, "state": "complete", "tables": schemas, "dimension_rows": dimension_rows})
-    return RefreshResult(run_id, model, dimension_rows, top_categories(model, config.year, config.top), checks, profile)
+    report = top_categories(model, config.year, config.top)
+    drift = None if profile is None else drift_since_last_run(profile, config.profiling_path, run_id)
+    return RefreshResult(run_id, model, dimension_rows, report, checks, profile, drift)
 
 
 def store_dimensions(sources: Tables, root: str, extra: Sequence[DimensionSpec] = ()) -> dict[str, DataFrame]:
@@ -121,7 +123,7 @@ def _store_model(
     for name, count in dimension_rows.items():
         log.info("Stored %s with %d rows", name, count)
     on_step("dimensions")
-    fact = fact_sales(sources, model, config.customer_match)
+    fact = fact_sales(sources, model, config.customer_match, config.dimensions)
     layout = ["date_key"] if config.partition_fact_by_day else []
     model["fact_sales"] = write_table(fact, f"{config.output_path}/fact_sales", layout)
     on_step("fact")
@@ -132,7 +134,9 @@ def _inspect_model(model: Tables, sources: Tables, config: RefreshConfig, run_id
     """The report of the checks and the saved profile; ``None`` for what is not configured."""
 
     def check() -> DataFrame | None:
-        return validate_model(model, sources, config.quality.all_rules()) if config.quality else None
+        if not config.quality:
+            return None
+        return validate_model(model, sources, config.quality.all_rules(), config.dimensions)
 
     def profile() -> DataFrame | None:
         if not config.profiling_path:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import line_total
 from starloom.functions.text import NO_LABEL
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import top_k, top_k_per_group
-from starloom.plans.dimensions import DIMENSION_KEYS, Tables
+from starloom.operators.rows import Tables, session_of, top_k, top_k_per_group
+from starloom.plans.dimensions import DIMENSION_KEYS
 from starloom.plans.facts import in_role
 
 
@@ -48,7 +48,10 @@ def best_categories_per_year(revenue: DataFrame, k: int) -> DataFrame:
 
 def category_revenue(model: Tables) -> DataFrame:
     """Lines and revenue per purchase year and category, ``N/A`` and canceled orders included."""
-    return revenue_by(star_join(model, ["dim_date", "dim_product"]), ["year", "category"])
+    # Products can be too many to broadcast, so they meet the sums and not the fact rows.
+    per_product = revenue_by(star_join(model, ["dim_date"]), ["year", "product_key"])
+    totals = (F.sum(name).alias(name) for name in ("line_count", "revenue"))
+    return skew_join(per_product, model["dim_product"], "product_key").groupBy("year", "category").agg(*totals)
 
 
 def top_categories(model: Tables, year: int = 2018, k: int = 10) -> DataFrame:
@@ -60,17 +63,4 @@ def query_model(model: Tables, sql: str, args: Mapping[str, Any] | None = None)
     """Answer SQL over the model's tables, which stay in the session as views with lower-case names."""
     for name, table in model.items():
         table.createOrReplaceTempView(name.lower())
-    return next(iter(model.values())).sparkSession.sql(sql, args=dict(args or {}))
-
-
-def wide_sales(sales: DataFrame, dim_geo: DataFrame) -> DataFrame:
-    """One flat row per sale for reporting tools, from the fact joined to its four dimensions."""
-    for role in ("customer", "seller"):
-        places = dim_geo.selectExpr(*(f"{name} AS {role}_{name}" for name in ("geo_key", "latitude", "longitude")))
-        sales = skew_join(sales, places, f"{role}_geo_key", "left")
-    return sales.select(
-        *("order_id", "year", "month", "product_id", "category"),
-        *("customer_unique_id", "customer_state", "customer_latitude", "customer_longitude"),
-        *("seller_id", "seller_state", "seller_latitude", "seller_longitude"),
-        line_total().alias("line_total"),
-    )
+    return session_of(model).sql(sql, args=dict(args or {}))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import with_match
-from starloom.plans.dimensions import Tables
+from starloom.operators.rows import Tables
 from starloom.storage.sinks import write_tables
 
 

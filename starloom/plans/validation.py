@@ -5,32 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.plans.dimensions import BUSINESS_KEYS, DIMENSION_KEYS, Tables
-from starloom.plans.facts import FACT_KEYS
+from starloom.operators.dimensions import DimensionSpec
+from starloom.operators.rows import Tables
+from starloom.plans.dimensions import BUSINESS_KEYS, DIMENSION_KEYS
+from starloom.plans.facts import FACT_KEYS, linked_to_fact
 from starloom.quality.checks import run_checks
 from starloom.quality.rules import PrimaryKey, References, Rule
 from starloom.sources.parquet import by_table_name
 from starloom.storage.workspace import checkpointed
 
-# Sound surrogate keys, fact keys that resolve, and unique business keys.
-MODEL_RULES = (
-    *(PrimaryKey(table, [key], name="surrogate_key") for table, key in DIMENSION_KEYS.items()),
-    *(References("fact_sales", [key], parent=table) for table, key in DIMENSION_KEYS.items() if key in FACT_KEYS),
-    *(PrimaryKey(table, [key], name="business_key") for table, key in BUSINESS_KEYS.items()),
-)
-
 
 class InvalidModelError(RuntimeError):
     """The stored keys are broken, so joins over the model would give wrong answers."""
 
 
-def validate_model(model: Tables, sources: Tables, source_rules: Sequence[Rule] = ()) -> DataFrame:
+def model_rules(declared: Sequence[DimensionSpec] = ()) -> list[Rule]:
+    """Sound surrogate keys, fact keys that resolve, and unique business keys; ``declared`` dimensions included."""
+    keys = DIMENSION_KEYS | {spec.name: spec.key for spec in declared}
+    on_fact = {*FACT_KEYS, *(spec.key for spec in linked_to_fact(declared))}
+    return [
+        *(PrimaryKey(table, [key], name="surrogate_key") for table, key in keys.items()),
+        *(References("fact_sales", [key], parent=table) for table, key in keys.items() if key in on_fact),
+        *(PrimaryKey(table, [key], name="business_key") for table, key in BUSINESS_KEYS.items()),
+    ]
+
+
+def validate_model(
+    model: Tables, sources: Tables, source_rules: Sequence[Rule] = (), declared: Sequence[DimensionSpec] = ()
+) -> DataFrame:
     """Run the model's rules and those of the sources, and return the report of ``run_checks``.
 
     Faults inherited from the sources are only reported. A broken surrogate key or fact key is the
     model's own fault and raises ``InvalidModelError``.
     """
-    report = checkpointed(run_checks({**by_table_name(sources), **model}, [*MODEL_RULES, *source_rules]))
+    report = checkpointed(run_checks({**by_table_name(sources), **model}, [*model_rules(declared), *source_rules]))
     is_structural = "check_name = 'surrogate_key' OR (check_name = 'references' AND table_name = 'fact_sales')"
     if broken := report.where(f"NOT passed AND ({is_structural})").collect():
         faults = (f"{row.check_name} of {row.table_name}.{row.column_names}: {row.failed_rows} rows" for row in broken)

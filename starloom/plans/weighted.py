@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import line_total
-from starloom.operators.dimensions import dimension_members
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import split_incomplete
-from starloom.plans.dimensions import CUSTOMER, PRODUCT, SELLER, Tables, categorize, known_zips, locate
+from starloom.operators.rows import Tables, split_incomplete
+from starloom.plans.dimensions import customer_members, known_zips, product_members, seller_members
 from starloom.plans.facts import matches_by_person
 from starloom.plans.lines import dated_orders, orders_of_years
 from starloom.plans.reports import best_categories
@@ -20,8 +19,7 @@ from starloom.plans.reports import best_categories
 
 def address_counts(customers: DataFrame, dim_geo: DataFrame) -> DataFrame:
     """Per person, the number of members in the customer dimension as ``address_count``."""
-    members = dimension_members(locate(customers, "customer_zip_code_prefix", dim_geo), CUSTOMER)
-    return members.groupBy("customer_unique_id").agg(F.count("*").alias("address_count"))
+    return customer_members(customers, dim_geo).groupBy("customer_unique_id").agg(F.count("*").alias("address_count"))
 
 
 def member_weights(sources: Tables, customer_match: str) -> dict[str, DataFrame]:
@@ -33,11 +31,11 @@ def member_weights(sources: Tables, customer_match: str) -> dict[str, DataFrame]
     else:
         accounts = accounts.withColumn("address_count", F.lit(1))
     orders = skew_join(dated_orders(sources["orders"]), accounts, "customer_id")
-    sellers = dimension_members(locate(sources["sellers"], "seller_zip_code_prefix", dim_geo), SELLER)
+    sellers = seller_members(sources["sellers"], dim_geo)
     return {
         "order_weights": orders.selectExpr("order_id", "year(purchase_date) AS year", "address_count"),
         "seller_weights": sellers.groupBy("seller_id").agg(F.count("*").alias("listing_count")),
-        "categories": dimension_members(categorize(sources["products"], sources["translation"]), PRODUCT),
+        "categories": product_members(sources["products"], sources["translation"]),
     }
 
 

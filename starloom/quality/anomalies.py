@@ -1,15 +1,13 @@
-"""Findings that no single rule expresses: odd prices, odd days, inflated revenue and stray spellings."""
+"""Findings that no single rule expresses: odd prices and odd days."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import cents, is_finite, line_total
-from starloom.functions.text import fold_name
+from starloom.functions.numbers import cents, is_finite
 from starloom.operators.distributions import discrete_quantile, rank_values, value_counts
 from starloom.operators.joins import skew_join
-from starloom.plans.dimensions import dim_geolocation
-from starloom.plans.lines import account_orders, dated_orders, priced_lines, with_category, with_order
-from starloom.plans.weighted import address_counts
+from starloom.plans.lines import dated_orders, with_category
+from starloom.storage.workspace import work_table
 
 
 def price_outliers(order_items: DataFrame, products: DataFrame, fence: int = 3) -> DataFrame:
@@ -18,20 +16,25 @@ def price_outliers(order_items: DataFrame, products: DataFrame, fence: int = 3)
     Prices are compared in whole cents, and ``side`` is ``low`` or ``high``.
     """
     category = ["product_category_name"]
-    lines = with_category(order_items.where(is_finite("price")), products)
+    priced = order_items.where(is_finite("price"))
     # Taking a price to cents keeps the order, so it can wait until the quartiles are found.
     quartiles = (
-        rank_values(value_counts(lines, category, "price"), category)
+        rank_values(value_counts(with_category(priced, products), category, "price"), category)
         .groupBy(*category)
-        .agg(cents(discrete_quantile(0.25)).alias("q1"), cents(discrete_quantile(0.75)).alias("q3"))
+        .agg(discrete_quantile(0.25).alias("q1"), discrete_quantile(0.75).alias("q3"))
+        .withColumns({"q1": cents("q1"), "q3": cents("q3")})
         .selectExpr("*", f"q1 - {fence} * (q3 - q1) AS lowest", f"q3 + {fence} * (q3 - q1) AS highest")
     )
+    fences = work_table(quartiles, "price-fences")
+    # A price inside every category's fences is no outlier, and its line need not be joined again.
+    safe_from, safe_to = fences.select(F.max("lowest"), F.min("highest")).first()
+    suspects = priced.withColumn("price", cents("price")).where(~F.col("price").between(safe_from, safe_to))
     return (
-        skew_join(lines.withColumn("price", cents("price")), quartiles, category, nulls_match=True)
+        skew_join(with_category(suspects, products), fences, category, nulls_match=True)
         .where("price < lowest OR price > highest")
         .selectExpr(
             *("order_id", "order_item_id", "product_id", *category),
-            *(f"double({name}) AS {name}" for name in ("price", "q1", "q3")),
+            *(f"{name} / 100 AS {name}" for name in ("price", "q1", "q3")),
             "if(price < lowest, 'low', 'high') AS side",
         )
     )
@@ -45,7 +48,8 @@ def daily_volume_anomalies(orders: DataFrame, days: int = 28, deviations: int =
     """
     counts = dated_orders(orders).groupBy("purchase_date").agg(F.count("*").alias("rows"))
     span = counts.selectExpr("sequence(min(purchase_date), max(purchase_date)) AS days")
-    calendar = counts.union(span.selectExpr("explode(days)", "0L")).groupBy("purchase_date").agg(F.sum("rows").alias("n"))
+    zeros = span.selectExpr("explode(days)", "0L")
+    calendar = counts.union(zeros).groupBy("purchase_date").agg(F.sum("rows").alias("n"))
     # Each day is handed to the days whose baseline it is part of, in place of one global window.
     sums = (
         calendar.selectExpr("purchase_date", "CAST(n AS DECIMAL(15)) AS n", f"explode(sequence(0, {days})) AS ahead")
@@ -66,42 +70,3 @@ def daily_volume_anomalies(orders: DataFrame, days: int = 28, deviations: int =
         f"sqrt(double(scatter) / {days * (days - 1)}) AS baseline_stddev",
         f"if({is_far}, if(gap > 0, 'high', 'low'), 'none') AS anomaly",
     )
-
-
-def revenue_fanout(order_items: DataFrame, orders: DataFrame, customers: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """Per buyer with several addresses, the revenue that matching sales by person counts too often."""
-    movers = address_counts(customers, dim_geolocation(geolocation)).where("address_count > 1")
-    their_orders = account_orders(orders, skew_join(customers, movers, "customer_unique_id"))
-    return (
-        with_order(priced_lines(order_items), their_orders)
-        .groupBy("customer_unique_id", "address_count")
-        .agg(F.count("*").alias("line_count"), F.sum(line_total()).alias("revenue"))
-        .withColumn("overstated_revenue", F.expr("revenue * (address_count - 1)"))
-    )
-
-
-def standard_city_names(geolocation: DataFrame) -> DataFrame:
-    """Per zip prefix, the city that most samples name once case, accents and blanks are folded away.
-
-    ``agreeing_count`` samples name it, in ``spelling_count`` ways. Ties go to the smallest name.
-    """
-    spellings = (
-        geolocation.selectExpr("geolocation_zip_code_prefix AS zip_prefix", "geolocation_city AS spelling")
-        .where("zip_prefix IS NOT NULL AND spelling IS NOT NULL")
-        .groupBy("zip_prefix", "spelling")
-        .count()
-    )
-    cities = (
-        spellings.withColumn("city", fold_name("spelling"))
-        .groupBy("zip_prefix", "city")
-        .agg(F.expr("sum(if(city <> '', count, 0)) AS agreeing_count"), F.count("*").alias("spelling_count"))
-        .where("agreeing_count > 0")
-    )
-    return (
-        cities.groupBy("zip_prefix")
-        .agg(
-            F.sum("agreeing_count").alias("sample_count"),
-            F.expr("min_by(struct(city, agreeing_count, spelling_count), struct(-agreeing_count, city)) AS best"),
-        )
-        .select("zip_prefix", "best.city", "sample_count", "best.agreeing_count", "best.spelling_count")
-    )

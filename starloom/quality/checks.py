@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import any_null
 from starloom.functions.text import quoted
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import union_all
-from starloom.quality.rules import AcceptedValues, Key, KeyRule, References, RowRule, Rule
+from starloom.operators.rows import Tables, union_all
+from starloom.quality.rules import AcceptedValues, Key, KeyRule, References, RowRule, Rule, UniqueKey
 from starloom.storage.sinks import write_tables
 from starloom.storage.workspace import work_table
 
-Tables = Mapping[str, DataFrame]
-
 
 class _KeyCounts:
     """How often each key occurs in the columns that some rules look at.
@@ -108,19 +106,40 @@ def orphan_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return keys.counts.where("rows_0 = 0").select(F.inline(F.array(*per_rule))).where("row_count > 0")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each null-free key with several rows. A ``version_count`` of 1 means that they are plain copies."""
+def repeated_keys(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """For the ``UniqueKey`` rules, each null-free ``key_value`` with several rows.
+
+    A ``version_count`` of 1 means that they are plain copies. Whole rows are compared only where
+    a hash of the key repeats, which in sound data is rare.
+    """
+    keys = [rule.key() for rule in rules if isinstance(rule, UniqueKey)]
+    described = (
+        tables[table]
+        .where(~any_null(columns))
+        .select(
+            F.struct(F.lit(place), F.lit(table).alias("table_name"), _as_texts(columns).alias("parts")).alias("key"),
+            F.xxhash64(F.lit(place), *map(quoted, columns)).alias("hash"),
+            F.struct("*").alias(f"row_{place}"),
+        )
+        for place, (table, columns) in enumerate(keys)
+    )
+    rows = union_all(described, allow_missing=True)
+    suspects = work_table(rows.groupBy("hash").count().where("count > 1").select("hash"), "repeated-hashes")
     return (
-        rows.where(~any_null(key))
+        skew_join(rows, suspects, "hash", "left_semi")
         .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*key)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("version_count"))
+        .count()
+        .groupBy("key")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
         .where("row_count > 1")
-        .select(F.concat_ws("|", *key).alias("key_value"), "row_count", "version_count")
+        .select("key.table_name", F.array_join("key.parts", "|").alias("key_value"), "row_count", "version_count")
     )
 
 
+def _as_texts(columns: Sequence[str]) -> Column:
+    return F.array(*(F.expr(f"string({quoted(name)})") for name in columns))
+
+
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a null in any of ``columns``, which ``null_columns`` names."""
     names = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in columns))

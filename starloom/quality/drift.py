@@ -9,11 +9,13 @@ from pyspark.sql.types import NumericType
 from starloom.functions.dates import month_start
 from starloom.functions.numbers import is_finite
 from starloom.operators.distributions import ks_distance
-from starloom.operators.joins import with_match
+from starloom.operators.joins import skew_join
 from starloom.plans.lines import orders_of_years, with_category, with_order
-from starloom.quality.profile_store import save_profile
+from starloom.quality.profile_store import read_profile, save_profile, saved_runs
 from starloom.quality.profiles import PROFILE_KEY, numeric_profile
-from starloom.storage.workspace import checkpointed
+from starloom.storage.workspace import checkpointed, work_table
+
+_AMOUNTS = ("price", "freight_value")
 
 
 def compare_profiles(
@@ -47,12 +49,17 @@ def _metrics(profile: DataFrame, key: Sequence[str], side: str) -> DataFrame:
     return doubles.unpivot(list(key), names, "metric", f"{side}_value").withColumn(f"in_{side}", F.lit(True))
 
 
+def drift_since_last_run(profile: DataFrame, root: str, run_id: str) -> DataFrame | None:
+    """Compare a run's profile with the one saved before it under ``root``; ``None`` for the first run."""
+    earlier = [run for run in saved_runs(profile.sparkSession, root) if run < run_id]
+    return compare_profiles(read_profile(profile.sparkSession, root, earlier[-1]), profile) if earlier else None
+
+
 def amount_drift(order_items: DataFrame, orders: DataFrame, old_year: int, new_year: int, root: str) -> DataFrame:
     """Profile two years' prices and freight, save both profiles under ``root`` and compare them."""
-    periods = {
-        str(year): with_match(order_items, orders_of_years(orders, year), "order_id").select("price", "freight_value")
-        for year in (old_year, new_year)
-    }
+    years = orders_of_years(orders, old_year, new_year).selectExpr("order_id", "year(order_purchase_timestamp) AS year")
+    lines = work_table(skew_join(order_items, years.distinct(), "order_id").select("year", *_AMOUNTS), "amounts")
+    periods = {str(year): lines.where(F.col("year") == year).select(*_AMOUNTS) for year in (old_year, new_year)}
     profiles = checkpointed(numeric_profile(periods))
     metrics = [
         "row_count",

@@ -14,15 +14,20 @@ from pyspark.sql import types as T
 from starloom.functions.numbers import finite
 from starloom.functions.text import quoted
 from starloom.operators.distributions import continuous_quantile, rank_values, sample_stddev
-from starloom.operators.rows import row_counts, top_k_per_group, union_all
+from starloom.operators.rows import Tables, row_counts, session_of, top_k_per_group, union_all
 from starloom.operators.sketches import distinct_estimate, distinct_summary
-from starloom.storage.workspace import checkpointed
-
-Tables = Mapping[str, DataFrame]
 
 PROFILE_KEY = ("table_name", "column_name")
+PROFILE_SCHEMA = """
+    table_name string, column_name string, row_count bigint, null_count bigint, distinct_count bigint,
+    min_text string, max_text string, min_value double, max_value double, mean_value double, stddev_value double,
+    p25 double, p50 double, p75 double
+"""
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# A KLL sketch of this size misses a rank by more than 0.07% once in a hundred times.
+_QUANTILE_SKETCH_SIZE = 4096
+
 
 def _is_number(field: T.StructField) -> bool:
     return isinstance(field.dataType, T.NumericType)
@@ -79,45 +84,46 @@ def _range_and_mean() -> list[Column]:
     ]
 
 
-def _with_spread(summary: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add the standard deviation and the exact quartiles of each column's finite values."""
-    values = counts.where("value IS NOT NULL").groupBy("place", "value").agg(F.sum("weight").alias("weight"))
+def _spread() -> list[Column]:
     quartiles = (continuous_quantile(share).alias(name) for name, share in QUARTILES.items())
-    spread = rank_values(values, ["place"]).groupBy("place").agg(sample_stddev().alias("stddev_value"), *quartiles)
-    return summary.join(spread, "place", "left")
+    return [sample_stddev().alias("stddev_value"), *quartiles]
+
+
+def _distinct_count() -> Column:
+    return F.expr("count_if(text IS NOT NULL OR number IS NOT NULL) AS distinct_count")
+
+
+def _describe_numbers(numbers: Tables, *statistics: Column) -> DataFrame:
+    """Per column its counts, the ``statistics``, and the range, mean and spread of its finite values."""
+    ranked = rank_values(_value_counts(numbers).withColumn("value", finite("number")), ["place"])
+    return _named(ranked.groupBy("place").agg(*_counts(), *statistics, *_range_and_mean(), *_spread()), numbers)
 
 
 def basic_profile(tables: Tables) -> DataFrame:
     """Rows, nulls and different values of every column; for numbers the finite range and mean."""
     counts = _value_counts(tables).withColumn("value", finite("number"))
-    different = F.expr("count_if(text IS NOT NULL OR number IS NOT NULL) AS distinct_count")
-    return _named(counts.groupBy("place").agg(*_counts(), different, *_range_and_mean()), tables)
+    return _named(counts.groupBy("place").agg(*_counts(), _distinct_count(), *_range_and_mean()), tables)
 
 
 def exact_profile(tables: Tables) -> DataFrame:
-    """The basic profile with the range of other columns as text, and the spread of numbers."""
-    counts = checkpointed(_value_counts(tables)).withColumn("value", finite("number"))
-    summary = counts.groupBy("place").agg(
-        *_counts(),
-        F.expr("count_if(text IS NOT NULL OR number IS NOT NULL) AS distinct_count"),
-        F.expr("min(if(number IS NULL, text, NULL)) AS min_text"),
-        F.expr("max(if(number IS NULL, text, NULL)) AS max_text"),
-        *_range_and_mean(),
-    )
-    return _named(_with_spread(summary, counts), tables)
+    """The basic profile with the spread of numbers, and the range of other columns as text."""
+    parts = [session_of(tables).createDataFrame([], PROFILE_SCHEMA).limit(0)]
+    if numbers := _columns_where(tables, _is_number):
+        parts.append(_describe_numbers(numbers, _distinct_count()))
+    if others := _columns_where(tables, lambda field: not _is_number(field)):
+        text_range = F.min("text").alias("min_text"), F.max("text").alias("max_text")
+        summary = _value_counts(others).groupBy("place").agg(*_counts(), _distinct_count(), *text_range)
+        parts.append(_named(summary, others))
+    return union_all(parts, allow_missing=True)
 
 
 def numeric_profile(tables: Tables) -> DataFrame:
     """Exact statistics of the numeric columns. NaN and infinities are counted and then left out."""
-    numbers = _columns_where(tables, _is_number)
-    counts = checkpointed(_value_counts(numbers)).withColumn("value", finite("number"))
-    summary = counts.groupBy("place").agg(
-        *_counts(),
+    return _describe_numbers(
+        _columns_where(tables, _is_number),
         _rows_where("number IS NOT NULL AND value IS NULL").alias("non_finite_count"),
         F.count("value").alias("distinct_count"),
-        *_range_and_mean(),
     )
-    return _named(_with_spread(summary, counts), numbers)
 
 
 def text_profile(tables: Tables) -> DataFrame:
@@ -158,7 +164,7 @@ def estimate_profile(tables: Tables, identifiers: Collection[str] = ()) -> DataF
     """The columns of ``exact_profile`` in one scan per table.
 
     ``distinct_count`` is an estimate with a standard error of 0.8%, and each quartile is a value whose
-    rank is within 0.1% of the true one. Everything else is exact. Numeric columns named in
+    rank is within about 0.1% of the true one. Everything else is exact. Numeric columns named in
     ``identifiers`` are only counted, since the mean or median of a key says nothing.
     """
     return union_all(
@@ -172,14 +178,14 @@ def estimate_profile(tables: Tables, identifiers: Collection[str] = ()) -> DataF
 def _estimates(field: T.StructField, identifiers: Collection[str]) -> Column:
     name = quoted(field.name)
     value = f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
-    quartiles = f"percentile_approx({value}, array({', '.join(map(str, QUARTILES.values()))}), 1000)"
+    sketch = f"if(count({value}) > 0, kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}), NULL)"
     of_text = {"min_text": f"min({name})", "max_text": f"max({name})"}
     of_numbers = {
         "min_value": f"min({value})",
         "max_value": f"max({value})",
         "mean_value": f"avg({value})",
         "stddev_value": f"stddev_samp({value})",
-        **{label: f"{quartiles}[{place}]" for place, label in enumerate(QUARTILES)},
+        **{label: f"kll_sketch_get_quantile_double({sketch}, {share}D)" for label, share in QUARTILES.items()},
     }
     is_number = _is_number(field)
     is_measure = is_number and field.name not in identifiers

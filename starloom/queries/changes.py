@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.joins import lookup
 from starloom.plans import history, incremental, sampling
 from starloom.plans.dimensions import known_zips
 from starloom.sources.parquet import read_sources, read_table
@@ -30,9 +29,8 @@ def dim_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         work_folder(spark, "dim-customer"),
     )
     member = ["customer_unique_id", "customer_city", "customer_state", "zip_prefix"]
-    first_load = table.read(batch=0).withColumnRenamed("customer_key", "earlier_key")
-    compared = lookup(table.read(), first_load, member, ["earlier_key"], nulls_match=True)
-    return compared.selectExpr(*member, "earlier_key IS NULL AS is_new", "earlier_key", "customer_key")
+    first = table.read(batch=0).selectExpr(*member, "false AS is_new", "customer_key AS earlier_key", "customer_key")
+    return first.union(table.read(batch=1).selectExpr(*member, "true", "NULL", "customer_key"))
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +55,11 @@ def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.order_milestones(read_table(spark, data_dir, "order_changes"))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which statuses follow each other in the change log, how often and how fast."""
+    return history.status_transitions(read_table(spark, data_dir, "order_changes"))
+
+
 def consistent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable tenth of the orders with all they refer to, and count each order's rows there."""
     sample = sampling.write_sample(read_sources(spark, data_dir), work_folder(spark, "sample"))

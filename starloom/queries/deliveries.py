@@ -7,6 +7,7 @@ from starloom.sources import deliveries
 from starloom.sources.archives import archive_blocks, audit_archives
 from starloom.sources.csv import file_blocks, file_headers, read_blocks
 from starloom.sources.parquet import read_table
+from starloom.sources.quarantine import QUARANTINE, load_with_quarantine
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.workspace import work_folder
 
@@ -43,7 +44,12 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound records per source, and return the quarantined ones with place and reason."""
     files = read_table(spark, data_dir, "csv_files")
-    return deliveries.load_with_quarantine(files, SOURCE_SCHEMAS, work_folder(spark, "sources"))[deliveries.QUARANTINE]
+    return load_with_quarantine(files, SOURCE_SCHEMAS, work_folder(spark, "sources"))[QUARANTINE]
+
+
+def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again under a new name, and would double their records in a load."""
+    return deliveries.resent_files(read_table(spark, data_dir, "csv_files"))
 
 
 def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

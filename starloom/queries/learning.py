@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.learning.categories import predict_categories
 from starloom.learning.demand import forecast_demand
 from starloom.learning.freight import predict_freight
-from starloom.learning.recommendations import owned_products, recommend
+from starloom.learning.recommendations import learn_companions, owned_products, recommend
 from starloom.learning.repeat_purchase import predict_repeat_purchase
 from starloom.learning.segments import segment_buyers
 from starloom.sources.parquet import read_sources
@@ -42,4 +42,5 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each buyer that they have not bought."""
-    return recommend(owned_products(**read_sources(spark, data_dir, [*_SALES, "customers"])))
+    sources = read_sources(spark, data_dir, [*_SALES, "customers"])
+    return recommend(owned_products(**sources), learn_companions(sources["order_items"]))

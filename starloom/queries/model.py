@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import DimensionSpec, attach_key, build_dimension, members_with_inferred
 from starloom.operators.rows import union_all
-from starloom.plans import dimensions, facts, reports
+from starloom.plans import dimensions, facts, rejects, reports
+from starloom.plans.exports import wide_sales_from_sources
 from starloom.plans.naming import in_portuguese
 from starloom.plans.weighted import top_categories_from_sources
 from starloom.sources.parquet import read_sources, read_table
@@ -105,7 +106,7 @@ def fact_sales_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that never reach the sales fact, each with its reason."""
     sources = read_sources(spark, data_dir, ["order_items", "orders", "customers", "products", "sellers"])
-    return facts.rejected_lines(sources)
+    return rejects.rejected_lines(sources)
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,5 @@ def sql_over_portuguese_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact flattened with its dimensions and their coordinates, stored by year and month."""
-    sources = read_sources(spark, data_dir)
-    built = dimensions.build_dimensions(sources)
-    wide = reports.wide_sales(facts.described_sales(sources, built), built["dim_geolocation"])
+    wide = wide_sales_from_sources(read_sources(spark, data_dir))
     return write_table(wide, work_folder(spark, "sales-wide"), partition_by=["year", "month"])

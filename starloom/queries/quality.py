@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.config import QualityConfig
-from starloom.operators.rows import union_all
 from starloom.operators.sketches import heavy_keys
-from starloom.quality import anomalies, checks, drift, profiles
+from starloom.plans import rejects
+from starloom.quality import addresses, anomalies, checks, drift, profiles
 from starloom.quality.profile_store import new_run_id, save_profile
-from starloom.quality.rules import Rule, UniqueKey
+from starloom.quality.rules import Rule
 from starloom.sources.parquet import by_table_name, read_sources, read_table, table_name
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.workspace import shared_folder, work_folder
@@ -38,11 +38,7 @@ def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated primary key, with plain copies told from conflicting versions."""
     tables = _tables(spark, data_dir, "customers", "sellers", "products", "orders", "order_items", "translation")
-    return union_all(
-        checks.repeated_keys(tables[rule.table], rule.columns).select(F.lit(rule.table).alias("table_name"), "*")
-        for rule in _rules()
-        if isinstance(rule, UniqueKey)
-    )
+    return checks.repeated_keys(tables, _rules())
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +68,23 @@ def dq_quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For whom, and by how much, matching customers by person overstates revenue."""
-    return anomalies.revenue_fanout(**read_sources(spark, data_dir, ["order_items", "orders", "customers", "geolocation"]))
+    sources = read_sources(spark, data_dir, ["order_items", "orders", "customers", "geolocation"])
+    return rejects.revenue_fanout(**sources)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and revenue after each join from the order lines to the fact by person, to reconcile the two."""
+    return rejects.revenue_bridge(read_sources(spark, data_dir), customer_match="person")
 
 
 def city_name_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standard city name per zip prefix."""
-    return anomalies.standard_city_names(read_table(spark, data_dir, "geolocation"))
+    return addresses.standard_city_names(read_table(spark, data_dir, "geolocation"))
+
+
+def address_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose state disagrees with the location samples of their zip."""
+    return addresses.state_conflicts(**read_sources(spark, data_dir, ["customers", "geolocation"]))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

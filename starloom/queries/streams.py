@@ -7,7 +7,7 @@ from starloom.sources.parquet import read_sources, read_table
 from starloom.storage.workspace import work_folder
 from starloom.streaming import ingest, sales
 from starloom.streaming.monitor import monitor_order_changes
-from starloom.streaming.order_lines import hot_order_ids, match_order_lines
+from starloom.streaming.order_lines import match_order_lines
 from starloom.streaming.runtime import read_stream
 
 _STANDING = ["orders", "customers", "sellers", "products", "translation", "geolocation"]
@@ -54,14 +54,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_order_lines_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed order lines matched with streamed orders."""
-    job = match_order_lines(
-        read_stream(spark, data_dir, "order_items"),
-        read_stream(spark, data_dir, "orders"),
-        work_folder(spark, "order-lines"),
-        hot_in_lines=hot_order_ids(read_table(spark, data_dir, "order_items")),
-        hot_in_orders=hot_order_ids(read_table(spark, data_dir, "orders")),
-    )
-    return job.catch_up()
+    lines, orders = read_stream(spark, data_dir, "order_items"), read_stream(spark, data_dir, "orders")
+    return match_order_lines(lines, orders, work_folder(spark, "order-lines")).catch_up()
 
 
 def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

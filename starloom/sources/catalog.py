@@ -7,9 +7,9 @@ from pyspark.sql.types import StructType
 from starloom.config import RefreshConfig
 from starloom.sources.archives import read_archives, unpack_once
 from starloom.sources.csv import read_csv
-from starloom.sources.deliveries import Schemas, list_files_left_out, sources_from_blocks, stage_files
+from starloom.sources.deliveries import list_files_left_out, sources_from_blocks, stage_files
 from starloom.sources.parquet import table_path
-from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS
+from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schemas
 
 
 class MissingSourceError(RuntimeError):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.functions.csv import header_names, parse_field, split_fields, split_lines
+from starloom.functions.csv import header_names, parse_field, split_fields, split_lines, unquote
 from starloom.functions.text import quoted
 
 BINDINGS = ("name", "position")
@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, bind: str = "na
         texts = reader.option("enforceSchema", False).csv(path)
         if missing := [name for name in schema.names if name not in texts.columns]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return texts.selectExpr(*(f"{parse_field(quoted(f.name), f.dataType)} AS {quoted(f.name)}" for f in schema))
+    return _typed(texts, schema)
 
 
 def read_csv_texts(spark: SparkSession, path: str, source_name: str, stream: bool = False) -> DataFrame:
@@ -80,7 +80,7 @@ def spread_blocks(blocks: DataFrame) -> DataFrame:
 
 
 def block_records(blocks: DataFrame) -> DataFrame:
-    """One row per non-empty line, with its block's columns, ``line_no``, ``line`` and ``fields``."""
+    """One row per non-empty line, with its block's columns, ``line_no``, ``line`` and its raw ``fields``."""
     kept = [name for name in blocks.columns if name not in ("lines", "first_line_no")]
     lines = blocks.selectExpr(*kept, "first_line_no", "posexplode(lines) AS (place, line)").where("line <> ''")
     # As a generator's output, the fields are split once instead of again inside every pushed filter.
@@ -89,27 +89,31 @@ def block_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(records: DataFrame, schema: StructType, bind: str, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep``, then the declared columns taken from ``fields`` by position or header name."""
-    _check_binding(bind)
-    if bind == "position":
-        places = [str(place) for place in range(len(schema))]
-    else:
-        found = F.array(*(F.array_position("header", name) for name in schema.names))
-        records = records.withColumn("_places", found)
-        places = [f"int(_places[{place}]) - 1" for place in range(len(schema))]
-    values = (
-        f"{parse_field(f'get(fields, {place})', field.dataType)} AS {quoted(field.name)}"
-        for place, field in zip(places, schema)
-    )
-    return records.selectExpr(*keep, *values)
+def header_places(declared: Column) -> Column:
+    """Where ``header`` first has each of the ``declared`` names, counting from 0; -1 if it lacks one."""
+    return F.transform(declared, lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def bind_records(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns ``keep``, then each declared column parsed from the ``fields`` at its entry in ``places``."""
+    names = [quoted(name) for name in schema.names]
+    raw = records.selectExpr(*keep, *(f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(names)))
+    return _typed(raw.selectExpr(*keep, *(f"{unquote(name)} AS {name}" for name in names)), schema, keep)
+
+
+def _typed(texts: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    values = (f"{parse_field(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema)
+    return texts.selectExpr(*keep, *values)
 
 
 def read_blocks(blocks: DataFrame, schema: StructType, bind: str, keep: Sequence[str] = ()) -> DataFrame:
     """The typed records of one source's blocks. By name, a file that lacks a column gives none."""
+    _check_binding(bind)
     if bind == "name":
-        blocks = blocks.where(F.size(F.array_except(F.lit(schema.names), "header")) == 0)
-    return bind_records(block_records(blocks), schema, bind, keep)
+        placed = blocks.withColumn("places", header_places(F.lit(schema.names))).where("array_min(places) >= 0")
+    else:
+        placed = blocks.withColumn("places", F.lit(list(range(len(schema)))))
+    return bind_records(block_records(placed), schema, keep)
 
 
 def declared_columns(schemas: Mapping[str, StructType]) -> Column:

@@ -5,28 +5,30 @@
 """
 
 import logging
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from starloom.functions.csv import parse_field, split_lines
+from starloom.functions.csv import split_lines
 from starloom.functions.text import quoted
-from starloom.operators.rows import union_all
-from starloom.sources.csv import bind_records, block_records, declared_columns, file_blocks, file_headers, read_blocks
-from starloom.storage.sinks import write_table, write_tables
-from starloom.storage.workspace import work_folder
+from starloom.operators.joins import skew_join
+from starloom.operators.rows import Tables, one_row, union_all
+from starloom.sources.csv import declared_columns, file_blocks, file_headers, read_blocks
+from starloom.sources.schemas import Schemas
+from starloom.storage.sinks import write_table
+from starloom.storage.workspace import work_folder, work_table
 
 log = logging.getLogger(__name__)
 
-Schemas = Mapping[str, StructType]
 
-QUARANTINE = "quarantine"
+def declared_files(files: DataFrame, schemas: Schemas) -> DataFrame:
+    """The files of the sources that ``schemas`` declares."""
+    return files.where(F.col("source_name").isin(list(schemas)))
 
 
-def _declared_files(files: DataFrame, schemas: Schemas) -> DataFrame:
-    return files.where(F.col("source_name").isin(list(schemas)))
+def _with_record_count(files: DataFrame) -> DataFrame:
+    records = F.expr("bigint(size(array_remove(lines, '')) - int(lines[0] <> ''))")
+    return files.withColumn("lines", F.expr(split_lines("csv_text"))).withColumn("record_count", records)
 
 
 def audit_headers(files: DataFrame, schemas: Schemas) -> DataFrame:
@@ -34,16 +36,14 @@ def audit_headers(files: DataFrame, schemas: Schemas) -> DataFrame:
 
     ``position_safe`` says whether reading by position puts every field into the right column.
     """
-    described = file_headers(_declared_files(files, schemas)).withColumns(
-        {"declared": declared_columns(schemas), "lines": F.expr(split_lines("csv_text"))}
-    )
-    return described.selectExpr(
+    described = _with_record_count(file_headers(declared_files(files, schemas)))
+    return described.withColumn("declared", declared_columns(schemas)).selectExpr(
         "file_name",
         "source_name",
         "array_join(array_except(declared, header), ',') AS missing_columns",
         "array_join(filter(header, name -> NOT array_contains(declared, name)), ',') AS extra_columns",
         "slice(header, 1, size(declared)) = declared AS position_safe",
-        "bigint(size(array_remove(lines, '')) - int(lines[0] <> '')) AS record_count",
+        "record_count",
     )
 
 
@@ -69,11 +69,11 @@ def sources_from_blocks(blocks: DataFrame, schemas: Schemas, bind: str) -> dict[
 
 def stage_files(files: DataFrame, schemas: Schemas) -> DataFrame:
     """The files' blocks, stored by source so that reading one source doesn't scan the others."""
-    blocks = file_blocks(_declared_files(files, schemas))
+    blocks = file_blocks(declared_files(files, schemas))
     return write_table(blocks, work_folder(files.sparkSession, "csv-blocks"), ["source_name"], rebalance=False)
 
 
-def summarize_sources(files: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+def summarize_sources(files: DataFrame, sources: Tables) -> DataFrame:
     """Per source that was read from ``files``: its files, rows, incomplete rows and null fields."""
     per_row = (
         rows.select(
@@ -85,7 +85,7 @@ def summarize_sources(files: DataFrame, sources: Mapping[str, DataFrame]) -> Dat
         for name, rows in sources.items()
     )
     per_file = files.where(F.col("source_name").isin(list(sources))).selectExpr("source_name", "1", "0", "0")
-    declared = files.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(sources))), *[F.lit(0)] * 3)
+    declared = one_row(files.sparkSession).select(F.explode(F.lit(list(sources))), *[F.lit(0)] * 3)
     return (
         union_all(per_row)
         .union(per_file)
@@ -100,50 +100,18 @@ def summarize_sources(files: DataFrame, sources: Mapping[str, DataFrame]) -> Dat
     )
 
 
-def check_records(files: DataFrame, schemas: Schemas) -> DataFrame:
-    """Every record with the ``reason`` why it doesn't fit its file's header, or null if it does.
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose records would be loaded twice, because their source got the same text under another name.
 
-    Reasons, in order: ``too_few_fields``, ``too_many_fields`` and ``bad_value``. The last also names
-    the leftmost unparsable column in ``column_name``.
+    Of equal files the one with the smallest name is the ``original_name``, and the others are returned
+    with their ``record_count``. Texts are compared by SHA-256, so none of them is shuffled.
     """
-    blocks = file_blocks(_declared_files(files, schemas)).withColumn("types", _header_types(schemas))
-    kinds = {field.dataType for schema in schemas.values() for field in schema} - {StringType()}
-    tests = sorted(f"kind = '{kind.simpleString()}' AND {parse_field('field', kind)} IS NULL" for kind in kinds)
-    is_bad = f"(kind, field) -> field <> '' AND ({' OR '.join(tests) or 'false'})"
-    reason = """CASE WHEN size(fields) < size(header) THEN 'too_few_fields'
-                     WHEN size(fields) > size(header) THEN 'too_many_fields'
-                     WHEN bad_place > 0 THEN 'bad_value' END"""
-    return (
-        block_records(blocks)
-        .withColumn("bad_place", F.expr(f"int(array_position(zip_with(types, fields, {is_bad}), true))"))
-        .withColumn("reason", F.expr(reason))
-        .withColumn("column_name", F.expr("if(reason = 'bad_value', get(header, bad_place - 1), NULL)"))
-        .drop("types", "bad_place")
+    digests = work_table(
+        _with_record_count(files)
+        .where("record_count > 0")
+        .select("file_name", "source_name", F.sha2("csv_text", 256).alias("digest"), "record_count"),
+        "file-digests",
     )
-
-
-def _header_types(schemas: Schemas) -> Column:
-    """The declared type under each header name; null for an undeclared name."""
-    types = {f"{name}/{field.name}": field.dataType.simpleString() for name in schemas for field in schemas[name]}
-    by_name = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
-    return F.transform("header", lambda name: F.try_element_at(by_name, F.concat_ws("/", "source_name", name)))
-
-
-def load_with_quarantine(files: DataFrame, schemas: Schemas, root: str) -> dict[str, DataFrame]:
-    """Write sound records to ``<root>/<source>`` and faulty ones to ``<root>/quarantine``.
-
-    The files are parsed once, into a staging table with a folder per destination.
-    Returns the stored tables by name.
-    """
-    checked = check_records(files, schemas).selectExpr(
-        f"if(reason IS NULL, source_name, '{QUARANTINE}') AS destination",
-        "if(reason IS NULL, struct(header, fields), NULL) AS sound",
-        "if(reason IS NULL, NULL, struct(file_name, line_no, reason, column_name, line AS raw_line)) AS faulty",
-    )
-    staged = write_table(checked, work_folder(files.sparkSession, "checked-records"), ["destination"], rebalance=False)
-
-    def bound_for(destination: str, part: str) -> DataFrame:
-        return staged.where(F.col("destination") == destination).select(f"{part}.*")
-
-    tables = {name: bind_records(bound_for(name, "sound"), schema, "name") for name, schema in schemas.items()}
-    return write_tables({**tables, QUARANTINE: bound_for(QUARANTINE, "faulty")}, root)
+    originals = digests.groupBy("source_name", "digest").agg(F.min("file_name").alias("original_name"))
+    copies = skew_join(digests, originals, ["source_name", "digest"]).where("file_name <> original_name")
+    return copies.select("file_name", "source_name", "original_name", "record_count")

@@ -1,7 +1,11 @@
 """Declared schemas of the marketplace's exports. Any column may be null and no key is enforced."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
+Schemas = Mapping[str, T.StructType]
+
 _TEXT, _INT, _FLOAT, _DOUBLE = T.StringType(), T.IntegerType(), T.FloatType(), T.DoubleType()
 # Times are wall-clock, so a purchase stays on the day that the export shows.
 _TIME = T.TimestampNTZType()

@@ -64,10 +64,14 @@ class Journal:
         self.spark = spark
         self.folder = folder
 
+    def numbers(self) -> list[int]:
+        """The numbers of all entries, ascending."""
+        names = list_names(self.spark, self.folder)
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def last_number(self) -> int:
         """The greatest entry number, or -1 while there is none."""
-        names = [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]
-        return int(names[-1].removesuffix(".json")) if names else -1
+        return max(self.numbers(), default=-1)
 
     def last(self) -> dict:
         """The entry with the greatest number; empty while there is none."""

@@ -8,11 +8,18 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.rows import Tables, session_of
+
 Result = TypeVar("Result")
 
 _CONCURRENT_ACTIONS = 8
 
 
+def overwrite_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole Parquet table at ``path``, whichever overwrite mode the session prefers."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> DataFrame:
     """Write ``rows`` over the Parquet table at ``path`` and return a scan of it.
 
@@ -20,22 +27,17 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), re
     task, and a hot partition is split over several tasks. With few partitions and evenly spread
     rows, ``rebalance=False`` saves that shuffle.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    overwrite_parquet(rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_tables(
-    tables: Mapping[str, DataFrame],
-    root: str,
-    partition_by: Mapping[str, Sequence[str]] | None = None,
+    tables: Tables, root: str, partition_by: Mapping[str, Sequence[str]] | None = None
 ) -> dict[str, DataFrame]:
     """Write each table to ``<root>/<name>``, side by side, and return scans of them."""
     layouts = partition_by or {}
     writes = [partial(write_table, rows, f"{root}/{name}", layouts.get(name, ())) for name, rows in tables.items()]
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, side_by_side(spark, *writes)))
+    return dict(zip(tables, side_by_side(session_of(tables), *writes)))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

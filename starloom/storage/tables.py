@@ -1,33 +1,34 @@
 """Parquet tables that change in numbered batches, each applied whole and at most once.
 
 Plain Parquet can't be updated while it is read, and a write that stops halfway leaves it broken.
-Here a batch writes to a new folder and then adds a journal entry that names the folders in use.
-Until that entry exists readers see the earlier table, and once it does the batch is skipped if it
-comes again. Batch numbers must grow. Nothing is deleted; see ``unused_folders``.
+Here a batch writes ``<root>/data/batch=<number>`` and then adds an entry to a journal. Until that
+entry exists readers see the earlier table, and once it does the batch is skipped if it comes again.
+Batch numbers must grow, and a table has one writer at a time. No finished batch is ever deleted.
 """
 
-import uuid
 from collections.abc import Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from starloom.functions.keys import all_null
 from starloom.operators.joins import with_match, without_match
-from starloom.operators.rows import latest_per_key, union_all
+from starloom.operators.rows import latest_per_key
 from starloom.storage.files import Journal, list_names
-from starloom.storage.sinks import write_table
+from starloom.storage.sinks import overwrite_parquet
+
+_BATCH = "batch"
 
 
 class BatchTable:
-    """What the kinds of table share: a schema, data folders and the journal of batches."""
+    """What the kinds of table share: a schema, a folder per batch and the journal of finished batches."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str, partition_by: str | None = None):
         self.spark = spark
-        self.root = root
-        self.partition_by = partition_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.partition_by = partition_by
+        self._data = f"{root}/data"
         self._journal = Journal(spark, f"{root}/batches")
 
     def last_batch(self) -> int:
@@ -40,42 +41,33 @@ class BatchTable:
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never finished. They can go when no job uses the table."""
+        stored = {leaf for folder in list_names(self.spark, self._data) for leaf in self._leaves(folder)}
         used = set(self._folders())
-        parents = {folder.partition("/")[0] for folder in used}
-        stored = list_names(self.spark, f"{self.root}/data")
-        found = (folder for name in stored for folder in (self._parts(name) if name in parents else [name]))
-        return [self._path(folder) for folder in found if folder not in used]
+        return [f"{self._data}/{leaf}" for leaf in sorted(stored - used) if leaf.partition("/")[0] not in used]
 
     def _folders(self) -> list[str]:
+        """The folders that make up the table now."""
         return self._journal.last().get("folders", [])
 
-    def _path(self, folder: str) -> str:
-        return f"{self.root}/data/{folder}"
+    def _leaves(self, folder: str) -> list[str]:
+        """A batch's folder, or the partition folders inside it."""
+        if not self.partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in list_names(self.spark, f"{self._data}/{folder}") if "=" in name]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders, each with the number of its batch."""
+        schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        if not self.partition_by:
-            return self.spark.read.schema(self.schema).parquet(*map(self._path, folders))
-        scans = (
-            self.spark.read.schema(self.schema)
-            .option("basePath", self._path(parent))
-            .parquet(*map(self._path, partitions))
-            for parent, partitions in groupby(folders, lambda folder: folder.partition("/")[0])
-        )
-        return union_all(scans).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, batch: int) -> list[str]:
-        """Store rows in a new folder and return it, or the partition folders inside it."""
-        folder = f"{batch}-{uuid.uuid4().hex}"
-        layout = [self.partition_by] if self.partition_by else []
-        write_table(rows.to(self.schema), self._path(folder), layout, rebalance=False)
-        return self._parts(folder)
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _parts(self, folder: str) -> list[str]:
-        if not self.partition_by:
-            return [folder]
-        return [f"{folder}/{name}" for name in list_names(self.spark, self._path(folder)) if "=" in name]
+    def _write(self, rows: DataFrame, batch: int) -> str:
+        """Store a batch's rows over whatever a failed attempt left, and return their folder."""
+        layout = [self.partition_by] if self.partition_by else []
+        overwrite_parquet(rows.to(self.schema), f"{self._data}/{_folder_of(batch)}", layout)
+        return _folder_of(batch)
 
     def _publish(self, batch: int, folders: Sequence[str]) -> None:
         self._journal.add({"folders": list(folders)}, batch)
@@ -87,20 +79,29 @@ class AppendTable(BatchTable):
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of one batch."""
         if not self.has(batch):
-            self._publish(batch, self._folders() + self._write(rows, batch))
+            self._publish(batch, [self._write(rows, batch)])
 
     def read(self, batch: int | None = None) -> DataFrame:
         """All rows, or those that one batch added."""
-        prefix = "" if batch is None else f"{batch}-"
-        return self._scan([folder for folder in self._folders() if folder.startswith(prefix)])
+        return self._read(number for number in self._journal.numbers() if batch in (None, number))
+
+    def read_before(self, batch: int) -> DataFrame:
+        """The table as it was before a batch."""
+        return self._read(number for number in self._journal.numbers() if number < batch)
+
+    def _read(self, batches: Iterable[int]) -> DataFrame:
+        return self._scan([_folder_of(batch) for batch in batches]).drop(_BATCH)
+
+    def _folders(self) -> list[str]:
+        return [_folder_of(batch) for batch in self._journal.numbers()]
 
 
 class KeyedTable(BatchTable):
     """A table whose rows are replaced by key, at a cost that follows the batch and not the table.
 
-    Upserts are stored beside the base and merged on reading; after ``compact_after`` of them they
-    are folded into a new base. Among a key's rows the greatest ``version`` wins, then the latest
-    batch, so an old change that arrives late replaces nothing.
+    Upserts are stored beside the base and merged on reading; every ``compact_after`` of them are
+    folded into a new base. Among a key's rows the greatest ``version`` wins, then the latest batch,
+    so an old change that arrives late replaces nothing.
     """
 
     def __init__(
@@ -120,23 +121,22 @@ class KeyedTable(BatchTable):
     def load(self, rows: DataFrame, batch: int = 0) -> None:
         """Make ``rows`` the whole table. Repeated keys stay until an upsert replaces them."""
         if not self.has(batch):
-            self._publish(batch, self._write(rows, batch))
+            self._publish(batch, [self._write(rows, batch)])
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Replace or add the keys in ``rows``. Without a version, each key may come only once."""
         if self.has(batch):
             return
-        if self.version:
-            rows = latest_per_key(rows.select(*self.schema.names), self.key, self.version)
-        folders = self._folders() + self._write(rows, batch)
-        if len(folders) > self.compact_after:
-            folders = self._write(self._merge(folders), batch)
-        self._publish(batch, folders)
+        rows, folders = rows.select(*self.schema.names), self._folders()
+        if len(folders) >= self.compact_after:
+            changes = self._scan(folders[1:]).unionByName(rows.withColumn(_BATCH, F.lit(batch)))
+            self.load(self._merge(self._scan(folders[:1]), changes), batch)
+        else:
+            latest = latest_per_key(rows, self.key, self.version) if self.version else rows
+            self._publish(batch, [*folders, self._write(latest, batch)])
 
     def accumulate(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows`` to the stored totals: every column outside the key is a sum."""
-        if self.has(batch):
-            return
         sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
         stored = self.read().withColumn("_changed", F.lit(False))
         both = rows.select(*self.schema.names, F.lit(True).alias("_changed")).unionByName(stored)
@@ -145,17 +145,18 @@ class KeyedTable(BatchTable):
 
     def read(self) -> DataFrame:
         """The table after its last finished batch."""
-        return self._merge(self._folders())
+        folders = self._folders()
+        base = self._scan(folders[:1])
+        return self._merge(base, self._scan(folders[1:])) if len(folders) > 1 else base.drop(_BATCH)
 
-    def _merge(self, folders: Sequence[str]) -> DataFrame:
-        if len(folders) < 2:
-            return self._scan(folders)
-        base, *later = (self._scan([folder]).withColumn("_age", F.lit(age)) for age, folder in enumerate(folders))
-        changed = self._scan(folders[1:])
+    def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        rivals = changes
         if self.version:
-            later.append(with_match(base, changed, self.key, nulls_match=True))
-        winners = latest_per_key(union_all(later), self.key, [*self.version, "_age"])
-        return without_match(base, changed, self.key, nulls_match=True).unionByName(winners).drop("_age")
+            # A base row without a version can't win, and Parquet skips a whole file of those.
+            versioned = base.where(~all_null(self.version))
+            rivals = changes.unionByName(with_match(versioned, changes, self.key, nulls_match=True))
+        winners = latest_per_key(rivals, self.key, [*self.version, _BATCH])
+        return without_match(base, changes, self.key, nulls_match=True).unionByName(winners).drop(_BATCH)
 
 
 class PartitionedTable(BatchTable):
@@ -168,17 +169,22 @@ class PartitionedTable(BatchTable):
         """Make ``rows`` the content of their partitions, and empty those of ``values`` that get none."""
         if self.has(batch):
             return
-        written = self._write(rows.hint("rebalance", self.partition_by), batch)
+        written = self._leaves(self._write(rows, batch))
         replaced = {*map(str, values), *map(_partition_value, written)}
         self._publish(batch, [old for old in self._folders() if _partition_value(old) not in replaced] + written)
 
     def read(self, values: Iterable | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
-        if values is None:
-            return self._scan(self._folders())
-        wanted = set(map(str, values))
-        return self._scan([folder for folder in self._folders() if _partition_value(folder) in wanted])
+        folders = self._folders()
+        if values is not None:
+            wanted = set(map(str, values))
+            folders = [folder for folder in folders if _partition_value(folder) in wanted]
+        return self._scan(folders).drop(_BATCH)
+
+
+def _folder_of(batch: int) -> str:
+    return f"{_BATCH}={batch}"
 
 
 def _partition_value(folder: str) -> str:
-    return folder.partition("=")[2]
+    return folder.rpartition("=")[2]

@@ -5,7 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.storage.sinks import write_table
+from starloom.operators.rows import Tables, session_of
+from starloom.storage.sinks import write_table, write_tables
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,3 +41,8 @@ def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     it is under the session's threshold and joined by a shuffle if not.
     """
     return write_table(rows, work_folder(rows.sparkSession, purpose))
+
+
+def work_tables(tables: Tables, purpose: str) -> dict[str, DataFrame]:
+    """Several work tables, computed side by side."""
+    return write_tables(tables, work_folder(session_of(tables), purpose))

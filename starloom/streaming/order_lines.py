@@ -1,55 +1,39 @@
 """Match a stream of order lines with a stream of orders, whichever comes first."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sketches import heavy_keys
-from starloom.storage.files import read_json, write_json
-from starloom.streaming.runtime import StreamJob, appending_job
+from starloom.operators.joins import skew_join
+from starloom.storage.tables import AppendTable
+from starloom.streaming.runtime import StreamJob, batchwise_job
 
 
-def hot_order_ids(backlog: DataFrame, share: float = 0.01) -> list[str]:
-    """The order ids that fill ``share`` of the rows so far, of which there can be about ``1 / share``."""
-    return [row.key_value for row in heavy_keys(backlog, ["order_id"], share, share / 10).collect()]
+def match_order_lines(order_items: DataFrame, orders: DataFrame, root: str) -> StreamJob:
+    """Append every pair of a line and an order with the same ``order_id``.
 
+    A partner may come after any time, so both streams have to be kept whole. Spark's stream-stream
+    join would keep them in its state store, row by row and with a hot order in one task. Here they
+    go to the Parquet table ``<root>/arrivals``, and each batch adds the pairs that it completes:
+    its lines with all orders, and its orders with the earlier lines. A small batch is broadcast and
+    costs one scan of the earlier arrivals, so prefer few large batches once those have grown.
+    """
+    spark = orders.sparkSession
 
-def match_order_lines(
-    order_items: DataFrame,
-    orders: DataFrame,
-    root: str,
-    hot_in_lines: Sequence[str] = (),
-    hot_in_orders: Sequence[str] = (),
-) -> StreamJob:
-    """Append every pair of a line and an order with the same ``order_id``.
+    def side(rows: DataFrame, name: str, like: DataFrame) -> DataFrame:
+        return rows.where(F.col("side") == name).select(*like.columns)
 
-    A partner may come after any time, so there is no watermark: both sides stay in the state store,
-    which is RocksDB and grows with the streams.
+    def matched(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
+        return skew_join(side(with_lines, "line", order_items), side(with_orders, "order", orders), "order_id")
 
-    A stateful join gets no help from adaptive execution. The rows of an id that is hot on one side
-    are therefore dealt over as many lanes as there are shuffle partitions, and its rows on the other
-    side copied to each. That layout is part of the state, so the first start fixes it.
-    """
-    spark, layout_file = orders.sparkSession, f"{root}/lanes.json"
-    layout = read_json(spark, layout_file)
-    if layout is None:
-        layout = {
-            "lanes": int(spark.conf.get("spark.sql.shuffle.partitions")),
-            "lines": sorted(hot_in_lines),
-            "orders": sorted(set(hot_in_orders) - set(hot_in_lines)),
-        }
-        write_json(spark, layout_file, layout)
-    lines = _in_lanes(order_items, layout["lanes"], dealt=layout["lines"], copied=layout["orders"])
-    heads = _in_lanes(orders, layout["lanes"], dealt=layout["orders"], copied=layout["lines"])
-    return appending_job(lines.join(heads, ["order_id", "lane"]).drop("lane"), root, large_state=True)
-
-
-def _in_lanes(rows: DataFrame, lanes: int, dealt: list[str], copied: list[str]) -> DataFrame:
-    # At random rather than by content, so that identical rows spread too. Any lane finds the partners.
-    choice = (
-        F.when(F.col("order_id").isin(dealt), F.expr(f"array(int(rand() * {lanes}))"))
-        .when(F.col("order_id").isin(copied), F.expr(f"sequence(0, {lanes - 1})"))
-        .otherwise(F.array(F.lit(0)))
+    both = order_items.withColumn("side", F.lit("line")).unionByName(
+        orders.withColumn("side", F.lit("order")), allowMissingColumns=True
     )
-    return rows.where("order_id IS NOT NULL").withColumn("lanes", choice).withColumn("lane", F.explode("lanes")).drop("lanes")
+    arrivals = AppendTable(spark, f"{root}/arrivals", both.schema, partition_by="side")
+    pairs = AppendTable(spark, f"{root}/table", both.drop("side").schema)
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        arrivals.append(arrived, batch)
+        new, earlier = arrivals.read(batch), arrivals.read_before(batch)
+        pairs.append(matched(new, earlier.union(new)).union(matched(earlier, new)), batch)
+
+    return batchwise_job(both.where("order_id IS NOT NULL"), root, store, pairs.read)

@@ -5,8 +5,7 @@ something only beside the checkpoint that gave them out. Started again with that
 where it stopped; a batch that is run twice is stored once (see ``storage.tables``).
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,6 @@ from starloom.sources.parquet import table_path
 from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.storage.files import is_file, read_json, write_json
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
     """An export as a stream of its files. Options such as ``maxBytesPerTrigger`` size the batches."""
@@ -33,19 +29,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str |
 class StreamJob:
     """A stream that is ready to start, and the way to ``read`` what it has stored so far."""
 
-    spark: SparkSession
     root: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    large_state: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="1 minute"``."""
         writer = self.writer.option("checkpointLocation", f"{self.root}/checkpoint")
-        if trigger:
-            writer = writer.trigger(**trigger)
-        with _state_on_disk(self.spark, self.large_state):
-            return writer.start()
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
@@ -53,18 +44,18 @@ class StreamJob:
         return self.read()
 
 
-def appending_job(rows: DataFrame, root: str, large_state: bool = False) -> StreamJob:
+def appending_job(rows: DataFrame, root: str) -> StreamJob:
     """Append a stream to the Parquet table ``<root>/table``, whose own log makes that exactly once."""
     spark, path = rows.sparkSession, f"{root}/table"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(spark, root, writer, lambda: spark.read.schema(rows.schema).parquet(path), large_state)
+    return StreamJob(root, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def batchwise_job(
     rows: DataFrame, root: str, store: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
 ) -> StreamJob:
     """Hand each batch's new or changed rows, and its number, to ``store``."""
-    return StreamJob(rows.sparkSession, root, rows.writeStream.outputMode("update").foreachBatch(store), read)
+    return StreamJob(root, rows.writeStream.outputMode("update").foreachBatch(store), read)
 
 
 def standing_tables(
@@ -81,16 +72,3 @@ def standing_tables(
         schemas = {name: table.schema.toDDL() for name, table in store(folder).items()}
         write_json(spark, finished, schemas)
     return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession, wanted: bool) -> Iterator[None]:
-    """Let a stream that starts meanwhile keep its state in RocksDB, unless the session names a store."""
-    if not wanted or spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

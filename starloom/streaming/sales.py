@@ -4,19 +4,21 @@ Joins with standing tables happen inside each batch, where adaptive execution ca
 Totals live in stored tables rather than behind a watermark, so no row is ever too late to count.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import line_total
-from starloom.operators.joins import flag_match, skew_join
-from starloom.operators.rows import split_incomplete
-from starloom.plans.dimensions import Tables
-from starloom.plans.facts import FACT_COLUMNS, order_faults, reject_reason, resolve_lines, resolve_orders
+from starloom.operators.joins import skew_join
+from starloom.operators.rows import Tables, split_incomplete
+from starloom.plans.facts import FACT_COLUMNS, resolve_lines, resolve_orders
 from starloom.plans.lines import dated_orders, priced_lines
 from starloom.plans.refresh import store_dimensions
+from starloom.plans.rejects import explain_rejects, order_faults
 from starloom.plans.reports import best_categories_per_year, star_join
 from starloom.plans.weighted import member_weights, weighted_category_revenue
-from starloom.storage.sinks import write_tables
+from starloom.storage.sinks import side_by_side, write_tables
 from starloom.storage.tables import AppendTable, KeyedTable
 from starloom.streaming.runtime import StreamJob, batchwise_job, standing_tables
 
@@ -45,8 +47,8 @@ def load_fact(order_items: DataFrame, sources: Tables, root: str, customer_match
 
     def store(lines: DataFrame, batch: int) -> None:
         complete, _ = split_incomplete(resolve_lines(lines, standing["order_keys"], standing), FACT_COLUMNS)
-        fact.append(complete, batch)
-        quarantine.append(_unresolved(lines, standing), batch)
+        rejected = explain_rejects(lines, standing["order_faults"], standing["dim_product"], standing["dim_seller"])
+        side_by_side(spark, partial(fact.append, complete, batch), partial(quarantine.append, rejected, batch))
 
     def read() -> DataFrame:
         model = {**standing, "fact_sales": fact.read()}
@@ -60,14 +62,6 @@ def fact_quarantine(order_items: DataFrame, root: str) -> AppendTable:
     return AppendTable(order_items.sparkSession, f"{root}/quarantine", f"{order_items.schema.toDDL()}, reason string")
 
 
-def _unresolved(lines: DataFrame, standing: Tables) -> DataFrame:
-    flagged = flag_match(lines, standing["dim_product"], "product_id", "has_product")
-    flagged = flag_match(flagged, standing["dim_seller"], "seller_id", "has_seller")
-    flagged = skew_join(flagged, standing["order_faults"], "order_id", "left")
-    reason = reject_reason(F.col("order_fault"), F.col("has_product"), F.col("has_seller"))
-    return flagged.select(*lines.columns, reason).where("reason IS NOT NULL")
-
-
 def top_categories(
     order_items: DataFrame, sources: Tables, root: str, k: int = 10, customer_match: str = "address"
 ) -> StreamJob:
@@ -75,9 +69,8 @@ def top_categories(
     spark = order_items.sparkSession
     weights = standing_tables(spark, root, lambda folder: write_tables(member_weights(sources, customer_match), folder))
     totals = KeyedTable(spark, f"{root}/totals", "year int, category string, revenue double", ["year", "category"])
-    report = KeyedTable(
-        spark, f"{root}/report", "year int, category_rank int, category string, revenue double", ["year", "category_rank"]
-    )
+    layout = "year int, category_rank int, category string, revenue double"
+    report = KeyedTable(spark, f"{root}/report", layout, ["year", "category_rank"])
 
     def store(lines: DataFrame, batch: int) -> None:
         totals.accumulate(weighted_category_revenue(lines, weights), batch)
