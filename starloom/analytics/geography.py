@@ -69,7 +69,11 @@ def freight_by_distance(
     return (
         with_route_km(lines, zip_points(geolocation))
         .groupBy(F.expr(f"int(floor(km / {band_km}) * {band_km})").alias("band_km"))
-        .agg(F.count("*").alias("line_count"), F.avg("km").alias("mean_km"), F.avg("freight_value").alias("mean_freight"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.avg("km").alias("mean_km"),
+            F.avg("freight_value").alias("mean_freight"),
+        )
     )
 
 

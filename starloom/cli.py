@@ -1,4 +1,4 @@
-"""The command line: refresh the model, ask it a question, or run a ready-made query."""
+"""The command line: refresh the model, ask it a question, export it, or run a ready-made query."""
 
 import argparse
 import logging
@@ -7,11 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starloom.config import RefreshConfig, read_settings
+from starloom.plans.exports import wide_sales
 from starloom.plans.naming import in_portuguese
 from starloom.plans.refresh import read_model, refresh
 from starloom.plans.reports import query_model
+from starloom.quality.profiles import PROFILE_KEY
 from starloom.queries.catalog import all_queries
 from starloom.session import build_session
+from starloom.storage.sinks import write_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--rows", type=int, default=20, help="rows to show when there is no --output")
 
     command = commands.add_parser("refresh", help="rebuild the stored model and show the category report")
-    command.add_argument("config", help="a YAML or JSON file of settings")
+    command.add_argument("config", help="a YAML, TOML or JSON file of settings")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("sql", parents=[output], help="answer SQL over a stored model")
@@ -37,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("question", help="SQL over the tables' English or Portuguese names")
     command.set_defaults(run=_sql)
 
+    command = commands.add_parser("export", help="copy a stored model into the layout that other tools expect")
+    command.add_argument("model", help="the output_path of a refresh")
+    command.add_argument("layout", choices=["wide", "portuguese"], help="one flat table, or the six tables renamed")
+    command.add_argument("output", help="gets a folder per exported table, replacing those of an earlier export")
+    command.set_defaults(run=_export)
+
     command = commands.add_parser("query", parents=[output], help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' shows")
     command.add_argument("data_dir", help="the folder of Parquet exports")
@@ -52,8 +61,16 @@ def _refresh(options: argparse.Namespace) -> None:
     logging.getLogger("starloom").setLevel(settings.get("log_level", "INFO"))
     result = refresh(build_session(**settings.get("spark", {})), config)
     if result.checks is not None:
-        result.checks.orderBy("passed", "table_name", "check_name").show(result.checks.count(), truncate=False)
-    result.report.show(config.top, truncate=False)
+        _show_report("Checks", result.checks.orderBy("passed", "table_name", "check_name"))
+    if result.drift is not None:
+        _show_report("Drifted since the last profile", result.drift.where("drifted").orderBy(*PROFILE_KEY, "metric"))
+    _show_report(f"Top categories of {config.year}", result.report)
+
+
+def _show_report(title: str, report: DataFrame) -> None:
+    """Print all of a report whose length follows from the settings and not from the data."""
+    print(title)
+    report.show(report.count(), truncate=False)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -61,6 +78,14 @@ def _sql(options: argparse.Namespace) -> None:
     _deliver(query_model(model | in_portuguese(model), options.question), options)
 
 
+def _export(options: argparse.Namespace) -> None:
+    model = read_model(build_session(), options.model)
+    if options.layout == "wide":
+        write_tables({"sales_wide": wide_sales(model)}, options.output, {"sales_wide": ["year", "month"]})
+    else:
+        write_tables(in_portuguese(model), options.output)
+
+
 def _query(options: argparse.Namespace) -> None:
     _deliver(all_queries()[options.name](build_session(), options.data_dir), options)
 

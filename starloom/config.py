@@ -62,7 +62,8 @@ class RefreshConfig:
         profiling_path: If set, gets a JSON profile of the model from every run.
         customer_match: ``address`` ties a sale to the ordering account's address. ``person`` ties it
             to every address of that person, which counts the sale once per address.
-        dimensions: Further dimensions to store beside the five built-in ones.
+        dimensions: Further dimensions to store beside the five built-in ones. Those of ``orders`` or
+            ``order_items`` also put their key on the fact.
         partition_fact_by_day: Whether the fact gets a folder per ``date_key``, so that a report on
             some days reads only those. It pays once a day fills a file.
         quality: If set, the stored model and the sources are checked before the model is released.

@@ -48,7 +48,7 @@ def predict_categories(products: DataFrame, order_items: DataFrame, held_out: Co
                             struct(chances[int(prediction)] AS score, int(prediction) AS label))).label AS label"""
         )
     )
-    return best.select("product_id", "known_category", F.get(F.lit(classes.labels), "label").alias("predicted_category"))
+    return best.withColumn("predicted_category", F.get(F.lit(classes.labels), "label")).drop("label")
 
 
 def _describe(products: DataFrame, order_items: DataFrame) -> DataFrame:

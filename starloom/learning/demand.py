@@ -51,7 +51,8 @@ def _lines_per_weekday(history: DataFrame) -> DataFrame:
     """The lines ``expected`` in all categories together on each ``weekday``, counted from the start."""
     every_day = history.selectExpr("sequence(min(day), -1) AS days").selectExpr("explode(days)", "0L")
     totals = history.select("day", "count").union(every_day).groupBy("day").agg(F.sum("count").alias("lines"))
-    damped = totals.selectExpr("day", f"least(lines, {_SPIKE} * avg(lines) OVER (PARTITION BY floor(day / 28))) AS lines")
+    ceiling = f"{_SPIKE} * avg(lines) OVER (PARTITION BY floor(day / 28))"
+    damped = totals.selectExpr("day", f"least(lines, {ceiling}) AS lines")
     slow, fast = (f"pow(2, day / {half_life})" for half_life in (_WEEKDAY_HALF_LIFE, _LEVEL_HALF_LIFE))
     weekdays = checkpointed(
         damped.groupBy(F.expr("pmod(day, 7)").alias("weekday")).agg(

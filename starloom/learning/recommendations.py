@@ -27,9 +27,10 @@ def owned_products(order_items: DataFrame, orders: DataFrame, customers: DataFra
 def learn_companions(order_items: DataFrame, min_share: float = 0.04) -> DataFrame:
     """Per ``anchor`` product, each ``product_id`` whose share of its links, the ``score``, reaches ``min_share``."""
     lines = order_items.dropna(subset=["order_id", "product_id"])
-    firsts = least_per_key(lines, ["order_id"], ["order_item_id", "product_id"])
+    first_lines = least_per_key(lines, ["order_id"], ["order_item_id", "product_id"])
+    firsts = first_lines.selectExpr("order_id", "product_id AS first")
     links = (
-        skew_join(lines.select("order_id", "product_id"), firsts.selectExpr("order_id", "product_id AS first"), "order_id")
+        skew_join(lines.select("order_id", "product_id"), firsts, "order_id")
         .where("product_id <> first")
         .distinct()
         .selectExpr("stack(2, first, product_id, product_id, first) AS (anchor, product_id)")
@@ -37,7 +38,8 @@ def learn_companions(order_items: DataFrame, min_share: float = 0.04) -> DataFra
         .count()
     )
     totals = links.groupBy("anchor").agg(F.sum("count").alias("total"))
-    shares = skew_join(links, totals, "anchor").selectExpr("anchor", "product_id", f"count / (total + {_DOUBT}) AS score")
+    score = (F.col("count") / (F.col("total") + _DOUBT)).alias("score")
+    shares = skew_join(links, totals, "anchor").select("anchor", "product_id", score)
     return shares.where(F.col("score") >= min_share)
 
 

@@ -25,7 +25,9 @@ def _pairs(on: JoinKey) -> dict[str, str]:
     return {name: name for name in ([on] if isinstance(on, str) else on)}
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: JoinKey, how: str = "inner", nulls_match: bool = False) -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: JoinKey, how: str = "inner", nulls_match: bool = False
+) -> DataFrame:
     """Join on shared column names or on ``{left name: right name}``, keeping the left's key columns.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. An inner join may have its hot
@@ -51,7 +53,9 @@ def _common_types(left: DataFrame, right: DataFrame, pairs: Mapping[str, str]) -
     return [kind for _, kind in left.select(*pairs).union(right.select(*pairs.values())).dtypes]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: JoinKey, columns: Sequence[str], nulls_match: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: JoinKey, columns: Sequence[str], nulls_match: bool = False
+) -> DataFrame:
     """Add ``columns`` of the matching rows of ``table``: nulls without a match, a row for each of several."""
     pairs = _pairs(on)
     aliases = {ours: f"_lookup_key_{place}" for place, ours in enumerate(pairs)}

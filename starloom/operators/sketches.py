@@ -41,7 +41,8 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005, er
     tracked = max(most, math.ceil(7 / error))
     sketches = (
         F.struct(
-            F.lit(name).alias("column_name"), F.expr(f"approx_top_k(string({quoted(name)}), {most}, {tracked}) AS found")
+            F.lit(name).alias("column_name"),
+            F.expr(f"approx_top_k(string({quoted(name)}), {most}, {tracked})").alias("found"),
         )
         for name in columns
     )

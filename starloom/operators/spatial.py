@@ -34,7 +34,9 @@ def within_distance(places: DataFrame, sites: DataFrame, radius_km: float) -> Da
     dealt = places.repartition(places.sparkSession.sparkContext.defaultParallelism, "place")
     probes = dealt.withColumn("_shift", F.expr(f"explode(array({shifts}))"))
     neighbours = skew_join(
-        probes.withColumn("_cell", _cell("place", side, "_shift")), sites.withColumn("_cell", _cell("site", side)), "_cell"
+        probes.withColumn("_cell", _cell("place", side, "_shift")),
+        sites.withColumn("_cell", _cell("site", side)),
+        "_cell",
     )
     measured = neighbours.drop("_shift", "_cell").withColumn("chord", chord_km("place", "site"))
     return measured.where(F.col("chord") <= reach)

@@ -24,7 +24,7 @@ from starloom.quality.profiles import estimate_profile
 from starloom.sources.catalog import load_sources
 from starloom.sources.schemas import SOURCE_SCHEMAS, Schemas
 from starloom.storage.files import Journal
-from starloom.storage.sinks import side_by_side, write_table, write_tables
+from starloom.storage.sinks import describe_tables, read_described, side_by_side, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener =
         log.error("Refresh %s of %s failed: %s", run_id, config.output_path, error)
         journal.add({"run_id": run_id, "state": "failed", "error": str(error)})
         raise
-    schemas = {name: table.schema.toDDL() for name, table in model.items()}
+    schemas = describe_tables(model)
     journal.add({"run_id": run_id, "state": "complete", "tables": schemas, "dimension_rows": dimension_rows})
     report = top_categories(model, config.year, config.top)
     drift = None if profile is None else drift_since_last_run(profile, config.profiling_path, run_id)
@@ -107,7 +107,7 @@ def read_model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     status = refresh_status(spark, root)
     if status.get("state") != "complete":
         raise UnfinishedModelError(f"the last refresh of {root} is {status.get('state', 'missing')}")
-    return {name: spark.read.schema(schema).parquet(f"{root}/{name}") for name, schema in status["tables"].items()}
+    return read_described(spark, root, status["tables"])
 
 
 def _journal(spark: SparkSession, root: str) -> Journal:

@@ -51,7 +51,8 @@ def weighted_category_revenue(order_items: DataFrame, weights: Tables) -> DataFr
         .groupBy("year", "product_id", "seller_id")
         .agg(F.expr("sum(amount * address_count) AS amount"))
     )
-    listed = skew_join(skew_join(per_offer, weights["seller_weights"], "seller_id"), weights["categories"], "product_id")
+    sold = skew_join(per_offer, weights["seller_weights"], "seller_id")
+    listed = skew_join(sold, weights["categories"], "product_id")
     return listed.groupBy("year", "category").agg(F.expr("sum(amount * listing_count) AS revenue"))
 
 

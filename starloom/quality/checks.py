@@ -167,7 +167,8 @@ def label_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
 
 def _flag_failing_keys(rows: DataFrame, keys: _KeyCounts, flags: Mapping[str, KeyRule]) -> DataFrame:
     """Add a flag per rule. Rows are joined only to the failing keys, which in sound data are few."""
-    judged = keys.counts.select(*keys.parts, *((keys.failed_rows(rule) > 0).alias(flag) for flag, rule in flags.items()))
+    verdicts = ((keys.failed_rows(rule) > 0).alias(flag) for flag, rule in flags.items())
+    judged = keys.counts.select(*keys.parts, *verdicts)
     failing = work_table(judged.where(" OR ".join(flags)), "failing-keys")
     for flag, rule in flags.items():
         keyed = rows.selectExpr("*", *keys.spelled(rule.columns))

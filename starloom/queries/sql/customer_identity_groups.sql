@@ -5,7 +5,8 @@ WITH RECURSIVE links AS (
 ), reach AS (
     SELECT person, person AS other FROM links
     UNION
-    SELECT r.person, b.person FROM reach r JOIN links a ON r.other = a.person JOIN links b ON a.customer_id = b.customer_id
+    SELECT r.person, b.person
+    FROM reach r JOIN links a ON r.other = a.person JOIN links b ON a.customer_id = b.customer_id
 ), members AS (SELECT person, min(other) AS group_id FROM reach GROUP BY person),
 sizes AS (
     SELECT group_id, count(DISTINCT person) AS person_count, count(DISTINCT customer_id) AS account_count

@@ -5,7 +5,7 @@ FROM (
         if(count(order_id) OVER (PARTITION BY order_id) > 1, 'unique_key', NULL),
         if(customer_id IS NOT NULL AND NOT EXISTS (FROM shop_customers c WHERE c.customer_id = o.customer_id),
            'references', NULL),
-        if(order_status NOT IN ('delivered', 'shipped', 'canceled', 'invoiced', 'processing', 'unavailable', 'approved', 'created'),
+        if(order_status NOT IN {{shared/accepted_statuses}},
            'accepted_values', NULL)) AS failed_checks
     FROM shop_orders o
 )

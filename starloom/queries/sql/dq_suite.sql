@@ -6,7 +6,7 @@ WITH keys AS (
     UNION ALL SELECT 'references', table_name, column_name, is_row, is_orphan FROM {{shared/foreign_keys}}
     UNION ALL
     SELECT 'accepted_values', 'shop_orders', 'order_status', true,
-           order_status NOT IN ('delivered', 'shipped', 'canceled', 'invoiced', 'processing', 'unavailable', 'approved', 'created')
+           order_status NOT IN {{shared/accepted_statuses}}
     FROM shop_orders
     UNION ALL SELECT 'accepted_values', 'shop_orders', 'order_status', NULL, NULL
 )

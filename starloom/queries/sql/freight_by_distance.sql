@@ -1,6 +1,7 @@
 WITH routed AS (
     SELECT freight_value,
-           2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ^ 2)) AS km
+           2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ^ 2
+                                + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ^ 2)) AS km
     FROM {{shared/lines}}
     JOIN shop_customers USING (customer_id)
     JOIN (SELECT DISTINCT seller_id, seller_zip_code_prefix FROM shop_sellers) USING (seller_id)

@@ -7,5 +7,6 @@ SELECT m.product_category_name, m.month_start, m.exact::DOUBLE AS revenue,
        revenue / nullif(max(e.exact) FILTER (e.month_start = m.month_start - INTERVAL 1 MONTH), 0) AS month_ratio,
        revenue / nullif(max(e.exact) FILTER (e.month_start = m.month_start - INTERVAL 1 YEAR), 0) AS year_ratio
 FROM monthly m
-JOIN monthly e ON m.product_category_name IS NOT DISTINCT FROM e.product_category_name AND e.month_start <= m.month_start
+JOIN monthly e ON m.product_category_name IS NOT DISTINCT FROM e.product_category_name
+              AND e.month_start <= m.month_start
 GROUP BY m.product_category_name, m.month_start, m.exact

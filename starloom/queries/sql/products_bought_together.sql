@@ -1,6 +1,7 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
-    FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
+    FROM (SELECT DISTINCT order_id, product_id FROM shop_order_items
+          WHERE order_id IS NOT NULL AND product_id IS NOT NULL)
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
        a.orders AS a_orders, b.orders AS b_orders,

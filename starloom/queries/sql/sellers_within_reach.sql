@@ -6,7 +6,8 @@ WITH areas AS (
     FROM shop_sellers JOIN {{shared/zip_centroids}} ON seller_zip_code_prefix = zip WHERE seller_id IS NOT NULL
 ), pairs AS (
     SELECT zip, account_count, seller_id,
-           2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ^ 2 + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ^ 2)) AS km
+           2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ^ 2
+                                + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ^ 2)) AS km
     FROM areas a LEFT JOIN sites b ON true
 )
 SELECT zip AS zip_prefix, account_count, count(DISTINCT seller_id) FILTER (km <= 50) AS sellers_within_50km,

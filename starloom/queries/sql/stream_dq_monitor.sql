@@ -2,7 +2,7 @@ SELECT received_at::DATE AS received_date, count(*) AS change_count,
        count(*) FILTER (customer_id IS NULL OR order_status IS NULL OR order_purchase_timestamp IS NULL)
            AS incomplete_count,
        count(*) FILTER (order_status NOT IN
-           ('delivered', 'shipped', 'canceled', 'invoiced', 'processing', 'unavailable', 'approved', 'created'))
+           {{shared/accepted_statuses}})
            AS bad_status_count,
        count(customer_id) FILTER (known IS NULL) AS unknown_customer_count,
        count(*) FILTER (received_at > changed_at + INTERVAL 24 HOUR) AS late_count

@@ -36,14 +36,16 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_stream(spark, data_dir, "order_items")
     job = sales.load_fact(lines, read_sources(spark, data_dir, _STANDING), work_folder(spark, "fact-load"))
     return job.catch_up().select(
-        "order_id", "product_id", "category", "customer_unique_id", "seller_id", "purchase_date", "price", "freight_value"
+        *("order_id", "product_id", "category", "customer_unique_id", "seller_id"),
+        *("purchase_date", "price", "freight_value"),
     )
 
 
 def stream_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten best categories, kept current as order lines arrive."""
     lines, standing = read_stream(spark, data_dir, "order_items"), read_sources(spark, data_dir, _STANDING)
-    return sales.top_categories(lines, standing, work_folder(spark, "top-categories"), customer_match="person").catch_up()
+    job = sales.top_categories(lines, standing, work_folder(spark, "top-categories"), customer_match="person")
+    return job.catch_up()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

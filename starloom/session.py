@@ -19,8 +19,17 @@ _DEFAULTS = {
 
 
 def build_session(
-    app_name: str = "starloom", master: str | None = None, conf: Mapping[str, object] | None = None
+    app_name: str = "starloom",
+    master: str | None = None,
+    conf: Mapping[str, object] | None = None,
+    auto_broadcast_threshold: int | str | None = None,
 ) -> SparkSession:
-    """The active session, or a new one. Without ``master`` the launcher's choice stands."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(conf or {})})
+    """The active session, or a new one. Without ``master`` the launcher's choice stands.
+
+    ``auto_broadcast_threshold`` is the size up to which Spark broadcasts a side of a join.
+    """
+    settings = {**_DEFAULTS, **(conf or {})}
+    if auto_broadcast_threshold is not None:
+        settings["spark.sql.autoBroadcastJoinThreshold"] = auto_broadcast_threshold
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,7 +7,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from starloom.functions.text import quoted
 from starloom.operators.rows import Tables, session_of
 
 Result = TypeVar("Result")
@@ -28,7 +30,22 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), re
     rows, ``rebalance=False`` saves that shuffle.
     """
     overwrite_parquet(rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table under its known schema, partition columns in their declared places."""
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+
+
+def describe_tables(tables: Tables) -> dict[str, dict]:
+    """The tables' schemas as JSON values, for ``read_described`` in a later run."""
+    return {name: table.schema.jsonValue() for name, table in tables.items()}
+
+
+def read_described(spark: SparkSession, root: str, schemas: Mapping[str, dict]) -> dict[str, DataFrame]:
+    """Scans of the described tables under ``root``."""
+    return {name: read_stored(spark, f"{root}/{name}", StructType.fromJson(schema)) for name, schema in schemas.items()}
 
 
 def write_tables(

@@ -31,4 +31,12 @@ def current_centroids(geolocation: DataFrame, root: str) -> StreamJob:
     zip_prefix = F.col("geolocation_zip_code_prefix").alias("zip_prefix")
     means = centroids(geolocation, zip_prefix, "geolocation_lat", "geolocation_lng")
     table = KeyedTable(means.sparkSession, f"{root}/table", means.schema, ["zip_prefix"])
-    return batchwise_job(means, root, table.upsert, table.read)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        if table.has(batch):
+            # Spark's state only moves on when a batch is computed, also one that was stored before a crash.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changed, batch)
+
+    return batchwise_job(means, root, store, table.read)

@@ -40,7 +40,8 @@ def monitor_order_changes(
         changes = arrived.withColumn("received_date", event_date("received_at"))
         first_day, last_day = changes.select(F.min("received_date"), F.max("received_date")).first()
         seen = verdicts.read().where(F.col("received_date").between(first_day, last_day))
-        new = flag_match(without_match(changes.distinct(), seen, "change_id"), standing["accounts"], "customer_id", "has_account")
+        unseen = without_match(changes.distinct(), seen, "change_id")
+        new = flag_match(unseen, standing["accounts"], "customer_id", "has_account")
         verdicts.append(new.withColumns({name: fault.cast("bigint") for name, fault in faults.items()}), batch)
         days.accumulate(verdicts.read(batch), batch)
 

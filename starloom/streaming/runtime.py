@@ -5,15 +5,17 @@ something only beside the checkpoint that gave them out. Started again with that
 where it stopped; a batch that is run twice is stored once (see ``storage.tables``).
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starloom.operators.rows import Tables
 from starloom.sources.parquet import table_path
 from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.storage.files import is_file, read_json, write_json
+from starloom.storage.sinks import describe_tables, read_described
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
@@ -58,9 +60,7 @@ def batchwise_job(
     return StreamJob(root, rows.writeStream.outputMode("update").foreachBatch(store), read)
 
 
-def standing_tables(
-    spark: SparkSession, root: str, store: Callable[[str], Mapping[str, DataFrame]]
-) -> dict[str, DataFrame]:
+def standing_tables(spark: SparkSession, root: str, store: Callable[[str], Tables]) -> dict[str, DataFrame]:
     """What a stream is resolved against, written by ``store(folder)`` at the first start only.
 
     No batch computes these tables again, and a restart sees the very same rows and keys.
@@ -69,6 +69,6 @@ def standing_tables(
     finished = f"{folder}/schemas.json"
     schemas = read_json(spark, finished)
     if schemas is None:
-        schemas = {name: table.schema.toDDL() for name, table in store(folder).items()}
+        schemas = describe_tables(store(folder))
         write_json(spark, finished, schemas)
-    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
+    return read_described(spark, folder, schemas)

@@ -71,3 +71,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} != {expected.columns} {types}"
         assert_rows(actual, expected.fetchall())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. Once the rows were collected, it is the one that adaptive execution chose."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]

@@ -1,11 +1,13 @@
 """One Spark session, and the folders of exports that the tests run on."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
 from starloom.session import build_session
 from tests import made_up
+from tests.settings import MANY_TASKS, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Clocks here skipped midnight in some years, which exposes any reliance on the time zone.
@@ -29,22 +32,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def many_tasks(configure):
-    """Keep even tiny data in several partitions and out of broadcasts, as large data would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(MANY_TASKS)
 
 
 @pytest.fixture(scope="session")

@@ -89,7 +89,8 @@ def csv_text(header: Sequence[str], rows: Sequence[Sequence], **dialect) -> str:
 
 def csv_files_of(tables: Mapping[str, Sequence[Sequence]]) -> dict[str, str]:
     """``{"<source>.csv": text}`` for the sources among the tables."""
-    return {f"{name}.csv": csv_text(SOURCE_SCHEMAS[name].names, tables[name]) for name in SOURCE_SCHEMAS if name in tables}
+    sources = (name for name in SOURCE_SCHEMAS if name in tables)
+    return {f"{name}.csv": csv_text(SOURCE_SCHEMAS[name].names, tables[name]) for name in sources}
 
 
 def zipped(members: Mapping[str, str | bytes], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -105,7 +106,8 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
 
     def ids(prefix, count):
-        return [f"{prefix}{number}" for number in range(count)] + [None, "", f"{prefix.upper()}1", "shared", "\U0001f600", "～"]
+        odd = [None, "", f"{prefix.upper()}1", "shared", "\U0001f600", "\uff5e"]
+        return [f"{prefix}{number}" for number in range(count)] + odd
 
     def table(count, *pools):
         rows = [tuple(chance.choice(pool) for pool in pools) for _ in range(count)]
@@ -141,10 +143,16 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
         "order_changes": change_log(table(90, [f"o{n}" for n in range(45, 80)], *order[1:])),
         "customer_changes": change_log(table(70, [f"c{n}" for n in range(18, 33)], *account[1:], [False] * 3 + [True])),
     }
-    shop["order_items"] += [(f"o{n}", 9, f"p{n}", f"s{n}", *pair) for n, pair in enumerate([(INF, 1.0), (1.0, -INF)] * 2)]
+    endless = [(INF, 1.0), (1.0, -INF)] * 2
+    shop["order_items"] += [(f"o{n}", 9, f"p{n}", f"s{n}", *pair) for n, pair in enumerate(endless)]
     shop["geolocation"] += [(8, NAN, 1.0, "far", "XX"), (8, 89.9, 179.9, "far", "XX"), (10, 1.0, None, None, None)]
     shop["csv_files"] = [file for name in SOURCE_SCHEMAS for file in _spoiled_files(name, shop[name], chance)]
-    shop["csv_files"] += [("notes.csv", "notes", "a,b\n1,2,3\n"), ("void.csv", "orders", ""), ("gap.csv", "orders", "\nx\n")]
+    shop["csv_files"] += [(f"again_{name}", *rest) for name, *rest in shop["csv_files"][:2]]
+    shop["csv_files"] += [
+        ("notes.csv", "notes", "a,b\n1,2,3\n"),
+        ("void.csv", "orders", ""),
+        ("gap.csv", "orders", "\nx\n"),
+    ]
     shop["archives"] = [
         (f"{file_name}.zip", zipped({f"x/{source}.csv": text, "x/": "", f"old_{source}.csv": text}))
         for file_name, source, text in shop["csv_files"]
@@ -155,15 +163,18 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
 def _spoiled_files(source: str, rows: Sequence[tuple], chance: random.Random) -> list[tuple[str, str, str]]:
     """A source cut into files with drifting headers, bad values, and short, long and empty lines."""
     names = SOURCE_SCHEMAS[source].names
-    bad = ["s/n", "12-000", "99999999999", "12,50", "$ 1.5", " 7", "+007", "1.5", "2018-02-30", "2018-1-2 3:4:5", "2018"]
-    headers = [names, names, [*names, "note"], [names[0], "lot", *names[1:]], names[::-1], names[:-1], [*names, names[-1]]]
+    bad = ["s/n", "12-000", "99999999999", "12,50", "$ 1.5", " 7", "+007", "1.5"]
+    bad += ["2018-02-30", "2018-1-2 3:4:5", "2018"]
+    headers = [names, names, [*names, "note"], [names[0], "lot", *names[1:]]]
+    headers += [names[::-1], names[:-1], [*names, names[-1]]]
     files = [(f"{source}_header_only.csv", source, ",".join(names))]
     for number, header in enumerate(headers):
         records = []
         for row in rows[number :: len(headers)]:
-            record = [chance.choice(bad) if chance.random() < 0.05 else dict(zip(names, row)).get(n, "x") for n in header]
+            values = dict(zip(names, row))
+            record = [chance.choice(bad) if chance.random() < 0.05 else values.get(name, "x") for name in header]
             records.append(chance.choice([record] * 12 + [record[:-1], [*record, "more"], []]))
         dialect = {"lineterminator": "\r\n" if number % 2 else "\n", "quoting": csv.QUOTE_ALL if number % 3 == 1 else 0}
-        text = ("﻿" if number < 2 else "") + csv_text(header, records, **dialect)
+        text = ("\ufeff" if number < 2 else "") + csv_text(header, records, **dialect)
         files.append((f"{source}_{number}.csv", source, text.rstrip("\r\n") if number == 2 else text))
     return files

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 import xxhash
@@ -10,11 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.csv import header_names, parse_field, split_fields
+from starloom.functions.csv import header_names, parse_field, split_fields, unquote
 from starloom.functions.dates import hours_between
 from starloom.functions.geo import EARTH_RADIUS_KM, distance_km, to_point
 from starloom.functions.keys import tuple_hash
-from starloom.functions.numbers import exact_line_total, finite, log_scale
+from starloom.functions.numbers import cents, finite, line_cents, log_scale
 from starloom.functions.text import fold_name, normalize_label
 from tests.made_up import INF, NAN, at, csv_text
 
@@ -26,6 +27,10 @@ def evaluate(spark, expression, values, kind="string"):
     return [row[0] for row in rows.select(expression).collect()]
 
 
+def fields_of(line):
+    return F.expr(f"transform({split_fields(line)}, field -> {unquote('field')})")
+
+
 def test_labels(spark):
     labels = {
         "bed_bath_table": "Bed Bath Table",
@@ -43,7 +48,7 @@ def test_labels(spark):
 
 
 @few_examples
-@given(st.lists(st.text("aZéÉçßǆжЖλΛ中3_-' /\t́\U0001f600", min_size=1), min_size=40))
+@given(st.lists(st.text("aZéÉçßǆжЖλΛ中3_-' /\t\u0301\U0001f600", min_size=1), min_size=40))
 def test_labels_are_python_title_case(spark, names):
     assert evaluate(spark, normalize_label("value"), names) == [name.replace("_", " ").title() for name in names]
 
@@ -54,20 +59,27 @@ def test_folded_names(spark):
 
 
 @few_examples
-@given(st.lists(st.lists(st.text('a," \\é'), min_size=2), min_size=40), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(
+    st.lists(st.lists(st.text('a," \\é'), min_size=2), min_size=40),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 def test_fields_survive_csv(spark, records, quoting):
     lines = [csv_text(record, [], quoting=quoting).rstrip("\r\n") for record in records]
-    assert evaluate(spark, F.expr(split_fields("value")), lines) == records
+    assert evaluate(spark, fields_of("value"), lines) == records
 
 
 def test_very_long_quoted_field(spark):
     field = 'a,"' * 100_000
     line = csv_text([field, "end"], []).rstrip()
-    assert evaluate(spark, F.expr(split_fields("value")), [line]) == [[field, "end"]]
+    assert evaluate(spark, fields_of("value"), [line]) == [[field, "end"]]
+
+
+def test_quotes_inside_a_bare_field_stay(spark):
+    assert evaluate(spark, fields_of("value"), ['a""b,"c""d",e"']) == [['a""b', 'c"d', 'e"']]
 
 
 def test_header_names(spark):
-    lines = ['﻿"a",b', "a,,b", "", "﻿"]
+    lines = ['\ufeff"a",b', "a,,b", "", "\ufeff"]
     assert evaluate(spark, F.expr(header_names("value")), lines) == [["a", "b"], ["a", "", "b"], [], []]
 
 
@@ -75,7 +87,11 @@ def test_header_names(spark):
     "kind, good, bad",
     [
         (T.IntegerType(), {"01037": 1037, "+7": 7, "-2147483648": -(2**31)}, ["", " 7", "1.0", "2147483648", "12-000"]),
-        (T.DoubleType(), {"1.50": 1.5, "-3": -3.0, "1e-05": 1e-5}, ["12,50", "$ 1.5", "1.5f", "Infinity", "nan", "0x1p3"]),
+        (
+            T.DoubleType(),
+            {"1.50": 1.5, "-3": -3.0, "1e-05": 1e-5},
+            ["12,50", "$ 1.5", "1.5f", "Infinity", "nan", "0x1p3"],
+        ),
         (
             T.TimestampNTZType(),
             {"2018-1-2 3:4:5": at("2018-01-02 03:04:05"), "2018-11-04": at("2018-11-04")},
@@ -90,7 +106,8 @@ def test_parsing(spark, kind, good, bad):
 
 def test_different_tuples_hash_differently(spark):
     tuples = [("a", None), (None, "a"), ("a", "~"), ("a|1:b", ""), ("a", "b"), ("", ""), (None, None), ("", None)]
-    assert spark.createDataFrame(tuples, "a string, b string").select(tuple_hash("ab")).distinct().count() == len(tuples)
+    hashes = spark.createDataFrame(tuples, "a string, b string").select(tuple_hash(["a", "b"]))
+    assert hashes.distinct().count() == len(tuples)
 
 
 def test_tuple_hash_can_be_recomputed_elsewhere(spark):
@@ -102,7 +119,14 @@ def test_numbers(spark):
     values = [1.0, -2.0, NAN, INF, -INF, None]
     assert evaluate(spark, finite("value"), values, "double") == [1.0, -2.0, None, None, None, None]
     assert evaluate(spark, log_scale("value"), [1.0, -2.0, None], "double") == [math.log(2), 0.0, None]
-    assert evaluate(spark, exact_line_total("value", "value").cast("string"), [1.005, -0.125], "double") == ["2.02", "-0.26"]
+    assert evaluate(spark, line_cents("value", "value"), [1.005, -0.125], "double") == [202, -26]
+
+
+@few_examples
+@given(st.lists(st.integers(-(10**14), 10**14) | st.integers(-9999, 9999).map(lambda n: n * 10 + 5), min_size=200))
+def test_cents_are_half_up_from_the_decimal_spelling(spark, thousandths):
+    expected = [int((Decimal(number) / 10).quantize(1, ROUND_HALF_UP)) for number in thousandths]
+    assert evaluate(spark, cents("value"), [number / 1000 for number in thousandths], "double") == expected
 
 
 def test_hours_are_wall_clock_across_a_change_of_clocks(spark):

@@ -41,7 +41,8 @@ def test_upserting_the_same_changes_again_keeps_the_orders(spark, awkward_dir, t
 
 
 def test_loading_known_members_adds_nothing(spark, awkward_dir, tmp_path):
-    customers, changes, samples = read_sources(spark, awkward_dir, ["customers", "customer_changes", "geolocation"]).values()
+    names = ["customers", "customer_changes", "geolocation"]
+    customers, changes, samples = read_sources(spark, awkward_dir, names).values()
 
     def load(batch):
         return incremental.grow_customer_dimension(customers, {batch: changes}, dim_geolocation(samples), str(tmp_path))
@@ -55,7 +56,8 @@ def test_a_corrected_order_moves_and_other_months_stay(spark, miniature_dir, tmp
     before = incremental.load_monthly_sales(**sources, batches={}, root=str(tmp_path)).read([date(2018, 12, 1)])
     batches = {1: spark.createDataFrame([correction], TABLE_SCHEMAS["order_changes"])}
     sales = incremental.load_monthly_sales(**sources, batches=batches, root=str(tmp_path))
-    assert_rows(sales.read().groupBy("month_start").count(), [(date(2018, 1, 1), 2), (date(2018, 6, 1), 1), (date(2018, 12, 1), 5)])
+    expected = [(date(2018, 1, 1), 2), (date(2018, 6, 1), 1), (date(2018, 12, 1), 5)]
+    assert_rows(sales.read().groupBy("month_start").count(), expected)
     assert sales.read([date(2018, 12, 1)]).inputFiles() == before.inputFiles()
 
 
@@ -87,7 +89,8 @@ def test_sample_holds_a_tenth_of_the_orders_whole(spark, any_dir):
 def test_sample_gives_the_same_fact_rows_as_the_sources(spark, awkward_dir, tmp_path):
     sources = read_sources(spark, awkward_dir)
     sample = write_sample(sources, str(tmp_path / "a"), one_in=3)
-    shuffled = write_sample({name: rows.repartition(5) for name, rows in sources.items()}, str(tmp_path / "b"), one_in=3)
+    reordered = {name: rows.repartition(5) for name, rows in sources.items()}
+    shuffled = write_sample(reordered, str(tmp_path / "b"), one_in=3)
     assert_rows(shuffled["orders"], sample["orders"])
     expected = build_model(sources)["fact_sales"].join(sample["orders"], "order_id", "left_semi")
     assert_rows(build_model(sample)["fact_sales"].select(expected.columns), expected)

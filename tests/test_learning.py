@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
 
 import numpy as np
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.learning.categories import predict_categories
 from starloom.learning.demand import forecast_demand
 from starloom.learning.freight import predict_freight
-from starloom.learning.recommendations import owned_products, recommend
+from starloom.learning.recommendations import learn_companions, owned_products, recommend
 from starloom.learning.repeat_purchase import predict_repeat_purchase
 from starloom.queries import learning
 from starloom.queries.sql import expand
@@ -52,7 +51,11 @@ COVERAGE = {
         f"SELECT * EXCLUDE (is_asked) FROM ({CATALOGUE}) WHERE is_asked",
     ),
     "customer_segments": ("segment", "BETWEEN 0 AND 4", BUYERS),
-    "category_demand_forecast": ("forecast_lines", "BETWEEN 0 AND 1e9", f"SELECT * EXCLUDE (last_week) FROM ({DAILY_LINES})"),
+    "category_demand_forecast": (
+        "forecast_lines",
+        "BETWEEN 0 AND 1e9",
+        f"SELECT * EXCLUDE (last_week) FROM ({DAILY_LINES})",
+    ),
     "repeat_purchase_model": ("repeat_probability", "BETWEEN 0 AND 1", RETURNING),
 }
 
@@ -121,7 +124,8 @@ def altered(rows, column, when, value):
 def test_held_out_freight_is_not_seen(spark, small_dir):
     sources = read_sources(spark, small_dir, ["order_items", "orders", "customers", "sellers", "geolocation"])
     years = sources["orders"].groupBy("order_id").agg(F.year(F.min("order_purchase_timestamp")).alias("year"))
-    lines = altered(sources["order_items"].join(years, "order_id"), "freight_value", "year >= 2019", "freight_value + 99")
+    dated = sources["order_items"].join(years, "order_id")
+    lines = altered(dated, "freight_value", "year >= 2019", "freight_value + 99")
     changed = predict_freight(**{**sources, "order_items": lines.drop("year")})
     assert_rows(changed.drop("freight_value"), predict_freight(**sources).drop("freight_value"))
 
@@ -137,8 +141,10 @@ def test_held_out_categories_are_not_seen(spark, small_dir):
 
 
 def test_the_future_is_not_seen(spark, small_dir):
-    lines, orders, products, customers = read_sources(spark, small_dir, ["order_items", "orders", "products", "customers"]).values()
-    until_2019, until_cut = (orders.where(f"order_purchase_timestamp < '{day}'") for day in ("2019-01-01", "2018-10-01"))
+    names = ["order_items", "orders", "products", "customers"]
+    lines, orders, products, customers = read_sources(spark, small_dir, names).values()
+    until_2019 = orders.where("order_purchase_timestamp < '2019-01-01'")
+    until_cut = orders.where("order_purchase_timestamp < '2018-10-01'")
     assert_rows(*(forecast_demand(lines, known, products).drop("actual_lines") for known in (orders, until_2019)))
     assert_rows(*(predict_repeat_purchase(known, customers).drop("bought_again") for known in (orders, until_cut)))
 
@@ -149,11 +155,13 @@ def test_recommendations_equal_scoring_every_product(spark, many_tasks):
     baskets = {f"u{n}": set(chance.sample(catalogue[n % 5 * 10 :][:14], chance.randint(1, 6))) for n in range(300)}
     baskets |= {"nearly_all": set(catalogue[3:]), "all": set(catalogue)}
     buyers = Counter(product for basket in baskets.values() for product in basket)
-    shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
+    links = Counter((min(basket), other) for basket in baskets.values() for other in basket - {min(basket)})
+    links += Counter({(other, first): count for (first, other), count in links.items()})
+    totals = Counter(anchor for anchor, _ in links.elements())
 
     def score(basket, product):
-        together = (shared[own, product] / (buyers[own] + 20) for own in basket if shared[own, product] >= 2)
-        return max([buyers[product] / len(baskets), *together])
+        shares = (links[own, product] / (totals[own] + 20) for own in basket)
+        return max([buyers[product] / len(baskets), *(share for share in shares if share >= 0.04)])
 
     expected = [
         (person, rank, product, score(basket, product))
@@ -161,7 +169,10 @@ def test_recommendations_equal_scoring_every_product(spark, many_tasks):
         for rank, product in enumerate(sorted(buyers.keys() - basket, key=lambda p: (-score(basket, p), p))[:10], 1)
     ]
     owned = [(person, product) for person, basket in baskets.items() for product in basket]
-    found = recommend(spark.createDataFrame(owned, "customer_unique_id string, product_id string"))
+    lines = [(order, 1, product) for order, product in [*owned, *owned[:50], (None, "p00"), ("u1", None)]]
+    companions = learn_companions(spark.createDataFrame(lines, "order_id string, order_item_id int, product_id string"))
+    found = recommend(spark.createDataFrame(owned, "customer_unique_id string, product_id string"), companions)
+    assert {row.reason for row in found.collect()} == {"best_seller", "bought_together"}
     assert_rows(found.drop("reason"), expected)
 
 
@@ -170,16 +181,20 @@ def test_every_buyer_gets_ten_new_products(spark, any_dir):
     offers = learning.product_recommendations(spark, any_dir).select("customer_unique_id", "product_id").collect()
     catalogue, have = {product for _, product in owned}, Counter(person for person, _ in owned)
     assert owned.isdisjoint(offers) and len(set(offers)) == len(offers)
-    assert Counter(person for person, _ in offers) == +Counter({p: min(10, len(catalogue) - n) for p, n in have.items()})
+    expected = Counter({person: min(10, len(catalogue) - count) for person, count in have.items()})
+    assert Counter(person for person, _ in offers) == +expected
 
 
 def test_recommendations_find_hidden_purchases_better_than_best_sellers(spark, medium_dir):
-    owned = owned_products(**read_sources(spark, medium_dir, ["order_items", "orders", "customers"]))
+    lines, orders, customers = read_sources(spark, medium_dir, ["order_items", "orders", "customers"]).values()
+    owned = owned_products(lines, orders, customers)
     is_hidden = F.pmod(F.xxhash64(*owned.columns), 10) == 0
     known, hidden = defaultdict(set), set(owned.where(is_hidden).collect())
     for person, product in owned.where(~is_hidden).collect():
         known[person].add(product)
     best_sellers = [product for product, _ in Counter(p for basket in known.values() for p in basket).most_common(300)]
-    general = {(person, p) for person, basket in known.items() for p in [p for p in best_sellers if p not in basket][:10]}
-    personal = set(recommend(owned.where(~is_hidden)).select(*owned.columns).collect())
-    assert len(personal & hidden) > 1.2 * len(general & hidden)
+    unowned = {person: [p for p in best_sellers if p not in basket] for person, basket in known.items()}
+    general = {(person, product) for person, products in unowned.items() for product in products[:10]}
+    companions = learn_companions(lines.join(orders, "order_id").join(customers, "customer_id").where(~is_hidden))
+    personal = set(recommend(owned.where(~is_hidden), companions).select(*owned.columns).collect())
+    assert len(personal & hidden) > 3 * len(general & hidden)

@@ -14,6 +14,7 @@ from starloom.functions.geo import EARTH_RADIUS_KM, to_point
 from starloom.operators import distributions
 from starloom.operators.baskets import frequent_sets, repeated_pairs
 from starloom.operators.centroids import geometric_medians
+from starloom.operators.clustering import cluster_of
 from starloom.operators.cube import cube_with_distinct
 from starloom.operators.dimensions import DimensionSpec, attach_key, build_dimension, new_members, with_surrogate_key
 from starloom.operators.graph import connected_components
@@ -67,7 +68,8 @@ def test_split_incomplete(spark):
 
 
 def test_picks_among_duplicates(spark):
-    rows = spark.createDataFrame([("a", None, 1), ("a", 1, None), ("a", 1, 3), ("a", 2, None)], "k string, x int, y int")
+    data = [("a", None, 1), ("a", 1, None), ("a", 1, 3), ("a", 2, None)]
+    rows = spark.createDataFrame(data, "k string, x int, y int")
     assert_rows(latest_per_key(rows, ["k"], ["x", "y"]), [("a", 2, None)])
     assert_rows(least_per_key(rows, ["k"], ["x", "y"]), [("a", 1, 3)])
 
@@ -106,7 +108,8 @@ def test_sliced_window_is_a_plain_window(spark, chance, group):
         F.last("rare", True).over(before),
         F.lead("t").over(window),
     )
-    sliced = sliced_window(rows, group, ["t"], a=sum_before("v"), b=group_sum("v"), c=last_before("rare"), d=first_after("t"))
+    functions = {"a": sum_before("v"), "b": group_sum("v"), "c": last_before("rare"), "d": first_after("t")}
+    sliced = sliced_window(rows, group, ["t"], **functions)
     assert_rows(sliced, plain)
 
 
@@ -121,8 +124,13 @@ def test_quantiles_are_exact(spark, chance):
         distributions.sample_stddev(),
     )
     expected = [
-        (g, *np.quantile(v, shares), *np.quantile(v, shares, method="inverted_cdf"), np.std(v, ddof=1) if g > 1 else None)
-        for g, v in samples.items()
+        (
+            size,
+            *np.quantile(values, shares),
+            *np.quantile(values, shares, method="inverted_cdf"),
+            np.std(values, ddof=1) if size > 1 else None,
+        )
+        for size, values in samples.items()
     ]
     assert_rows(found, expected)
 
@@ -147,8 +155,9 @@ def test_as_of_join(spark, chance):
 def test_cube_with_distinct(spark, chance, axes):
     data = [(*(chance.choice([None, 1, 2]) for _ in range(4)), chance.choice([None, *range(30)])) for _ in range(300)]
     rows = spark.createDataFrame(data, "a int, b int, c int, d int, id int")
-    plain = rows.cube(*axes).agg(F.grouping_id().alias("bits"), F.count("*").alias("n"), F.count_distinct("id").alias("ids"))
-    assert_rows(cube_with_distinct(rows, list(axes), {"n": F.lit(1)}, "id", "ids"), plain.select("bits", *axes, "n", "ids"))
+    counts = F.count("*").alias("n"), F.count_distinct("id").alias("ids")
+    plain = rows.cube(*axes).agg(F.grouping_id().alias("bits"), *counts).select("bits", *axes, "n", "ids")
+    assert_rows(cube_with_distinct(rows, list(axes), {"n": F.lit(1)}, "id", "ids"), plain)
 
 
 def test_components_of_chains_hubs_and_cycles(spark, chance):
@@ -164,7 +173,8 @@ def test_components_of_chains_hubs_and_cycles(spark, chance):
 
 @pytest.mark.parametrize("block_size", [1, 4, 64])
 def test_repeated_pairs(spark, chance, block_size):
-    baskets = [chance.sample(range(90), size) for size in [80, 40, 12, 12, 12, *(chance.randint(1, 6) for _ in range(60))]]
+    sizes = [80, 40, 12, 12, 12, *(chance.randint(1, 6) for _ in range(60))]
+    baskets = [chance.sample(range(90), size) for size in sizes]
     rows = [(number, item) for number, items in enumerate(baskets) for item in [*items, items[0], None]] + [(None, 1)]
     singles = Counter(item for items in baskets for item in items)
     pairs = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
@@ -199,7 +209,8 @@ def test_spatial_joins_at_the_pole_the_date_line_and_far_away(spark, chance):
         return [(lat + chance.uniform(-1, 1), lng + chance.uniform(-1, 1)) for _ in range(count)]
 
     def frame(points, name):
-        rows = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], f"{name}_no int, lat double, lng double")
+        numbered = [(number, *point) for number, point in enumerate(points)]
+        rows = spark.createDataFrame(numbered, f"{name}_no int, lat double, lng double")
         return rows.select(f"{name}_no", to_point("lat", "lng").alias(name))
 
     sites = near(-23, -46, 150) + near(89, 0, 10) + near(0, 180, 20)
@@ -234,3 +245,20 @@ def test_geometric_medians(spark, chance, configure):
     for key, _, lat, lng in found:
         points = np.array(shapes[key])
         assert abs(points - complex(lng, lat)).sum() <= 1.01 * least_cost(points) + 1e-6
+
+
+def test_clusters_of_very_different_sizes_are_found(spark, chance):
+    blobs = {(-1.0, -1.0): 3000, (1.0, 1.0): 300, (3.0, -2.0): 30, (30.0, 30.0): 2}
+    points = [
+        (blob, chance.gauss(x, 0.1), chance.gauss(y, 0.1))
+        for blob, ((x, y), size) in enumerate(blobs.items())
+        for _ in range(size)
+    ]
+    rows = spark.createDataFrame(points, "blob int, x double, y double")
+    found = rows.select("blob", cluster_of(rows, [F.col("x"), F.col("y")], 4)).distinct().collect()
+    assert sorted(cluster for _, cluster in found) == [0, 1, 2, 3]
+
+
+def test_fewer_points_than_clusters(spark):
+    rows = spark.createDataFrame([(0.0,), (0.0,), (1.0,)], "x double")
+    assert_rows(rows.groupBy(cluster_of(rows, [F.col("x")], 5)).count().select("count"), [(1,), (2,)])

@@ -57,7 +57,8 @@ def test_a_misspelled_rule_is_refused(mistake):
 @pytest.fixture
 def mixed(spark):
     rows = [(2**60, 0.0, "a", at("2018-01-01"), None), (2**60 + 1, -0.0, "", None, None), (None, NAN, None, None, None)]
-    return {"t": spark.createDataFrame(rows, "big bigint, `odd.name` double, text string, time timestamp_ntz, void int")}
+    schema = "big bigint, `odd.name` double, text string, time timestamp_ntz, void int"
+    return {"t": spark.createDataFrame(rows, schema)}
 
 
 def test_profiles_tell_close_values_apart(mixed):
@@ -132,7 +133,8 @@ def test_heavy_keys_of_the_order_lines(spark, estimated_dir):
 
 
 def test_heavy_keys_at_their_limits(spark):
-    key = "CASE WHEN id % 1000 < 5 THEN 'in' WHEN id % 1000 < 9 AND id > 5 THEN 'out' WHEN id % 2 = 0 THEN string(id) END"
+    key = """CASE WHEN id % 1000 < 5 THEN 'in' WHEN id % 1000 < 9 AND id > 5 THEN 'out'
+                  WHEN id % 2 = 0 THEN string(id) END"""
     found = heavy_keys(spark.range(400_000).selectExpr(f"{key} AS k"), ["k"]).drop("column_name")
     assert_heavy(dict(found.collect()), Counter({"in": 2000, "out": 1599}), 400_000)
 

@@ -1,28 +1,34 @@
-"""Every query that has a SQL statement returns what that statement does."""
+"""Every query that has a SQL statement returns what that statement does, on three kinds of exports."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starloom.queries.catalog import all_queries
 from starloom.queries.sql import stated_queries, statement
-from tests.comparison import assert_matches_sql
-
-every_query = pytest.mark.parametrize("name", stated_queries())
-
+from tests.comparison import assert_matches_sql, plan_of
+from tests.settings import MANY_TASKS, session_settings
 
-def check(spark, name, data_dir):
-    assert_matches_sql(all_queries()[name](spark, data_dir), statement(name), data_dir)
+SETTINGS = {"small_dir": {}, "awkward_dir": MANY_TASKS, "empty_dir": {}}
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@every_query
-def test_on_sample_exports(spark, small_dir, name):
-    check(spark, name, small_dir)
+def compare(spark, name, data_dir):
+    result = all_queries()[name](spark, data_dir)
+    assert [operator for operator in UNSCALABLE if operator in plan_of(result)] == []
+    assert_matches_sql(result, statement(name), data_dir)
 
 
-@every_query
-def test_on_awkward_exports_in_many_tasks(spark, awkward_dir, many_tasks, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(request, spark):
+    """The selected queries' comparisons on one folder. They run side by side, as each keeps about one core busy."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in sorted(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_exports(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("name", stated_queries())
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.cli import main
-from starloom.config import RefreshConfig, read_settings
+from starloom.config import QualityConfig, RefreshConfig, read_settings
+from starloom.operators.dimensions import DimensionSpec
 from starloom.operators.rows import row_counts
-from starloom.plans.facts import build_model, rejected_lines
+from starloom.plans.exports import wide_sales
+from starloom.plans.facts import build_model
 from starloom.plans.refresh import UnfinishedModelError, read_model, refresh, refresh_from, refresh_status
-from starloom.plans.reports import star_join, top_categories, wide_sales
+from starloom.plans.rejects import rejected_lines
+from starloom.plans.reports import query_model, top_categories
 from starloom.plans.validation import InvalidModelError, validate_model
 from starloom.plans.weighted import top_categories_from_sources
 from starloom.quality.profile_store import read_profile, saved_runs
@@ -25,7 +28,7 @@ from starloom.sources.csv import file_blocks
 from starloom.sources.deliveries import sources_from_blocks
 from starloom.sources.parquet import read_sources, read_table
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.made_up import MINIATURE_SHOP, csv_files_of, write_exports, write_parquet, zipped
 
 BY_ADDRESS = [(2018, "Books", 150.0), (2018, "Bed Table", 110.0)]
@@ -44,7 +47,8 @@ def deliver(tmp_path, source_format, files=None):
     elif source_format == "zip":
         (inbox / "all.zip").write_bytes(zipped(files))
     elif source_format == "csv_table":
-        write_parquet(inbox / "a.parquet", "csv_files", [(name, name.split(".")[0], text) for name, text in files.items()])
+        rows = [(name, name.split(".")[0], text) for name, text in files.items()]
+        write_parquet(inbox / "a.parquet", "csv_files", rows)
     elif source_format == "zip_table":
         write_parquet(inbox / "a.parquet", "archives", [("all.zip", zipped(files)), ("all.zip.tmp", b"cut off")])
     else:
@@ -139,10 +143,40 @@ def test_broken_keys_fail_validation(spark, miniature_dir, table, spoil, fault):
         validate_model({**model, table: spoil(model[table])}, sources)
 
 
+def test_declared_dimensions_put_checked_keys_on_the_fact(spark, miniature_dir, tmp_path):
+    declared = [
+        DimensionSpec("dim_status", "orders", {"status": "upper(order_status)"}, "status_key"),
+        DimensionSpec("dim_band", "order_items", {"is_dear": F.col("price") >= 100}, "band_key"),
+    ]
+    quality = QualityConfig.from_mapping({"rules": []})
+    config = RefreshConfig(miniature_dir, str(tmp_path), "parquet", dimensions=declared, quality=quality)
+    result = refresh(spark, config)
+    question = """SELECT status, is_dear, count(*)
+                  FROM fact_sales JOIN dim_status USING (status_key) JOIN dim_band USING (band_key) GROUP BY ALL"""
+    expected = [("DELIVERED", True, 1), ("CANCELED", False, 2), ("CANCELED", True, 1), ("LOST", False, 1)]
+    assert_rows(query_model(result.model, question), expected)
+    assert result.checks.where("passed AND column_names IN ('status_key', 'band_key')").count() == 4
+
+
+def test_a_refresh_reports_drift_since_the_one_before(spark, miniature_dir, tmp_path):
+    config = RefreshConfig(miniature_dir, str(tmp_path / "model"), "parquet", profiling_path=str(tmp_path / "profiles"))
+    sources = read_sources(spark, miniature_dir)
+    assert refresh_from(sources, config).drift is None
+    dearer = sources["order_items"].withColumn("price", F.col("price") * 2)
+    drift = refresh_from({**sources, "order_items": dearer}, config).drift
+    assert_rows(drift.where("drifted").select("table_name", "column_name").distinct(), [("fact_sales", "price")])
+
+
+def test_a_fact_stored_by_day_is_read_only_for_the_reported_year(spark, miniature_dir, tmp_path):
+    result = refresh(spark, RefreshConfig(miniature_dir, str(tmp_path), "parquet", partition_fact_by_day=True))
+    assert result.report.collect() == BY_ADDRESS
+    assert "dynamicpruning" in plan_of(result.report)
+    assert_rows(read_model(spark, str(tmp_path))["fact_sales"], result.model["fact_sales"])
+
+
 def test_wide_export_of_a_stored_model(spark, awkward_dir, tmp_path):
     model = refresh(spark, RefreshConfig(awkward_dir, str(tmp_path), "parquet")).model
-    sales = star_join(model, ["dim_product", "dim_customer", "dim_seller", "dim_date"])
-    assert_matches_sql(wide_sales(sales, model["dim_geolocation"]), statement("sales_wide_export"), awkward_dir)
+    assert_matches_sql(wide_sales(model), statement("sales_wide_export"), awkward_dir)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
@@ -182,6 +216,10 @@ def test_example_settings_from_the_command_line(spark, tmp_path, capsys):
     main(["sql", config.output_path, question])
     assert "|780.0|2|" in capsys.readouterr().out.replace(" ", "")
 
+    for layout, table, amount in (("wide", "sales_wide", "line_total"), ("portuguese", "Fato_Vendas", "preco")):
+        main(["export", config.output_path, layout, str(tmp_path / "export")])
+        assert spark.read.parquet(str(tmp_path / "export" / table)).where(f"{amount} > 0").count() == 5
+
 
 def test_ready_made_queries_from_the_command_line(spark, miniature_dir, tmp_path, capsys):
     main(["list"])

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from starloom.queries import deliveries
 from starloom.sources.archives import archive_blocks, audit_archives, read_archives, unpack_once
 from starloom.sources.csv import block_records, file_blocks, read_blocks, read_csv, read_csv_texts
-from starloom.sources.deliveries import QUARANTINE, load_with_quarantine
 from starloom.sources.parquet import read_table
+from starloom.sources.quarantine import QUARANTINE, load_with_quarantine
 from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS
 from tests.comparison import assert_rows
 from tests.made_up import awkward_shop, csv_text, rows_of, zipped
@@ -44,7 +44,7 @@ def test_an_inserted_column_shifts_positions_but_not_names(spark, tmp_path, read
 @both_readers
 @pytest.mark.parametrize("bind", ["name", "position"])
 def test_dialect(spark, tmp_path, read, bind):
-    text = '﻿"n",t\r\n01037," a,""b"" "\r\n\r\nzz,""\n7\n8,back\\slash,extra\n,é'
+    text = '\ufeff"n",t\r\n01037," a,""b"" "\r\n\r\nzz,""\n7\n8,back\\slash,extra\n,é'
     (tmp_path / "a.csv").write_bytes(text.encode())
     expected = [(1037, ' a,"b" '), (None, None), (7, None), (8, "back\\slash"), (None, "é")]
     assert_rows(read(spark, tmp_path, StructType.fromDDL("n int, t string"), bind), expected)
@@ -126,7 +126,8 @@ SOUND = zipped({"orders.csv": "h\nabcdef\n" * 9, "notes.txt": "uvwxyz"}, zipfile
 )
 def test_unreadable_archive_is_named(spark, damaged):
     archives = archives_frame(spark, {"good.zip": SOUND, "bad.zip": damaged})
-    assert_rows(audit_archives(archives, []).select("archive_name", "readable"), [("good.zip", True), ("bad.zip", False)])
+    audit = audit_archives(archives, []).select("archive_name", "readable")
+    assert_rows(audit, [("good.zip", True), ("bad.zip", False)])
     with pytest.raises(Exception, match="unreadable archive bad.zip"):
         archive_blocks(archives, MEMBERS).collect()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.storage.sinks import write_table
 from starloom.storage.tables import AppendTable, KeyedTable, PartitionedTable
-from starloom.storage.workspace import shared_folder, work_folder
+from starloom.storage.workspace import checkpointed, shared_folder, work_folder, work_table
 from tests.comparison import assert_rows
 
 SCHEMA = "k int, v bigint"
@@ -21,7 +21,17 @@ def rows(spark):
 
 def test_work_folders_lie_in_the_configured_folder(spark):
     first, second = work_folder(spark, "a"), work_folder(spark, "a")
-    assert first != second and first.startswith(shared_folder(spark) + "/a-")
+    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir") + "/a-")
+
+
+@pytest.mark.parametrize("keep", [checkpointed, lambda rows: work_table(rows, "kept")], ids=["checkpoint", "table"])
+def test_intermediate_results_are_files_in_the_shared_folder(spark, keep):
+    def data_files():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    before = data_files()
+    kept = keep(spark.range(0, 10, 1, 2))
+    assert len(data_files() - before) == 2 and kept.count() == 10
 
 
 def test_a_cluster_gets_no_local_folder():
@@ -43,6 +53,7 @@ def test_a_repeated_batch_is_appended_once(spark, rows, tmp_path):
         table.append(rows((batch, 0)), batch)
     assert_rows(table.read(), [(1, 0), (10, 0)])
     assert_rows(table.read(batch=1), [(1, 0)])
+    assert_rows(table.read_before(10), [(1, 0)])
 
 
 @pytest.mark.parametrize("compact_after", [1, 2, 8])
@@ -70,9 +81,10 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, rows, tmp_path):
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing, 1)
     assert_rows(table.read(), [(1, 1)])
+    assert len(table.unused_folders()) == 1
     table.upsert(rows((1, 2)), 1)
     assert_rows(table.read(), [(1, 2)])
-    assert len(table.unused_folders()) == 1
+    assert table.unused_folders() == []
 
 
 def test_only_named_partitions_are_replaced(spark, rows, tmp_path):

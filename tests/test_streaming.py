@@ -5,16 +5,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starloom.queries import streams
 from starloom.queries.sql import statement
 from starloom.sources.parquet import read_table, table_path
+from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.files import Journal
-from starloom.streaming.order_lines import hot_order_ids
 from starloom.streaming.runtime import read_stream
 from starloom.streaming.sales import fact_quarantine
 from tests.comparison import assert_matches_sql
 from tests.made_up import awkward_shop, write_parquet
+from tests.settings import SMALL_IS_LARGE
 
 STREAMED = {
     "stream_csv_ingest": ["csv_files"],
@@ -82,7 +84,12 @@ def test_nothing_has_arrived_yet(spark, tmp_path, name):
 
 @pytest.mark.parametrize(
     "name, second_table",
-    [("stream_fact_load", "quarantine"), ("stream_top_categories", "report"), ("stream_dq_monitor", "table")],
+    [
+        ("stream_fact_load", "quarantine"),
+        ("stream_top_categories", "report"),
+        ("stream_dq_monitor", "table"),
+        ("stream_order_lines_join", "table"),
+    ],
 )
 def test_crash_between_two_tables_of_a_batch(spark, tmp_path, root, monkeypatch, name, second_table):
     query, arrivals = getattr(streams, name), Arrivals(tmp_path, STREAMED[name])
@@ -106,6 +113,13 @@ def test_quarantine_holds_the_lines_without_a_fact_row(spark, awkward_dir, root)
     assert_matches_sql(quarantined, statement("fact_rejects"), awkward_dir)
 
 
-def test_hot_orders_are_found(spark):
-    backlog = spark.range(30_000).selectExpr("if(id % 3 = 0, 'hot', string(id)) AS order_id")
-    assert hot_order_ids(backlog) == ["hot"]
+def test_a_hot_order_is_matched_in_several_tasks(spark, tmp_path, configure):
+    configure(SMALL_IS_LARGE | {"spark.sql.files.maxPartitionBytes": "64k"})
+    order_id = "if(id % 3 = 0, '0', string(id % 999))"
+    lines = spark.range(0, 30_000, 1, 16).selectExpr(order_id, "int(id)", "md5(string(id))", "'s'", "1D", "2D")
+    orders = spark.range(999).selectExpr("string(id)", "'c'", "'created'", "TIMESTAMP_NTZ '2018-01-01'")
+    for name, rows in {"order_items": lines, "orders": orders}.items():
+        rows.toDF(*SOURCE_SCHEMAS[name].names).write.parquet(table_path(str(tmp_path), name))
+    matched = streams.stream_order_lines_join(spark, str(tmp_path))
+    per_file = [count for _, count in matched.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 30_000 and max(per_file) < 3_000
