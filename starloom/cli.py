@@ -1,8 +1,10 @@
 """The command line: refresh the model, ask it a question, export it, or run a ready-made query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", parents=[output], help="run a ready-made query")
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' shows")
     command.add_argument("data_dir", help="the folder of Parquet exports")
+    command.add_argument("--root", help="where a job keeps its tables; give it again to resume a load or stream")
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="show the ready-made queries").set_defaults(run=_list)
@@ -87,7 +90,12 @@ def _export(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    _deliver(all_queries()[options.name](build_session(), options.data_dir), options)
+    query = all_queries()[options.name]
+    if options.root:
+        if "root" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} keeps no tables, so it takes no --root")
+        query = partial(query, root=options.root)
+    _deliver(query(build_session(), options.data_dir), options)
 
 
 def _list(options: argparse.Namespace) -> None:

@@ -12,9 +12,9 @@ from starloom.operators.dimensions import DimensionSpec
 from starloom.plans.facts import CUSTOMER_MATCHES
 from starloom.quality.rules import AcceptedValues, Rule, rules_from_config
 from starloom.sources.csv import BINDINGS
-from starloom.sources.parquet import table_name
+from starloom.sources.parquet import table_file, table_name
 
-SOURCE_FORMATS = ("csv", "zip", "parquet", "csv_table", "zip_table")
+SOURCE_FORMATS = ("csv", "csv_parts", "zip", "parquet", "csv_table", "zip_table")
 
 _CHOICES = {"source_format": SOURCE_FORMATS, "bind": BINDINGS, "customer_match": CUSTOMER_MATCHES}
 _DEFAULTS = tomllib.loads((files("starloom") / "defaults.toml").read_text(encoding="utf-8"))
@@ -54,9 +54,11 @@ class RefreshConfig:
     Attributes:
         source_path: The folder of sources, or the Parquet table that holds the delivered files.
         output_path: Gets one Parquet folder per model table.
-        source_format: ``csv`` or ``zip`` for files, ``parquet`` for typed tables, and ``csv_table``
-            or ``zip_table`` for files that were collected into a table.
-        files: Per source, its file, folder or member name where that is not ``<source>.csv``.
+        source_format: ``csv`` for files of any size with one layout per source, ``csv_parts`` for many
+            smaller files whose layouts may differ, ``zip`` for archives, ``parquet`` for typed tables,
+            and ``csv_table`` or ``zip_table`` for files that were collected into a table.
+        files: Per source, its file, folder, pattern or archive member where that is not ``<source>.csv``
+            or ``shop_<source>.parquet``.
         bind: Whether CSV fields go to columns by header ``name`` or by ``position``.
         staging_path: Keeps unpacked archives between runs. By default a folder in ``output_path``.
         profiling_path: If set, gets a JSON profile of the model from every run.
@@ -102,7 +104,8 @@ class RefreshConfig:
 
     def file_of(self, source: str) -> str:
         """The name under which a source is delivered."""
-        return self.files.get(source, f"{source}.csv")
+        usual = table_file(source) if self.source_format == "parquet" else f"{source}.csv"
+        return self.files.get(source, usual)
 
 
 def read_settings(path: str) -> dict[str, Any]:

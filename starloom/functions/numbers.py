@@ -1,5 +1,7 @@
 """Expressions for measures, which may be null, NaN or infinite in any source."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,12 @@ def log_scale(value: Column | str) -> Column:
     return F.when(number > 0, F.log1p(number)).when(number <= 0, 0.0)
 
 
+def linear_score(values: Sequence[Column], weights: Iterable[float], intercept: float) -> Column:
+    """The intercept plus each value times its weight; a null counts as 0."""
+    terms = (F.coalesce(value.cast("double"), F.lit(0.0)) * float(weight) for value, weight in zip(values, weights))
+    return sum(terms, F.lit(float(intercept)))
+
+
 def cents(amount: Column | str) -> Column:
     """A finite amount as a whole number of cents, taken half-up from its decimal spelling.
 

@@ -32,33 +32,44 @@ def predict_categories(products: DataFrame, order_items: DataFrame, held_out: Co
     features = standardized(catalogue, [F.col(name_length), *map(log_scale, skewed), F.col("log_price")])
     described = catalogue.select("*", feature_vector(*features))
     indexer = StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc")
-    classes = indexer.fit(catalogue.where("is_training"))
+    classes = indexer.fit(described.where("is_training"))
     training = classes.transform(described.where("is_training"))
     model = NaiveBayes(modelType="gaussian").fit(training)
-    scored = model.transform(described.where("NOT is_training"))
 
-    # A category that the seller doesn't offer has weight 1, so only the likeliest of those can win.
-    catalogue_share = F.exp(F.get(F.lit(model.pi.toArray().tolist()), "label"))
-    ranges = training.groupBy("seller_id", F.col("label").cast("int").alias("label")).count()
-    ranges = ranges.withColumn("weight", 1 + F.col("count") / (_PRODUCTS_TO_TRUST * catalogue_share))
-    offered = skew_join(scored.withColumn("chances", vector_to_array("probability")), ranges, "seller_id", "left")
-    best = offered.groupBy("product_id", "known_category").agg(
-        F.expr(
-            """max(greatest(struct(get(chances, label) * weight AS score, label),
-                            struct(chances[int(prediction)] AS score, int(prediction) AS label))).label AS label"""
-        )
-    )
+    scored = model.transform(described.where("NOT is_training"))
+    best = _best_labels(scored, _seller_leanings(training, model.pi.toArray().tolist()))
     return best.withColumn("predicted_category", F.get(F.lit(classes.labels), "label")).drop("label")
 
 
 def _describe(products: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per product: its smallest category, its attributes, a seller and its mean ``log_price``."""
-    listed = (
-        products.where("product_id IS NOT NULL")
-        .groupBy("product_id")
-        .agg(F.min("product_category_name").alias("known_category"), *(F.avg(name).alias(name) for name in _ATTRIBUTES))
-    )
-    sold = order_items.groupBy("product_id").agg(
-        F.min("seller_id").alias("seller_id"), F.avg(F.log(finite("price"))).alias("log_price")
-    )
-    return listed.join(sold, "product_id", "left")
+    """One row per product: its smallest category, its attributes, one ``seller`` and its mean ``log_price``."""
+    attributes = (F.avg(name).alias(name) for name in _ATTRIBUTES)
+    listed = products.where("product_id IS NOT NULL").groupBy("product_id")
+    # A hash stands for the seller, because the minimum of a text would make this a sorting aggregate.
+    seller = F.min(F.when(F.isnotnull("seller_id"), F.xxhash64("seller_id"))).alias("seller")
+    sold = order_items.groupBy("product_id").agg(seller, F.avg(F.log(finite("price"))).alias("log_price"))
+    known = listed.agg(F.min("product_category_name").alias("known_category"), *attributes)
+    return known.join(sold, "product_id", "left")
+
+
+def _seller_leanings(training: DataFrame, log_shares: list[float]) -> DataFrame:
+    """Per ``seller`` and ``label`` that they offer, a ``weight`` above 1: the rarer the category, the more."""
+    offered = training.groupBy("seller", F.col("label").cast("int").alias("label")).count()
+    catalogue_share = F.exp(F.get(F.lit(log_shares), "label"))
+    return offered.withColumn("weight", 1 + F.col("count") / (_PRODUCTS_TO_TRUST * catalogue_share))
+
+
+def _best_labels(scored: DataFrame, leanings: DataFrame) -> DataFrame:
+    """Each product's ``label`` with the greatest weighted probability.
+
+    Categories that its seller doesn't offer all have weight 1, so only the likeliest of those can win.
+    """
+
+    def candidate(label: Column, weight: Column) -> Column:
+        return F.struct((F.get("chances", label) * weight).alias("score"), label.alias("label"))
+
+    offered = skew_join(scored.withColumn("chances", vector_to_array("probability")), leanings, "seller", "left")
+    by_seller = candidate(F.col("label"), F.col("weight"))
+    by_attributes = candidate(F.col("prediction").cast("int"), F.lit(1.0))
+    best = F.max(F.greatest(by_seller, by_attributes))["label"]
+    return offered.groupBy("product_id", "known_category").agg(best.alias("label"))

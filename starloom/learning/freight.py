@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.analytics.geography import with_route_km
 from starloom.functions.geo import to_point
-from starloom.functions.numbers import finite, is_finite, log_scale
-from starloom.learning.features import feature_vector, linear_score
+from starloom.functions.numbers import finite, is_finite, linear_score, log_scale
+from starloom.learning.features import feature_vector
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import least_per_key
 from starloom.plans.lines import dated_orders

@@ -7,8 +7,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import log_scale
-from starloom.learning.features import feature_vector, linear_score
+from starloom.functions.numbers import linear_score, log_scale
+from starloom.learning.features import feature_vector
 from starloom.plans.lines import purchases
 from starloom.storage.workspace import checkpointed
 

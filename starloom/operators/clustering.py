@@ -1,7 +1,8 @@
-"""k-means in two passes over the data, however many iterations it takes.
+"""k-means in a few passes over the data instead of one per iteration.
 
-Spark merges the rows into the cells of a fine grid. The weighted cells stand in for the rows while
-the centres are sought, and Spark then gives every row its nearest centre.
+Lloyd's iteration spends nearly all its passes on finding roughly where the centres lie. That part
+runs on a grid summary of fixed size. Spark then iterates over all rows until the centres rest,
+which from such a start takes a pass or two.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import linear_score
+
 # Each feature has 62 cells within four standard deviations of its mean, and one beyond on either side.
 _INNER_CELLS = 62
 _EDGE = 4.0
@@ -17,22 +20,45 @@ _EDGE = 4.0
 _MOST_FEATURES = 3
 _STARTS = 12
 _MOST_STEPS = 200
+# Centres rest when none moves further than this, in standard deviations.
+_TOLERANCE = 0.02
 
 
 def cluster_of(rows: DataFrame, features: Sequence[Column], k: int, seed: int = 1) -> Column:
     """Learn ``k`` clusters from up to three standardised, non-null features, and return each row's number."""
     if len(features) > _MOST_FEATURES:
         raise ValueError(f"a grid suits up to {_MOST_FEATURES} features; use MLlib's KMeans for {len(features)}")
-    cell = (F.width_bucket(feature, F.lit(-_EDGE), F.lit(_EDGE), _INNER_CELLS) for feature in features)
-    cells = np.array(sorted(rows.groupBy(*cell).agg(F.count("*"), *map(F.avg, features)).collect()))
-    if not len(cells):
+    points = rows.select(*(feature.alias(f"x{axis}") for axis, feature in enumerate(features)))
+    axes = [F.col(name) for name in points.columns]
+    centres = _rough_centres(points, k, seed)
+    if centres is None:
         return F.lit(0)
-    weights, points = cells[:, len(features)], cells[:, len(features) + 1 :]
+    for _ in range(_MOST_STEPS):
+        earlier = centres.copy()
+        for cluster, *mean in points.groupBy(_nearest(axes, centres)).agg(*map(F.avg, axes)).collect():
+            centres[cluster] = mean
+        if abs(centres - earlier).max() <= _TOLERANCE:
+            break
+    return _nearest(features, centres)
+
+
+def _nearest(features: Sequence[Column], centres: np.ndarray) -> Column:
+    """The number of the nearest centre ``c``, which is the one with the greatest ``x . c - |c|^2 / 2``."""
+    closeness = F.array(*(linear_score(features, centre, -centre @ centre / 2) for centre in centres))
+    return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
+
+
+def _rough_centres(points: DataFrame, k: int, seed: int) -> np.ndarray | None:
+    """The best of several clusterings of the grid's weighted cells; ``None`` without points."""
+    cell = (F.width_bucket(name, F.lit(-_EDGE), F.lit(_EDGE), _INNER_CELLS) for name in points.columns)
+    mean = F.array(*map(F.avg, points.columns)).alias("mean")
+    cells = sorted(points.groupBy(*cell).agg(mean, F.count("*").alias("weight")).select("mean", "weight").collect())
+    if not cells:
+        return None
+    means, weights = map(np.array, zip(*cells))
     chance = np.random.default_rng(seed)
-    attempts = (_settle(points, weights, _first_centres(points, weights, k, chance)) for _ in range(_STARTS))
-    centres = min(attempts, key=lambda found: weights @ _squared_distances(points, found).min(axis=1))
-    distances = [sum((feature - value) ** 2 for feature, value in zip(features, centre)) for centre in centres.tolist()]
-    return (F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1).cast("int")
+    attempts = (_settle(means, weights, _first_centres(means, weights, k, chance)) for _ in range(_STARTS))
+    return min(attempts, key=lambda centres: weights @ _squared_distances(means, centres).min(axis=1))
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ from starloom.operators.joins import flag_match, skew_join
 from starloom.operators.rows import Tables
 from starloom.plans.dimensions import known_zips
 from starloom.plans.lines import account_orders, priced_lines, with_order
-from starloom.plans.weighted import address_counts, member_weights
+from starloom.plans.weighted import member_weights, movers
+from starloom.storage.workspace import work_table
 
 
 def order_faults(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -49,8 +50,10 @@ def revenue_fanout(
     order_items: DataFrame, orders: DataFrame, customers: DataFrame, geolocation: DataFrame
 ) -> DataFrame:
     """Per buyer with several addresses, the revenue that matching sales by person counts too often."""
-    movers = address_counts(customers, known_zips(geolocation)).where("address_count > 1")
-    their_orders = account_orders(orders, skew_join(customers, movers, "customer_unique_id"))
+    their_accounts = skew_join(customers, movers(customers, known_zips(geolocation)), "customer_unique_id")
+    # Few buyers move, and where their orders can be broadcast the lines need no shuffle.
+    columns = ["order_id", "order_purchase_timestamp", "customer_unique_id", "address_count"]
+    their_orders = work_table(account_orders(orders, their_accounts).select(columns), "mover-orders")
     return (
         with_order(priced_lines(order_items), their_orders)
         .groupBy("customer_unique_id", "address_count")

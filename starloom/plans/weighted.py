@@ -17,9 +17,10 @@ from starloom.plans.lines import dated_orders, orders_of_years
 from starloom.plans.reports import best_categories
 
 
-def address_counts(customers: DataFrame, dim_geo: DataFrame) -> DataFrame:
-    """Per person, the number of members in the customer dimension as ``address_count``."""
-    return customer_members(customers, dim_geo).groupBy("customer_unique_id").agg(F.count("*").alias("address_count"))
+def movers(customers: DataFrame, dim_geo: DataFrame) -> DataFrame:
+    """The persons with several members in the customer dimension, and that number as ``address_count``."""
+    per_person = customer_members(customers, dim_geo).groupBy("customer_unique_id")
+    return per_person.agg(F.count("*").alias("address_count")).where("address_count > 1")
 
 
 def member_weights(sources: Tables, customer_match: str) -> dict[str, DataFrame]:
@@ -27,7 +28,8 @@ def member_weights(sources: Tables, customer_match: str) -> dict[str, DataFrame]
     dim_geo = known_zips(sources["geolocation"])
     accounts = sources["customers"].where("customer_unique_id IS NOT NULL")
     if matches_by_person(customer_match):
-        accounts = skew_join(accounts, address_counts(accounts, dim_geo), "customer_unique_id")
+        counted = skew_join(accounts, movers(accounts, dim_geo), "customer_unique_id", "left")
+        accounts = counted.fillna(1, ["address_count"])
     else:
         accounts = accounts.withColumn("address_count", F.lit(1))
     orders = skew_join(dated_orders(sources["orders"]), accounts, "customer_id")

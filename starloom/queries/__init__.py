@@ -1,6 +1,6 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)``, a folder of Parquet exports, and returns a DataFrame.
 
-They only choose inputs and settings for the functions in the other packages. Those that store
-something do so in a new folder under ``spark.checkpoint.dir``; call the functions behind them to
-choose the place. ``sql`` states most of their results a second time, in DuckDB's SQL, for the tests.
+They only choose inputs and settings for the functions in the other packages. Those that keep tables
+also take a ``root`` for them, by default a new folder under ``spark.checkpoint.dir``. ``sql`` states
+most of their results a second time, in DuckDB's SQL, for the tests.
 """

@@ -1,4 +1,8 @@
-"""Loads and histories that take the change logs into account, and the development sample."""
+"""Loads and histories that take the change logs into account, and the development sample.
+
+The loads take a change log as finished: the ``root`` of an earlier run resumes that run. For changes
+that keep coming, hand numbered batches to ``plans.incremental`` or use a stream.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,36 +12,39 @@ from starloom.sources.parquet import read_sources, read_table
 from starloom.storage.workspace import work_folder
 
 
-def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored orders after late and changed ones were merged in."""
     batches = {1: read_table(spark, data_dir, "order_changes")}
-    return incremental.upsert_orders(read_table(spark, data_dir, "orders"), batches, work_folder(spark, "orders"))
+    root = root or work_folder(spark, "orders")
+    return incremental.upsert_orders(read_table(spark, data_dir, "orders"), batches, root)
 
 
-def customers_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The live accounts after yearly batches of updates and deletions."""
     batches = incremental.yearly_batches(read_table(spark, data_dir, "customer_changes"))
-    return incremental.merge_accounts(read_table(spark, data_dir, "customers"), batches, work_folder(spark, "accounts"))
+    root = root or work_folder(spark, "accounts")
+    return incremental.merge_accounts(read_table(spark, data_dir, "customers"), batches, root)
 
 
-def dim_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension after new members were added, each key beside that of the first load."""
     table = incremental.grow_customer_dimension(
         read_table(spark, data_dir, "customers"),
         {1: read_table(spark, data_dir, "customer_changes")},
         known_zips(read_table(spark, data_dir, "geolocation")),
-        work_folder(spark, "dim-customer"),
+        root or work_folder(spark, "dim-customer"),
     )
     member = ["customer_unique_id", "customer_city", "customer_state", "zip_prefix"]
     first = table.read(batch=0).selectExpr(*member, "false AS is_new", "customer_key AS earlier_key", "customer_key")
     return first.union(table.read(batch=1).selectExpr(*member, "true", "NULL", "customer_key"))
 
 
-def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales stored by month, after yearly batches of late and corrected orders."""
     sources = read_sources(spark, data_dir, ["order_items", "orders"])
     batches = incremental.yearly_batches(read_table(spark, data_dir, "order_changes"))
-    return incremental.load_monthly_sales(**sources, batches=batches, root=work_folder(spark, "monthly-sales")).read()
+    root = root or work_folder(spark, "monthly-sales")
+    return incremental.load_monthly_sales(**sources, batches=batches, root=root).read()
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +67,7 @@ def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(read_table(spark, data_dir, "order_changes"))
 
 
-def consistent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def consistent_sample(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a repeatable tenth of the orders with all they refer to, and count each order's rows there."""
-    sample = sampling.write_sample(read_sources(spark, data_dir), work_folder(spark, "sample"))
+    sample = sampling.write_sample(read_sources(spark, data_dir), root or work_folder(spark, "sample"))
     return sampling.order_sizes(sample["orders"], sample["order_items"])

@@ -22,10 +22,11 @@ def csv_scan_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_blocks(blocks, SOURCE_SCHEMAS["order_items"], "position", keep=["file_name"])
 
 
-def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_scan_by_name(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The records of the order files, fields bound by each file's own header."""
     files = _files_of(spark, data_dir, "orders")
-    deliveries.list_files_left_out(file_headers(files), SOURCE_SCHEMAS, work_folder(spark, "files-left-out"))
+    root = root or work_folder(spark, "delivery")
+    deliveries.list_files_left_out(file_headers(files), SOURCE_SCHEMAS, f"{root}/files_left_out")
     return read_blocks(file_blocks(files), SOURCE_SCHEMAS["orders"], "name", keep=["file_name"])
 
 
@@ -41,10 +42,10 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_headers(read_table(spark, data_dir, "csv_files"), SOURCE_SCHEMAS)
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the sound records per source, and return the quarantined ones with place and reason."""
     files = read_table(spark, data_dir, "csv_files")
-    return load_with_quarantine(files, SOURCE_SCHEMAS, work_folder(spark, "sources"))[QUARANTINE]
+    return load_with_quarantine(files, SOURCE_SCHEMAS, root or work_folder(spark, "sources"))[QUARANTINE]
 
 
 def csv_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.plans.exports import wide_sales_from_sources
 from starloom.plans.naming import in_portuguese
 from starloom.plans.weighted import top_categories_from_sources
 from starloom.sources.parquet import read_sources, read_table
-from starloom.storage.sinks import write_table, write_tables
+from starloom.storage.sinks import write_table
 from starloom.storage.workspace import work_folder
 
 ORDER_STATUS = DimensionSpec("dim_order_status", "orders", {"order_status": "order_status"}, "status_key")
@@ -66,11 +66,12 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_date(read_table(spark, data_dir, "orders"))
 
 
-def custom_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_dimension(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store an order status dimension from its declaration, and put its key on every order."""
     orders = read_table(spark, data_dir, ORDER_STATUS.source)
-    stored = write_tables({ORDER_STATUS.name: build_dimension(orders, ORDER_STATUS)}, work_folder(spark, "model"))
-    return attach_key(orders.select("order_id", "order_status"), stored[ORDER_STATUS.name], ORDER_STATUS)
+    root = root or work_folder(spark, "model")
+    stored = write_table(build_dimension(orders, ORDER_STATUS), f"{root}/{ORDER_STATUS.name}")
+    return attach_key(orders.select("order_id", "order_status"), stored, ORDER_STATUS)
 
 
 def inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def sql_over_portuguese_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.query_model(model, MONTHLY_SALES_IN_PORTUGUESE)
 
 
-def sales_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_wide_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The fact flattened with its dimensions and their coordinates, stored by year and month."""
     wide = wide_sales_from_sources(read_sources(spark, data_dir))
-    return write_table(wide, work_folder(spark, "sales-wide"), partition_by=["year", "month"])
+    root = root or work_folder(spark, "export")
+    return write_table(wide, f"{root}/sales_wide", partition_by=["year", "month"])

@@ -58,10 +58,11 @@ def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"first_seen": "first_purchase", "last_seen": "last_purchase"})
 
 
-def dq_quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_quarantine_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the orders into a clean table and a quarantine with reasons, and return both as stored."""
     tables = _tables(spark, data_dir, "orders", "customers")
-    stored = checks.quarantine_rows(tables, table_name("orders"), _rules(), work_folder(spark, "checked-orders"))
+    root = root or work_folder(spark, "checked-orders")
+    stored = checks.quarantine_rows(tables, table_name("orders"), _rules(), root)
     both = stored["clean"].withColumn("failed_checks", F.lit("")).unionByName(stored["quarantine"])
     return both.withColumn("quarantined", F.col("failed_checks") != "")
 
@@ -112,10 +113,11 @@ def profile_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_profile(profile_table(spark, data_dir), work_folder(spark, "profiles"), new_run_id())
 
 
-def profile_json_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_json_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add this run's statistics of the main tables to the saved JSON reports, and read them back."""
     tables = _tables(spark, data_dir, "order_items", "orders", "customers", "sellers", "products")
-    return save_profile(profiles.basic_profile(tables), f"{shared_folder(spark)}/source-profiles", new_run_id())
+    root = root or f"{shared_folder(spark)}/source-profiles"
+    return save_profile(profiles.basic_profile(tables), root, new_run_id())
 
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

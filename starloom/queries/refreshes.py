@@ -11,51 +11,53 @@ from starloom.sources.parquet import read_sources, table_path
 from starloom.storage.workspace import work_folder
 
 
-def _refresh(spark: SparkSession, source_path: str, **settings) -> RefreshResult:
-    return refresh(spark, RefreshConfig(source_path, work_folder(spark, "model"), **settings))
+def _refresh(spark: SparkSession, source_path: str, root: str | None, **settings) -> RefreshResult:
+    return refresh(spark, RefreshConfig(source_path, root or work_folder(spark, "model"), **settings))
 
 
-def star_refresh_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_refresh_from_archives(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """From zipped CSV deliveries to a stored star schema and the ten best categories of 2018."""
     archives = table_path(data_dir, "archives")
-    return _refresh(spark, archives, source_format="zip_table", bind="position", customer_match="person").report
+    return _refresh(spark, archives, root, source_format="zip_table", bind="position", customer_match="person").report
 
 
-def star_refresh_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_refresh_corrected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """From CSV files bound by name, with sales at the ordering address, to revenue by year and category."""
     files = table_path(data_dir, "csv_files")
-    result = _refresh(spark, files, source_format="csv_table", bind="name", customer_match="address")
+    result = _refresh(spark, files, root, source_format="csv_table", bind="name", customer_match="address")
     return category_revenue(result.model)
 
 
-def star_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_pipeline(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """From the typed exports, with the default settings, to a stored model and its category report."""
-    return _refresh(spark, data_dir, source_format="parquet").report
+    return _refresh(spark, data_dir, root, source_format="parquet").report
 
 
-def star_model_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_model_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the six model tables and count their rows as stored."""
-    return row_counts(_refresh(spark, data_dir, source_format="parquet", customer_match="person").model)
+    return row_counts(_refresh(spark, data_dir, root, source_format="parquet", customer_match="person").model)
 
 
-def validated_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def validated_star_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store, check and profile the model, and return the report of the checks."""
+    root = root or work_folder(spark, "model")
     result = _refresh(
         spark,
         data_dir,
+        root,
         source_format="parquet",
         customer_match="person",
         quality=QualityConfig.from_mapping({"rules": []}),
-        profiling_path=work_folder(spark, "profiles"),
+        profiling_path=f"{root}/profiles",
     )
     return summarize_checks(result.checks)
 
 
-def parquet_model_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def parquet_model_sink(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the model and read its fact back."""
-    return _refresh(spark, data_dir, source_format="parquet").model["fact_sales"]
+    return _refresh(spark, data_dir, root, source_format="parquet").model["fact_sales"]
 
 
-def dimension_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimension_row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the five dimensions for reuse and count their rows."""
-    return row_counts(store_dimensions(read_sources(spark, data_dir), work_folder(spark, "model")))
+    return row_counts(store_dimensions(read_sources(spark, data_dir), root or work_folder(spark, "model")))

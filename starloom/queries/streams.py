@@ -1,4 +1,8 @@
-"""The streaming jobs, run until they have caught up with the exports."""
+"""The streaming jobs, run until they have caught up with the exports.
+
+Given the ``root`` of an earlier run, a job takes only the files that have arrived since. Further
+``options``, such as ``maxFilesPerTrigger``, go to Spark's file source.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,55 +17,61 @@ from starloom.streaming.runtime import read_stream
 _STANDING = ["orders", "customers", "sellers", "products", "translation", "geolocation"]
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """Customer files loaded into a typed table as they arrive, each exactly once."""
-    files = read_stream(spark, data_dir, "csv_files")
-    return ingest.ingest_csv(files, "customers", work_folder(spark, "customer-files"), bind="position").catch_up()
+    root = root or work_folder(spark, "customer-files")
+    files = read_stream(spark, data_dir, "csv_files", **options)
+    return ingest.ingest_csv(files, "customers", root, bind="position").catch_up()
 
 
-def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_status(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """The current version of every order, from a stream of changes."""
-    changes = read_stream(spark, data_dir, "order_changes")
-    return ingest.current_orders(changes, work_folder(spark, "current-orders")).catch_up()
+    root = root or work_folder(spark, "current-orders")
+    return ingest.current_orders(read_stream(spark, data_dir, "order_changes", **options), root).catch_up()
 
 
-def stream_geolocation_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_geolocation_centroids(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """Zip centroids kept current as location samples arrive."""
-    samples = read_stream(spark, data_dir, "geolocation")
-    return ingest.current_centroids(samples, work_folder(spark, "centroids")).catch_up()
+    root = root or work_folder(spark, "centroids")
+    return ingest.current_centroids(read_stream(spark, data_dir, "geolocation", **options), root).catch_up()
 
 
-def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_load(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """The sales fact, appended to as order lines arrive."""
-    lines = read_stream(spark, data_dir, "order_items")
-    job = sales.load_fact(lines, read_sources(spark, data_dir, _STANDING), work_folder(spark, "fact-load"))
+    root = root or work_folder(spark, "fact-load")
+    lines = read_stream(spark, data_dir, "order_items", **options)
+    job = sales.load_fact(lines, read_sources(spark, data_dir, _STANDING), root)
     return job.catch_up().select(
         *("order_id", "product_id", "category", "customer_unique_id", "seller_id"),
         *("purchase_date", "price", "freight_value"),
     )
 
 
-def stream_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_categories(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """Each year's ten best categories, kept current as order lines arrive."""
-    lines, standing = read_stream(spark, data_dir, "order_items"), read_sources(spark, data_dir, _STANDING)
-    job = sales.top_categories(lines, standing, work_folder(spark, "top-categories"), customer_match="person")
+    root = root or work_folder(spark, "top-categories")
+    lines = read_stream(spark, data_dir, "order_items", **options)
+    job = sales.top_categories(lines, read_sources(spark, data_dir, _STANDING), root, customer_match="person")
     return job.catch_up()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """Daily sales totals, kept current as orders arrive, however late."""
-    orders, lines = read_stream(spark, data_dir, "orders"), read_table(spark, data_dir, "order_items")
-    return sales.daily_revenue(orders, lines, work_folder(spark, "daily-revenue")).catch_up()
+    root = root or work_folder(spark, "daily-revenue")
+    orders = read_stream(spark, data_dir, "orders", **options)
+    return sales.daily_revenue(orders, read_table(spark, data_dir, "order_items"), root).catch_up()
 
 
-def stream_order_lines_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_lines_join(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """Streamed order lines matched with streamed orders."""
-    lines, orders = read_stream(spark, data_dir, "order_items"), read_stream(spark, data_dir, "orders")
-    return match_order_lines(lines, orders, work_folder(spark, "order-lines")).catch_up()
+    root = root or work_folder(spark, "order-lines")
+    lines, orders = (read_stream(spark, data_dir, name, **options) for name in ("order_items", "orders"))
+    return match_order_lines(lines, orders, root).catch_up()
 
 
-def stream_dq_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dq_monitor(spark: SparkSession, data_dir: str, root: str | None = None, **options) -> DataFrame:
     """Daily counts of arriving order changes and of the checks that they fail."""
-    changes, customers = read_stream(spark, data_dir, "order_changes"), read_table(spark, data_dir, "customers")
+    root = root or work_folder(spark, "monitor")
+    changes = read_stream(spark, data_dir, "order_changes", **options)
     statuses = QualityConfig.from_mapping().accepted_order_status
-    return monitor_order_changes(changes, customers, work_folder(spark, "monitor"), statuses).catch_up()
+    return monitor_order_changes(changes, read_table(spark, data_dir, "customers"), root, statuses).catch_up()

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.config import RefreshConfig
+from starloom.operators.rows import union_all
 from starloom.sources.archives import read_archives, unpack_once
-from starloom.sources.csv import read_csv
+from starloom.sources.csv import read_csv, read_csv_texts
 from starloom.sources.deliveries import list_files_left_out, sources_from_blocks, stage_files
-from starloom.sources.parquet import table_path
 from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schemas
 
 
@@ -34,11 +34,14 @@ def load_sources(spark: SparkSession, config: RefreshConfig, schemas: Schemas =
 
 
 def _read_source(spark: SparkSession, config: RefreshConfig, name: str, schema: StructType) -> DataFrame:
-    is_csv = config.source_format == "csv"
-    named = is_csv or name in config.files
-    path = f"{config.source_path}/{config.file_of(name)}" if named else table_path(config.source_path, name)
+    """A source that has a path of its own: its typed rows or, for ``csv_parts``, the texts of its files."""
+    path = f"{config.source_path}/{config.file_of(name)}"
     try:
-        return read_csv(spark, path, schema, config.bind) if is_csv else spark.read.schema(schema).parquet(path)
+        if config.source_format == "parquet":
+            return spark.read.schema(schema).parquet(path)
+        if config.source_format == "csv_parts":
+            return read_csv_texts(spark, path, name)
+        return read_csv(spark, path, schema, config.bind)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -46,6 +49,9 @@ def _read_source(spark: SparkSession, config: RefreshConfig, name: str, schema:
 
 
 def _staged_blocks(spark: SparkSession, config: RefreshConfig, schemas: Schemas) -> DataFrame:
+    """The blocks of all delivered files, stored with a folder per source."""
+    if config.source_format == "csv_parts":
+        return stage_files(union_all(_read_source(spark, config, *source) for source in schemas.items()), schemas)
     if config.source_format == "csv_table":
         return stage_files(spark.read.schema(TABLE_SCHEMAS["csv_files"]).parquet(config.source_path), schemas)
     if config.source_format == "zip_table":

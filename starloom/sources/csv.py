@@ -83,10 +83,7 @@ def block_records(blocks: DataFrame) -> DataFrame:
     """One row per non-empty line, with its block's columns, ``line_no``, ``line`` and its raw ``fields``."""
     kept = [name for name in blocks.columns if name not in ("lines", "first_line_no")]
     lines = blocks.selectExpr(*kept, "first_line_no", "posexplode(lines) AS (place, line)").where("line <> ''")
-    # As a generator's output, the fields are split once instead of again inside every pushed filter.
-    return lines.selectExpr(
-        *kept, "first_line_no + place AS line_no", "line", f"explode(array({split_fields('line')})) AS fields"
-    )
+    return lines.selectExpr(*kept, "first_line_no + place AS line_no", "line", f"{split_fields('line')} AS fields")
 
 
 def header_places(declared: Column) -> Column:
@@ -98,7 +95,9 @@ def bind_records(records: DataFrame, schema: StructType, keep: Sequence[str] = (
     """The columns ``keep``, then each declared column parsed from the ``fields`` at its entry in ``places``."""
     names = [quoted(name) for name in schema.names]
     raw = records.selectExpr(*keep, *(f"get(fields, places[{place}]) AS {name}" for place, name in enumerate(names)))
-    return _typed(raw.selectExpr(*keep, *(f"{unquote(name)} AS {name}" for name in names)), schema, keep)
+    typed = _typed(raw.selectExpr(*keep, *(f"{unquote(name)} AS {name}" for name in names)), schema, keep)
+    # Filters stop at a generator. Pushed further down, each of their terms would split and parse the line again.
+    return typed.selectExpr("inline(array(struct(*)))")
 
 
 def _typed(texts: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:

@@ -12,9 +12,14 @@ def table_name(name: str) -> str:
     return f"shop_{name}"
 
 
+def table_file(name: str) -> str:
+    """The name of an export's Parquet file, or of its folder of them."""
+    return f"{table_name(name)}.parquet"
+
+
 def table_path(data_dir: str, name: str) -> str:
-    """Where an export lies; either one Parquet file or a folder of them."""
-    return f"{data_dir}/{table_name(name)}.parquet"
+    """Where an export lies."""
+    return f"{data_dir}/{table_file(name)}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

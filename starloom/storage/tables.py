@@ -19,6 +19,8 @@ from starloom.storage.files import Journal, list_names
 from starloom.storage.sinks import overwrite_parquet
 
 _BATCH = "batch"
+# A keyed table's base is rewritten when its stored upserts have this share of its rows.
+_REWRITE_SHARE = 0.25
 
 
 class BatchTable:
@@ -99,9 +101,10 @@ class AppendTable(BatchTable):
 class KeyedTable(BatchTable):
     """A table whose rows are replaced by key, at a cost that follows the batch and not the table.
 
-    Upserts are stored beside the base and merged on reading; every ``compact_after`` of them are
-    folded into a new base. Among a key's rows the greatest ``version`` wins, then the latest batch,
-    so an old change that arrives late replaces nothing.
+    Upserts are stored beside the base and merged on reading. At ``compact_after`` folders they are
+    folded into one, and into the base once they are large enough to pay for rewriting it. Among a
+    key's rows the greatest ``version`` wins, then the latest batch, so an old change that arrives late
+    replaces nothing.
     """
 
     def __init__(
@@ -129,8 +132,7 @@ class KeyedTable(BatchTable):
             return
         rows, folders = rows.select(*self.schema.names), self._folders()
         if len(folders) >= self.compact_after:
-            changes = self._scan(folders[1:]).unionByName(rows.withColumn(_BATCH, F.lit(batch)))
-            self.load(self._merge(self._scan(folders[:1]), changes), batch)
+            self._compact(folders, rows, batch)
         else:
             latest = latest_per_key(rows, self.key, self.version) if self.version else rows
             self._publish(batch, [*folders, self._write(latest, batch)])
@@ -149,14 +151,25 @@ class KeyedTable(BatchTable):
         base = self._scan(folders[:1])
         return self._merge(base, self._scan(folders[1:])) if len(folders) > 1 else base.drop(_BATCH)
 
+    def _compact(self, folders: Sequence[str], rows: DataFrame, batch: int) -> None:
+        base, upserts = self._scan(folders[:1]), self._scan(folders[1:])
+        changes = upserts.unionByName(rows.withColumn(_BATCH, F.lit(batch)))
+        if upserts.count() >= base.count() * _REWRITE_SHARE:
+            self.load(self._merge(base, changes), batch)
+        else:
+            self._publish(batch, [folders[0], self._write(self._winners(changes), batch)])
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, [*self.version, _BATCH])
+
     def _merge(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         rivals = changes
         if self.version:
             # A base row without a version can't win, and Parquet skips a whole file of those.
             versioned = base.where(~all_null(self.version))
             rivals = changes.unionByName(with_match(versioned, changes, self.key, nulls_match=True))
-        winners = latest_per_key(rivals, self.key, [*self.version, _BATCH])
-        return without_match(base, changes, self.key, nulls_match=True).unionByName(winners).drop(_BATCH)
+        untouched = without_match(base, changes, self.key, nulls_match=True)
+        return untouched.unionByName(self._winners(rivals)).drop(_BATCH)
 
 
 class PartitionedTable(BatchTable):

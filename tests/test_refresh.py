@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.cli import main
-from starloom.config import QualityConfig, RefreshConfig, read_settings
+from starloom.config import SOURCE_FORMATS, QualityConfig, RefreshConfig, read_settings
 from starloom.operators.dimensions import DimensionSpec
 from starloom.operators.rows import row_counts
 from starloom.plans.exports import wide_sales
@@ -41,7 +41,7 @@ def deliver(tmp_path, source_format, files=None):
     files = files or csv_files_of(MINIATURE_SHOP)
     inbox = tmp_path / "inbox"
     inbox.mkdir(exist_ok=True)
-    if source_format == "csv":
+    if source_format in ("csv", "csv_parts"):
         for name, text in files.items():
             (inbox / name).write_text(text)
     elif source_format == "zip":
@@ -69,7 +69,7 @@ def test_every_line_is_a_fact_or_a_reject(spark, miniature_dir):
     assert len(reasons) + SIZES["fact_sales"] == len(MINIATURE_SHOP["order_items"])
 
 
-@pytest.mark.parametrize("source_format", ["csv", "zip", "parquet", "csv_table", "zip_table"])
+@pytest.mark.parametrize("source_format", SOURCE_FORMATS)
 def test_refresh_from_each_kind_of_delivery(spark, tmp_path, source_format):
     config = deliver(tmp_path, source_format)
     assert refresh(spark, config).report.collect() == BY_ADDRESS
@@ -86,7 +86,7 @@ def test_a_second_refresh_stores_the_same_rows_and_keys(spark, tmp_path, caplog)
         assert_rows(table, first[name])
 
 
-@pytest.mark.parametrize("source_format", ["csv", "zip", "csv_table"])
+@pytest.mark.parametrize("source_format", ["csv", "csv_parts", "zip", "csv_table"])
 def test_a_missing_source_is_an_error(spark, tmp_path, source_format):
     files = {name: text for name, text in csv_files_of(MINIATURE_SHOP).items() if name != "sellers.csv"}
     with pytest.raises(MissingSourceError, match="sellers"):
@@ -226,6 +226,10 @@ def test_ready_made_queries_from_the_command_line(spark, miniature_dir, tmp_path
     assert "top_categories" in capsys.readouterr().out
     main(["query", "top_categories", miniature_dir, "--output", str(tmp_path / "result")])
     assert_rows(spark.read.parquet(str(tmp_path / "result")), BY_PERSON)
+    main(["query", "star_pipeline", miniature_dir, "--root", str(tmp_path / "model")])
+    assert top_categories(read_model(spark, str(tmp_path / "model"))).collect() == BY_ADDRESS
+    with pytest.raises(SystemExit, match="takes no --root"):
+        main(["query", "dim_date", miniature_dir, "--root", str(tmp_path)])
 
 
 def test_bad_settings_are_refused():

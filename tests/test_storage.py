@@ -67,6 +67,16 @@ def test_upserts_follow_versions(spark, rows, tmp_path, compact_after):
     assert_rows(table.read(), [(1, 5), (2, None), (2, None), (None, None), (3, 10), (4, 1)])
 
 
+def test_small_upserts_do_not_rewrite_a_large_base(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], compact_after=2)
+    table.load(rows(*((key, 0) for key in range(100))))
+    base = set(table.read().inputFiles())
+    for batch in range(1, 5):
+        table.upsert(rows((0, batch), (batch, batch)), batch)
+    assert base < set(table.read().inputFiles()) and len(table.unused_folders()) == 3
+    assert_rows(table.read().where("v > 0"), [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)])
+
+
 def test_totals_accumulate_once_per_batch(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["k"], compact_after=2)
     for batch in (0, 1, 1, 2, 3):

@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is ordered, cut up, stopped and restarted."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,6 @@ from starloom.queries.sql import statement
 from starloom.sources.parquet import read_table, table_path
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.files import Journal
-from starloom.streaming.runtime import read_stream
 from starloom.streaming.sales import fact_quarantine
 from tests.comparison import assert_matches_sql
 from tests.made_up import awkward_shop, write_parquet
@@ -52,13 +52,15 @@ class Arrivals:
 
 
 @pytest.fixture
-def root(tmp_path, monkeypatch):
-    """Make the ready-made streams take one file per batch and keep one folder across runs."""
-    monkeypatch.setattr(streams, "work_folder", lambda spark, purpose: str(tmp_path / "job"))
-    monkeypatch.setattr(streams, "read_stream", lambda *source: read_stream(*source, maxFilesPerTrigger=1))
+def root(tmp_path):
     return tmp_path / "job"
 
 
+def file_by_file(name: str, root: Path):
+    """A ready-made stream that takes one file per batch and keeps one folder across runs."""
+    return partial(getattr(streams, name), root=str(root), maxFilesPerTrigger=1)
+
+
 def forget_last_commit(root: Path) -> None:
     """Leave the checkpoint as a crash would just after a batch was stored, so that it runs again."""
     commits = root / "checkpoint" / "commits"
@@ -69,7 +71,7 @@ def forget_last_commit(root: Path) -> None:
 
 @pytest.mark.parametrize("name", STREAMED)
 def test_restart_with_a_batch_run_twice(spark, tmp_path, root, name):
-    query, arrivals = getattr(streams, name), Arrivals(tmp_path, STREAMED[name])
+    query, arrivals = file_by_file(name, root), Arrivals(tmp_path, STREAMED[name])
     arrivals.deliver(0, 1)
     assert_matches_sql(query(spark, arrivals.data_dir), statement(name), arrivals.data_dir)
     forget_last_commit(root)
@@ -92,7 +94,7 @@ def test_nothing_has_arrived_yet(spark, tmp_path, name):
     ],
 )
 def test_crash_between_two_tables_of_a_batch(spark, tmp_path, root, monkeypatch, name, second_table):
-    query, arrivals = getattr(streams, name), Arrivals(tmp_path, STREAMED[name])
+    query, arrivals = file_by_file(name, root), Arrivals(tmp_path, STREAMED[name])
     arrivals.deliver(*range(PARTS))
     add = Journal.add
 
@@ -108,7 +110,7 @@ def test_crash_between_two_tables_of_a_batch(spark, tmp_path, root, monkeypatch,
 
 
 def test_quarantine_holds_the_lines_without_a_fact_row(spark, awkward_dir, root):
-    streams.stream_fact_load(spark, awkward_dir)
+    streams.stream_fact_load(spark, awkward_dir, str(root))
     quarantined = fact_quarantine(read_table(spark, awkward_dir, "order_items"), str(root)).read()
     assert_matches_sql(quarantined, statement("fact_rejects"), awkward_dir)
 
