@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import is_finite
 from starloom.operators.joins import skew_join
+from starloom.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Width of a summary cell relative to its distance from the mean. It adds at most 0.72% to the cost.
 _CELL_WIDTH = 0.01
@@ -48,47 +51,50 @@ def geometric_medians(samples: DataFrame, key: str, latitude: str, longitude: st
         .agg(F.count("*").alias("weight"), F.avg("y").alias("y"), F.avg("x").alias("x"))
         .select("key", "weight", "y", "x")
     )
-    return _solve(cells).withColumnRenamed("key", key)
-
-
-def _solve(cells: DataFrame) -> DataFrame:
-    """Weiszfeld's iteration on weighted cells, for all keys of an Arrow batch at once."""
-
-    def medians(batch: pd.DataFrame) -> pd.DataFrame:
-        owner, keys = pd.factorize(batch["key"])
-        weight = batch["weight"].to_numpy(float)
-        point = batch["x"].to_numpy() + 1j * batch["y"].to_numpy()
-
-        def per_key(values):
-            return np.bincount(owner, values.real, len(keys)) + 1j * np.bincount(owner, values.imag, len(keys))
-
-        total = per_key(weight).real
-        mean = per_key(weight * point) / total
-        point = point - mean[owner]
-        smoothing = np.maximum(_SMOOTHING * per_key(weight * abs(point)).real / total, _INNERMOST_RING)
-        centre = np.zeros(len(keys), complex)
-        while len(owner):
-            offset = point - centre[owner]
-            stiffness = weight / np.hypot(abs(offset), smoothing[owner])
-            pull = per_key(stiffness * offset)
-            moving = abs(pull) > _PULL_TOLERANCE * total
-            centre[moving] += pull[moving] / per_key(stiffness).real[moving]
-            owner, weight, point = (values[moving[owner]] for values in (owner, weight, point))
-        centre += mean
-        return pd.DataFrame(
-            {"key": keys, "sample_count": total.astype("int64"), "latitude": centre.imag, "longitude": centre.real}
-        )
-
-    def solve_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending = []
-        for batch in batches:
-            may_go_on = batch["key"] == batch["key"].iloc[-1]
-            if not may_go_on.all():
-                yield medians(pd.concat([*pending, batch[~may_go_on]]))
-                pending = []
-            pending.append(batch[may_go_on])
-        if pending:
-            yield medians(pd.concat(pending))
-
     schema = f"key {dict(cells.dtypes)['key']}, sample_count bigint, latitude double, longitude double"
-    return cells.repartition("key").sortWithinPartitions("key").mapInPandas(solve_sorted, schema)
+    medians = cells.repartition("key").sortWithinPartitions("key").mapInPandas(_solve_sorted, schema)
+    return medians.withColumnRenamed("key", key)
+
+
+def _solve_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Solve many keys per call, holding back each batch's last key because it may go on in the next."""
+    pending = []
+    for batch in batches:
+        may_go_on = batch["key"] == batch["key"].iloc[-1]
+        if not may_go_on.all():
+            yield _weiszfeld(pd.concat([*pending, batch[~may_go_on]]))
+            pending = []
+        pending.append(batch[may_go_on])
+    if pending:
+        yield _weiszfeld(pd.concat(pending))
+
+
+def _weiszfeld(cells: pd.DataFrame) -> pd.DataFrame:
+    """Weiszfeld's iteration on the weighted cells of several keys at once, with points as complex numbers.
+
+    Every cell pulls on its key's centre with its weight. A key drops out once those pulls balance.
+    """
+    owner, keys = pd.factorize(cells["key"])
+    weight = cells["weight"].to_numpy(float)
+    point = cells["x"].to_numpy() + 1j * cells["y"].to_numpy()
+
+    def per_key(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owner, values.real, len(keys)) + 1j * np.bincount(owner, values.imag, len(keys))
+
+    total = per_key(weight).real
+    mean = per_key(weight * point) / total
+    point = point - mean[owner]
+    smoothing = np.maximum(_SMOOTHING * per_key(weight * abs(point)).real / total, _INNERMOST_RING)
+    centre = np.zeros(len(keys), complex)
+    while len(owner):
+        offset = point - centre[owner]
+        stiffness = weight / np.hypot(abs(offset), smoothing[owner])
+        pull = per_key(stiffness * offset)
+        moving = abs(pull) > _PULL_TOLERANCE * total
+        centre[moving] += pull[moving] / per_key(stiffness).real[moving]
+        still_needed = moving[owner]
+        owner, weight, point = owner[still_needed], weight[still_needed], point[still_needed]
+    centre += mean
+    return pd.DataFrame(
+        {"key": keys, "sample_count": total.astype("int64"), "latitude": centre.imag, "longitude": centre.real}
+    )

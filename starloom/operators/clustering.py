@@ -8,10 +8,14 @@ which from such a start takes a pass or two.
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import linear_score
+from starloom.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Each feature has 62 cells within four standard deviations of its mean, and one beyond on either side.
 _INNER_CELLS = 62
@@ -49,16 +53,29 @@ def _nearest(features: Sequence[Column], centres: np.ndarray) -> Column:
 
 
 def _rough_centres(points: DataFrame, k: int, seed: int) -> np.ndarray | None:
-    """The best of several clusterings of the grid's weighted cells; ``None`` without points."""
+    """The best of several clusterings of the grid's weighted cells, each made in a task; ``None`` without points."""
     cell = (F.width_bucket(name, F.lit(-_EDGE), F.lit(_EDGE), _INNER_CELLS) for name in points.columns)
-    mean = F.array(*map(F.avg, points.columns)).alias("mean")
-    cells = sorted(points.groupBy(*cell).agg(mean, F.count("*").alias("weight")).select("mean", "weight").collect())
-    if not cells:
-        return None
-    means, weights = map(np.array, zip(*cells))
-    chance = np.random.default_rng(seed)
-    attempts = (_settle(means, weights, _first_centres(means, weights, k, chance)) for _ in range(_STARTS))
-    return min(attempts, key=lambda centres: weights @ _squared_distances(means, centres).min(axis=1))
+    best = (
+        points.groupBy(*cell)
+        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in points.columns))
+        .select(F.explode(F.lit(list(range(_STARTS)))).alias("start"), "weight", *points.columns)
+        .groupBy("start")
+        .applyInPandas(lambda cells: _cluster_cells(cells, k, seed), "cost double, centres array<array<double>>")
+        .orderBy("cost", "centres")
+        .first()
+    )
+    return np.array(best.centres) if best else None
+
+
+def _cluster_cells(cells: pd.DataFrame, k: int, seed: int) -> pd.DataFrame:
+    """One start's sorted ``centres``, and their summed squared distances as its ``cost``."""
+    axes = list(cells.columns.drop(["start", "weight"]))
+    cells = cells.sort_values(axes)
+    points, weights = cells[axes].to_numpy(), cells["weight"].to_numpy()
+    chance = np.random.default_rng([seed, cells["start"].iloc[0]])
+    centres = _settle(points, weights, _first_centres(points, weights, k, chance))
+    cost = weights @ _squared_distances(points, centres).min(axis=1)
+    return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ pass, so the graph shrinks by a constant factor each time, however long its chai
 edges are split over tasks like any other hot partition.
 """
 
+from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.storage.sinks import write_table
-from starloom.storage.workspace import work_folder
+from starloom.shipping import ship_with_tasks
+from starloom.storage.workspace import work_table
+
+ship_with_tasks(__name__)
 
 # Arrow batches merged at once: a million edges with Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
@@ -26,13 +29,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     A component is named by one of its nodes, not necessarily the smallest.
     """
-    folder = work_folder(edges.sparkSession, "components")
     links = edges.select(F.col(left).alias("a"), F.col(right).alias("b")).where("a <> b").distinct()
     parents = []
     for step in count():
         # A node has at most one row per chunk, so this window stays small even for a hub.
         best_root = F.min(F.struct(F.xxhash64("root", F.lit(step)), "root")).over(Window.partitionBy("node"))
-        merged = write_table(_local_roots(links, step).withColumn("parent", best_root["root"]), f"{folder}/{step}")
+        merged = work_table(_local_roots(links, step).withColumn("parent", best_root["root"]), "components")
         parents.append(merged.where("root = parent").select("node", "parent").distinct())
         links = merged.selectExpr("root AS a", "parent AS b").where("a <> b")
         if links.isEmpty():
@@ -48,21 +50,6 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 def _local_roots(links: DataFrame, step: int) -> DataFrame:
     """Each node of each chunk of edges, with the lowest node that the chunk connects it to."""
-
-    def merge_chunks(batches):
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            edges = pd.concat(chunk)
-            ends = np.concatenate([edges["a"], edges["b"]])
-            priorities = np.concatenate([edges["a_priority"], edges["b_priority"]])
-            nodes = pd.Index(pd.unique(ends[np.argsort(priorities, kind="stable")]))
-            a, b = np.split(nodes.get_indexer(ends), 2)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pd.DataFrame({"node": nodes, "root": nodes[root]})
-
     kind = dict(links.dtypes)["a"]
     return (
         links.selectExpr("a", "b", f"xxhash64(a, {step}) AS a_priority", f"xxhash64(b, {step}) AS b_priority")
@@ -70,5 +57,26 @@ def _local_roots(links: DataFrame, step: int) -> DataFrame:
         .hint("rebalance", "owner")
         # Sorted, so that a task that is run again forms the same chunks.
         .sortWithinPartitions("owner", "a", "b")
-        .mapInPandas(merge_chunks, f"node {kind}, root {kind}")
+        .mapInPandas(_merge_chunks, f"node {kind}, root {kind}")
     )
+
+
+def _merge_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number each chunk's nodes by priority, and find the lowest of each of its components."""
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        edges = pd.concat(chunk)
+        ends = np.concatenate([edges["a"], edges["b"]])
+        priorities = np.concatenate([edges["a_priority"], edges["b_priority"]])
+        nodes = pd.Index(pd.unique(ends[np.argsort(priorities, kind="stable")]))
+        a, b = np.split(nodes.get_indexer(ends), 2)
+        yield pd.DataFrame({"node": nodes, "root": nodes[_lowest_connected(a, b, len(nodes))]})
+
+
+def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """Union-find on whole arrays: hook each edge's higher root under its lower one, then shorten all paths."""
+    root = np.arange(node_count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

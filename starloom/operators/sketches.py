@@ -10,6 +10,12 @@ from starloom.functions.text import quoted
 
 # 2^14 hashes per summary: exact up to that many values, and a standard error of 0.8% beyond.
 _SUMMARY_BITS = 14
+_MOST_SKETCHING_TASKS = 10_000
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of partitions, because one task has to merge a sketch from each."""
+    return rows.coalesce(_MOST_SKETCHING_TASKS)
 
 
 def distinct_summary(value: Column | str) -> Column:
@@ -47,7 +53,8 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005, er
         for name in columns
     )
     return (
-        rows.agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
+        for_sketching(rows)
+        .agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
         .selectExpr("total", "inline(sketches)")
         .selectExpr("total", "column_name", "inline(found)")
         .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * (share - error / 2)))

@@ -15,7 +15,7 @@ from starloom.functions.numbers import finite
 from starloom.functions.text import quoted
 from starloom.operators.distributions import continuous_quantile, rank_values, sample_stddev
 from starloom.operators.rows import Tables, row_counts, session_of, top_k_per_group, union_all
-from starloom.operators.sketches import distinct_estimate, distinct_summary
+from starloom.operators.sketches import distinct_estimate, distinct_summary, for_sketching
 
 PROFILE_KEY = ("table_name", "column_name")
 PROFILE_SCHEMA = """
@@ -168,9 +168,9 @@ def estimate_profile(tables: Tables, identifiers: Collection[str] = ()) -> DataF
     ``identifiers`` are only counted, since the mean or median of a key says nothing.
     """
     return union_all(
-        rows.agg(F.array(*(_estimates(field, identifiers) for field in rows.schema)).alias("columns")).select(
-            F.lit(name).alias("table_name"), F.inline("columns")
-        )
+        for_sketching(rows)
+        .agg(F.array(*(_estimates(field, identifiers) for field in rows.schema)).alias("columns"))
+        .select(F.lit(name).alias("table_name"), F.inline("columns"))
         for name, rows in tables.items()
     )
 

@@ -8,24 +8,24 @@ one archive, but it does so a megabyte at a time and hands the text on in blocks
 import io
 import lzma
 import struct
-import sys
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import islice
 from typing import IO
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.functions.csv import header_names, split_lines
 from starloom.operators.joins import without_match
+from starloom.shipping import ship_with_tasks
 from starloom.sources.csv import spread_blocks
 from starloom.storage.tables import AppendTable
+from starloom.storage.workspace import work_table
 
-# Tasks carry this module's helpers with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # What reading a truncated, corrupted, encrypted or unsupported archive can raise.
 _DAMAGE = (
@@ -45,6 +45,26 @@ _BLOCK_SCHEMA = (
     "archive_name string, file_name string, source_name string,"
     " header array<string>, first_line_no bigint, lines array<string>"
 )
+_RAW_BLOCK = pa.schema(
+    {
+        "archive_name": pa.string(),
+        "member": pa.string(),
+        "source_name": pa.string(),
+        "header": pa.string(),
+        "first_line_no": pa.int64(),
+        "text": pa.string(),
+    }
+)
+_STOCK = pa.schema(
+    {
+        "archive_name": pa.string(),
+        "readable": pa.bool_(),
+        "member_count": pa.int64(),
+        "unpacked_bytes": pa.int64(),
+        "source_members": pa.int64(),
+        "record_count": pa.int64(),
+    }
+)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -58,16 +78,13 @@ def archive_blocks(archives: DataFrame, members: dict[str, str], block_bytes: in
     Only archives named ``*.zip`` count; one of those that can't be read fails the job by name.
     """
     sources = {base_name: source for source, base_name in members.items()}
-    names = ["archive_name", "member", "source_name", "header", "first_line_no", "text"]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (block for name, data in _each(batches) for block in _blocks_of(name, data, sources, block_bytes))
         while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
-            yield pa.record_batch([pa.array(column) for column in zip(*some)], names)
+            yield pa.record_batch(list(zip(*some)), schema=_RAW_BLOCK)
 
-    raw = _spread(archives.where("endswith(archive_name, '.zip')")).mapInArrow(
-        unpack, "archive_name string, member string, source_name string, header string, first_line_no long, text string"
-    )
+    raw = _spread(archives.where("endswith(archive_name, '.zip')")).mapInArrow(unpack, from_arrow_schema(_RAW_BLOCK))
     blocks = raw.selectExpr(
         "archive_name",
         "archive_name || '/' || member AS file_name",
@@ -84,7 +101,8 @@ def unpack_once(archives: DataFrame, members: dict[str, str], staging_path: str)
     staged = AppendTable(archives.sparkSession, staging_path, _BLOCK_SCHEMA, partition_by="source_name")
     last = staged.last_batch()
     if last >= 0:
-        archives = without_match(archives, staged.read(), "archive_name")
+        unpacked = work_table(staged.read().select("archive_name").distinct(), "unpacked-archives")
+        archives = without_match(archives, unpacked, "archive_name")
     staged.append(archive_blocks(archives, members), last + 1)
     return staged.read()
 
@@ -97,16 +115,13 @@ def audit_archives(archives: DataFrame, source_members: Collection[str]) -> Data
     otherwise.
     """
     wanted = frozenset(source_members)
-    counts = ["member_count", "unpacked_bytes", "source_members", "record_count"]
-    layout = pa.schema([("archive_name", pa.string()), ("readable", pa.bool_()), *((n, pa.int64()) for n in counts)])
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [{"archive_name": name, **_stock_of(data, wanted)} for name, data in _each([batch])]
-            yield pa.RecordBatch.from_pylist(rows, layout)
+            yield pa.RecordBatch.from_pylist(rows, _STOCK)
 
-    schema = ", ".join(["archive_name string", "readable boolean", *(f"{name} bigint" for name in counts)])
-    return _spread(archives).mapInArrow(audit, schema)
+    return _spread(archives).mapInArrow(audit, from_arrow_schema(_STOCK))
 
 
 def _spread(archives: DataFrame) -> DataFrame:
@@ -114,7 +129,7 @@ def _spread(archives: DataFrame) -> DataFrame:
     return archives.select("archive_name", "zip_bytes").hint("rebalance", "archive_name")
 
 
-def _each(batches) -> Iterator[tuple[str, bytes]]:
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for name, data in zip(*batch.columns):
             yield name.as_py(), data.as_py()
@@ -134,21 +149,29 @@ def _whole_lines(content: IO[bytes], size: int) -> Iterator[bytes]:
 
 
 def _blocks_of(name: str, data: bytes, sources: dict[str, str], block_bytes: int) -> Iterator[tuple]:
+    """The blocks of one archive's source members, as rows of ``_RAW_BLOCK``."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             for member in archive.infolist():
                 if source := sources.get(_base_name(member)):
-                    with archive.open(member) as content:
-                        header = content.readline().removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")
-                        line_no = 2
-                        for piece in _whole_lines(content, block_bytes):
-                            yield name, member.filename, source, header, line_no, piece.decode(errors="replace")
-                            line_no += piece.count(b"\n")
+                    for block in _member_blocks(archive, member, block_bytes):
+                        yield name, member.filename, source, *block
     except _DAMAGE as error:
         raise OSError(f"unreadable archive {name}: {error}") from error
 
 
+def _member_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, size: int) -> Iterator[tuple[str, int, str]]:
+    """A member's header line with each of its pieces, and the number of that piece's first line."""
+    with archive.open(member) as content:
+        header = content.readline().removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")
+        line_no = 2
+        for piece in _whole_lines(content, size):
+            yield header, line_no, piece.decode(errors="replace")
+            line_no += piece.count(b"\n")
+
+
 def _stock_of(data: bytes, wanted: frozenset[str]) -> dict:
+    """One archive's columns of ``_STOCK``."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             members = [member for member in archive.infolist() if not member.is_dir()]

@@ -10,7 +10,8 @@ from starloom.operators.joins import flag_match, without_match
 from starloom.quality.rules import AcceptedValues, NotNull
 from starloom.storage.sinks import write_tables
 from starloom.storage.tables import AppendTable, KeyedTable
-from starloom.streaming.runtime import StreamJob, batchwise_job, standing_tables
+from starloom.streaming.runtime import StreamJob, batchwise_job
+from starloom.streaming.standing import narrowed, standing_tables
 
 
 def monitor_order_changes(
@@ -41,7 +42,8 @@ def monitor_order_changes(
         first_day, last_day = changes.select(F.min("received_date"), F.max("received_date")).first()
         seen = verdicts.read().where(F.col("received_date").between(first_day, last_day))
         unseen = without_match(changes.distinct(), seen, "change_id")
-        new = flag_match(unseen, standing["accounts"], "customer_id", "has_account")
+        tables = narrowed(standing, {"accounts": "customer_id"}, arrived, batch)
+        new = flag_match(unseen, tables["accounts"], "customer_id", "has_account")
         verdicts.append(new.withColumns({name: fault.cast("bigint") for name, fault in faults.items()}), batch)
         days.accumulate(verdicts.read(batch), batch)
 

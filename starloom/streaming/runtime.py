@@ -11,11 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starloom.operators.rows import Tables
 from starloom.sources.parquet import table_path
 from starloom.sources.schemas import TABLE_SCHEMAS
-from starloom.storage.files import is_file, read_json, write_json
-from starloom.storage.sinks import describe_tables, read_described
+from starloom.storage.files import is_file
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
@@ -58,17 +56,3 @@ def batchwise_job(
 ) -> StreamJob:
     """Hand each batch's new or changed rows, and its number, to ``store``."""
     return StreamJob(root, rows.writeStream.outputMode("update").foreachBatch(store), read)
-
-
-def standing_tables(spark: SparkSession, root: str, store: Callable[[str], Tables]) -> dict[str, DataFrame]:
-    """What a stream is resolved against, written by ``store(folder)`` at the first start only.
-
-    No batch computes these tables again, and a restart sees the very same rows and keys.
-    """
-    folder = f"{root}/standing"
-    finished = f"{folder}/schemas.json"
-    schemas = read_json(spark, finished)
-    if schemas is None:
-        schemas = describe_tables(store(folder))
-        write_json(spark, finished, schemas)
-    return read_described(spark, folder, schemas)

@@ -20,12 +20,21 @@ from starloom.plans.reports import best_categories_per_year, star_join
 from starloom.plans.weighted import member_weights, weighted_category_revenue
 from starloom.storage.sinks import side_by_side, write_tables
 from starloom.storage.tables import AppendTable, KeyedTable
-from starloom.streaming.runtime import StreamJob, batchwise_job, standing_tables
+from starloom.streaming.runtime import StreamJob, batchwise_job
+from starloom.streaming.standing import narrowed, standing_tables
 
 _FACT_SCHEMA = (
     "product_key bigint, customer_key bigint, seller_key bigint, date_key bigint,"
     " order_id string, price double, freight_value double"
 )
+# The column by which an order line looks up each standing table.
+_FACT_LOOKUPS = {
+    "order_keys": "order_id",
+    "order_faults": "order_id",
+    "dim_product": "product_id",
+    "dim_seller": "seller_id",
+}
+_WEIGHT_LOOKUPS = {"order_weights": "order_id", "categories": "product_id", "seller_weights": "seller_id"}
 
 
 def load_fact(order_items: DataFrame, sources: Tables, root: str, customer_match: str = "address") -> StreamJob:
@@ -46,8 +55,9 @@ def load_fact(order_items: DataFrame, sources: Tables, root: str, customer_match
     quarantine = fact_quarantine(order_items, root)
 
     def store(lines: DataFrame, batch: int) -> None:
-        complete, _ = split_incomplete(resolve_lines(lines, standing["order_keys"], standing), FACT_COLUMNS)
-        rejected = explain_rejects(lines, standing["order_faults"], standing["dim_product"], standing["dim_seller"])
+        tables = narrowed(standing, _FACT_LOOKUPS, lines, batch)
+        complete, _ = split_incomplete(resolve_lines(lines, tables["order_keys"], tables), FACT_COLUMNS)
+        rejected = explain_rejects(lines, tables["order_faults"], tables["dim_product"], tables["dim_seller"])
         side_by_side(spark, partial(fact.append, complete, batch), partial(quarantine.append, rejected, batch))
 
     def read() -> DataFrame:
@@ -73,7 +83,7 @@ def top_categories(
     report = KeyedTable(spark, f"{root}/report", layout, ["year", "category_rank"])
 
     def store(lines: DataFrame, batch: int) -> None:
-        totals.accumulate(weighted_category_revenue(lines, weights), batch)
+        totals.accumulate(weighted_category_revenue(lines, narrowed(weights, _WEIGHT_LOOKUPS, lines, batch)), batch)
         report.load(best_categories_per_year(totals.read(), k), batch)
 
     return batchwise_job(order_items, root, store, report.read)
@@ -89,6 +99,7 @@ def daily_revenue(orders: DataFrame, order_items: DataFrame, root: str) -> Strea
     days = KeyedTable(spark, f"{root}/table", schema, ["purchase_date"])
 
     def store(arrived: DataFrame, batch: int) -> None:
-        days.accumulate(skew_join(dated_orders(arrived), standing["order_totals"], "order_id"), batch)
+        tables = narrowed(standing, {"order_totals": "order_id"}, arrived, batch)
+        days.accumulate(skew_join(dated_orders(arrived), tables["order_totals"], "order_id"), batch)
 
     return batchwise_job(orders, root, store, days.read)

@@ -23,8 +23,9 @@ from starloom.operators.ordered import first_after, group_sum, last_before, slic
 from starloom.operators.rows import latest_per_key, least_per_key, split_incomplete
 from starloom.operators.spatial import nearest_distance, within_distance
 from starloom.operators.temporal import as_of_join
+from starloom.queries.analytics import robust_zip_centroids
 from tests.comparison import assert_rows
-from tests.made_up import INF, NAN
+from tests.made_up import INF, NAN, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -262,3 +263,15 @@ def test_clusters_of_very_different_sizes_are_found(spark, chance):
 def test_fewer_points_than_clusters(spark):
     rows = spark.createDataFrame([(0.0,), (0.0,), (1.0,)], "x double")
     assert_rows(rows.groupBy(cluster_of(rows, [F.col("x")], 5)).count().select("count"), [(1,), (2,)])
+
+
+def test_robust_centroids_of_the_location_samples(spark, any_dir):
+    samples = defaultdict(list)
+    for zip_prefix, lat, lng, *_ in rows_of(any_dir, "geolocation"):
+        if None not in (zip_prefix, lat, lng) and math.isfinite(lat + lng):
+            samples[zip_prefix].append(complex(lng, lat))
+    found = robust_zip_centroids(spark, any_dir).collect()
+    assert_rows([row[:2] for row in found], [(zip_prefix, len(points)) for zip_prefix, points in samples.items()])
+    for zip_prefix, _, lat, lng in found:
+        points = np.array(samples[zip_prefix])
+        assert abs(points - complex(lng, lat)).sum() <= 1.01 * least_cost(points) + 1e-6

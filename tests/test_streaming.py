@@ -14,6 +14,7 @@ from starloom.sources.parquet import read_table, table_path
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.files import Journal
 from starloom.streaming.sales import fact_quarantine
+from starloom.streaming.standing import SMALL_BATCH_ROWS, narrowed
 from tests.comparison import assert_matches_sql
 from tests.made_up import awkward_shop, write_parquet
 from tests.settings import SMALL_IS_LARGE
@@ -125,3 +126,10 @@ def test_a_hot_order_is_matched_in_several_tasks(spark, tmp_path, configure):
     matched = streams.stream_order_lines_join(spark, str(tmp_path))
     per_file = [count for _, count in matched.groupBy(F.input_file_name()).count().collect()]
     assert sum(per_file) == 30_000 and max(per_file) < 3_000
+
+
+def test_only_a_small_batch_narrows_the_standing_tables(spark):
+    def rows_left(batch_rows):
+        return narrowed({"t": spark.range(-50, 50)}, {"t": "id"}, spark.range(batch_rows), batch=1)["t"].count()
+
+    assert (rows_left(10), rows_left(SMALL_BATCH_ROWS + 1)) == (10, 100)
