@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.config import RefreshConfig, read_settings
 from starloom.plans.exports import wide_sales
@@ -67,7 +68,7 @@ def _refresh(options: argparse.Namespace) -> None:
         _show_report("Checks", result.checks.orderBy("passed", "table_name", "check_name"))
     if result.drift is not None:
         _show_report("Drifted since the last profile", result.drift.where("drifted").orderBy(*PROFILE_KEY, "metric"))
-    _show_report(f"Top categories of {config.year}", result.report)
+    _show_report(f"Top categories of {config.year}", result.report.withColumn("revenue", F.format_number("revenue", 2)))
 
 
 def _show_report(title: str, report: DataFrame) -> None:

@@ -59,6 +59,7 @@ class RefreshConfig:
             and ``csv_table`` or ``zip_table`` for files that were collected into a table.
         files: Per source, its file, folder, pattern or archive member where that is not ``<source>.csv``
             or ``shop_<source>.parquet``.
+        optional_sources: Those that count as empty when they were not delivered. Any other is an error.
         bind: Whether CSV fields go to columns by header ``name`` or by ``position``.
         staging_path: Keeps unpacked archives between runs. By default a folder in ``output_path``.
         profiling_path: If set, gets a JSON profile of the model from every run.
@@ -76,6 +77,7 @@ class RefreshConfig:
     output_path: str
     source_format: str = "csv"
     files: Mapping[str, str] = field(default_factory=dict)
+    optional_sources: Sequence[str] = ()
     bind: str = "name"
     staging_path: str | None = None
     profiling_path: str | None = None

@@ -19,6 +19,15 @@ def calendar_parts(date: Column | str) -> list[Column]:
     ]
 
 
+def in_years(timestamp: str, *years: int) -> Column:
+    """True for a time in one of the years. Spelled as ranges, which reach a Parquet scan as ``year()`` doesn't."""
+    ranges = (
+        f"{timestamp} BETWEEN TIMESTAMP_NTZ '{year:04d}-01-01' AND TIMESTAMP_NTZ '{year:04d}-12-31 23:59:59.999999'"
+        for year in years
+    )
+    return F.expr(" OR ".join(ranges))
+
+
 def month_start(date: Column | str) -> Column:
     """The first day of a date's month."""
     return F.trunc(date, "month")

@@ -6,7 +6,7 @@ that silently, and one task gets the whole key. ``skew_join`` therefore also com
 key. That matches the same rows, but gives the join a partitioning that no neighbour can share.
 
 No join here forces a broadcast. Spark broadcasts a side when its size is under the session's
-threshold and shuffles it otherwise.
+threshold and shuffles it otherwise; pass ``F.broadcast(table)`` for one whose size you know.
 """
 
 from collections.abc import Mapping, Sequence

@@ -84,7 +84,8 @@ def sliced_window(
     sliced = checkpointed(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
     window = Window.partitionBy("_slice", *group).orderBy(*order)
     # A task per slice: hashing the slice numbers would give some tasks several and others none.
-    inside = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(
+    tasks = max(sliced.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    inside = sliced.repartitionById(tasks, "_slice").withColumns(
         {name: function.over(function.value, window) for name, function in functions.items()}
     )
     # At most two rows per slice, whatever the size of the data.

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.text import quoted
 
@@ -16,6 +17,11 @@ def session_of(tables: Tables) -> SparkSession:
     return next(iter(tables.values())).sparkSession
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops it from unions and joins."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """One row without columns, to select constants from that an empty input must still report."""
     return spark.range(1, numPartitions=1).select()

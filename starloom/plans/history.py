@@ -1,17 +1,14 @@
-"""What the change logs say about the past: account versions, addresses at purchase, order milestones."""
+"""What the accounts' change log says about the past: their versions, and the address at each purchase."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import hours_between
 from starloom.operators.joins import skew_join, with_match, without_match
-from starloom.operators.ordered import last_before, sliced_window
 from starloom.operators.rows import latest_per_key, least_per_key
 from starloom.operators.temporal import as_of_join, validity_periods
 from starloom.sources.schemas import CHANGE_ORDER
 
 ACCOUNT_ATTRIBUTES = ("customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state")
-MILESTONES = ("approved", "shipped", "delivered", "canceled")
 
 _ATTRIBUTES = f"struct({', '.join(ACCOUNT_ATTRIBUTES)})"
 
@@ -64,39 +61,3 @@ def orders_with_address(orders: DataFrame, customers: DataFrame, customer_change
         .withColumn("valid", F.coalesce("state", "exported"))
         .selectExpr(*columns, "valid.attributes.*", f"{source} AS address_source")
     )
-
-
-def order_milestones(order_changes: DataFrame) -> DataFrame:
-    """An accumulating fact: when each order first reached each milestone, and its hours to delivery."""
-    changes = order_changes.select("order_id", "order_status", "order_purchase_timestamp", *CHANGE_ORDER).distinct()
-    reached = {f"{status}_at": f"min(if(order_status = '{status}', changed_at, NULL))" for status in MILESTONES}
-    per_order = changes.groupBy("order_id").agg(
-        F.count("*").alias("change_count"),
-        F.max_by(F.struct("order_status", "order_purchase_timestamp"), F.struct(*CHANGE_ORDER)).alias("latest"),
-        *(F.expr(first).alias(name) for name, first in reached.items()),
-    )
-    return per_order.selectExpr(
-        "order_id",
-        "change_count",
-        "latest.order_status AS current_status",
-        "latest.order_purchase_timestamp AS purchased_at",
-        *reached,
-    ).withColumn("hours_to_deliver", hours_between("purchased_at", "delivered_at"))
-
-
-def status_transitions(order_changes: DataFrame) -> DataFrame:
-    """How often orders go ``from_status`` ``to_status`` in consecutive changes, and the ``mean_hours`` between.
-
-    Steps that repeat a status or go backwards point to a fault in the system that sends the changes.
-    """
-    changes = order_changes.select("order_id", "order_status", *CHANGE_ORDER).distinct()
-    steps = changes.withColumn("step", F.struct("order_status", "changed_at"))
-    return (
-        sliced_window(steps, ["order_id"], CHANGE_ORDER, earlier=last_before("step"))
-        .where("earlier IS NOT NULL")
-        .groupBy(F.col("earlier.order_status").alias("from_status"), F.col("order_status").alias("to_status"))
-        .agg(
-            F.count("*").alias("change_count"),
-            F.avg(hours_between("earlier.changed_at", "changed_at")).alias("mean_hours"),
-        )
-    )

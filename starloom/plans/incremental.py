@@ -10,14 +10,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
+from starloom.functions.dates import in_years, month_start
 from starloom.operators.dimensions import build_dimension, new_members
 from starloom.operators.joins import flag_match, skew_join, with_match
 from starloom.operators.rows import latest_per_key
 from starloom.plans.dimensions import CUSTOMER, locate
 from starloom.plans.lines import priced_lines, with_order
-from starloom.plans.validation import InvalidModelError
-from starloom.quality.checks import run_checks
+from starloom.quality.checks import enforce_checks
 from starloom.quality.rules import PrimaryKey
 from starloom.sources.schemas import CHANGE_ORDER
 from starloom.storage.tables import AppendTable, KeyedTable, PartitionedTable
@@ -30,8 +29,8 @@ _NO_CHANGE = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "CAST(NULL AS BIGINT)
 
 def yearly_batches(changes: DataFrame) -> dict[int, DataFrame]:
     """A finished change log cut by calendar year of arrival, the year being the batch number."""
-    year = F.year("received_at")
-    return {row[0]: changes.where(year == row[0]) for row in changes.select(year).distinct().collect()}
+    years = changes.select(F.year("received_at")).distinct().collect()
+    return {year: changes.where(in_years("received_at", year)) for (year,) in years}
 
 
 def upsert_orders(orders: DataFrame, batches: Batches, root: str) -> DataFrame:
@@ -57,8 +56,8 @@ def merge_accounts(customers: DataFrame, batches: Batches, root: str) -> DataFra
     exported = customers.selectExpr("*", "false AS is_deleted", *_NO_CHANGE)
     table = KeyedTable(customers.sparkSession, root, exported.schema, ["customer_id"], CHANGE_ORDER)
     table.load(exported)
-    for number in sorted(batches):
-        table.upsert(batches[number], number)
+    for number, changes in sorted(batches.items()):
+        table.upsert(changes, number)
     return table.read().where("NOT is_deleted").selectExpr(*customers.columns, "change_id AS last_change_id")
 
 
@@ -71,11 +70,10 @@ def grow_customer_dimension(customers: DataFrame, batches: Batches, dim_geo: Dat
     first = build_dimension(locate(customers, zip_column, dim_geo), CUSTOMER)
     table = AppendTable(customers.sparkSession, root, first.schema)
     table.append(first, 0)
-    for number in sorted(batches):
-        arrived = locate(batches[number].where("NOT is_deleted"), zip_column, dim_geo)
+    for number, changes in sorted(batches.items()):
+        arrived = locate(changes.where("NOT is_deleted"), zip_column, dim_geo)
         table.append(new_members(table.read(), arrived, CUSTOMER), number)
-    if not run_checks({CUSTOMER.name: table.read()}, [PrimaryKey(CUSTOMER.name, [CUSTOMER.key])]).first().passed:
-        raise InvalidModelError(f"{CUSTOMER.key} is not unique in {root}")
+    enforce_checks({CUSTOMER.name: table.read()}, [PrimaryKey(CUSTOMER.name, [CUSTOMER.key], blocking=True)])
     return table
 
 

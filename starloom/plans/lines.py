@@ -5,7 +5,7 @@ All joins are inner: null keys never match, repeated rows multiply, and every st
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.dates import event_date
+from starloom.functions.dates import event_date, in_years
 from starloom.functions.numbers import is_finite
 from starloom.operators.joins import skew_join
 
@@ -22,13 +22,8 @@ def dated_orders(orders: DataFrame) -> DataFrame:
 
 
 def orders_of_years(orders: DataFrame, *years: int) -> DataFrame:
-    """The orders purchased in some years, as time ranges so that the filter reaches the scan."""
-    ranges = (
-        f"order_purchase_timestamp >= TIMESTAMP_NTZ '{year:04d}-01-01'"
-        f" AND order_purchase_timestamp < TIMESTAMP_NTZ '{year + 1:04d}-01-01'"
-        for year in years
-    )
-    return orders.where(" OR ".join(ranges))
+    """The orders purchased in some years."""
+    return orders.where(in_years("order_purchase_timestamp", *years))
 
 
 def with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -8,16 +8,17 @@ that stopped needs no clean-up: it is simply started again.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.config import RefreshConfig
 from starloom.operators.dimensions import DimensionSpec, build_dimension
-from starloom.operators.rows import Tables, row_counts
+from starloom.operators.rows import Tables, row_counts, session_of
 from starloom.plans.dimensions import DIMENSION_KEYS, dim_geolocation, fact_dimensions
 from starloom.plans.facts import fact_sales
 from starloom.plans.reports import top_categories
-from starloom.plans.validation import validate_model
+from starloom.plans.validation import guard_sources, validate_model
 from starloom.quality.drift import drift_since_last_run
 from starloom.quality.profile_store import new_run_id, save_profile
 from starloom.quality.profiles import estimate_profile
@@ -60,7 +61,8 @@ class RefreshResult:
 def refresh(spark: SparkSession, config: RefreshConfig, schemas: Schemas = SOURCE_SCHEMAS) -> RefreshResult:
     """Rebuild the model from the configured sources.
 
-    A missing source or an unreadable archive is an error before anything stored is touched.
+    A missing source, an unreadable archive or a source that fails a blocking rule is an error before
+    the stored model is touched.
     """
     return refresh_from(load_sources(spark, config, schemas), config)
 
@@ -70,7 +72,9 @@ def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener =
 
     ``on_step`` hears of ``dimensions`` and ``fact`` once they are stored, and may raise to stop the run.
     """
-    journal, run_id = _journal(sources["orders"].sparkSession, config.output_path), new_run_id()
+    if config.quality:
+        guard_sources(sources, config.quality.all_rules())
+    journal, run_id = _journal(session_of(sources), config.output_path), new_run_id()
     journal.add({"run_id": run_id, "state": "running"})
     try:
         model, dimension_rows = _store_model(sources, config, on_step)
@@ -118,16 +122,24 @@ def _store_model(
     sources: Tables, config: RefreshConfig, on_step: StepListener
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Write the dimensions and then the fact. Returns their scans and the dimensions' row counts."""
-    model = store_dimensions(sources, config.output_path, config.dimensions)
-    dimension_rows = dict(sorted(row_counts(model).collect()))
-    for name, count in dimension_rows.items():
-        log.info("Stored %s with %d rows", name, count)
+    dimensions = store_dimensions(sources, config.output_path, config.dimensions)
     on_step("dimensions")
-    fact = fact_sales(sources, model, config.customer_match, config.dimensions)
-    layout = ["date_key"] if config.partition_fact_by_day else []
-    model["fact_sales"] = write_table(fact, f"{config.output_path}/fact_sales", layout)
+
+    def store_fact() -> DataFrame:
+        rows = fact_sales(sources, dimensions, config.customer_match, config.dimensions)
+        layout = ["date_key"] if config.partition_fact_by_day else []
+        return write_table(rows, f"{config.output_path}/fact_sales", layout)
+
+    fact, dimension_rows = side_by_side(session_of(sources), store_fact, partial(_report_sizes, dimensions))
     on_step("fact")
-    return model, dimension_rows
+    return {**dimensions, "fact_sales": fact}, dimension_rows
+
+
+def _report_sizes(dimensions: Tables) -> dict[str, int]:
+    sizes = dict(sorted(row_counts(dimensions).collect()))
+    for name, count in sizes.items():
+        log.info("Stored %s with %d rows", name, count)
+    return sizes
 
 
 def _inspect_model(model: Tables, sources: Tables, config: RefreshConfig, run_id: str) -> list[DataFrame | None]:
@@ -144,4 +156,4 @@ def _inspect_model(model: Tables, sources: Tables, config: RefreshConfig, run_id
         keys = [*DIMENSION_KEYS.values(), *(spec.key for spec in config.dimensions)]
         return save_profile(estimate_profile(model, identifiers=keys), config.profiling_path, run_id)
 
-    return side_by_side(model["fact_sales"].sparkSession, check, profile)
+    return side_by_side(session_of(model), check, profile)

@@ -1,4 +1,4 @@
-"""The checks that a stored model goes through before it is released."""
+"""The checks of a refresh: some guard the sources before anything is stored, the rest follow the write."""
 
 from collections.abc import Sequence
 
@@ -9,41 +9,39 @@ from starloom.operators.dimensions import DimensionSpec
 from starloom.operators.rows import Tables
 from starloom.plans.dimensions import BUSINESS_KEYS, DIMENSION_KEYS
 from starloom.plans.facts import FACT_KEYS, linked_to_fact
-from starloom.quality.checks import run_checks
+from starloom.quality.checks import enforce_checks
 from starloom.quality.rules import PrimaryKey, References, Rule
 from starloom.sources.parquet import by_table_name
-from starloom.storage.workspace import checkpointed
-
-
-class InvalidModelError(RuntimeError):
-    """The stored keys are broken, so joins over the model would give wrong answers."""
 
 
 def model_rules(declared: Sequence[DimensionSpec] = ()) -> list[Rule]:
-    """Sound surrogate keys, fact keys that resolve, and unique business keys; ``declared`` dimensions included."""
+    """The rules that every model is held to, ``declared`` dimensions included.
+
+    A broken surrogate key or fact key is the model's own fault and would make joins go wrong, so it
+    blocks. A repeated business key is inherited from the sources and is only reported.
+    """
     keys = DIMENSION_KEYS | {spec.name: spec.key for spec in declared}
-    on_fact = {*FACT_KEYS, *(spec.key for spec in linked_to_fact(declared))}
+    fact_keys = {*FACT_KEYS, *(spec.key for spec in linked_to_fact(declared))}
+    on_fact = {table: key for table, key in keys.items() if key in fact_keys}
     return [
-        *(PrimaryKey(table, [key], name="surrogate_key") for table, key in keys.items()),
-        *(References("fact_sales", [key], parent=table) for table, key in keys.items() if key in on_fact),
+        *(PrimaryKey(table, [key], name="surrogate_key", blocking=True) for table, key in keys.items()),
+        *(References("fact_sales", [key], parent=table, blocking=True) for table, key in on_fact.items()),
         *(PrimaryKey(table, [key], name="business_key") for table, key in BUSINESS_KEYS.items()),
     ]
 
 
+def guard_sources(sources: Tables, rules: Sequence[Rule]) -> None:
+    """Enforce the blocking rules that need only the sources, so that a bad delivery replaces no good model."""
+    tables = by_table_name(sources)
+    if guards := [rule for rule in rules if rule.blocking and rule.tables() <= tables.keys()]:
+        enforce_checks(tables, guards)
+
+
 def validate_model(
-    model: Tables, sources: Tables, source_rules: Sequence[Rule] = (), declared: Sequence[DimensionSpec] = ()
+    model: Tables, sources: Tables, rules: Sequence[Rule] = (), declared: Sequence[DimensionSpec] = ()
 ) -> DataFrame:
-    """Run the model's rules and those of the sources, and return the report of ``run_checks``.
-
-    Faults inherited from the sources are only reported. A broken surrogate key or fact key is the
-    model's own fault and raises ``InvalidModelError``.
-    """
-    report = checkpointed(run_checks({**by_table_name(sources), **model}, [*model_rules(declared), *source_rules]))
-    is_structural = "check_name = 'surrogate_key' OR (check_name = 'references' AND table_name = 'fact_sales')"
-    if broken := report.where(f"NOT passed AND ({is_structural})").collect():
-        faults = (f"{row.check_name} of {row.table_name}.{row.column_names}: {row.failed_rows} rows" for row in broken)
-        raise InvalidModelError("; ".join(faults))
-    return report
+    """Enforce the model's own rules and the given ones, and return the report of them all."""
+    return enforce_checks({**by_table_name(sources), **model}, [*model_rules(declared), *rules])
 
 
 def summarize_checks(report: DataFrame) -> DataFrame:

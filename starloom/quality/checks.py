@@ -1,8 +1,4 @@
-"""Run quality rules, and list or set aside what fails them.
-
-However many rules there are, the keys of all tables are counted in one shuffle, parents and
-children together. Hot keys collapse before that shuffle, and no table is joined to another.
-"""
+"""Run quality rules, and list or set aside what fails them."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -14,61 +10,21 @@ from starloom.functions.keys import any_null
 from starloom.functions.text import quoted
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import Tables, union_all
-from starloom.quality.rules import AcceptedValues, Key, KeyRule, References, RowRule, Rule, UniqueKey
+from starloom.quality.key_counts import KeyCounts
+from starloom.quality.rules import AcceptedValues, KeyRule, References, RowRule, Rule, UniqueKey
 from starloom.storage.sinks import write_tables
-from starloom.storage.workspace import work_table
-
+from starloom.storage.workspace import checkpointed, work_table
 
-class _KeyCounts:
-    """How often each key occurs in the columns that some rules look at.
+_LABEL_COLUMNS = ("check_name", "table_name", "column_names")
 
-    Columns that are looked up in the same parent form a ``domain``, in which the parent is side 0.
-    ``counts`` has a row per domain and key, with the key as text in ``parts`` and a count per side.
-    """
 
-    def __init__(self, tables: Tables, rules: Sequence[KeyRule]):
-        self._domains: dict[Key, list[Key]] = {}
-        for rule in rules:
-            sides = self._domains.setdefault(rule.listed_in(), [rule.listed_in()])
-            if rule.key() not in sides:
-                sides.append(rule.key())
-        self.parts = [f"_part_{place}" for place in range(max(len(rule.columns) for rule in rules))]
-        most_sides = max(map(len, self._domains.values()))
-        per_side = (F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(most_sides))
-        self.counts = self._mentions(tables).groupBy("domain", *self.parts).agg(*per_side)
-
-    def spelled(self, columns: Sequence[str]) -> list[str]:
-        """SQL for the ``parts`` of a key; a key of fewer columns is padded with empty text."""
-        texts = [f"string({quoted(name)})" for name in columns] + ["''"] * len(self.parts)
-        return [f"{text} AS {part}" for text, part in zip(texts, self.parts)]
-
-    def checked_rows(self, rule: KeyRule) -> Column:
-        """The rows of the rule's table that have the key; null for a key of another domain."""
-        domain = list(self._domains).index(rule.listed_in())
-        side = self._domains[rule.listed_in()].index(rule.key())
-        return F.expr(f"if(domain = {domain}, rows_{side}, NULL)")
-
-    def failed_rows(self, rule: KeyRule) -> Column:
-        """The same where the key breaks the rule, else null."""
-        return F.when(rule.fails(any_null(self.parts), F.col("rows_0")), self.checked_rows(rule))
-
-    def _mentions(self, tables: Tables) -> DataFrame:
-        """A row per key that a row holds, from one scan of each table."""
-        held = defaultdict(list)
-        for domain, sides in enumerate(self._domains.values()):
-            for side, (table, columns) in enumerate(sides):
-                held[table].append(f"struct({domain} AS domain, {side} AS side, {', '.join(self.spelled(columns))})")
-        return union_all(tables[table].selectExpr(f"inline(array({', '.join(keys)}))") for table, keys in held.items())
+class FailedCheckError(RuntimeError):
+    """A blocking rule has failed."""
 
 
 def _outcome(rule: Rule, checked_rows: Column, failed_rows: Column) -> Column:
-    return F.struct(
-        F.lit(rule.name).alias("check_name"),
-        F.lit(rule.table).alias("table_name"),
-        F.lit(",".join(rule.columns)).alias("column_names"),
-        checked_rows.alias("checked_rows"),
-        failed_rows.alias("failed_rows"),
-    )
+    label = (F.lit(value).alias(name) for name, value in zip(_LABEL_COLUMNS, rule.label()))
+    return F.struct(*label, checked_rows.alias("checked_rows"), failed_rows.alias("failed_rows"))
 
 
 def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -84,16 +40,31 @@ def run_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
             of_table[rule.table].append(_outcome(rule, F.count("*"), F.count_if(rule.fails())))
     totals = [tables[table].agg(F.array(*outcomes).alias("outcomes")) for table, outcomes in of_table.items()]
     if key_rules := [rule for rule in rules if isinstance(rule, KeyRule)]:
-        keys = _KeyCounts(tables, key_rules)
+        keys = KeyCounts(tables, key_rules)
         outcomes = (_outcome(rule, F.sum(keys.checked_rows(rule)), F.sum(keys.failed_rows(rule))) for rule in key_rules)
         totals.append(keys.counts.agg(F.array(*outcomes).alias("outcomes")))
     return union_all(totals).select(F.inline("outcomes")).fillna(0).withColumn("passed", F.col("failed_rows") == 0)
 
 
+def enforce_checks(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """Run the checks now and return their report, or raise ``FailedCheckError`` if a blocking one fails."""
+    report = checkpointed(run_checks(tables, rules))
+    blocking = {rule.label() for rule in rules if rule.blocking}
+    failures = report.where("NOT passed").select(*_LABEL_COLUMNS, "failed_rows").collect()
+    faults = [
+        f"{check} of {table}.{columns}: {count} rows"
+        for check, table, columns, count in failures
+        if (check, table, columns) in blocking
+    ]
+    if faults:
+        raise FailedCheckError("; ".join(faults))
+    return report
+
+
 def orphan_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """For the ``References`` among the rules, each ``missing_value`` and the rows that have it."""
     links = [rule for rule in rules if isinstance(rule, References)]
-    keys = _KeyCounts(tables, links)
+    keys = KeyCounts(tables, links)
     per_rule = (
         F.struct(
             F.lit(rule.table).alias("table_name"),
@@ -103,7 +74,7 @@ def orphan_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         )
         for rule in links
     )
-    return keys.counts.where("rows_0 = 0").select(F.inline(F.array(*per_rule))).where("row_count > 0")
+    return keys.counts.where(keys.listings() == 0).select(F.inline(F.array(*per_rule))).where("row_count > 0")
 
 
 def repeated_keys(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
@@ -160,12 +131,12 @@ def label_rows(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
     flags = {f"_fails_{place}": rule for place, rule in enumerate(rules) if rule.table == table}
     rows = tables[table].withColumns({flag: rule.fails() for flag, rule in flags.items() if isinstance(rule, RowRule)})
     if key_flags := {flag: rule for flag, rule in flags.items() if isinstance(rule, KeyRule)}:
-        rows = _flag_failing_keys(rows, _KeyCounts(tables, list(key_flags.values())), key_flags)
+        rows = _flag_failing_keys(rows, KeyCounts(tables, list(key_flags.values())), key_flags)
     broken = F.concat_ws(",", *(F.when(F.col(flag), rule.name) for flag, rule in flags.items()))
     return rows.select(*tables[table].columns, broken.alias("failed_checks"))
 
 
-def _flag_failing_keys(rows: DataFrame, keys: _KeyCounts, flags: Mapping[str, KeyRule]) -> DataFrame:
+def _flag_failing_keys(rows: DataFrame, keys: KeyCounts, flags: Mapping[str, KeyRule]) -> DataFrame:
     """Add a flag per rule. Rows are joined only to the failing keys, which in sound data are few."""
     verdicts = ((keys.failed_rows(rule) > 0).alias(flag) for flag, rule in flags.items())
     judged = keys.counts.select(*keys.parts, *verdicts)

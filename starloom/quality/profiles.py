@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from starloom.functions.numbers import finite
 from starloom.functions.text import quoted
 from starloom.operators.distributions import continuous_quantile, rank_values, sample_stddev
-from starloom.operators.rows import Tables, row_counts, session_of, top_k_per_group, union_all
+from starloom.operators.rows import Tables, no_rows, row_counts, session_of, top_k_per_group, union_all
 from starloom.operators.sketches import distinct_estimate, distinct_summary, for_sketching
 
 PROFILE_KEY = ("table_name", "column_name")
@@ -107,7 +107,7 @@ def basic_profile(tables: Tables) -> DataFrame:
 
 def exact_profile(tables: Tables) -> DataFrame:
     """The basic profile with the spread of numbers, and the range of other columns as text."""
-    parts = [session_of(tables).createDataFrame([], PROFILE_SCHEMA).limit(0)]
+    parts = [no_rows(session_of(tables), PROFILE_SCHEMA)]
     if numbers := _columns_where(tables, _is_number):
         parts.append(_describe_numbers(numbers, _distinct_count()))
     if others := _columns_where(tables, lambda field: not _is_number(field)):

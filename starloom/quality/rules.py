@@ -25,17 +25,29 @@ class Key(NamedTuple):
 
 @dataclass(frozen=True)
 class Rule(ABC):
-    """A check of some ``columns`` of a ``table``, reported under ``name``."""
+    """A check of some ``columns`` of a ``table``, reported under ``name``.
+
+    A failed check is only reported, unless it is ``blocking``: then it stops the job.
+    """
 
     table: str
     columns: Sequence[str]
     _: KW_ONLY
     name: str = ""
+    blocking: bool = False
 
     def __post_init__(self):
         if isinstance(self.columns, str) or not self.columns:
             raise ValueError(f"{self.name} of {self.table} needs a list of columns, not {self.columns!r}")
 
+    def label(self) -> tuple[str, str, str]:
+        """The ``check_name``, ``table_name`` and ``column_names`` under which the rule is reported."""
+        return self.name, self.table, ",".join(self.columns)
+
+    def tables(self) -> set[str]:
+        """The tables that the check reads."""
+        return {self.table}
+
 
 class RowRule(Rule):
     """A rule that needs no other row."""
@@ -56,6 +68,9 @@ class KeyRule(Rule):
         """The columns in which a key is looked up."""
         return self.key()
 
+    def tables(self) -> set[str]:
+        return {self.table, self.listed_in().table}
+
     @abstractmethod
     def fails(self, has_null: Column, listings: Column) -> Column:
         """True for a key that breaks the rule, given the number of rows that list it."""

@@ -6,7 +6,7 @@ that keep coming, hand numbered batches to ``plans.incremental`` or use a stream
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import history, incremental, sampling
+from starloom.plans import history, incremental, order_history, sampling
 from starloom.plans.dimensions import known_zips
 from starloom.sources.parquet import read_sources, read_table
 from starloom.storage.workspace import work_folder
@@ -59,12 +59,23 @@ def orders_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each changed order first reached each milestone, and how long delivery took."""
-    return history.order_milestones(read_table(spark, data_dir, "order_changes"))
+    return order_history.order_milestones(read_table(spark, data_dir, "order_changes"))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which statuses follow each other in the change log, how often and how fast."""
-    return history.status_transitions(read_table(spark, data_dir, "order_changes"))
+    return order_history.status_transitions(read_table(spark, data_dir, "order_changes"))
+
+
+def order_status_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the changed orders were in each status at the end of each day."""
+    return order_history.status_snapshot(read_table(spark, data_dir, "order_changes"))
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue before and after late and corrected orders are taken into account."""
+    sources = read_sources(spark, data_dir, ["order_items", "orders", "order_changes"])
+    return order_history.revenue_restatement(**sources)
 
 
 def consistent_sample(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from starloom.plans.refresh import RefreshResult, refresh, store_dimensions
 from starloom.plans.reports import category_revenue
 from starloom.plans.validation import summarize_checks
 from starloom.sources.parquet import read_sources, table_path
+from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.workspace import work_folder
 
 
@@ -23,8 +24,15 @@ def star_refresh_from_archives(spark: SparkSession, data_dir: str, root: str | N
 
 def star_refresh_corrected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """From CSV files bound by name, with sales at the ordering address, to revenue by year and category."""
-    files = table_path(data_dir, "csv_files")
-    result = _refresh(spark, files, root, source_format="csv_table", bind="name", customer_match="address")
+    result = _refresh(
+        spark,
+        table_path(data_dir, "csv_files"),
+        root,
+        source_format="csv_table",
+        optional_sources=list(SOURCE_SCHEMAS),
+        bind="name",
+        customer_match="address",
+    )
     return category_revenue(result.model)
 
 

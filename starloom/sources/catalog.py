@@ -1,15 +1,19 @@
 """All declared sources by name, typed alike whichever way they were delivered."""
 
-from pyspark.errors import AnalysisException
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.config import RefreshConfig
-from starloom.operators.rows import union_all
+from starloom.operators.rows import no_rows, union_all
 from starloom.sources.archives import read_archives, unpack_once
 from starloom.sources.csv import read_csv, read_csv_texts
 from starloom.sources.deliveries import list_files_left_out, sources_from_blocks, stage_files
 from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schemas
+from starloom.storage.files import exists
+
+log = logging.getLogger(__name__)
 
 
 class MissingSourceError(RuntimeError):
@@ -17,7 +21,7 @@ class MissingSourceError(RuntimeError):
 
 
 def load_sources(spark: SparkSession, config: RefreshConfig, schemas: Schemas = SOURCE_SCHEMAS) -> dict[str, DataFrame]:
-    """Each source of ``schemas`` from the configured location; fails if one is missing.
+    """Each source of ``schemas`` from the configured location. A missing one is empty if optional, else an error.
 
     When delivered files bind by name, those that lack a column are listed in
     ``<output_path>/files_left_out``.
@@ -26,34 +30,40 @@ def load_sources(spark: SparkSession, config: RefreshConfig, schemas: Schemas =
         return {name: _read_source(spark, config, name, schema) for name, schema in schemas.items()}
     blocks = _staged_blocks(spark, config, schemas)
     delivered = {row.source_name for row in blocks.select("source_name").distinct().collect()}
-    if missing := [name for name in schemas if name not in delivered]:
-        raise MissingSourceError(f"{config.source_path} holds no file of: {', '.join(missing)}")
+    for name in schemas:
+        if name not in delivered:
+            _report_missing(config, name, config.source_path)
     if config.bind == "name":
         list_files_left_out(blocks, schemas, f"{config.output_path}/files_left_out")
     return sources_from_blocks(blocks, schemas, config.bind)
 
 
+def _report_missing(config: RefreshConfig, name: str, path: str) -> None:
+    if name not in config.optional_sources:
+        raise MissingSourceError(f"source {name} not found at {path}")
+    log.warning("Source %s was not found at %s and counts as empty", name, path)
+
+
 def _read_source(spark: SparkSession, config: RefreshConfig, name: str, schema: StructType) -> DataFrame:
     """A source that has a path of its own: its typed rows or, for ``csv_parts``, the texts of its files."""
     path = f"{config.source_path}/{config.file_of(name)}"
-    try:
-        if config.source_format == "parquet":
-            return spark.read.schema(schema).parquet(path)
-        if config.source_format == "csv_parts":
-            return read_csv_texts(spark, path, name)
-        return read_csv(spark, path, schema, config.bind)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingSourceError(f"source {name} not found at {path}") from error
+    if not exists(spark, path):
+        _report_missing(config, name, path)
+        return no_rows(spark, schema)
+    if config.source_format == "parquet":
+        return spark.read.schema(schema).parquet(path)
+    if config.source_format == "csv_parts":
+        return read_csv_texts(spark, path, name)
+    return read_csv(spark, path, schema, config.bind)
 
 
 def _staged_blocks(spark: SparkSession, config: RefreshConfig, schemas: Schemas) -> DataFrame:
     """The blocks of all delivered files, stored with a folder per source."""
+    file_schema = TABLE_SCHEMAS["csv_files"]
     if config.source_format == "csv_parts":
-        return stage_files(union_all(_read_source(spark, config, *source) for source in schemas.items()), schemas)
+        return stage_files(union_all(_read_source(spark, config, name, file_schema) for name in schemas), schemas)
     if config.source_format == "csv_table":
-        return stage_files(spark.read.schema(TABLE_SCHEMAS["csv_files"]).parquet(config.source_path), schemas)
+        return stage_files(spark.read.schema(file_schema).parquet(config.source_path), schemas)
     if config.source_format == "zip_table":
         archives = spark.read.schema(TABLE_SCHEMAS["archives"]).parquet(config.source_path)
     else:

@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder has this path, which may hold wildcards."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file, rather than a folder, a pattern or nothing."""
     system, location = _locate(spark, path)

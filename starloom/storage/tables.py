@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.functions.keys import all_null
 from starloom.operators.joins import with_match, without_match
-from starloom.operators.rows import latest_per_key
+from starloom.operators.rows import latest_per_key, no_rows
 from starloom.storage.files import Journal, list_names
 from starloom.storage.sinks import overwrite_parquet
 
@@ -61,7 +61,7 @@ class BatchTable:
         """The rows in some folders, each with the number of its batch."""
         schema = StructType([*self.schema, StructField(_BATCH, LongType())])
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
 

@@ -17,8 +17,9 @@ from starloom.plans.facts import build_model
 from starloom.plans.refresh import UnfinishedModelError, read_model, refresh, refresh_from, refresh_status
 from starloom.plans.rejects import rejected_lines
 from starloom.plans.reports import query_model, top_categories
-from starloom.plans.validation import InvalidModelError, validate_model
+from starloom.plans.validation import validate_model
 from starloom.plans.weighted import top_categories_from_sources
+from starloom.quality.checks import FailedCheckError
 from starloom.quality.profile_store import read_profile, saved_runs
 from starloom.queries import refreshes
 from starloom.queries.sql import statement
@@ -93,6 +94,13 @@ def test_a_missing_source_is_an_error(spark, tmp_path, source_format):
         refresh(spark, deliver(tmp_path, source_format, files))
 
 
+@pytest.mark.parametrize("source_format", ["csv", "csv_parts"])
+def test_a_missing_optional_source_is_empty(spark, tmp_path, source_format):
+    files = {name: text for name, text in csv_files_of(MINIATURE_SHOP).items() if name != "geolocation.csv"}
+    result = refresh(spark, replace(deliver(tmp_path, source_format, files), optional_sources=["geolocation"]))
+    assert result.dimension_rows["dim_geolocation"] == 0 and result.report.collect() == BY_ADDRESS
+
+
 def test_an_unreadable_archive_leaves_the_stored_model_alone(spark, tmp_path):
     config = deliver(tmp_path, "zip")
     refresh(spark, config)
@@ -102,6 +110,17 @@ def test_an_unreadable_archive_leaves_the_stored_model_alone(spark, tmp_path):
     assert top_categories(read_model(spark, config.output_path)).collect() == BY_ADDRESS
 
 
+def test_a_source_that_fails_a_blocking_rule_leaves_the_stored_model_alone(spark, tmp_path):
+    config = deliver(tmp_path, "parquet")
+    run_id = refresh(spark, config).run_id
+    rule = {"check": "references", "table": "shop_orders", "columns": ["customer_id"], "parent": "shop_customers"}
+    quality = QualityConfig.from_mapping({"rules": [{**rule, "blocking": True}]})
+    with pytest.raises(FailedCheckError, match="references of shop_orders.customer_id: 1 rows"):
+        refresh(spark, replace(config, quality=quality, customer_match="person"))
+    assert refresh_status(spark, config.output_path)["run_id"] == run_id
+    assert top_categories(read_model(spark, config.output_path)).collect() == BY_ADDRESS
+
+
 def test_files_that_lack_a_column_are_listed(spark, tmp_path):
     files = csv_files_of(MINIATURE_SHOP) | {"orders.2.csv": "customer_id,order_id\nc1,o1\n"}
     config = deliver(tmp_path, "csv_table", files)
@@ -139,7 +158,7 @@ def test_a_stopped_refresh_is_reported_and_can_start_again(spark, tmp_path):
 def test_broken_keys_fail_validation(spark, miniature_dir, table, spoil, fault):
     sources = read_sources(spark, miniature_dir)
     model = build_model(sources)
-    with pytest.raises(InvalidModelError, match=fault):
+    with pytest.raises(FailedCheckError, match=fault):
         validate_model({**model, table: spoil(model[table])}, sources)
 
 
@@ -206,7 +225,7 @@ def test_example_settings_from_the_command_line(spark, tmp_path, capsys):
 
     main(["refresh", str(tmp_path / "settings.json")])
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|2018|Books|150.0|" in shown
+    assert "|2018|Books|150.00|" in shown
     assert "|references|shop_orders|customer_id|5|1|false|" in shown
     (run_id,) = saved_runs(spark, profiles)
     profiled = {row.table_name for row in read_profile(spark, profiles, run_id).collect()}
