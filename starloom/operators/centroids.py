@@ -25,7 +25,7 @@ _SMOOTHING = 2e-4
 def centroids(samples: DataFrame, key: Column | str, latitude: Column | str, longitude: Column | str) -> DataFrame:
     """Per key, null included, ``sample_count`` and the mean ``latitude`` and ``longitude``.
 
-    Repeated samples and outliers count, and each mean skips its own nulls. Works on streams too.
+    Repeated samples and outliers count, and each mean skips its own nulls.
     """
     return samples.groupBy(key).agg(
         F.count("*").alias("sample_count"), F.avg(latitude).alias("latitude"), F.avg(longitude).alias("longitude")

@@ -6,9 +6,9 @@ entry exists readers see the earlier table, and once it does the batch is skippe
 Batch numbers must grow, and a table has one writer at a time. No finished batch is ever deleted.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -137,13 +137,15 @@ class KeyedTable(BatchTable):
             latest = latest_per_key(rows, self.key, self.version) if self.version else rows
             self._publish(batch, [*folders, self._write(latest, batch)])
 
-    def accumulate(self, rows: DataFrame, batch: int) -> None:
-        """Add ``rows`` to the stored totals: every column outside the key is a sum."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.key]
-        stored = self.read().withColumn("_changed", F.lit(False))
-        both = rows.select(*self.schema.names, F.lit(True).alias("_changed")).unionByName(stored)
-        totals = both.groupBy(*self.key).agg(*sums, F.bool_or("_changed").alias("_changed"))
-        self.upsert(totals.where("_changed"), batch)
+    def accumulate(self, rows: DataFrame, batch: int, derived: Mapping[str, Column] | None = None) -> None:
+        """Add ``rows`` to the stored totals. Every column outside the key is a sum, or ``derived`` from the sums."""
+        derived = dict(derived or {})
+        summed = [name for name in self.schema.names if name not in self.key and name not in derived]
+        arrived = rows.select(*self.key, *summed, F.lit(True).alias("_changed"))
+        stored = self.read().select(*self.key, *summed, F.lit(False).alias("_changed"))
+        sums = (F.sum(name).alias(name) for name in summed)
+        totals = arrived.union(stored).groupBy(*self.key).agg(*sums, F.bool_or("_changed").alias("_changed"))
+        self.upsert(totals.where("_changed").withColumns(derived), batch)
 
     def read(self) -> DataFrame:
         """The table after its last finished batch."""

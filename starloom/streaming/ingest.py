@@ -1,9 +1,11 @@
 """Streams that take arriving source data in: files, order versions and location samples."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.centroids import centroids
+from starloom.operators.rows import project
 from starloom.sources.csv import file_blocks, read_blocks
 from starloom.sources.schemas import CHANGE_ORDER, SOURCE_SCHEMAS
 from starloom.storage.tables import KeyedTable
@@ -27,16 +29,20 @@ def current_orders(order_changes: DataFrame, root: str) -> StreamJob:
 
 
 def current_centroids(geolocation: DataFrame, root: str) -> StreamJob:
-    """Keep each zip's centroid current. The state is a count and two sums per zip."""
-    zip_prefix = F.col("geolocation_zip_code_prefix").alias("zip_prefix")
-    means = centroids(geolocation, zip_prefix, "geolocation_lat", "geolocation_lng")
-    table = KeyedTable(means.sparkSession, f"{root}/table", means.schema, ["zip_prefix"])
-
-    def store(changed: DataFrame, batch: int) -> None:
-        if table.has(batch):
-            # Spark's state only moves on when a batch is computed, also one that was stored before a crash.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
-
-    return batchwise_job(means, root, store, table.read)
+    """Keep each zip's centroid current, beside the sums and counts that it is the mean of.
+
+    A stateful aggregate would open a state store per shuffle partition, on a large cluster more than there are zips.
+    """
+    sums = {"sample_count": F.lit(1).cast("bigint")}
+    means = {}
+    for axis, source in (("latitude", "geolocation_lat"), ("longitude", "geolocation_lng")):
+        sums[f"{axis}_sum"] = F.col(source).cast("double")
+        sums[f"{axis}_count"] = F.isnotnull(source).cast("bigint")
+        means[axis] = F.try_divide(f"{axis}_sum", f"{axis}_count")
+    samples = project(geolocation, {"zip_prefix": "geolocation_zip_code_prefix", **sums})
+    table = KeyedTable(samples.sparkSession, f"{root}/table", samples.withColumns(means).schema, ["zip_prefix"])
+
+    def read() -> DataFrame:
+        return table.read().select("zip_prefix", "sample_count", *means)
+
+    return batchwise_job(samples, root, partial(table.accumulate, derived=means), read)

@@ -54,5 +54,8 @@ def appending_job(rows: DataFrame, root: str) -> StreamJob:
 def batchwise_job(
     rows: DataFrame, root: str, store: Callable[[DataFrame, int], None], read: Callable[[], DataFrame]
 ) -> StreamJob:
-    """Hand each batch's new or changed rows, and its number, to ``store``."""
-    return StreamJob(root, rows.writeStream.outputMode("update").foreachBatch(store), read)
+    """Hand each batch's rows and its number to ``store``.
+
+    The stream must be stateless: ``store`` skips a batch that it already has, and state would miss that batch.
+    """
+    return StreamJob(root, rows.writeStream.foreachBatch(store), read)
