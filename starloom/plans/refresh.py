@@ -18,7 +18,7 @@ from starloom.operators.rows import Tables, row_counts, session_of
 from starloom.plans.dimensions import DIMENSION_KEYS, dim_geolocation, fact_dimensions
 from starloom.plans.facts import fact_sales
 from starloom.plans.reports import top_categories
-from starloom.plans.validation import guard_sources, validate_model
+from starloom.plans.validation import check_settings, guard_sources, validate_model
 from starloom.quality.drift import drift_since_last_run
 from starloom.quality.profile_store import new_run_id, save_profile
 from starloom.quality.profiles import estimate_profile
@@ -61,8 +61,8 @@ class RefreshResult:
 def refresh(spark: SparkSession, config: RefreshConfig, schemas: Schemas = SOURCE_SCHEMAS) -> RefreshResult:
     """Rebuild the model from the configured sources.
 
-    A missing source, an unreadable archive or a source that fails a blocking rule is an error before
-    the stored model is touched.
+    A missing source, an unreadable archive, a misspelled setting or a source that fails a blocking rule
+    is an error before the stored model is touched.
     """
     return refresh_from(load_sources(spark, config, schemas), config)
 
@@ -72,8 +72,9 @@ def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener =
 
     ``on_step`` hears of ``dimensions`` and ``fact`` once they are stored, and may raise to stop the run.
     """
-    if config.quality:
-        guard_sources(sources, config.quality.all_rules())
+    rules = config.quality.all_rules() if config.quality else []
+    check_settings(sources, rules, config.dimensions)
+    guard_sources(sources, rules)
     journal, run_id = _journal(session_of(sources), config.output_path), new_run_id()
     journal.add({"run_id": run_id, "state": "running"})
     try:
@@ -90,15 +91,15 @@ def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener =
     return RefreshResult(run_id, model, dimension_rows, report, checks, profile, drift)
 
 
-def store_dimensions(sources: Tables, root: str, extra: Sequence[DimensionSpec] = ()) -> dict[str, DataFrame]:
+def store_dimensions(sources: Tables, root: str, declared: Sequence[DimensionSpec] = ()) -> dict[str, DataFrame]:
     """Write the dimensions under ``root`` and return scans of them.
 
     Whatever is built from those scans has the keys that were stored, computes no dimension twice,
     and lets Spark choose its joins from real file sizes.
     """
     dim_geo = write_table(dim_geolocation(sources["geolocation"]), f"{root}/dim_geolocation")
-    declared = {spec.name: build_dimension(sources[spec.source], spec) for spec in extra}
-    return {"dim_geolocation": dim_geo} | write_tables(fact_dimensions(sources, dim_geo) | declared, root)
+    further = {spec.name: build_dimension(sources[spec.source], spec) for spec in declared}
+    return {"dim_geolocation": dim_geo} | write_tables(fact_dimensions(sources, dim_geo) | further, root)
 
 
 def refresh_status(spark: SparkSession, root: str) -> dict:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import DimensionSpec
+from starloom.operators.dimensions import DimensionSpec, dimension_members
 from starloom.operators.rows import Tables
 from starloom.plans.dimensions import BUSINESS_KEYS, DIMENSION_KEYS
 from starloom.plans.facts import FACT_KEYS, linked_to_fact
@@ -30,10 +30,26 @@ def model_rules(declared: Sequence[DimensionSpec] = ()) -> list[Rule]:
     ]
 
 
+def check_settings(sources: Tables, rules: Sequence[Rule], declared: Sequence[DimensionSpec]) -> None:
+    """Refuse dimensions and rules that name what doesn't exist, without reading any rows."""
+    model_tables = {*DIMENSION_KEYS, "fact_sales"}
+    for spec in declared:
+        if spec.name in model_tables or spec.source not in sources:
+            raise ValueError(f"dimension {spec.name} needs an unused name and one of the sources {tuple(sources)}")
+        # Spark resolves the attributes' expressions at once.
+        dimension_members(sources[spec.source], spec)
+        model_tables.add(spec.name)
+    columns_of = {name: set(rows.columns) for name, rows in by_table_name(sources).items()}
+    for rule in rules:
+        for table, columns in rule.reads():
+            if table not in model_tables and not columns_of.get(table, set()).issuperset(columns):
+                raise ValueError(f"rule {rule.name} reads {table}.{','.join(columns)}, which doesn't exist")
+
+
 def guard_sources(sources: Tables, rules: Sequence[Rule]) -> None:
     """Enforce the blocking rules that need only the sources, so that a bad delivery replaces no good model."""
     tables = by_table_name(sources)
-    if guards := [rule for rule in rules if rule.blocking and rule.tables() <= tables.keys()]:
+    if guards := [rule for rule in rules if rule.blocking and all(key.table in tables for key in rule.reads())]:
         enforce_checks(tables, guards)
 
 

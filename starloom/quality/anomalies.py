@@ -16,21 +16,18 @@ def price_outliers(order_items: DataFrame, products: DataFrame, fence: int = 3)
     Prices are compared in whole cents, and ``side`` is ``low`` or ``high``.
     """
     category = ["product_category_name"]
-    priced = order_items.where(is_finite("price"))
+    lines = with_category(order_items.where(is_finite("price")), products)
     # Taking a price to cents keeps the order, so it can wait until the quartiles are found.
     quartiles = (
-        rank_values(value_counts(with_category(priced, products), category, "price"), category)
+        rank_values(value_counts(lines, category, "price"), category)
         .groupBy(*category)
         .agg(discrete_quantile(0.25).alias("q1"), discrete_quantile(0.75).alias("q3"))
         .withColumns({"q1": cents("q1"), "q3": cents("q3")})
         .selectExpr("*", f"q1 - {fence} * (q3 - q1) AS lowest", f"q3 + {fence} * (q3 - q1) AS highest")
     )
     fences = work_table(quartiles, "price-fences")
-    # A price inside every category's fences is no outlier, and its line need not be joined again.
-    safe_from, safe_to = fences.select(F.max("lowest"), F.min("highest")).first()
-    suspects = priced.withColumn("price", cents("price")).where(~F.col("price").between(safe_from, safe_to))
     return (
-        skew_join(with_category(suspects, products), fences, category, nulls_match=True)
+        skew_join(lines.withColumn("price", cents("price")), fences, category, nulls_match=True)
         .where("price < lowest OR price > highest")
         .selectExpr(
             *("order_id", "order_item_id", "product_id", *category),

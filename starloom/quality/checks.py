@@ -88,7 +88,7 @@ def repeated_keys(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         tables[table]
         .where(~any_null(columns))
         .select(
-            F.struct(F.lit(place), F.lit(table).alias("table_name"), _as_texts(columns).alias("parts")).alias("key"),
+            F.struct(F.lit(place).alias("rule"), F.lit(table).alias("table_name"), _key_parts(columns)).alias("key"),
             F.xxhash64(F.lit(place), *map(quoted, columns)).alias("hash"),
             F.struct("*").alias(f"row_{place}"),
         )
@@ -107,8 +107,8 @@ def repeated_keys(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def _as_texts(columns: Sequence[str]) -> Column:
-    return F.array(*(F.expr(f"string({quoted(name)})") for name in columns))
+def _key_parts(columns: Sequence[str]) -> Column:
+    return F.array(*(F.expr(f"string({quoted(name)})") for name in columns)).alias("parts")
 
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -44,9 +44,13 @@ class Rule(ABC):
         """The ``check_name``, ``table_name`` and ``column_names`` under which the rule is reported."""
         return self.name, self.table, ",".join(self.columns)
 
-    def tables(self) -> set[str]:
-        """The tables that the check reads."""
-        return {self.table}
+    def key(self) -> Key:
+        """The columns that are checked."""
+        return Key(self.table, tuple(self.columns))
+
+    def reads(self) -> set[Key]:
+        """All columns that the check needs."""
+        return {self.key()}
 
 
 class RowRule(Rule):
@@ -60,16 +64,12 @@ class RowRule(Rule):
 class KeyRule(Rule):
     """A rule about the rows that share a key."""
 
-    def key(self) -> Key:
-        """The columns that are checked."""
-        return Key(self.table, tuple(self.columns))
-
     def listed_in(self) -> Key:
         """The columns in which a key is looked up."""
         return self.key()
 
-    def tables(self) -> set[str]:
-        return {self.table, self.listed_in().table}
+    def reads(self) -> set[Key]:
+        return {self.key(), self.listed_in()}
 
     @abstractmethod
     def fails(self, has_null: Column, listings: Column) -> Column:

@@ -93,7 +93,8 @@ def daily_revenue(orders: DataFrame, order_items: DataFrame, root: str) -> Strea
     """Add the lines of arriving orders to the totals of the day on which they were purchased."""
     spark = orders.sparkSession
     amounts = {"line_count": F.lit(1), "revenue": line_total(), "freight_total": F.col("freight_value")}
-    per_order = priced_lines(order_items).groupBy("order_id").agg(*(F.sum(v).alias(n) for n, v in amounts.items()))
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    per_order = priced_lines(order_items).groupBy("order_id").agg(*sums)
     standing = standing_tables(spark, root, lambda folder: write_tables({"order_totals": per_order}, folder))
     schema = "purchase_date date, line_count bigint, revenue double, freight_total double"
     days = KeyedTable(spark, f"{root}/table", schema, ["purchase_date"])

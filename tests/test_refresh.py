@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starloom.cli import main
@@ -21,6 +22,7 @@ from starloom.plans.validation import validate_model
 from starloom.plans.weighted import top_categories_from_sources
 from starloom.quality.checks import FailedCheckError
 from starloom.quality.profile_store import read_profile, saved_runs
+from starloom.quality.rules import NotNull, References
 from starloom.queries import refreshes
 from starloom.queries.sql import statement
 from starloom.sources.archives import archive_blocks
@@ -257,3 +259,19 @@ def test_bad_settings_are_refused():
     for name in ("source_format", "customer_match", "bind"):
         with pytest.raises(ValueError, match=name):
             replace(RefreshConfig("a", "b"), **{name: "other"})
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [
+        {"quality": QualityConfig([], [NotNull("shop_order", ["order_id"])])},
+        {"quality": QualityConfig([], [References("shop_orders", ["customer_id"], parent="shop_sellers")])},
+        {"dimensions": [DimensionSpec("dim_date", "orders", {"status": "order_status"}, "status_key")]},
+        {"dimensions": [DimensionSpec("dim_status", "orders", {"status": "oder_status"}, "status_key")]},
+    ],
+    ids=["table", "parent column", "dimension name", "attribute"],
+)
+def test_names_that_do_not_exist_are_refused_before_anything_is_written(spark, miniature_dir, tmp_path, mistake):
+    with pytest.raises((ValueError, AnalysisException)):
+        refresh(spark, RefreshConfig(miniature_dir, str(tmp_path), "parquet", **mistake))
+    assert list(tmp_path.iterdir()) == []
