@@ -110,8 +110,9 @@ def _current_versions(versions: AppendTable, changes: DataFrame, batch: int) ->
 def _reload_orders(sales: PartitionedTable, order_items: DataFrame, changed: DataFrame, batch: int) -> None:
     """Swap the stored lines of the ``changed`` orders for those of their new versions."""
     gained = work_table(monthly_lines(order_items, changed).hint("rebalance", "month_start"), "gained-lines")
-    lost = skew_join(sales.read(), changed, "order_id", "left_semi")
-    months = [row.month_start for row in lost.union(gained).select("month_start").distinct().collect()]
+    held = skew_join(sales.read().select("order_id", "month_start").distinct(), changed, "order_id", "left_semi")
+    touched = held.select("month_start").union(gained.select("month_start")).distinct()
+    months = [row.month_start for row in touched.collect()]
     # The lines that stay are read month by month already, and are written back without a shuffle by month.
     kept = skew_join(sales.read(months), changed, "order_id", "left_anti")
     sales.replace(months, kept.union(gained), batch)
