@@ -6,7 +6,7 @@ the marketplace's recent level, times its weekday pattern, times the category's
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.plans.lines import with_category, with_order
@@ -31,7 +31,7 @@ def forecast_demand(
     lines = with_order(with_category(order_items, products), orders).where(F.isnotnull(category))
     daily = checkpointed(lines.groupBy(category, F.datediff("purchase_date", F.lit(start)).alias("day")).count())
     history = daily.where("day < 0")
-    recent = history.groupBy(category).agg(F.expr(f"sum(count * pow(2, day / {_SHARE_HALF_LIFE})) AS recent"))
+    recent = history.groupBy(category).agg(F.sum(F.col("count") * _freshness(_SHARE_HALF_LIFE)).alias("recent"))
     share = F.try_divide("recent", recent.select(F.sum("recent")).scalar())
     return (
         recent.select(category, share.alias("share"), F.expr(f"explode(sequence(0, {days - 1})) AS day"))
@@ -47,18 +47,32 @@ def forecast_demand(
     )
 
 
-def _lines_per_weekday(history: DataFrame) -> DataFrame:
-    """The lines ``expected`` in all categories together on each ``weekday``, counted from the start."""
-    every_day = history.selectExpr("sequence(min(day), -1) AS days").selectExpr("explode(days)", "0L")
+def _freshness(half_life: int) -> Column:
+    """The weight of a ``day``, which is negative before the start: it halves every ``half_life`` days back."""
+    return F.pow(2.0, F.col("day") / half_life)
+
+
+def _daily_totals(history: DataFrame) -> DataFrame:
+    """The ``lines`` of all categories on every ``day`` before the start, with promotions damped."""
+    every_day = history.selectExpr("sequence(min(day), -1) AS days").selectExpr("explode(days) AS day", "0L AS count")
     totals = history.select("day", "count").union(every_day).groupBy("day").agg(F.sum("count").alias("lines"))
-    ceiling = f"{_SPIKE} * avg(lines) OVER (PARTITION BY floor(day / 28))"
-    damped = totals.selectExpr("day", f"least(lines, {ceiling}) AS lines")
-    slow, fast = (f"pow(2, day / {half_life})" for half_life in (_WEEKDAY_HALF_LIFE, _LEVEL_HALF_LIFE))
+    four_weeks = Window.partitionBy(F.floor(F.col("day") / 28))
+    return totals.withColumn("lines", F.least("lines", F.avg("lines").over(four_weeks) * _SPIKE))
+
+
+def _lines_per_weekday(history: DataFrame) -> DataFrame:
+    """The lines ``expected`` in all categories together on each ``weekday``, counted from the start.
+
+    That is what the weekday usually brings, scaled by how recent days compare with their usual.
+    """
+    lines, slow, fast = F.col("lines"), _freshness(_WEEKDAY_HALF_LIFE), _freshness(_LEVEL_HALF_LIFE)
     weekdays = checkpointed(
-        damped.groupBy(F.expr("pmod(day, 7)").alias("weekday")).agg(
-            F.expr(f"try_divide(sum(lines * {slow}), sum({slow})) AS usual"),
-            F.expr(f"sum(lines * {fast}) AS recent_lines"),
-            F.expr(f"sum({fast}) AS recent_days"),
+        _daily_totals(history)
+        .groupBy(F.pmod("day", 7).alias("weekday"))
+        .agg(
+            F.try_divide(F.sum(lines * slow), F.sum(slow)).alias("usual"),
+            F.sum(lines * fast).alias("recent_lines"),
+            F.sum(fast).alias("recent_days"),
         )
     )
     level = weekdays.selectExpr("try_divide(sum(recent_lines), sum(usual * recent_days))").scalar()

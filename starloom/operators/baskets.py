@@ -62,7 +62,11 @@ def _count_pairs(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _count_baskets_set_aside(pairs: DataFrame, in_large_baskets: DataFrame) -> DataFrame:
-    """Finish the counts. Of the two baskets set aside, only the smaller can hold both items."""
+    """Finish the counts. Of the two baskets set aside, only the smaller can hold both items.
+
+    Had the larger one held both, it would have been the largest of both. So the item that did not set
+    the smaller basket aside is looked up in it.
+    """
     both_aside = "aside_a IS NOT NULL AND aside_b IS NOT NULL"
     probes = pairs.where(f"counted >= 2 OR ({both_aside})").selectExpr(
         "item_a",

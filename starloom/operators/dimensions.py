@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import tuple_hash
 from starloom.functions.text import quoted
 from starloom.operators.joins import lookup, skew_join, with_match
-from starloom.operators.rows import Tables, as_expression, one_row, project
+from starloom.operators.rows import Tables, as_expression, one_row, project, union_all
 
 # Of a key's 63 bits. The other three tell up to eight members with one hash apart.
 _HASH_BITS = 60
@@ -105,11 +105,15 @@ def members_with_inferred(listed: DataFrame, facts: DataFrame, business_key: str
     one member that stands for a null id. A member keeps its key when it is listed later.
     """
     business_id = F.col(business_key).cast("string").alias("business_id")
-    mentions = (
-        listed.select(business_id, F.lit(True).alias("listed"), F.lit(0).alias("uses"))
-        .union(facts.select(business_id, F.lit(False), F.lit(1)))
-        .union(one_row(listed.sparkSession).selectExpr("string(NULL)", "false", "0"))
+    mentions = [
+        listed.select(business_id, F.lit(True).alias("is_listed")),
+        facts.select(business_id, F.lit(True).alias("is_used")),
+        one_row(listed.sparkSession),
+    ]
+    kind = F.when(F.isnull("business_id"), "unknown").when(F.bool_or("is_listed"), "listed").otherwise("inferred")
+    members = (
+        union_all(mentions, allow_missing=True)
+        .groupBy("business_id")
+        .agg(kind.alias("member_kind"), F.count("is_used").alias("line_count"))
     )
-    kind = "CASE WHEN business_id IS NULL THEN 'unknown' WHEN bool_or(listed) THEN 'listed' ELSE 'inferred' END"
-    members = mentions.groupBy("business_id").agg(F.expr(kind).alias("member_kind"), F.sum("uses").alias("line_count"))
     return with_surrogate_key(members, "member_key", ["business_id"])

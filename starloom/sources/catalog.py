@@ -1,6 +1,7 @@
 """All declared sources by name, typed alike whichever way they were delivered."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +13,7 @@ from starloom.sources.csv import read_csv, read_csv_texts
 from starloom.sources.deliveries import list_files_left_out, sources_from_blocks, stage_files
 from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schemas
 from starloom.storage.files import exists
+from starloom.storage.sinks import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +31,18 @@ def load_sources(spark: SparkSession, config: RefreshConfig, schemas: Schemas =
     if config.source_format in ("csv", "parquet"):
         return {name: _read_source(spark, config, name, schema) for name, schema in schemas.items()}
     blocks = _staged_blocks(spark, config, schemas)
+    checks = [partial(_check_delivered, blocks, config, schemas)]
+    if config.bind == "name":
+        checks.append(partial(list_files_left_out, blocks, schemas, f"{config.output_path}/files_left_out"))
+    sources, *_ = side_by_side(spark, partial(sources_from_blocks, blocks, schemas, config.bind), *checks)
+    return sources
+
+
+def _check_delivered(blocks: DataFrame, config: RefreshConfig, schemas: Schemas) -> None:
     delivered = {row.source_name for row in blocks.select("source_name").distinct().collect()}
     for name in schemas:
         if name not in delivered:
             _report_missing(config, name, config.source_path)
-    if config.bind == "name":
-        list_files_left_out(blocks, schemas, f"{config.output_path}/files_left_out")
-    return sources_from_blocks(blocks, schemas, config.bind)
 
 
 def _report_missing(config: RefreshConfig, name: str, path: str) -> None:

@@ -6,7 +6,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.csv import split_lines
@@ -75,31 +75,28 @@ def stage_files(files: DataFrame, schemas: Schemas) -> DataFrame:
 
 def summarize_sources(files: DataFrame, sources: Tables) -> DataFrame:
     """Per source that was read from ``files``: its files, rows, incomplete rows and null fields."""
-    per_row = (
-        rows.select(
-            F.lit(name).alias("source_name"),
-            F.expr("0 AS files"),
-            F.expr("1 AS records"),
-            F.expr(" + ".join(f"int({quoted(column)} IS NULL)" for column in rows.columns)).alias("nulls"),
-        )
-        for name, rows in sources.items()
-    )
-    per_file = files.where(F.col("source_name").isin(list(sources))).selectExpr("source_name", "1", "0", "0")
-    declared = one_row(files.sparkSession).select(F.explode(F.lit(list(sources))), *[F.lit(0)] * 3)
+    names = list(sources)
+    tallies = [
+        one_row(files.sparkSession).select(F.explode(F.lit(names)).alias("source_name")),
+        files.where(F.col("source_name").isin(names)).select("source_name", F.lit(True).alias("is_file")),
+        *(rows.select(F.lit(name).alias("source_name"), _nulls_per_row(rows)) for name, rows in sources.items()),
+    ]
     return (
-        union_all(per_row)
-        .union(per_file)
-        .union(declared)
+        union_all(tallies, allow_missing=True)
         .groupBy("source_name")
         .agg(
-            F.sum("files").alias("file_count"),
-            F.sum("records").alias("row_count"),
-            F.expr("count_if(nulls > 0) AS incomplete_rows"),
-            F.sum("nulls").alias("null_fields"),
+            F.count("is_file").alias("file_count"),
+            F.count("nulls").alias("row_count"),
+            F.count_if(F.col("nulls") > 0).alias("incomplete_rows"),
+            F.zeroifnull(F.sum("nulls")).alias("null_fields"),
         )
     )
 
 
+def _nulls_per_row(rows: DataFrame) -> Column:
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in rows.columns)).alias("nulls")
+
+
 def resent_files(files: DataFrame) -> DataFrame:
     """The files whose records would be loaded twice, because their source got the same text under another name.
 
