@@ -11,26 +11,27 @@ def _path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = _path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder has this path, which may hold wildcards."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one file, rather than a folder, a pattern or nothing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -38,7 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a JSON file, or ``None`` if there is no such file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)
@@ -50,7 +51,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Publish a new JSON file by a rename, so that readers see all of it or nothing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     draft = _path(spark, f"{path}.{uuid.uuid4().hex}.draft")

@@ -1,13 +1,23 @@
-"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors."""
+"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive executors.
+
+A work table lives until the ``work_scope`` in which it was made ends. Outside any scope it stays,
+because a DataFrame that was handed to the caller may read it at any later time.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.rows import Tables, session_of
+from starloom.storage.files import locate
 from starloom.storage.sinks import write_table, write_tables
 
+_scope_folders: ContextVar[list[str] | None] = ContextVar("scope_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -23,8 +33,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It belongs to the innermost open scope."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _scope_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the work folders that were made inside and nothing else. Consume results inside."""
+    made: list[str] = []
+    outer = _scope_folders.set(made)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)
+
+
+def scoped_table(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result of ``build`` as a work table. The work tables that led to it are removed."""
+    folder = work_folder(spark, purpose)
+    with work_scope(spark):
+        return write_table(build(), folder)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
