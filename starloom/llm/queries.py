@@ -4,10 +4,18 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as ``<n
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.llm.corpus import read_corpus_table
+from starloom.llm.compression_quality import fit_compression_model, score_quality
+from starloom.llm.corpus import in_fold, read_corpus_table, words_of
+from starloom.llm.jaccard_join import similarity_components
+from starloom.llm.language_id import fit_language_model, predict_language
+from starloom.llm.lm_scoring import score_documents
 from starloom.llm.mixing import Recipe, plan_mix, words_taken
+from starloom.llm.packing import packing_manifest
+from starloom.llm.prefix_forest import nearest_neighbours
 from starloom.llm.quality_rules import judge_quality
+from starloom.llm.substring_dedup import remove_repeated_passages
 from starloom.llm.url_examples import starter_urls
 from starloom.llm.url_filter import UrlRule, fit_url_model, judge_urls
 
@@ -22,6 +30,30 @@ URL_RULES = (
 )
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter of them that is ``held_out``."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", folds=4, fold=2)
+    predicted = predict_language(documents, fit_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that links of 75% Jaccard similarity on five-word shingles connect."""
+    return similarity_components(read_corpus_table(spark, data_dir, "documents"), threshold=0.75, shingle_words=5)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by word counts and by attention, learned without the fifth ``held_out``."""
+    held_out = in_fold("doc_id", folds=5, fold=1)
+    scores = score_documents(read_corpus_table(spark, data_dir, "documents"), learn_from=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed: by the longest rule that fits, else by a model of the starter URLs."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), fit_url_model(starter_urls(spark)), URL_RULES)
@@ -32,6 +64,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return words_taken(plan_mix(read_corpus_table(spark, data_dir, "documents"), MIX_RECIPE))
 
 
+def compression_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled good, learned without the labels of the fifth that is ``held_out``."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold("doc_id", folds=5, fold=0)
+    model = fit_compression_model(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows with the largest inner product found, among all embeddings, for every twentieth of them."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, queries=vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
+    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it is within the limits of its language and source."""
     verdicts = judge_quality(read_corpus_table(spark, data_dir, "documents"))
