@@ -1,7 +1,7 @@
 """A quality classifier made of two zstandard dictionaries, one trained on good text and one on bad.
 
 A text compresses better with the dictionary of its own kind. The difference of its two compressed sizes,
-per byte, becomes a probability through Platt scaling on labelled texts that neither dictionary saw.
+per byte, becomes a probability through isotonic regression on labelled texts that neither dictionary saw.
 Scoring is a single pass over the texts, without a shuffle.
 """
 
@@ -21,19 +21,19 @@ _LEVEL = 3
 # A dictionary helps only at the start of a stream, so all of a text is compressed in segments of about this size.
 _SEGMENT_BYTES = 1024
 # Added to a text's size before dividing by it: a few bytes gained on a tiny text are little evidence.
-_PRIOR_BYTES = 256
+_PRIOR_BYTES = 64
 _CHUNK_BYTES = 4 << 20
 _CALIBRATE_EVERY = 3
 
 
 @dataclass(frozen=True)
 class CompressionModel:
-    """The two dictionaries, and the line that turns a size difference into log-odds."""
+    """The two dictionaries, and the points of the rising curve that turns a size difference into a probability."""
 
     good: bytes
     bad: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    knots: Sequence[float] = (0.0,)
+    chances: Sequence[float] = (0.5,)
 
     def differences(self, texts: Sequence[bytes]) -> np.ndarray:
         """How much smaller each text gets with the good dictionary than with the bad one, per byte."""
@@ -43,7 +43,7 @@ class CompressionModel:
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
         """The probability that each text is good."""
-        return _sigmoid(self.slope * self.differences(texts) + self.intercept)
+        return np.interp(self.differences(texts), self.knots, self.chances)
 
 
 def fit_compression_model(
@@ -74,11 +74,11 @@ def fit_compression_model(
     del bad[1::_CALIBRATE_EVERY], good[1::_CALIBRATE_EVERY]
     model = CompressionModel(*(_dictionary([row.text for row in rows], dictionary_bytes) for rows in (good, bad)))
     if len({row.label for row in spared}) < 2:
-        odds = (1 + sum(row.weight for row in sample if row.label)) / (1 + sum(row.weight for row in sample if not row.label))
-        return replace(model, intercept=float(np.log(odds)))
+        share = (1 + sum(row.weight * row.label for row in sample)) / (2 + sum(row.weight for row in sample))
+        return replace(model, chances=(share,))
     kinds, weights = np.array([row.label for row in spared]), np.array([row.weight for row in spared])
-    slope, intercept = _platt(model.differences([row.text for row in spared]), kinds, weights)
-    return replace(model, slope=slope, intercept=intercept)
+    knots, chances = _calibration(model.differences([row.text for row in spared]), kinds, weights)
+    return replace(model, knots=knots, chances=chances)
 
 
 def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
@@ -116,19 +116,17 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=prepared, write_dict_id=False)
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+def _calibration(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[list[float], list[float]]:
+    """The mean value and mean label of each block of a weighted isotonic regression, by pooling adjacent violators.
 
-
-def _platt(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Weighted logistic regression on one value, with Platt's smoothed targets.
-
-    Each step uses the bound on the curvature in place of the curvature, so it can't overshoot.
+    The labels are smoothed as in Platt scaling, so that no text is scored as certain.
     """
     targets = np.where(labels == 1, 1 - 1 / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
-    design = np.stack([values, np.ones(len(values))], axis=1)
-    step = np.linalg.pinv(design.T * weights @ design / 4)
-    line = np.zeros(2)
-    for _ in range(2000):
-        line -= step @ (design.T @ (weights * (_sigmoid(design @ line) - targets)))
-    return float(line[0]), float(line[1])
+    ties = np.unique(values, return_inverse=True)[1]
+    blocks: list[np.ndarray] = []
+    for block in np.stack([np.bincount(ties, weights * term) for term in (1, values, targets)], axis=1):
+        while blocks and blocks[-1][2] / blocks[-1][0] > block[2] / block[0] + 1e-9:
+            block = block + blocks.pop()
+        blocks.append(block)
+    weight, value, target = np.array(blocks).T
+    return (value / weight).tolist(), (target / weight).tolist()
