@@ -75,10 +75,11 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     The id only draws the sample. Rows with a null or without a letter teach nothing, and repeated rows
     count once. With nothing to learn from, the model knows no language.
     """
-    rows = labelled.select("doc_id", "text", F.col("lang").alias("label")).where(F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select("doc_id", "text", F.col("lang").alias("label"))
     # At most ``max_rows`` ids.
     chosen = F.broadcast(sample_per_label(rows, "doc_id", training.max_rows))
-    sample = rows.join(chosen, ["doc_id", "label"]).select("draw", "label", "text").distinct()
+    lettered = rows.join(chosen, ["doc_id", "label"]).where(F.col("text").rlike(r"\p{L}"))
+    sample = lettered.select("draw", "label", "text").distinct()
     counted = sample.mapInArrow(_count_examples, "draw double, label string, features binary, counts binary")
     examples = counted.orderBy("draw", "label", "features").limit(training.max_rows).toArrow()
 
@@ -132,15 +133,15 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _count_grams(texts: pa.Array) -> tuple[_Sparse, np.ndarray]:
     """The counts of each text's hashed n-grams, in lower case with all but letters blank, and whether it has a letter."""
     lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
-    # Blanks on both sides keep every n-gram inside its own text.
-    joined = " " + (" " * _LONGEST_GRAM).join([*lowered, " " * _LONGEST_GRAM])
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    # The blanks before each text keep the last n-grams of the text before from reaching into it.
+    gap = " " * (_LONGEST_GRAM - 1)
+    points = np.frombuffer(gap.join(["", *lowered, ""]).encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points))
     alphabet = np.zeros(present[-1] + 1, np.uint32)
     alphabet[present] = [point if chr(point).isalpha() else 32 for point in present.tolist()]
     chars = alphabet[points]
 
-    sizes = [len(text) + _LONGEST_GRAM for text in lowered]
+    sizes = [len(gap) + len(text) for text in lowered]
     key_type = np.promote_types(np.min_scalar_type(len(sizes) << _FEATURE_BITS), np.uint32)
     row_keys = np.arange(len(sizes) + 1, dtype=key_type) << _FEATURE_BITS
     owners = np.repeat(row_keys[:-1], sizes)

@@ -1,51 +1,60 @@
 """DuckDB statements of the columns that the corpus queries fix exactly. Tests compare the queries with them."""
 
-_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
-_LOWER_WORDS = _WORDS.replace("text", "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
+_LOWER_TEXT = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _words(text: str) -> str:
+    return rf"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
+
+
+def _windows(text: str, size: int) -> str:
+    """Two tables: each document's ``n_words``, and each word with the ``passage`` of up to ``size`` that it starts."""
+    return f"""
+sizes AS (SELECT doc_id, len({_words(text)}) AS n_words FROM documents),
+windows AS (
+    SELECT *, place + {size - 1} <= count(*) OVER (PARTITION BY doc_id) AS is_whole,
+           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING)
+               AS passage
+    FROM (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+        FROM (SELECT doc_id, {_words(text)} AS words FROM documents)
+    )
+)"""
+
 
 NEAR_DUPLICATE_GROUPS = f"""
-WITH RECURSIVE
-split AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0
-    ]) AS shingles
-    FROM split
+WITH RECURSIVE {_windows(_LOWER_TEXT, 5)},
+postings AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, passage FROM windows WHERE is_whole OR place = 1)
 ),
-postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
-    SELECT a.doc_id AS one, b.doc_id AS other FROM postings a JOIN postings b USING (shingle)
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM postings a JOIN postings b USING (passage)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ),
 reached(doc_id, member) AS (
-    SELECT doc_id, doc_id FROM sets UNION SELECT doc_id, other FROM reached JOIN links ON member = one
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links ON member = one
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM sets JOIN (SELECT doc_id, min(member) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(member) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id) GROUP BY doc_id, size
 """
 
 PASSAGE_DEDUP = f"""
-WITH split AS (SELECT doc_id, {_WORDS} AS words FROM documents),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 48)) AS start,
-           unnest([md5(array_to_string(words[i:i + 49], ' ')) FOR i IN range(1, len(words) - 48)]) AS passage
-    FROM split
-),
-later AS (SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
-covered AS (SELECT DISTINCT doc_id, unnest(range(start, start + 50)) AS place FROM later),
-placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+WITH {_windows("text", 50)},
+later AS (SELECT doc_id, place FROM windows WHERE is_whole QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place FROM later),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
-    FROM placed ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
+    FROM windows ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
-       sha256(coalesce(rest, '')) AS kept_sha256
-FROM split LEFT JOIN kept USING (doc_id)
+SELECT doc_id, n_words, n_words - coalesce(n_kept, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
+FROM sizes LEFT JOIN kept USING (doc_id)
 """
 
+# DuckDB lacks crc32, which the tests define. A blank, which no word can be, stands for the end of a text.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, unnest(list_append({_LOWER_WORDS}, ' ')) AS token
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out, unnest(list_append({_words(_LOWER_TEXT)}, ' ')) AS token
     FROM documents
 ),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token),
@@ -56,23 +65,19 @@ FROM totals, tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out, tr
 """
 
 TEXT_MEASURES = rf"""
-WITH split AS (
-    SELECT doc_id, coalesce(text, '') AS body, {_WORDS} AS words,
-           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
-    FROM documents
-),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-           unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS triple
-    FROM split
-),
-twins AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1),
+WITH {_windows("text", 3)},
+twins AS (SELECT doc_id, place FROM windows WHERE is_whole QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 repeats AS (
     SELECT doc_id, count(DISTINCT place) AS covered
-    FROM (SELECT doc_id, unnest(range(start, start + 3)) AS place FROM twins) GROUP BY doc_id
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM twins) GROUP BY doc_id
+),
+texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
 )
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+SELECT doc_id, n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM split LEFT JOIN repeats USING (doc_id)
+FROM texts JOIN sizes USING (doc_id) LEFT JOIN repeats USING (doc_id)
 """

@@ -29,9 +29,14 @@ def test_one_text_is_usual_in_one_group_and_an_outlier_in_another(spark, many_ta
     assert found[-1].outliers == ["symbols"]
 
 
+def test_a_text_exactly_on_a_base_limit_passes_it(spark):
+    rows = [(filler, f"{prose(3, 15)} {prose(4, filler)} {prose(3, 15)}") for filler in (29, 30)]
+    judged = judge_quality(table(spark, rows)).select("n_words", "n_repeat_words", "base_failed")
+    assert_rows(judged, [(59, 30, True), (60, 30, False)])
+
+
 def test_filtering_keeps_whole_rows_whatever_their_ids(spark):
-    half_repeated = f"{prose(3, 15)} {prose(4, 30)} {prose(3, 15)}"
-    good = [(20, prose(1, 50)), (20, prose(1, 50)), (None, prose(2, 60_000), None, None), (21, half_repeated)]
+    good = [(20, prose(1, 50)), (20, prose(1, 50)), (None, prose(2, 60_000), None, None)]
     bad = [*enumerate(ODD_TEXTS), (20, prose(1, 49)), (None, prose(5, 90).upper()), (22, "again " * 60_000)]
     kept = keep_good_documents(with_clashing_columns(table(spark, good + bad)))
     assert_rows(kept, with_clashing_columns(table(spark, good)))
