@@ -33,8 +33,8 @@ class Schedule:
     The first phases are short, so that the tasks agree on a model before each goes far on its own.
     """
 
-    shares: Sequence[int] = (1, 3, 12)
-    rates: Sequence[float] = (0.03, 0.02, 0.008)
+    shares: Sequence[int] = (1, 3, 8, 4)
+    rates: Sequence[float] = (0.05, 0.04, 0.02, 0.005)
     seed: int = 0
 
 
