@@ -210,9 +210,10 @@ def _counts_per_shard(sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
     numbered = sliced_window(owing, [], ["source"], first=sum_before("tickets"), all_tickets=group_sum("tickets"))
     # Tickets are made bundle by bundle, so that a large source is spread over all tasks.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tickets = (
         numbered.withColumn("bundle", F.expr(f"explode(sequence(0L, tickets - 1, {shard}))"))
-        .repartition("source", "bundle")
+        .repartition(tasks, "source", "bundle")
         .withColumn("ticket", F.expr(f"explode(sequence(first + bundle, first + least(bundle + {shard}, tickets) - 1))"))
         .withColumn("drawn", permuted(F.col("ticket"), F.col("all_tickets"), F.lit(recipe.seed)))
     )
@@ -231,7 +232,6 @@ def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.xxhash64("source", "epoch", F.lit(recipe.seed))))
     before = F.col("epoch") * F.col("source_size") + turn * recipe.block_words
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64("source", "draw"), "source", "draw")
-    return draws.select(
-        *("shard", (F.row_number().over(interleaved) - 1).alias("slot"), "source", "epoch"),
-        *(block.otherwise(turn).alias("block"), (F.col("owed") - before).alias("wanted")),
+    return draws.withColumn("slot", F.row_number().over(interleaved) - 1).select(
+        "shard", "slot", "source", "epoch", block.otherwise(turn).alias("block"), (F.col("owed") - before).alias("wanted")
     )
