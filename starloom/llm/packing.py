@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.subwords import SubwordEncoder, shared_tokenizer, with_end
 from starloom.llm.words import as_binary, in_chunks, offsets_of, positions_within
-from starloom.operators.joins import skew_join
 from starloom.operators.ordered import sliced_window, sum_before
-from starloom.storage.workspace import work_table
+from starloom.storage.sinks import read_stored
+from starloom.storage.workspace import work_folder
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _CHUNK_BYTES = 1 << 20
@@ -70,37 +70,39 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add the ``sequence_id`` and ``offset`` of each piece (``doc_id``, ``piece``, ``length``).
 
     Sequences are numbered from 0 and filled without gaps. Equal lengths take their slots in the order of
-    ``doc_id`` and ``piece``, and repeated rows get a slot each. Other columns pass through, unless one of
-    those two replaces them. They are shuffled, so ``pack_sequences`` leaves the ids behind.
+    ``doc_id`` and ``piece``, and repeated rows get a slot each. Other columns, such as the ids, pass
+    through unless one of those two replaces them; they stay on disk while the slots are worked out.
     """
-    rows = pieces.drop("sequence_id", "offset").select("length", "doc_id", "piece", F.struct("*").alias("row"))
-    stored = work_table(rows, "pieces")
+    spark, folder = pieces.sparkSession, work_folder(pieces.sparkSession, "pieces")
+    key = ["length", "doc_id", "piece"]
+    rows = pieces.drop("sequence_id", "offset").select(*key, F.struct("*").alias("row"))
+    numbered = rows.withColumn("number", F.monotonically_increasing_id())
+    numbered.write.parquet(folder, compression="zstd")
+    stored = read_stored(spark, folder, numbered.schema)
+
     runs = plan_runs(dict(stored.groupBy("length").count().limit(capacity + 1).collect()), capacity)
     columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
-    plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, columns))))
-
-    ranked = sliced_window(stored, ["length"], ["doc_id", "piece"], rank=sum_before(F.lit(1)))
     # The plan's size is bounded by the capacity; see ``plan_runs``.
-    slotted = ranked.join(F.broadcast(plan), "length").withColumn("turn", F.col("rank") - F.col("first_rank"))
-    return slotted.where("turn >= 0 AND turn < count").selectExpr(
-        "row.*",
+    plan = F.broadcast(spark.createDataFrame(pa.table(dict(zip(Run._fields, columns)))))
+    ranked = sliced_window(stored.drop("row"), key[:1], key[1:], rank=sum_before(F.lit(1)))
+    turns = ranked.join(plan, "length").withColumn("turn", F.col("rank") - F.col("first_rank"))
+    slots = turns.where("turn >= 0 AND turn < count").selectExpr(
+        "number",
         "first_sequence + turn DIV per_sequence AS sequence_id",
         "offset + turn % per_sequence * length AS offset",
     )
+    return stored.join(slots, "number").select("row.*", "sequence_id", "offset")
 
 
-def packing_manifest(documents: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:
-    """The placed pieces of ``documents``, with the CRC-32 of their ids as ``ids_crc32`` in place of the ids."""
-    pieces = cut_pieces(documents, capacity, tokenizer_path)
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:
+    """The placed pieces of ``documents`` with their ``ids``, and the CRC-32 of those as ``ids_crc32``."""
+    return place_pieces(cut_pieces(documents, capacity, tokenizer_path).withColumn("ids_crc32", F.crc32("ids")), capacity)
 
 
-def pack_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """The sequences made of ``cut_pieces``' rows: ``sequence_id``, ``ids``, and the ``parts`` that it holds."""
-    stored = work_table(pieces.withColumn("number", F.monotonically_increasing_id()), "piece-ids")
-    placed = place_pieces(stored.select("number", "doc_id", "piece", "length"), capacity)
+def assemble_sequences(placed: DataFrame) -> DataFrame:
+    """One row per sequence of placed pieces: ``sequence_id``, all its ``ids``, and the ``parts`` that it holds."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))).alias("parts")
-    sequences = skew_join(placed, stored.select("number", "ids"), "number").groupBy("sequence_id").agg(parts)
+    sequences = placed.groupBy("sequence_id").agg(parts)
     return sequences.select(
         "sequence_id",
         F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),

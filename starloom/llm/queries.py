@@ -12,7 +12,7 @@ from starloom.llm.jaccard_join import similarity_components
 from starloom.llm.language_id import fit_language_model, predict_language
 from starloom.llm.lm_scoring import score_documents
 from starloom.llm.mixing import Recipe, plan_mix, words_taken
-from starloom.llm.packing import packing_manifest
+from starloom.llm.packing import pack_documents
 from starloom.llm.prefix_forest import nearest_neighbours
 from starloom.llm.quality_rules import judge_quality
 from starloom.llm.substring_dedup import remove_repeated_passages
@@ -44,7 +44,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), capacity=2048).drop("ids")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starloom.llm.packing import cut_pieces, pack_sequences, packing_manifest, plan_runs
+from starloom.llm.packing import assemble_sequences, pack_documents, plan_runs
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashing_columns
 
 CAPACITY = 64
@@ -69,8 +69,8 @@ def test_a_piece_beyond_the_capacity_is_refused():
         plan_runs({9: 1}, 8)
 
 
-def test_manifest_places_every_piece_once(spark, many_tasks, pieces):
-    found = packing_manifest(with_clashing_columns(table(spark, ROWS)), CAPACITY).collect()
+def test_every_piece_is_placed_once(spark, many_tasks, pieces):
+    found = pack_documents(with_clashing_columns(table(spark, ROWS)), CAPACITY).drop("ids").collect()
     expected = ((doc_id, piece, piece * CAPACITY, len(ids) // 4, zlib.crc32(ids)) for doc_id, piece, ids in pieces)
     assert Counter(row[:5] for row in found) == Counter(expected)
     loads = gapless_loads((row.sequence_id, row.offset, row.length) for row in found)
@@ -78,7 +78,7 @@ def test_manifest_places_every_piece_once(spark, many_tasks, pieces):
 
 
 def test_sequences_give_the_documents_back(spark, pieces):
-    sequences = pack_sequences(cut_pieces(table(spark, ROWS), CAPACITY), CAPACITY).collect()
+    sequences = assemble_sequences(pack_documents(table(spark, ROWS), CAPACITY)).collect()
     found = [
         (part.doc_id, part.piece, bytes(row.ids[4 * part.offset : 4 * (part.offset + part.length)]))
         for row in sequences
