@@ -8,19 +8,17 @@ is no reason to drop a document, long texts are processed whole, further columns
 table gives an empty result. Each stage's operator states the details.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_corpus_table
 from starloom.llm.jaccard_join import drop_near_duplicates
 from starloom.llm.mixing import mixed_documents, plan_mix
-from starloom.llm.packing import packing_manifest
+from starloom.llm.packing import pack_documents
 from starloom.llm.quality_rules import keep_good_documents
 from starloom.llm.queries import MIX_RECIPE
 from starloom.llm.substring_dedup import remove_repeated_passages
-from starloom.storage.workspace import scoped_table
+from starloom.storage.workspace import scoped_table, work_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048, and return where each piece lies."""
-    return packing_manifest(docs, capacity=2048)
+    """Cut every row's tokens into pieces, and return each with its ids and its place in a sequence of 2,048."""
+    return pack_documents(docs, capacity=2048)
 
 
 STAGES = [
@@ -60,11 +58,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scoped_table(spark, name, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    Only the last one outlives the run.
+    """
+
+    def through_all_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (_, last) = STAGES
+        for name, stage in earlier:
+            docs = work_table(stage(spark, docs, sf_dir), name)
+        return last(spark, docs, sf_dir)
+
+    return scoped_table(spark, "packed-corpus", through_all_stages)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
