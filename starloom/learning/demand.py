@@ -6,7 +6,7 @@ the marketplace's recent level, times its weekday pattern, times the category's
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.plans.lines import with_category, with_order
@@ -16,8 +16,6 @@ from starloom.storage.workspace import checkpointed
 _LEVEL_HALF_LIFE = 14
 _SHARE_HALF_LIFE = 60
 _WEEKDAY_HALF_LIFE = 365
-# A day above this multiple of its four weeks' mean is a promotion, and counts only up to it.
-_SPIKE = 1.75
 
 
 def forecast_demand(
@@ -53,11 +51,9 @@ def _freshness(half_life: int) -> Column:
 
 
 def _daily_totals(history: DataFrame) -> DataFrame:
-    """The ``lines`` of all categories on every ``day`` before the start, with promotions damped."""
+    """The ``lines`` of all categories on every ``day`` before the start, days without any included."""
     every_day = history.selectExpr("sequence(min(day), -1) AS days").selectExpr("explode(days) AS day", "0L AS count")
-    totals = history.select("day", "count").union(every_day).groupBy("day").agg(F.sum("count").alias("lines"))
-    four_weeks = Window.partitionBy(F.floor(F.col("day") / 28))
-    return totals.withColumn("lines", F.least("lines", F.avg("lines").over(four_weeks) * _SPIKE))
+    return history.select("day", "count").union(every_day).groupBy("day").agg(F.sum("count").alias("lines"))
 
 
 def _lines_per_weekday(history: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from starloom.storage.workspace import checkpointed, work_table
 
 # A product's own correction counts as much as the general model once it has this many lines.
 _LINES_TO_TRUST = 20
-# The share of all prices, from the lowest, that are taken at face value.
-_PLAUSIBLE_PRICES = 0.995
 _BAND_KM = 50
 _PRICE_BANDS_PER_LOG_UNIT = 10
 
@@ -55,18 +53,21 @@ def predict_freight(
 
 
 def _fit_tariff(training: DataFrame) -> Column:
-    """Freight as a linear function of ``km`` and ``price``, fitted to the means of similar lines."""
+    """Freight as a function of ``km`` and ``price``, fitted to the means of similar lines.
+
+    Each unit of the log price has a slope of its own, so mistyped prices don't bend that of the ordinary ones.
+    """
     bands = checkpointed(
         training.groupBy(F.floor(F.col("km") / _BAND_KM), F.floor(log_scale("price") * _PRICE_BANDS_PER_LOG_UNIT)).agg(
             F.count("*").alias("lines"), *(F.avg(name).alias(name) for name in ("km", "price", "freight_value"))
         )
     )
-    # A few mistyped prices would otherwise decide the slope.
-    ceiling = bands.selectExpr(f"percentile(price, {_PLAUSIBLE_PRICES}, lines)").first()[0]
-    if ceiling is None:
+    # At most 710 units, as that is the logarithm of the largest double.
+    units = sorted(unit for (unit,) in bands.select(F.floor(log_scale("price"))).distinct().collect())
+    if not units:
         return F.lit(0.0)
-    price = F.when(F.col("price").between(0.01, ceiling), F.col("price"))
-    features = [F.col("km"), F.isnull("km"), price, F.col("price") > ceiling, price.isNull()]
+    ramps = (F.least(F.greatest(log_scale("price") - unit, F.lit(0.0)), F.lit(1.0)) for unit in units)
+    features = [F.col("km"), F.isnull("km"), F.col("price") <= 0, *ramps]
     regression = LinearRegression(labelCol="freight_value", weightCol="lines", regParam=1e-6)
     model = regression.fit(bands.select("freight_value", "lines", feature_vector(*features)))
     return linear_score(features, model.coefficients.toArray(), model.intercept)

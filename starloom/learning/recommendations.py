@@ -1,21 +1,23 @@
-"""Recommend products that others ordered along with what a buyer has, and best sellers beyond those.
+"""Recommend what the other buyers of a buyer's products also have, and best sellers beyond those.
 
-Every further product of an order is linked to the order's first, so an order of ``n`` products gives
-``n - 1`` links and not all their pairs. A product's *companions* are those that take a good share of
-its links. Shares add up to at most 1, which bounds the companions of even the most popular product.
+Every buyer's every product counts, whichever order it came in. A product's *companions* are all those that
+two or more of its buyers have too. A buyer of ``m`` products needs only the first ``m + k`` entries of any
+ranked list, because ``k`` of those are new to them; so the result is that of scoring every product.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.baskets import repeated_pairs
 from starloom.operators.joins import skew_join
 from starloom.operators.ordered import sliced_window, sum_before
-from starloom.operators.rows import least_per_key, top_k_per_group, union_all
+from starloom.operators.rows import top_k_per_group, union_all
 from starloom.plans.lines import account_orders
 from starloom.storage.workspace import work_table
 
-# Added to a product's links, so that one coincidence in two orders doesn't look like a rule.
+# Added to a product's buyers, so that a coincidence among a few doesn't look like a rule.
 _DOUBT = 20
+_FIRST_TIER = 16
 
 
 def owned_products(order_items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -24,39 +26,25 @@ def owned_products(order_items: DataFrame, orders: DataFrame, customers: DataFra
     return lines.select("customer_unique_id", "product_id").dropna().distinct()
 
 
-def learn_companions(order_items: DataFrame, min_share: float = 0.04) -> DataFrame:
-    """Per ``anchor`` product, each ``product_id`` whose share of its links, the ``score``, reaches ``min_share``."""
-    lines = order_items.dropna(subset=["order_id", "product_id"])
-    first_lines = least_per_key(lines, ["order_id"], ["order_item_id", "product_id"])
-    firsts = first_lines.selectExpr("order_id", "product_id AS first")
-    links = (
-        skew_join(lines.select("order_id", "product_id"), firsts, "order_id")
-        .where("product_id <> first")
-        .distinct()
-        .selectExpr("stack(2, first, product_id, product_id, first) AS (anchor, product_id)")
-        .groupBy("anchor", "product_id")
-        .count()
-    )
-    totals = links.groupBy("anchor").agg(F.sum("count").alias("total"))
-    score = (F.col("count") / (F.col("total") + _DOUBT)).alias("score")
-    shares = skew_join(links, totals, "anchor").select("anchor", "product_id", score)
-    return shares.where(F.col("score") >= min_share)
+def learn_companions(owned: DataFrame) -> DataFrame:
+    """Per ``anchor`` product, each companion's ``product_id``, and as ``score`` the share of buyers who have it too."""
+    pairs = repeated_pairs(owned, "customer_unique_id", "product_id")
+    both_ways = "stack(2, item_a, item_b, a_baskets, item_b, item_a, b_baskets) AS (anchor, product_id, buyers)"
+    directed = pairs.selectExpr(both_ways, "pair_baskets")
+    return directed.selectExpr("anchor", "product_id", f"pair_baskets / (buyers + {_DOUBT}) AS score")
 
 
-def recommend(owned: DataFrame, companions: DataFrame, k: int = 10) -> DataFrame:
+def recommend(owned: DataFrame, k: int = 10) -> DataFrame:
     """For each buyer in ``owned``, the ``k`` best products that they don't have; fewer if none are left.
 
     A product's ``score`` is its best as a companion of an owned product (``reason`` ``bought_together``)
     or, if that is more, the share of all buyers who have it (``best_seller``).
     """
     owned = work_table(owned.select("customer_unique_id", "product_id"), "owned-products")
-    offers = [
-        skew_join(owned.withColumnRenamed("product_id", "anchor"), companions, "anchor"),
-        _best_seller_offers(owned, k),
-        owned.withColumn("is_owned", F.lit(True)),
-    ]
+    depths = work_table(owned.groupBy("customer_unique_id").agg((F.count("*") + k).alias("depth")), "buyer-depths")
+    offers = [_companion_offers(owned, depths), _best_seller_offers(owned, depths)]
     candidates = (
-        union_all(offers, allow_missing=True)
+        union_all([*offers, owned.withColumn("is_owned", F.lit(True))], allow_missing=True)
         .groupBy("customer_unique_id", "product_id")
         .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "is_owned")))
         .where("is_owned IS NULL")
@@ -71,9 +59,22 @@ def recommend(owned: DataFrame, companions: DataFrame, k: int = 10) -> DataFrame
     )
 
 
-def _best_seller_offers(owned: DataFrame, k: int) -> DataFrame:
-    """The first ``m + k`` best sellers for a buyer of ``m`` products: at least ``k`` of those are new to them."""
-    depths = work_table(owned.groupBy("customer_unique_id").agg((F.count("*") + k).alias("depth")), "buyer-depths")
+def _tier(place: Column) -> Column:
+    """Places in a ranked list, in groups that double in size."""
+    return F.length(F.bin(F.floor(place / _FIRST_TIER) + 1))
+
+
+def _companion_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
+    """Each owned product's companions down to the buyer's depth. A join by tier never touches the deeper ones."""
+    companions = work_table(learn_companions(owned), "companions").withColumn("descending", -F.col("score"))
+    ranked = sliced_window(companions, ["anchor"], ["descending", "product_id"], place=sum_before(F.lit(1)))
+    tiers = F.explode(F.sequence(F.lit(1), _tier(F.col("depth") - 1)))
+    wanted = skew_join(owned.withColumnRenamed("product_id", "anchor"), depths, "customer_unique_id")
+    return skew_join(wanted.withColumn("tier", tiers), ranked.withColumn("tier", _tier(F.col("place"))), ["anchor", "tier"])
+
+
+def _best_seller_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
+    """The best sellers down to each buyer's depth."""
     buyers, deepest = depths.select(F.count("*"), F.max("depth")).first()
     sales = owned.groupBy("product_id").count().withColumn("descending", -F.col("count"))
     ranking = (

@@ -1,103 +1,32 @@
-"""k-means in a few passes over the data instead of one per iteration.
-
-Lloyd's iteration spends nearly all its passes on finding roughly where the centres lie. That part
-runs on a grid summary of fixed size. Spark then iterates over all rows until the centres rest,
-which from such a start takes a pass or two.
-"""
+"""k-means by MLlib, with the learned clusters as a plain column expression."""
 
+import logging
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import linear_score
-from starloom.shipping import ship_with_tasks
 
-ship_with_tasks(__name__)
+log = logging.getLogger(__name__)
 
-# Each feature has 62 cells within four standard deviations of its mean, and one beyond on either side.
-_INNER_CELLS = 62
-_EDGE = 4.0
-# So the grid has at most 64^3 cells, whatever the number of rows.
-_MOST_FEATURES = 3
-_STARTS = 12
-_MOST_STEPS = 200
-# Centres rest when none moves further than this, in standard deviations.
-_TOLERANCE = 0.02
 
+def cluster_of(
+    rows: DataFrame, features: Sequence[Column], k: int, seed: int = 1, tolerance: float = 0.01, max_steps: int = 300
+) -> Column:
+    """Learn up to ``k`` clusters from the non-null features of all rows, and return each row's number.
 
-def cluster_of(rows: DataFrame, features: Sequence[Column], k: int, seed: int = 1) -> Column:
-    """Learn ``k`` clusters from up to three standardised, non-null features, and return each row's number."""
-    if len(features) > _MOST_FEATURES:
-        raise ValueError(f"a grid suits up to {_MOST_FEATURES} features; use MLlib's KMeans for {len(features)}")
-    points = rows.select(*(feature.alias(f"x{axis}") for axis, feature in enumerate(features)))
-    axes = [F.col(name) for name in points.columns]
-    centres = _rough_centres(points, k, seed)
-    if centres is None:
+    The iteration ends when no centre moves further than ``tolerance``, or with a warning after ``max_steps``.
+    """
+    if rows.isEmpty():
         return F.lit(0)
-    for _ in range(_MOST_STEPS):
-        earlier = centres.copy()
-        for cluster, *mean in points.groupBy(_nearest(axes, centres)).agg(*map(F.avg, axes)).collect():
-            centres[cluster] = mean
-        if abs(centres - earlier).max() <= _TOLERANCE:
-            break
-    return _nearest(features, centres)
-
-
-def _nearest(features: Sequence[Column], centres: np.ndarray) -> Column:
-    """The number of the nearest centre ``c``, which is the one with the greatest ``x . c - |c|^2 / 2``."""
+    points = rows.select(array_to_vector(F.array(*features)).alias("features"))
+    model = KMeans(k=k, seed=seed, tol=tolerance, maxIter=max_steps).fit(points)
+    if model.summary.numIter == max_steps:
+        log.warning("k-means had not settled after %d steps", max_steps)
+    # The nearest centre c is the one with the greatest x . c - |c|^2 / 2.
+    centres = sorted(model.clusterCenters(), key=tuple)
     closeness = F.array(*(linear_score(features, centre, -centre @ centre / 2) for centre in centres))
     return (F.array_position(closeness, F.array_max(closeness)) - 1).cast("int")
-
-
-def _rough_centres(points: DataFrame, k: int, seed: int) -> np.ndarray | None:
-    """The best of several clusterings of the grid's weighted cells, each made in a task; ``None`` without points."""
-    cell = (F.width_bucket(name, F.lit(-_EDGE), F.lit(_EDGE), _INNER_CELLS) for name in points.columns)
-    best = (
-        points.groupBy(*cell)
-        .agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in points.columns))
-        .select(F.explode(F.lit(list(range(_STARTS)))).alias("start"), "weight", *points.columns)
-        .groupBy("start")
-        .applyInPandas(lambda cells: _cluster_cells(cells, k, seed), "cost double, centres array<array<double>>")
-        .orderBy("cost", "centres")
-        .first()
-    )
-    return np.array(best.centres) if best else None
-
-
-def _cluster_cells(cells: pd.DataFrame, k: int, seed: int) -> pd.DataFrame:
-    """One start's sorted ``centres``, and their summed squared distances as its ``cost``."""
-    axes = list(cells.columns.drop(["start", "weight"]))
-    cells = cells.sort_values(axes)
-    points, weights = cells[axes].to_numpy(), cells["weight"].to_numpy()
-    chance = np.random.default_rng([seed, cells["start"].iloc[0]])
-    centres = _settle(points, weights, _first_centres(points, weights, k, chance))
-    cost = weights @ _squared_distances(points, centres).min(axis=1)
-    return pd.DataFrame({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)
-
-
-def _first_centres(points: np.ndarray, weights: np.ndarray, k: int, chance: np.random.Generator) -> np.ndarray:
-    """k-means++ (Arthur and Vassilvitskii, SODA 2007): far and heavy cells are the likeliest picks."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(chance.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration. A centre that loses all its cells stays where it is."""
-    owners = None
-    for _ in range(_MOST_STEPS):
-        earlier, owners = owners, _squared_distances(points, centres).argmin(axis=1)
-        if np.array_equal(earlier, owners):
-            break
-        for owner in np.unique(owners):
-            centres[owner] = np.average(points[owners == owner], axis=0, weights=weights[owners == owner])
-    return centres

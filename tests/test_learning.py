@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.learning.categories import predict_categories
 from starloom.learning.demand import forecast_demand
 from starloom.learning.freight import predict_freight
-from starloom.learning.recommendations import learn_companions, owned_products, recommend
+from starloom.learning.recommendations import owned_products, recommend
 from starloom.learning.repeat_purchase import predict_repeat_purchase
 from starloom.queries import learning
 from starloom.queries.sql import expand
@@ -155,13 +156,11 @@ def test_recommendations_equal_scoring_every_product(spark, many_tasks):
     baskets = {f"u{n}": set(chance.sample(catalogue[n % 5 * 10 :][:14], chance.randint(1, 6))) for n in range(300)}
     baskets |= {"nearly_all": set(catalogue[3:]), "all": set(catalogue)}
     buyers = Counter(product for basket in baskets.values() for product in basket)
-    links = Counter((min(basket), other) for basket in baskets.values() for other in basket - {min(basket)})
-    links += Counter({(other, first): count for (first, other), count in links.items()})
-    totals = Counter(anchor for anchor, _ in links.elements())
+    shared = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
 
     def score(basket, product):
-        shares = (links[own, product] / (totals[own] + 20) for own in basket)
-        return max([buyers[product] / len(baskets), *(share for share in shares if share >= 0.04)])
+        shares = (shared[own, product] / (buyers[own] + 20) for own in basket if shared[own, product] > 1)
+        return max([buyers[product] / len(baskets), *shares])
 
     expected = [
         (person, rank, product, score(basket, product))
@@ -169,9 +168,7 @@ def test_recommendations_equal_scoring_every_product(spark, many_tasks):
         for rank, product in enumerate(sorted(buyers.keys() - basket, key=lambda p: (-score(basket, p), p))[:10], 1)
     ]
     owned = [(person, product) for person, basket in baskets.items() for product in basket]
-    lines = [(order, 1, product) for order, product in [*owned, *owned[:50], (None, "p00"), ("u1", None)]]
-    companions = learn_companions(spark.createDataFrame(lines, "order_id string, order_item_id int, product_id string"))
-    found = recommend(spark.createDataFrame(owned, "customer_unique_id string, product_id string"), companions)
+    found = recommend(spark.createDataFrame(owned, "customer_unique_id string, product_id string"))
     assert {row.reason for row in found.collect()} == {"best_seller", "bought_together"}
     assert_rows(found.drop("reason"), expected)
 
@@ -195,6 +192,17 @@ def test_recommendations_find_hidden_purchases_better_than_best_sellers(spark, m
     best_sellers = [product for product, _ in Counter(p for basket in known.values() for p in basket).most_common(300)]
     unowned = {person: [p for p in best_sellers if p not in basket] for person, basket in known.items()}
     general = {(person, product) for person, products in unowned.items() for product in products[:10]}
-    companions = learn_companions(lines.join(orders, "order_id").join(customers, "customer_id").where(~is_hidden))
-    personal = set(recommend(owned.where(~is_hidden), companions).select(*owned.columns).collect())
+    personal = set(recommend(owned.where(~is_hidden)).select(*owned.columns).collect())
     assert len(personal & hidden) > 3 * len(general & hidden)
+
+
+def test_purchases_in_separate_orders_teach_the_recommendations(spark):
+    bought = [(f"u{n}", product) for n in range(30) for product in ("tent", "stove")] + [("new", "tent")]
+    bought += [(f"v{n}", "soap") for n in range(35)]
+    lines = spark.createDataFrame(bought, "customer_id string, product_id string").selectExpr(
+        "customer_id || product_id AS order_id", "*", "customer_id AS customer_unique_id"
+    )
+    orders = lines.selectExpr("order_id", "customer_id", "TIMESTAMP_NTZ '2018-01-01' AS order_purchase_timestamp")
+    customers = lines.selectExpr("customer_id", "customer_unique_id", "'SP' AS customer_state")
+    offers = recommend(owned_products(lines.select("order_id", "product_id"), orders, customers), k=1)
+    assert offers.where("customer_unique_id = 'new'").first().product_id == "stove"
