@@ -3,19 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
 
 # 2^14 hashes per summary: exact up to that many values, and a standard error of 0.8% beyond.
 _SUMMARY_BITS = 14
-_MOST_SKETCHING_TASKS = 10_000
+_TASKS_PER_MERGE = 1000
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The rows in a bounded number of partitions, because one task has to merge a sketch from each."""
-    return rows.coalesce(_MOST_SKETCHING_TASKS)
+def by_task_group(rows: DataFrame) -> GroupedData:
+    """The first of two levels at which sketches are merged, so that no task merges those of a whole scan."""
+    return rows.withColumn("_task_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy("_task_group")
 
 
 def distinct_summary(value: Column | str) -> Column:
@@ -45,16 +45,23 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005, er
     most = math.ceil(1 / (share - error)) + 1
     # A frequent-items sketch that tracks m values is off by less than 3.5 / m of the rows.
     tracked = max(most, math.ceil(7 / error))
-    sketches = (
+    partial = (
+        F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) AS sketch_{place}")
+        for place, name in enumerate(columns)
+    )
+    merged = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k(string({quoted(name)}), {most}, {tracked})").alias("found"),
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch_{place}, {tracked}), {most})").alias("found"),
         )
-        for name in columns
+        for place, name in enumerate(columns)
     )
     return (
-        for_sketching(rows)
-        .agg(F.count("*").alias("total"), F.array(*sketches).alias("sketches"))
+        by_task_group(rows)
+        .agg(F.count("*").alias("total"), *partial)
+        # Grouped, because Spark cannot combine no sketch at all.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("total").alias("total"), F.array(*merged).alias("sketches"))
         .selectExpr("total", "inline(sketches)")
         .selectExpr("total", "column_name", "inline(found)")
         .where(F.isnotnull("item") & (F.col("count") >= F.col("total") * (share - error / 2)))

@@ -15,7 +15,7 @@ from starloom.functions.numbers import finite
 from starloom.functions.text import quoted
 from starloom.operators.distributions import continuous_quantile, rank_values, sample_stddev
 from starloom.operators.rows import Tables, no_rows, row_counts, session_of, top_k_per_group, union_all
-from starloom.operators.sketches import distinct_estimate, distinct_summary, for_sketching
+from starloom.operators.sketches import by_task_group, distinct_estimate, distinct_summary, merged_summary
 
 PROFILE_KEY = ("table_name", "column_name")
 PROFILE_SCHEMA = """
@@ -168,32 +168,76 @@ def estimate_profile(tables: Tables, identifiers: Collection[str] = ()) -> DataF
     ``identifiers`` are only counted, since the mean or median of a key says nothing.
     """
     return union_all(
-        for_sketching(rows)
-        .agg(F.array(*(_estimates(field, identifiers) for field in rows.schema)).alias("columns"))
-        .select(F.lit(name).alias("table_name"), F.inline("columns"))
+        _estimates(rows, identifiers).select(F.lit(name).alias("table_name"), F.inline("columns"))
         for name, rows in tables.items()
     )
 
 
-def _estimates(field: T.StructField, identifiers: Collection[str]) -> Column:
+def gap_profile(tables: Tables) -> DataFrame:
+    """Rows, missing values and the mean of every column, in one cheap scan per table.
+
+    Null, NaN and infinite values are missing, and the mean is that of the others.
+    """
+
+    def describe(field: T.StructField) -> str:
+        name = quoted(field.name)
+        value = _finite_sql(name) if _is_number(field) else name
+        missing = f"count(*) - count({value})"
+        return f"""struct(
+            count(*) AS row_count, {missing} AS missing_count, ({missing}) / greatest(count(*), 1) AS missing_share,
+            {f"avg({value})" if _is_number(field) else "double(NULL)"} AS mean_value)"""
+
+    return union_all(
+        _named(rows.selectExpr(f"posexplode(array({', '.join(map(describe, rows.schema))})) AS (place, found)"), {name: rows})
+        for name, rows in tables.items()
+    ).select(*PROFILE_KEY, "found.*")
+
+
+def _finite_sql(name: str) -> str:
+    return f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
+
+
+def _estimates(rows: DataFrame, identifiers: Collection[str]) -> DataFrame:
+    """One row with the statistics of all ``columns``, merged from a summary per group of tasks."""
+    fields = [(f"column_{n}", f, _is_number(f) and f.name not in identifiers) for n, f in enumerate(rows.schema)]
+    summaries = by_task_group(rows).agg(*(_summary(field, measure).alias(part) for part, field, measure in fields))
+    return summaries.agg(F.array(*(_merged(*described) for described in fields)).alias("columns"))
+
+
+def _summary(field: T.StructField, is_measure: bool) -> Column:
     name = quoted(field.name)
-    value = f"if(abs(double({name})) < double('inf'), double({name}), NULL)"
-    sketch = f"if(count({value}) > 0, kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}), NULL)"
-    of_text = {"min_text": f"min({name})", "max_text": f"max({name})"}
+    parts = ["count(*) AS rows", f"count({name}) AS filled"]
+    if is_measure:
+        value = _finite_sql(name)
+        parts += [
+            f"min({value}) AS least",
+            f"max({value}) AS greatest",
+            f"struct(count({value}) AS n, zeroifnull(avg({value})) AS mean, zeroifnull(var_pop({value})) AS var) AS moments",
+            f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS quantiles",
+        ]
+    elif not _is_number(field):
+        parts += [f"min({name}) AS least", f"max({name}) AS greatest"]
+    return F.struct(distinct_summary(name).alias("variety"), *map(F.expr, parts))
+
+
+def _merged(part: str, field: T.StructField, is_measure: bool) -> Column:
+    count = f"sum({part}.moments.n)"
+    mean = f"try_divide(sum({part}.moments.n * {part}.moments.mean), {count})"
+    squares = f"aggregate(collect_list({part}.moments), 0D, (sum, m) -> sum + m.n * (m.var + pow(m.mean - {mean}, 2)))"
+    sketch = f"if({count} > 0, kll_merge_agg_double({part}.quantiles, {_QUANTILE_SKETCH_SIZE}), NULL)"
+    of_text = {"min_text": f"min({part}.least)", "max_text": f"max({part}.greatest)"}
     of_numbers = {
-        "min_value": f"min({value})",
-        "max_value": f"max({value})",
-        "mean_value": f"avg({value})",
-        "stddev_value": f"stddev_samp({value})",
+        "min_value": f"min({part}.least)",
+        "max_value": f"max({part}.greatest)",
+        "mean_value": mean,
+        "stddev_value": f"sqrt(try_divide({squares}, {count} - 1))",
         **{label: f"kll_sketch_get_quantile_double({sketch}, {share}D)" for label, share in QUARTILES.items()},
     }
-    is_number = _is_number(field)
-    is_measure = is_number and field.name not in identifiers
     return F.struct(
         F.lit(field.name).alias("column_name"),
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count(*) - count({name}) AS null_count"),
-        distinct_estimate(distinct_summary(name)).alias("distinct_count"),
-        *(F.expr(f"string({'NULL' if is_number else sql}) AS {label}") for label, sql in of_text.items()),
+        F.expr(f"zeroifnull(sum({part}.rows)) AS row_count"),
+        F.expr(f"zeroifnull(sum({part}.rows - {part}.filled)) AS null_count"),
+        distinct_estimate(merged_summary(f"{part}.variety")).alias("distinct_count"),
+        *(F.expr(f"string({'NULL' if _is_number(field) else sql}) AS {label}") for label, sql in of_text.items()),
         *(F.expr(f"double({sql if is_measure else 'NULL'}) AS {label}") for label, sql in of_numbers.items()),
     )
