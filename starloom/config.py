@@ -61,8 +61,9 @@ class RefreshConfig:
             or ``shop_<source>.parquet``.
         optional_sources: Those that count as empty when they were not delivered. Any other is an error.
         bind: Whether CSV fields go to columns by header ``name`` or by ``position``.
+        time_format: For ``csv`` files whose times don't start with the year, their Spark datetime pattern.
         staging_path: Keeps unpacked archives between runs. By default a folder in ``output_path``.
-        profiling_path: If set, gets a JSON profile of the model from every run.
+        profiling_path: If set, gets a JSON profile of the model from every run, and in ``sources`` one of its sources.
         customer_match: ``address`` ties a sale to the ordering account's address. ``person`` ties it
             to every address of that person, which counts the sale once per address.
         dimensions: Further dimensions to store beside the five built-in ones. Those of ``orders`` or
@@ -79,6 +80,7 @@ class RefreshConfig:
     files: Mapping[str, str] = field(default_factory=dict)
     optional_sources: Sequence[str] = ()
     bind: str = "name"
+    time_format: str | None = None
     staging_path: str | None = None
     profiling_path: str | None = None
     customer_match: str = "address"

@@ -16,10 +16,11 @@ from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.functions.csv import header_names, split_lines
-from starloom.operators.joins import without_match
+from starloom.operators.joins import with_match, without_match
 from starloom.shipping import ship_with_tasks
 from starloom.sources.csv import spread_blocks
 from starloom.storage.tables import AppendTable
@@ -41,13 +42,15 @@ _DAMAGE = (
 )
 _BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_BATCH = 64
+_IDENTITY = ("archive_name", "digest")
 _BLOCK_SCHEMA = (
-    "archive_name string, file_name string, source_name string,"
+    "archive_name string, digest string, file_name string, source_name string,"
     " header array<string>, first_line_no bigint, lines array<string>"
 )
 _RAW_BLOCK = pa.schema(
     {
         "archive_name": pa.string(),
+        "digest": pa.string(),
         "member": pa.string(),
         "source_name": pa.string(),
         "header": pa.string(),
@@ -73,20 +76,33 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_blocks(archives: DataFrame, members: dict[str, str], block_bytes: int = _BLOCK_BYTES) -> DataFrame:
-    """The blocks of the members named in ``{source name: base name}``, with their ``archive_name``.
+    """The blocks of the members named in ``{source name: base name}``, with their ``archive_name`` and ``digest``.
 
     Only archives named ``*.zip`` count; one of those that can't be read fails the job by name.
     """
+    return _unpacked(_identified(archives, members), members, block_bytes)
+
+
+def _identified(archives: DataFrame, members: dict[str, str]) -> DataFrame:
+    """The ``*.zip`` archives with a digest of what decides their blocks: their bytes and the members wanted."""
+    digest = F.sha2(F.concat(F.sha2("zip_bytes", 256), F.lit(repr(sorted(members.items())))), 256)
+    return archives.where("endswith(archive_name, '.zip')").select("archive_name", digest.alias("digest"), "zip_bytes")
+
+
+def _unpacked(archives: DataFrame, members: dict[str, str], block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     sources = {base_name: source for source, base_name in members.items()}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (block for name, data in _each(batches) for block in _blocks_of(name, data, sources, block_bytes))
+        blocks = (
+            (name, digest, *block)
+            for name, digest, data in _each(batches)
+            for block in _blocks_of(name, data, sources, block_bytes)
+        )
         while some := list(islice(blocks, _BLOCKS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_RAW_BLOCK)
 
-    raw = _spread(archives.where("endswith(archive_name, '.zip')")).mapInArrow(unpack, from_arrow_schema(_RAW_BLOCK))
-    blocks = raw.selectExpr(
-        "archive_name",
+    blocks = archives.mapInArrow(unpack, from_arrow_schema(_RAW_BLOCK)).selectExpr(
+        *_IDENTITY,
         "archive_name || '/' || member AS file_name",
         "source_name",
         f"{header_names('header')} AS header",
@@ -97,14 +113,18 @@ def archive_blocks(archives: DataFrame, members: dict[str, str], block_bytes: in
 
 
 def unpack_once(archives: DataFrame, members: dict[str, str], staging_path: str) -> DataFrame:
-    """Add to the staging table the archives that it lacks, by name, and return all its blocks."""
+    """The blocks of the archives that are delivered now. Only those that the staging table lacks are unpacked.
+
+    An archive is known by its name and content, so a withdrawn one drops out and a corrected one is read anew.
+    """
     staged = AppendTable(archives.sparkSession, staging_path, _BLOCK_SCHEMA, partition_by="source_name")
-    last = staged.last_batch()
-    if last >= 0:
-        unpacked = work_table(staged.read().select("archive_name").distinct(), "unpacked-archives")
-        archives = without_match(archives, unpacked, "archive_name")
-    staged.append(archive_blocks(archives, members), last + 1)
-    return staged.read()
+    delivered, last = _identified(archives, members), staged.last_batch()
+    if last < 0:
+        staged.append(_unpacked(delivered, members), 0)
+        return staged.read()
+    unpacked = work_table(staged.read().select(*_IDENTITY).distinct(), "unpacked-archives")
+    staged.append(_unpacked(without_match(delivered, unpacked, _IDENTITY), members), last + 1)
+    return with_match(staged.read(), work_table(delivered.select(*_IDENTITY), "delivered-archives"), _IDENTITY)
 
 
 def audit_archives(archives: DataFrame, source_members: Collection[str]) -> DataFrame:
@@ -121,18 +141,13 @@ def audit_archives(archives: DataFrame, source_members: Collection[str]) -> Data
             rows = [{"archive_name": name, **_stock_of(data, wanted)} for name, data in _each([batch])]
             yield pa.RecordBatch.from_pylist(rows, _STOCK)
 
-    return _spread(archives).mapInArrow(audit, from_arrow_schema(_STOCK))
-
-
-def _spread(archives: DataFrame) -> DataFrame:
-    """Deal the archives out while they are still compressed."""
-    return archives.select("archive_name", "zip_bytes").hint("rebalance", "archive_name")
+    return archives.select("archive_name", "zip_bytes").mapInArrow(audit, from_arrow_schema(_STOCK))
 
 
-def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        for name, data in zip(*batch.columns):
-            yield name.as_py(), data.as_py()
+        for row in zip(*batch.columns):
+            yield tuple(value.as_py() for value in row)
 
 
 def _base_name(member: zipfile.ZipInfo) -> str:
@@ -149,13 +164,13 @@ def _whole_lines(content: IO[bytes], size: int) -> Iterator[bytes]:
 
 
 def _blocks_of(name: str, data: bytes, sources: dict[str, str], block_bytes: int) -> Iterator[tuple]:
-    """The blocks of one archive's source members, as rows of ``_RAW_BLOCK``."""
+    """The blocks of one archive's source members, as the columns of ``_RAW_BLOCK`` from ``member`` on."""
     try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             for member in archive.infolist():
                 if source := sources.get(_base_name(member)):
                     for block in _member_blocks(archive, member, block_bytes):
-                        yield name, member.filename, source, *block
+                        yield member.filename, source, *block
     except _DAMAGE as error:
         raise OSError(f"unreadable archive {name}: {error}") from error
 

@@ -13,7 +13,8 @@ from starloom.sources.csv import read_csv, read_csv_texts
 from starloom.sources.deliveries import list_files_left_out, sources_from_blocks, stage_files
 from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schemas
 from starloom.storage.files import exists
-from starloom.storage.sinks import side_by_side
+from starloom.storage.sinks import side_by_side, write_tables
+from starloom.storage.workspace import work_folder, work_scope, work_tables
 
 log = logging.getLogger(__name__)
 
@@ -25,17 +26,20 @@ class MissingSourceError(RuntimeError):
 def load_sources(spark: SparkSession, config: RefreshConfig, schemas: Schemas = SOURCE_SCHEMAS) -> dict[str, DataFrame]:
     """Each source of ``schemas`` from the configured location. A missing one is empty if optional, else an error.
 
-    When delivered files bind by name, those that lack a column are listed in
-    ``<output_path>/files_left_out``.
+    Text is parsed once, into typed work tables. When delivered files bind by name, those that lack a
+    column are listed in ``<output_path>/files_left_out``.
     """
     if config.source_format in ("csv", "parquet"):
-        return {name: _read_source(spark, config, name, schema) for name, schema in schemas.items()}
-    blocks = _staged_blocks(spark, config, schemas)
-    checks = [partial(_check_delivered, blocks, config, schemas)]
-    if config.bind == "name":
-        checks.append(partial(list_files_left_out, blocks, schemas, f"{config.output_path}/files_left_out"))
-    sources, *_ = side_by_side(spark, partial(sources_from_blocks, blocks, schemas, config.bind), *checks)
-    return sources
+        sources = {name: _read_source(spark, config, name, schema) for name, schema in schemas.items()}
+        return sources if config.source_format == "parquet" else work_tables(sources, "typed-sources")
+    typed = work_folder(spark, "typed-sources")
+    with work_scope(spark):
+        blocks = _staged_blocks(spark, config, schemas)
+        checks = [partial(_check_delivered, blocks, config, schemas)]
+        if config.bind == "name":
+            checks.append(partial(list_files_left_out, blocks, schemas, f"{config.output_path}/files_left_out"))
+        parse = partial(write_tables, sources_from_blocks(blocks, schemas, config.bind), typed)
+        return side_by_side(spark, parse, *checks)[0]
 
 
 def _check_delivered(blocks: DataFrame, config: RefreshConfig, schemas: Schemas) -> None:
@@ -61,7 +65,7 @@ def _read_source(spark: SparkSession, config: RefreshConfig, name: str, schema:
         return spark.read.schema(schema).parquet(path)
     if config.source_format == "csv_parts":
         return read_csv_texts(spark, path, name)
-    return read_csv(spark, path, schema, config.bind)
+    return read_csv(spark, path, schema, config.bind, config.time_format)
 
 
 def _staged_blocks(spark: SparkSession, config: RefreshConfig, schemas: Schemas) -> DataFrame:

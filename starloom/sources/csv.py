@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from starloom.functions.csv import header_names, parse_field, split_fields, split_lines, unquote
 from starloom.functions.text import quoted
@@ -27,11 +27,16 @@ def _check_binding(bind: str) -> None:
         raise ValueError(f"bind must be one of {BINDINGS}, not {bind!r}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, bind: str = "name") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, bind: str = "name", time_format: str | None = None
+) -> DataFrame:
     """The records of the CSV files at ``path``, a file, folder or pattern.
 
     By ``name``, the files must share a header that has every declared column, or the read fails.
     By ``position`` the header is skipped, so an inserted column silently shifts those after it.
+
+    Values may have any spelling that Spark casts, such as ISO times with fractions; a zone after a
+    wall-clock time is ignored. ``time_format`` is a Spark datetime pattern for times in another order.
     """
     _check_binding(bind)
     reader = spark.read.options(header=True, escape='"')
@@ -41,7 +46,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, bind: str = "na
         texts = reader.option("enforceSchema", False).csv(path)
         if missing := [name for name in schema.names if name not in texts.columns]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return _typed(texts, schema)
+    return texts.select(*(_cast(field, time_format).alias(field.name) for field in schema))
+
+
+def _cast(field: StructField, time_format: str | None) -> Column:
+    text = F.nullif(quoted(field.name), F.lit(""))
+    if time_format and isinstance(field.dataType, (TimestampType, TimestampNTZType)):
+        # Unlike to_timestamp_ntz, the JSON parser gives null for a bad time.
+        formats = {"timestampFormat": time_format, "timestampNTZFormat": time_format}
+        return F.from_json(F.to_json(F.array(text)), ArrayType(field.dataType), formats)[0]
+    return text.try_cast(field.dataType)
 
 
 def read_csv_texts(spark: SparkSession, path: str, source_name: str, stream: bool = False) -> DataFrame:
@@ -100,7 +114,7 @@ def bind_records(records: DataFrame, schema: StructType, keep: Sequence[str] = (
     return typed.selectExpr("inline(array(struct(*)))")
 
 
-def _typed(texts: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+def _typed(texts: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
     values = (f"{parse_field(quoted(field.name), field.dataType)} AS {quoted(field.name)}" for field in schema)
     return texts.selectExpr(*keep, *values)
 

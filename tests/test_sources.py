@@ -13,7 +13,7 @@ from starloom.sources.parquet import read_table
 from starloom.sources.quarantine import QUARANTINE, load_with_quarantine
 from starloom.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS
 from tests.comparison import assert_rows
-from tests.made_up import awkward_shop, csv_text, rows_of, zipped
+from tests.made_up import at, awkward_shop, csv_text, rows_of, zipped
 
 MEMBERS = {name: f"{name}.csv" for name in SOURCE_SCHEMAS}
 
@@ -137,19 +137,36 @@ def test_audit_verifies_members_that_are_no_source(spark):
     assert not audit_archives(archives, MEMBERS.values()).first().readable
 
 
-def test_each_archive_is_unpacked_once(spark, tmp_path):
-    inbox, staging = tmp_path / "inbox", str(tmp_path / "staging")
+def test_staging_follows_the_delivery_and_unpacks_each_archive_once(spark, tmp_path):
+    inbox, staging = tmp_path / "inbox", tmp_path / "staging"
     inbox.mkdir()
 
     def lines():
-        return block_records(unpack_once(read_archives(spark, str(inbox)), MEMBERS, staging)).select("line")
+        blocks = unpack_once(read_archives(spark, str(inbox)), MEMBERS, str(staging))
+        return sorted(row.line for row in block_records(blocks).collect())
 
     (inbox / "a.zip").write_bytes(zipped({"orders.csv": "h\nfirst\n"}))
-    assert_rows(lines(), [("first",)])
-    (inbox / "a.zip").write_bytes(b"would fail if it were opened again")
-    assert_rows(lines(), [("first",)])
+    assert lines() == lines() == ["first"]
     (inbox / "b.zip").write_bytes(zipped({"orders.csv": "h\nsecond\n"}))
-    assert_rows(lines(), [("first",), ("second",)])
+    assert lines() == ["first", "second"]
+    (inbox / "a.zip").write_bytes(zipped({"orders.csv": "h\ncorrected\n"}))
+    assert lines() == ["corrected", "second"]
+    (inbox / "b.zip").unlink()
+    assert lines() == ["corrected"]
+    assert spark.read.parquet(str(staging / "data")).count() == 3
+
+
+def test_ordinary_times_survive_the_native_reader_while_deliveries_stay_strict(spark, tmp_path):
+    times = ["2018-11-04 00:05:07", "2018-11-04T00:05:07.250", "2018-11-04T00:05:07.250000Z", "2018-11-04", "2018-02-30"]
+    (tmp_path / "a.csv").write_text("\n".join(["time", *times, "04/11/2018 00:05", "30/02/2018 00:05"]))
+    schema = StructType.fromDDL("time timestamp_ntz")
+
+    def found(rows):
+        return [row.time for row in rows.dropna().collect()]
+
+    assert found(read_csv(spark, str(tmp_path), schema)) == [at(time.rstrip("Z")) for time in times[:4]]
+    assert found(read_csv(spark, str(tmp_path), schema, time_format="dd/MM/yyyy HH:mm")) == [at("2018-11-04 00:05")]
+    assert set(found(read_in_blocks(spark, tmp_path, schema, "name"))) == {at(times[0]), at(times[3])}
 
 
 def test_quarantine_splits_the_records(spark, tmp_path):
