@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, month_start
-from starloom.functions.numbers import line_cents
+from starloom.functions.numbers import from_cents, line_cents
 from starloom.operators.distributions import rank_values, value_counts
 from starloom.operators.graph import connected_components
-from starloom.operators.joins import lookup, skew_join
+from starloom.operators.joins import skew_join
 from starloom.operators.sketches import distinct_estimate, distinct_summary, merged_summary
 from starloom.plans.lines import priced_lines, purchases
 from starloom.storage.workspace import checkpointed
@@ -41,7 +41,7 @@ def rfm_scores(order_items: DataFrame, orders: DataFrame, customers: DataFrame,
     A score follows the share of buyers who are strictly worse, so equal values score alike.
     """
     persons = buyer_measures(order_items, orders, customers, line_cents())
-    stacked = ", ".join(f"'{score}', bigint({measure})" for score, measure in _RFM_MEASURES.items())
+    stacked = ", ".join(f"'{score}', CAST({measure} AS DECIMAL(38, 0))" for score, measure in _RFM_MEASURES.items())
     measures = persons.selectExpr(f"stack({len(_RFM_MEASURES)}, {stacked}) AS (kind, value)")
     # Scores grow with the value, so the least value of each score says it all: a few rows, however many buyers.
     steps = (
@@ -57,7 +57,7 @@ def rfm_scores(order_items: DataFrame, orders: DataFrame, customers: DataFrame,
         return F.array_max(F.array(F.lit(1), *reached))
 
     scored = persons.withColumns({kind: score(kind) for kind in _RFM_MEASURES})
-    return scored.withColumn("revenue", F.col("revenue") / 100)
+    return scored.withColumn("revenue", from_cents("revenue"))
 
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def identity_groups(customers: DataFrame, customer_changes: DataFrame) -> DataFr
     held = checkpointed(skew_join(links, holders, "customer_id").drop("customer_id"))
     components = connected_components(held, "customer_unique_id", "holder")
     persons = held.groupBy("customer_unique_id").agg(F.expr("count_if(customer_unique_id = holder) AS accounts"))
-    placed = lookup(persons, components, {"customer_unique_id": "node"}, ["component"])
+    placed = persons.join(components.withColumnRenamed("node", "customer_unique_id"), "customer_unique_id", "left")
     groups = placed.where("component IS NOT NULL").groupBy("component").agg(
         F.min("customer_unique_id").alias("smallest"), F.count("*").alias("persons"), F.sum("accounts").alias("total")
     )

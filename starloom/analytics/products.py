@@ -20,7 +20,7 @@ def top_products(order_items: DataFrame, orders: DataFrame, products: DataFrame,
     group = ["year", "product_category_name"]
     categorized = with_category(per_product, products).where("product_category_name IS NOT NULL")
     best = top_k_per_group(categorized, group, "cents", k, ["product_id"], "product_rank")
-    return best.selectExpr(*group, "product_rank", "product_id", "line_count", "cents / 100 AS revenue")
+    return best.selectExpr(*group, "product_rank", "product_id", "line_count", "double(cents) / 100 AS revenue")
 
 
 def abc_classes(order_items: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -42,9 +42,9 @@ def abc_classes(order_items: DataFrame, a_percent: int = 80, b_percent: int = 95
     )
     return ranked.selectExpr(
         "product_id",
-        "cents / 100 AS revenue",
+        "double(cents) / 100 AS revenue",
         "products_before + 1 AS revenue_rank",
-        "(cents_before + cents) / total AS cumulative_share",
+        "double(cents_before + cents) / double(total) AS cumulative_share",
         f"""CASE WHEN cents_before * 100BD < total * {a_percent}BD THEN 'A'
                  WHEN cents_before * 100BD < total * {b_percent}BD THEN 'B' ELSE 'C' END AS abc_class""",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, month_start
-from starloom.functions.numbers import line_cents, line_total
+from starloom.functions.numbers import from_cents, line_cents, line_total
 from starloom.operators.cube import cube_with_distinct
 from starloom.plans.lines import account_orders, priced_lines, with_category, with_order
 
@@ -32,7 +32,7 @@ def monthly_trend(order_items: DataFrame, orders: DataFrame, products: DataFrame
         with_order(with_category(priced_lines(order_items), products), orders)
         .groupBy("product_category_name", month_start("purchase_date").alias("month_start"))
         .agg(F.sum(line_cents()).alias("cents"))
-        .withColumns({"revenue": F.col("cents") / 100, "month_no": month_number("month_start")})
+        .withColumns({"revenue": from_cents("cents"), "month_no": month_number("month_start")})
     )
     months = Window.partitionBy("product_category_name").orderBy("month_no")
     this_year = Window.partitionBy("product_category_name", F.year("month_start")).orderBy("month_no")
@@ -44,7 +44,7 @@ def monthly_trend(order_items: DataFrame, orders: DataFrame, products: DataFrame
         "product_category_name",
         "month_start",
         "revenue",
-        (F.sum("cents").over(this_year) / 100).alias("year_to_date"),
+        from_cents(F.sum("cents").over(this_year)).alias("year_to_date"),
         ratio(1).alias("month_ratio"),
         ratio(12).alias("year_ratio"),
     )

@@ -36,12 +36,18 @@ def linear_score(values: Sequence[Column], weights: Iterable[float], intercept:
 def cents(amount: Column | str) -> Column:
     """A finite amount as a whole number of cents, taken half-up from its decimal spelling.
 
-    Going through a decimal is slow, so only amounts that are huge or close to half a cent do.
+    The result is a decimal wide enough for amounts below 1e30, and so for any id that slipped into an
+    amount's column. Spelling a double out is slow, so only amounts that are huge or close to half a cent do.
     """
     scaled = _column(amount) * 100
     is_plain = (F.abs(scaled - F.rint(scaled)) < 0.4) & (F.abs(scaled) < 1e13)
-    careful = _column(amount).cast("decimal(19,2)") * 100
-    return F.when(is_plain, F.rint(scaled).cast("bigint")).otherwise(careful.cast("bigint"))
+    careful = _column(amount).cast("decimal(32,2)") * 100
+    return F.when(is_plain, F.rint(scaled).cast("bigint")).otherwise(careful.cast("decimal(32,0)"))
+
+
+def from_cents(amount: Column | str) -> Column:
+    """Whole cents as an ordinary amount."""
+    return _column(amount).cast("double") / 100
 
 
 def line_total(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:

@@ -92,8 +92,8 @@ def revenue_restatement(order_items: DataFrame, orders: DataFrame, order_changes
         .agg(F.expr("sum(if(is_exported, cents, 0)) AS before"), F.expr("sum(if(is_current, cents, 0)) AS after"))
         .selectExpr(
             "month_start",
-            "before / 100 AS exported_revenue",
-            "after / 100 AS current_revenue",
-            "(after - before) / 100 AS difference",
+            "double(before) / 100 AS exported_revenue",
+            "double(after) / 100 AS current_revenue",
+            "double(after - before) / 100 AS difference",
         )
     )

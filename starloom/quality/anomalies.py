@@ -31,7 +31,7 @@ def price_outliers(order_items: DataFrame, products: DataFrame, fence: int = 3)
         .where("price < lowest OR price > highest")
         .selectExpr(
             *("order_id", "order_item_id", "product_id", *category),
-            *(f"{name} / 100 AS {name}" for name in ("price", "q1", "q3")),
+            *(f"double({name}) / 100 AS {name}" for name in ("price", "q1", "q3")),
             "if(price < lowest, 'low', 'high') AS side",
         )
     )

@@ -1,6 +1,6 @@
 WITH lines AS (
     SELECT order_id, order_item_id, product_id, product_category_name,
-           try_cast(price::VARCHAR AS DECIMAL(18, 2)) AS cents
+           try_cast(price::VARCHAR AS DECIMAL(28, 2)) AS cents
     FROM shop_order_items JOIN {{shared/categories}} USING (product_id) WHERE isfinite(price)
 ), placed AS (
     SELECT *, row_number() OVER (PARTITION BY product_category_name ORDER BY cents) AS place,

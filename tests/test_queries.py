@@ -7,9 +7,14 @@ import pytest
 from starloom.queries.catalog import all_queries
 from starloom.queries.sql import stated_queries, statement
 from tests.comparison import assert_matches_sql, plan_of
+from tests.made_up import MINIATURE_SHOP, write_exports
 from tests.settings import MANY_TASKS, session_settings
 
 SETTINGS = {"small_dir": {}, "awkward_dir": MANY_TASKS, "empty_dir": {}}
+IN_CENTS = (
+    *("product_abc_classes", "monthly_revenue_trend", "top_products_per_category"),
+    *("customer_rfm", "price_outliers", "revenue_restatement"),
+)
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -23,7 +28,7 @@ def compare(spark, name, data_dir):
 def comparisons(request, spark):
     """The selected queries' comparisons on one folder. They run side by side, as each keeps about one core busy."""
     data_dir = request.getfixturevalue(request.param)
-    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
     with session_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(compare, spark, name, data_dir) for name in sorted(selected)}
         pool.shutdown(cancel_futures=True)
@@ -32,3 +37,9 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", stated_queries())
 def test_query_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize("name", IN_CENTS)
+def test_an_absurd_price_is_counted_like_any_other(spark, tmp_path, name):
+    lines = [*MINIATURE_SHOP["order_items"], ("o1", 2, "p1", "s1", 1e18, 0.25)]
+    compare(spark, name, write_exports(tmp_path, {**MINIATURE_SHOP, "order_items": lines}))
