@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import tuple_hash
 from starloom.functions.text import quoted
-from starloom.operators.joins import lookup, skew_join, with_match
+from starloom.operators.fan_out import fan_out_join
+from starloom.operators.joins import lookup, with_match
 from starloom.operators.rows import Tables, as_expression, one_row, project, union_all
 
 # Of a key's 63 bits. The other three tell up to eight members with one hash apart.
@@ -94,7 +95,7 @@ def resolve_keys(rows: DataFrame, dimensions: Tables) -> DataFrame:
     A row without a member gets nulls, and one whose business key has several members repeats.
     """
     for business_key, dimension in dimensions.items():
-        rows = skew_join(rows, dimension, business_key, "left")
+        rows = fan_out_join(rows, dimension, business_key, "left")
     return rows
 
 

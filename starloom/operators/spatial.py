@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import AXES, EARTH_RADIUS_KM, arc_km, chord_km
+from starloom.operators.fan_out import fan_out_join
 from starloom.operators.joins import skew_join
 
 # Cell sides of the search for the nearest site. The globe fits into eight cells of the first size.
 _SEARCH_CELLS_KM = (8192, 1024, 128, 16)
 _SLACK_KM = 1e-6
+_SITES_PER_SALT = 64
 
 
 def _cell(point: str, side_km: float, shift: str | None = None) -> Column:
@@ -33,10 +35,11 @@ def within_distance(places: DataFrame, sites: DataFrame, radius_km: float) -> Da
     # The work is in the matches rather than in the bytes, so the places are dealt out evenly.
     dealt = places.repartition(places.sparkSession.sparkContext.defaultParallelism, "place")
     probes = dealt.withColumn("_shift", F.expr(f"explode(array({shifts}))"))
-    neighbours = skew_join(
+    neighbours = fan_out_join(
         probes.withColumn("_cell", _cell("place", side, "_shift")),
         sites.withColumn("_cell", _cell("site", side)),
         "_cell",
+        rows_per_salt=_SITES_PER_SALT,
     )
     measured = neighbours.drop("_shift", "_cell").withColumn("chord", chord_km("place", "site"))
     return measured.where(F.col("chord") <= reach)

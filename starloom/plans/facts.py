@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import event_date
-from starloom.operators.dimensions import DimensionSpec, attach_key, resolve_keys
+from starloom.operators.dimensions import DimensionSpec, attach_key
+from starloom.operators.fan_out import fan_out_join
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import Tables, split_incomplete
 from starloom.plans.dimensions import CUSTOMER, build_dimensions, locate
@@ -52,7 +53,7 @@ def resolve_orders(sources: Tables, dimensions: Tables, customer_match: str) ->
     orders, accounts = sources["orders"], sources["customers"].where("customer_unique_id IS NOT NULL")
     if matches_by_person(customer_match):
         by_person = skew_join(orders, accounts.select("customer_id", "customer_unique_id"), "customer_id")
-        placed = skew_join(by_person, dimensions["dim_customer"], "customer_unique_id")
+        placed = fan_out_join(by_person, dimensions["dim_customer"], "customer_unique_id")
     else:
         located = locate(accounts, "customer_zip_code_prefix", dimensions["dim_geolocation"])
         placed = skew_join(orders, attach_key(located, dimensions["dim_customer"], CUSTOMER), "customer_id")
@@ -67,7 +68,9 @@ def resolve_lines(order_items: DataFrame, resolved_orders: DataFrame, dimensions
         "seller_id": in_role(dimensions["dim_seller"], "seller"),
         "order_id": resolved_orders,
     }
-    return resolve_keys(order_items, members)
+    for key, rows in members.items():
+        order_items = skew_join(order_items, rows, key, "left")
+    return order_items
 
 
 def described_sales(sources: Tables, dimensions: Tables, customer_match: str = "address") -> DataFrame:

@@ -3,16 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.dimensions import resolve_keys
 from starloom.operators.joins import skew_join
 from starloom.operators.ordered import sliced_window, sum_before
 from starloom.operators.temporal import as_of_join
-from starloom.plans.facts import build_model
+from starloom.plans.dimensions import build_dimensions
+from starloom.plans.facts import build_model, resolve_orders
 from starloom.plans.rejects import rejected_lines
 from starloom.queries import analytics, model
 from starloom.sources.parquet import read_sources
 from starloom.storage.sinks import write_table
-from tests.comparison import plan_of
-from tests.settings import SMALL_IS_LARGE
+from tests.comparison import assert_rows, plan_of
+from tests.settings import MANY_TASKS, SMALL_IS_LARGE
 
 ROWS = 90_000
 
@@ -131,3 +133,16 @@ def test_an_as_of_join_does_not_pair_rows_with_states(spark, small_is_large):
 def test_a_hot_partition_is_written_by_several_tasks(hot_shop, small_is_large, tmp_path):
     lines = hot_shop["order_items"].withColumn("month", F.expr("order_item_id % 3"))
     assert largest_share(write_table(lines, str(tmp_path), ["month"]), F.input_file_name()) < 0.1
+
+
+def test_a_person_with_many_addresses_and_orders_is_split_at_default_thresholds(hot_shop, configure):
+    configure(MANY_TASKS | {"spark.sql.shuffle.partitions": "32"})
+    one_person = {"customer_unique_id": F.lit("hot"), "customer_city": F.col("customer_id")}
+    sources = hot_shop | {"customers": hot_shop["customers"].limit(1000).withColumns(one_person).checkpoint()}
+    assert largest_share(resolve_orders(sources, build_dimensions(sources), "person")) < 0.2
+
+
+def test_resolving_keys_by_salts_gives_the_rows_of_a_plain_join(spark, many_tasks):
+    rows = spark.range(300).selectExpr("id", "nullif(id % 30, 7) AS person")
+    members = spark.range(600).selectExpr("nullif(floor(sqrt(id)), 20) AS person", "id DIV 20 AS member")
+    assert_rows(resolve_keys(rows, {"person": members}), rows.join(members, "person", "left")["id", "person", "member"])
