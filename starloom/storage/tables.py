@@ -10,13 +10,15 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from starloom.functions.keys import all_null
 from starloom.operators.joins import with_match, without_match
 from starloom.operators.rows import latest_per_key, no_rows
 from starloom.storage.files import Journal, list_names
+from starloom.storage.lookups import BUCKET, matching, write_for_lookups
 from starloom.storage.sinks import overwrite_parquet
+from starloom.storage.workspace import work_scope, work_table
 
 _BATCH = "batch"
 # A keyed table's base is rewritten when its stored upserts have this share of its rows.
@@ -91,6 +93,10 @@ class AppendTable(BatchTable):
         """The table as it was before a batch."""
         return self._read(number for number in self._journal.numbers() if number < batch)
 
+    def read_after(self, batch: int) -> DataFrame:
+        """The rows that came after a batch."""
+        return self._read(number for number in self._journal.numbers() if number > batch)
+
     def _read(self, batches: Iterable[int]) -> DataFrame:
         return self._scan([_folder_of(batch) for batch in batches]).drop(_BATCH)
 
@@ -98,6 +104,35 @@ class AppendTable(BatchTable):
         return [_folder_of(batch) for batch in self._journal.numbers()]
 
 
+class LookupTable(BatchTable):
+    """A table that only gains rows and is read by ``key``, at a cost that follows the keys asked for.
+
+    Whenever ``fan_in`` folders hold equally many batches they become one. So folders stay few, and a row is
+    rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, fan_in: int = 8):
+        super().__init__(spark, root, StructType([*schema, StructField(BUCKET, IntegerType())]))
+        self.key = key
+        self.fan_in = fan_in
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows of one batch."""
+        if self.has(batch):
+            return
+        folders, levels, level = self._folders(), self._journal.last().get("levels", []), 0
+        others = self.fan_in - 1
+        while levels[-others:] == [level] * others:
+            rows = rows.unionByName(self._scan(folders[-others:]).drop(_BATCH, BUCKET))
+            folders, levels, level = folders[:-others], levels[:-others], level + 1
+        write_for_lookups(rows, self.key, f"{self._data}/{_folder_of(batch)}")
+        self._journal.add({"folders": [*folders, _folder_of(batch)], "levels": [*levels, level]}, batch)
+
+    def matching(self, probes: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``probes``."""
+        return matching(self._scan(self._folders()).drop(_BATCH), self.key, probes)
+
+
 class KeyedTable(BatchTable):
     """A table whose rows are replaced by key, at a cost that follows the batch and not the table.
 
@@ -141,11 +176,14 @@ class KeyedTable(BatchTable):
         """Add ``rows`` to the stored totals. Every column outside the key is a sum, or ``derived`` from the sums."""
         derived = dict(derived or {})
         summed = [name for name in self.schema.names if name not in self.key and name not in derived]
-        arrived = rows.select(*self.key, *summed, F.lit(True).alias("_changed"))
-        stored = self.read().select(*self.key, *summed, F.lit(False).alias("_changed"))
-        sums = (F.sum(name).alias(name) for name in summed)
-        totals = arrived.union(stored).groupBy(*self.key).agg(*sums, F.bool_or("_changed").alias("_changed"))
-        self.upsert(totals.where("_changed").withColumns(derived), batch)
+        sums = [F.sum(name).alias(name) for name in summed]
+        with work_scope(self.spark):
+            totals = rows.groupBy(*self.key).agg(*sums)
+            if self._folders():
+                totals = work_table(totals, "batch-totals")
+                touched = with_match(self.read(), totals, self.key, nulls_match=True).select(*totals.columns)
+                totals = totals.union(touched).groupBy(*self.key).agg(*sums)
+            self.upsert(totals.withColumns(derived), batch)
 
     def read(self) -> DataFrame:
         """The table after its last finished batch."""

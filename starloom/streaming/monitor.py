@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import event_date, hours_between
 from starloom.operators.joins import flag_match, without_match
 from starloom.quality.rules import AcceptedValues, NotNull
-from starloom.storage.sinks import write_tables
 from starloom.storage.tables import AppendTable, KeyedTable
 from starloom.streaming.runtime import StreamJob, batchwise_job
 from starloom.streaming.standing import narrowed, standing_tables
@@ -34,15 +33,15 @@ def monitor_order_changes(
     daily_schema = ", ".join(["received_date date", *(f"{name} bigint" for name in faults)])
     verdicts = AppendTable(spark, f"{root}/verdicts", f"change_id bigint, {daily_schema}")
     days = KeyedTable(spark, f"{root}/table", daily_schema, ["received_date"])
-    accounts = {"accounts": customers.select("customer_id").distinct()}
-    standing = standing_tables(spark, root, lambda folder: write_tables(accounts, folder))
+    keys = {"accounts": "customer_id"}
+    standing = standing_tables(spark, root, lambda: {"accounts": customers.select("customer_id").distinct()}, keys)
 
     def store(arrived: DataFrame, batch: int) -> None:
         changes = arrived.withColumn("received_date", event_date("received_at"))
         first_day, last_day = changes.select(F.min("received_date"), F.max("received_date")).first()
         seen = verdicts.read().where(F.col("received_date").between(first_day, last_day))
         unseen = without_match(changes.distinct(), seen, "change_id")
-        tables = narrowed(standing, {"accounts": "customer_id"}, arrived, batch)
+        tables = narrowed(standing, keys, arrived)
         new = flag_match(unseen, tables["accounts"], "customer_id", "has_account")
         verdicts.append(new.withColumns({name: fault.cast("bigint") for name, fault in faults.items()}), batch)
         days.accumulate(verdicts.read(batch), batch)

@@ -1,10 +1,14 @@
 """Match a stream of order lines with a stream of orders, whichever comes first."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import skew_join
-from starloom.storage.tables import AppendTable
+from starloom.operators.fan_out import fan_out_join
+from starloom.storage.sinks import side_by_side
+from starloom.storage.tables import AppendTable, LookupTable
+from starloom.storage.workspace import work_table
 from starloom.streaming.runtime import StreamJob, batchwise_job
 
 
@@ -13,27 +17,29 @@ def match_order_lines(order_items: DataFrame, orders: DataFrame, root: str) -> S
 
     A partner may come after any time, so both streams have to be kept whole. Spark's stream-stream
     join would keep them in its state store, row by row and with a hot order in one task. Here they
-    go to the Parquet table ``<root>/arrivals``, and each batch adds the pairs that it completes:
-    its lines with all orders, and its orders with the earlier lines. A small batch is broadcast and
-    costs one scan of the earlier arrivals, so prefer few large batches once those have grown.
+    go to the tables ``<root>/lines`` and ``<root>/orders``, and each batch adds the pairs that it
+    completes: its lines with all orders, and its orders with the earlier lines. It reads only the
+    parts of those tables that can hold its own order ids.
     """
     spark = orders.sparkSession
-
-    def side(rows: DataFrame, name: str, like: DataFrame) -> DataFrame:
-        return rows.where(F.col("side") == name).select(*like.columns)
-
-    def matched(with_lines: DataFrame, with_orders: DataFrame) -> DataFrame:
-        return skew_join(side(with_lines, "line", order_items), side(with_orders, "order", orders), "order_id")
-
-    both = order_items.withColumn("side", F.lit("line")).unionByName(
-        orders.withColumn("side", F.lit("order")), allowMissingColumns=True
+    both = order_items.withColumn("is_line", F.lit(True)).unionByName(
+        orders.withColumn("is_line", F.lit(False)), allowMissingColumns=True
     )
-    arrivals = AppendTable(spark, f"{root}/arrivals", both.schema, partition_by="side")
-    pairs = AppendTable(spark, f"{root}/table", both.drop("side").schema)
+    # A number tells copies of an order apart, so that the join can spread them.
+    numbered = orders.withColumn("copy", F.lit(0).cast("long"))
+    seen_lines = LookupTable(spark, f"{root}/lines", order_items.schema, "order_id")
+    seen_orders = LookupTable(spark, f"{root}/orders", numbered.schema, "order_id")
+    pairs = AppendTable(spark, f"{root}/table", both.drop("is_line").schema)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        arrivals.append(arrived, batch)
-        new, earlier = arrivals.read(batch), arrivals.read_before(batch)
-        pairs.append(matched(new, earlier.union(new)).union(matched(earlier, new)), batch)
+        new_lines = arrived.where("is_line").select(*order_items.columns)
+        copies = arrived.where("NOT is_line").select(*orders.columns, F.monotonically_increasing_id().alias("copy"))
+        new_orders = work_table(copies, "new-orders")
+        # The pairs go first, so that both tables still lack this batch whenever its pairs are made.
+        if not pairs.has(batch):
+            all_orders = work_table(seen_orders.matching(new_lines), "earlier-orders").union(new_orders)
+            completed = fan_out_join(seen_lines.matching(new_orders), new_orders, "order_id")
+            pairs.append(fan_out_join(new_lines, all_orders, "order_id").union(completed), batch)
+        side_by_side(spark, partial(seen_lines.append, new_lines, batch), partial(seen_orders.append, new_orders, batch))
 
     return batchwise_job(both.where("order_id IS NOT NULL"), root, store, pairs.read)

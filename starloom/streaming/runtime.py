@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starloom.sources.parquet import table_path
 from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.storage.files import is_file
+from starloom.storage.workspace import work_scope
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str | int) -> DataFrame:
@@ -57,5 +58,11 @@ def batchwise_job(
     """Hand each batch's rows and its number to ``store``.
 
     The stream must be stateless: ``store`` skips a batch that it already has, and state would miss that batch.
+    Work tables that ``store`` makes end with their batch.
     """
-    return StreamJob(root, rows.writeStream.foreachBatch(store), read)
+
+    def store_batch(arrived: DataFrame, batch: int) -> None:
+        with work_scope(arrived.sparkSession):
+            store(arrived, batch)
+
+    return StreamJob(root, rows.writeStream.foreachBatch(store_batch), read)

@@ -18,8 +18,10 @@ from starloom.plans.refresh import store_dimensions
 from starloom.plans.rejects import explain_rejects, order_faults
 from starloom.plans.reports import best_categories_per_year, star_join
 from starloom.plans.weighted import member_weights, weighted_category_revenue
-from starloom.storage.sinks import side_by_side, write_tables
+from starloom.storage.lookups import BUCKET
+from starloom.storage.sinks import side_by_side
 from starloom.storage.tables import AppendTable, KeyedTable
+from starloom.storage.workspace import work_folder
 from starloom.streaming.runtime import StreamJob, batchwise_job
 from starloom.streaming.standing import narrowed, standing_tables
 
@@ -44,24 +46,24 @@ def load_fact(order_items: DataFrame, sources: Tables, root: str, customer_match
     """
     spark = order_items.sparkSession
 
-    def store_standing(folder: str) -> Tables:
-        dimensions = store_dimensions(sources, folder)
+    def build_standing() -> Tables:
+        dimensions = store_dimensions(sources, work_folder(spark, "dimensions"))
         orders = resolve_orders(sources, dimensions, customer_match).select("order_id", "customer_key", "date_key")
         faults = order_faults(sources["orders"], sources["customers"])
-        return dimensions | write_tables({"order_keys": orders, "order_faults": faults}, folder)
+        return dimensions | {"order_keys": orders, "order_faults": faults}
 
-    standing = standing_tables(spark, root, store_standing)
+    standing = standing_tables(spark, root, build_standing, _FACT_LOOKUPS)
     fact = AppendTable(spark, f"{root}/fact_sales", _FACT_SCHEMA)
     quarantine = fact_quarantine(order_items, root)
 
     def store(lines: DataFrame, batch: int) -> None:
-        tables = narrowed(standing, _FACT_LOOKUPS, lines, batch)
+        tables = narrowed(standing, _FACT_LOOKUPS, lines)
         complete, _ = split_incomplete(resolve_lines(lines, tables["order_keys"], tables), FACT_COLUMNS)
         rejected = explain_rejects(lines, tables["order_faults"], tables["dim_product"], tables["dim_seller"])
         side_by_side(spark, partial(fact.append, complete, batch), partial(quarantine.append, rejected, batch))
 
     def read() -> DataFrame:
-        model = {**standing, "fact_sales": fact.read()}
+        model = {name: rows.drop(BUCKET) for name, rows in standing.items()} | {"fact_sales": fact.read()}
         return star_join(model, ["dim_product", "dim_customer", "dim_seller", "dim_date"])
 
     return batchwise_job(order_items, root, store, read)
@@ -77,13 +79,13 @@ def top_categories(
 ) -> StreamJob:
     """Add arriving lines to the revenue per year and category, and store each year's ``k`` best anew."""
     spark = order_items.sparkSession
-    weights = standing_tables(spark, root, lambda folder: write_tables(member_weights(sources, customer_match), folder))
+    weights = standing_tables(spark, root, partial(member_weights, sources, customer_match), _WEIGHT_LOOKUPS)
     totals = KeyedTable(spark, f"{root}/totals", "year int, category string, revenue double", ["year", "category"])
     layout = "year int, category_rank int, category string, revenue double"
     report = KeyedTable(spark, f"{root}/report", layout, ["year", "category_rank"])
 
     def store(lines: DataFrame, batch: int) -> None:
-        totals.accumulate(weighted_category_revenue(lines, narrowed(weights, _WEIGHT_LOOKUPS, lines, batch)), batch)
+        totals.accumulate(weighted_category_revenue(lines, narrowed(weights, _WEIGHT_LOOKUPS, lines)), batch)
         report.load(best_categories_per_year(totals.read(), k), batch)
 
     return batchwise_job(order_items, root, store, report.read)
@@ -95,12 +97,13 @@ def daily_revenue(orders: DataFrame, order_items: DataFrame, root: str) -> Strea
     amounts = {"line_count": F.lit(1), "revenue": line_total(), "freight_total": F.col("freight_value")}
     sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
     per_order = priced_lines(order_items).groupBy("order_id").agg(*sums)
-    standing = standing_tables(spark, root, lambda folder: write_tables({"order_totals": per_order}, folder))
+    keys = {"order_totals": "order_id"}
+    standing = standing_tables(spark, root, lambda: {"order_totals": per_order}, keys)
     schema = "purchase_date date, line_count bigint, revenue double, freight_total double"
     days = KeyedTable(spark, f"{root}/table", schema, ["purchase_date"])
 
     def store(arrived: DataFrame, batch: int) -> None:
-        tables = narrowed(standing, {"order_totals": "order_id"}, arrived, batch)
+        tables = narrowed(standing, keys, arrived)
         days.accumulate(skew_join(dated_orders(arrived), tables["order_totals"], "order_id"), batch)
 
     return batchwise_job(orders, root, store, days.read)

@@ -1,42 +1,42 @@
 """The tables that stand still while a stream is resolved against them."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.rows import Tables
 from starloom.storage.files import read_json, write_json
-from starloom.storage.sinks import describe_tables, read_described
+from starloom.storage.lookups import matching, write_for_lookups
+from starloom.storage.sinks import describe_tables, read_described, side_by_side, write_table
+from starloom.storage.workspace import work_scope
 
-# At eight bytes a row, the key hashes of such a batch come to 40 MB.
-SMALL_BATCH_ROWS = 5_000_000
 
-
-def standing_tables(spark: SparkSession, root: str, store: Callable[[str], Tables]) -> dict[str, DataFrame]:
-    """The tables that ``store(folder)`` writes, which it is asked to do at a job's first start only.
+def standing_tables(
+    spark: SparkSession, root: str, build: Callable[[], Tables], keys: Mapping[str, str]
+) -> dict[str, DataFrame]:
+    """The tables of ``build``, stored at a job's first start; those in ``{table: key}`` laid out for lookups.
 
     No batch computes them again, and a restart sees the very same rows and keys.
     """
-    folder = f"{root}/standing"
+    folder = f"{root}/standing_tables"
     finished = f"{folder}/schemas.json"
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{folder}/{name}"
+        return write_for_lookups(rows, keys[name], path) if name in keys else write_table(rows, path)
+
     schemas = read_json(spark, finished)
     if schemas is None:
-        schemas = describe_tables(store(folder))
+        with work_scope(spark):
+            tables = build()
+            stored = side_by_side(spark, *(partial(store, *table) for table in tables.items()))
+        schemas = describe_tables(dict(zip(tables, stored)))
         write_json(spark, finished, schemas)
     return read_described(spark, folder, schemas)
 
 
-def narrowed(standing: Tables, keys: Mapping[str, str], arrived: DataFrame, batch: int) -> dict[str, DataFrame]:
-    """The standing tables, those in ``{table: key}`` cut down to the rows that a small batch can match.
-
-    They are then scanned for the batch but not shuffled. A large batch gets them whole, and so does
-    the first, which holds the backlog.
-    """
-    tables = dict(standing)
-    if batch > 0 and arrived.count() <= SMALL_BATCH_ROWS:
-        for name, key in keys.items():
-            key_hash = F.xxhash64(F.col(key).cast("string"))
-            wanted = F.broadcast(arrived.select(key_hash.alias("_wanted")).distinct())
-            tables[name] = tables[name].join(wanted, key_hash == F.col("_wanted"), "left_semi")
-    return tables
+def narrowed(standing: Tables, keys: Mapping[str, str], arrived: DataFrame) -> dict[str, DataFrame]:
+    """The standing tables, those in ``{table: key}`` cut down to the rows that a batch can match."""
+    lookups = (partial(matching, standing[name], key, arrived) for name, key in keys.items())
+    return {**standing, **dict(zip(keys, side_by_side(arrived.sparkSession, *lookups)))}

@@ -13,8 +13,8 @@ from starloom.queries.sql import statement
 from starloom.sources.parquet import read_table, table_path
 from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.files import Journal
+from starloom.storage.tables import LookupTable
 from starloom.streaming.sales import fact_quarantine
-from starloom.streaming.standing import SMALL_BATCH_ROWS, narrowed
 from tests.comparison import assert_matches_sql
 from tests.made_up import awkward_shop, write_parquet
 from tests.settings import SMALL_IS_LARGE
@@ -92,6 +92,7 @@ def test_nothing_has_arrived_yet(spark, tmp_path, name):
         ("stream_top_categories", "report"),
         ("stream_dq_monitor", "table"),
         ("stream_order_lines_join", "table"),
+        ("stream_order_lines_join", "orders"),
     ],
 )
 def test_crash_between_two_tables_of_a_batch(spark, tmp_path, root, monkeypatch, name, second_table):
@@ -128,8 +129,14 @@ def test_a_hot_order_is_matched_in_several_tasks(spark, tmp_path, configure):
     assert sum(per_file) == 30_000 and max(per_file) < 3_000
 
 
-def test_only_a_small_batch_narrows_the_standing_tables(spark):
-    def rows_left(batch_rows):
-        return narrowed({"t": spark.range(-50, 50)}, {"t": "id"}, spark.range(batch_rows), batch=1)["t"].count()
-
-    assert (rows_left(10), rows_left(SMALL_BATCH_ROWS + 1)) == (10, 100)
+def test_one_order_is_fetched_from_twenty_batches_without_reading_them(spark, root, configure):
+    batches = [spark.range(n * 10_000, (n + 1) * 10_000, 1, 1).selectExpr("id", "id % 50_000 AS order_id") for n in range(20)]
+    arrivals = LookupTable(spark, str(root), batches[0].schema, "order_id")
+    for number, rows in enumerate(batches):
+        arrivals.append(rows, number)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = arrivals.matching(batches[0].where("order_id = 7"))
+    assert sorted(row.id for row in found.collect()) == [7, 50_007, 100_007, 150_007]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 25_000
+    assert len({Path(file).parent for file in found.inputFiles() if "batch=" in file}) == 6
