@@ -2,10 +2,11 @@
 
 Batch 0 of every table is the export. Each later batch is applied whole and at most once (see
 ``storage.tables``), so a load that stopped is started again with the same arguments and goes on with
-its first unfinished batch. A batch number stands for its content: give new changes a new number.
+its first unfinished batch. A batch number stands for its content; ``logged_batches`` sees to that.
 """
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,32 +20,48 @@ from starloom.plans.lines import priced_lines, with_order
 from starloom.quality.checks import enforce_checks
 from starloom.quality.rules import PrimaryKey
 from starloom.sources.schemas import CHANGE_ORDER
+from starloom.storage.files import Journal
 from starloom.storage.tables import AppendTable, KeyedTable, PartitionedTable
-from starloom.storage.workspace import work_table
+from starloom.storage.workspace import work_scope, work_table
 
 Batches = Mapping[int, DataFrame]
 
 _NO_CHANGE = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "CAST(NULL AS BIGINT) AS change_id")
 
 
-def yearly_batches(changes: DataFrame) -> dict[int, DataFrame]:
-    """A finished change log cut by calendar year of arrival, the year being the batch number."""
-    years = changes.select(F.year("received_at")).distinct().collect()
-    return {year: changes.where(in_years("received_at", year)) for (year,) in years}
+def logged_batches(changes: DataFrame, root: str, by_year: bool = True) -> dict[int, DataFrame]:
+    """A change log as numbered batches for the load at ``root``: one per calendar year of arrival, or one in all.
+
+    A batch keeps its number from the last run only if its rows are the same. One that has grown gets a new
+    number and is applied again, which is safe because a repeated change changes nothing.
+    """
+    checksum = F.sum(F.xxhash64(*changes.columns).cast("decimal(20,0)"))
+    parts = changes.groupBy(F.year("received_at") if by_year else F.lit("all")).agg(F.count("*"), checksum)
+    journal = Journal(changes.sparkSession, f"{root}/inputs")
+    # Numbers start above any year, which is how batches are often numbered by hand.
+    earlier = journal.last() or {"numbers": {}, "next": 10_000}
+    unused, numbers, batches = count(earlier["next"]), {}, {}
+    for year, rows, total in sorted(parts.collect()):
+        fingerprint = f"{year}:{rows}:{total}"
+        numbers[fingerprint] = earlier["numbers"].get(fingerprint) or next(unused)
+        batches[numbers[fingerprint]] = changes.where(in_years("received_at", year)) if by_year else changes
+    journal.add({"numbers": numbers, "next": next(unused)})
+    return batches
 
 
 def upsert_orders(orders: DataFrame, batches: Batches, root: str) -> DataFrame:
     """Store the orders, replace each changed order's rows by its latest change, and read them back.
 
-    ``merge_action`` says whether a row was ``kept`` from the export, ``updated`` or ``inserted``.
+    ``merge_action`` says whether a row was ``kept`` from the export, ``updated``, or ``inserted`` since.
     """
     exported = orders.selectExpr("*", "'kept' AS merge_action", *_NO_CHANGE)
     table = KeyedTable(orders.sparkSession, root, exported.schema, ["order_id"], CHANGE_ORDER)
     table.load(exported)
     for number, changes in sorted(batches.items()):
         # Narrowing the table to the batch's orders first spares it a shuffle when the batch is small.
-        flagged = flag_match(changes, with_match(table.read(), changes, "order_id"), "order_id", "is_stored")
-        table.upsert(flagged.withColumn("merge_action", F.expr("if(is_stored, 'updated', 'inserted')")), number)
+        known = with_match(table.read().where("merge_action <> 'inserted'"), changes, "order_id")
+        flagged = flag_match(changes, known, "order_id", "was_exported")
+        table.upsert(flagged.withColumn("merge_action", F.expr("if(was_exported, 'updated', 'inserted')")), number)
     return table.read().drop(*CHANGE_ORDER)
 
 
@@ -96,7 +113,8 @@ def load_monthly_sales(order_items: DataFrame, orders: DataFrame, batches: Batch
     sales.replace([], first.hint("rebalance", "month_start"), 0)
     for number, changes in sorted(batches.items()):
         if not sales.has(number):
-            _reload_orders(sales, order_items, _current_versions(versions, changes, number), number)
+            with work_scope(spark):
+                _reload_orders(sales, order_items, _current_versions(versions, changes, number), number)
     return sales
 
 

@@ -1,7 +1,7 @@
 """Loads and histories that take the change logs into account, and the development sample.
 
-The loads take a change log as finished: the ``root`` of an earlier run resumes that run. For changes
-that keep coming, hand numbered batches to ``plans.incremental`` or use a stream.
+Given the ``root`` of an earlier run, a load finishes that run if it stopped, and applies the changes
+that the log has gained since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,36 +14,37 @@ from starloom.storage.workspace import work_folder
 
 def orders_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored orders after late and changed ones were merged in."""
-    batches = {1: read_table(spark, data_dir, "order_changes")}
     root = root or work_folder(spark, "orders")
+    batches = incremental.logged_batches(read_table(spark, data_dir, "order_changes"), root, by_year=False)
     return incremental.upsert_orders(read_table(spark, data_dir, "orders"), batches, root)
 
 
 def customers_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The live accounts after yearly batches of updates and deletions."""
-    batches = incremental.yearly_batches(read_table(spark, data_dir, "customer_changes"))
     root = root or work_folder(spark, "accounts")
+    batches = incremental.logged_batches(read_table(spark, data_dir, "customer_changes"), root)
     return incremental.merge_accounts(read_table(spark, data_dir, "customers"), batches, root)
 
 
 def dim_customer_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension after new members were added, each key beside that of the first load."""
+    root = root or work_folder(spark, "dim-customer")
     table = incremental.grow_customer_dimension(
         read_table(spark, data_dir, "customers"),
-        {1: read_table(spark, data_dir, "customer_changes")},
+        incremental.logged_batches(read_table(spark, data_dir, "customer_changes"), root, by_year=False),
         known_zips(read_table(spark, data_dir, "geolocation")),
-        root or work_folder(spark, "dim-customer"),
+        root,
     )
     member = ["customer_unique_id", "customer_city", "customer_state", "zip_prefix"]
     first = table.read(batch=0).selectExpr(*member, "false AS is_new", "customer_key AS earlier_key", "customer_key")
-    return first.union(table.read(batch=1).selectExpr(*member, "true", "NULL", "customer_key"))
+    return first.union(table.read_after(0).selectExpr(*member, "true", "NULL", "customer_key"))
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Sales stored by month, after yearly batches of late and corrected orders."""
     sources = read_sources(spark, data_dir, ["order_items", "orders"])
-    batches = incremental.yearly_batches(read_table(spark, data_dir, "order_changes"))
     root = root or work_folder(spark, "monthly-sales")
+    batches = incremental.logged_batches(read_table(spark, data_dir, "order_changes"), root)
     return incremental.load_monthly_sales(**sources, batches=batches, root=root).read()
 
 

@@ -10,13 +10,18 @@ from starloom.plans import incremental
 from starloom.plans.dimensions import dim_geolocation
 from starloom.plans.facts import build_model
 from starloom.plans.sampling import write_sample
+from starloom.queries import changes as loads
 from starloom.queries.changes import consistent_sample
 from starloom.queries.sql import statement
 from starloom.sources.parquet import read_sources, read_table
 from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.storage.tables import PartitionedTable
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.made_up import at, rows_of
+from tests.made_up import at, awkward_shop, rows_of, write_exports
+
+
+def yearly_batches(log):
+    return {year: log.where(f"year(received_at) = {year}") for year in range(2016, 2021)}
 
 
 def unreadable(rows):
@@ -25,7 +30,7 @@ def unreadable(rows):
 
 def test_merge_goes_on_with_the_first_unfinished_batch(spark, awkward_dir, tmp_path):
     customers = read_table(spark, awkward_dir, "customers")
-    batches = incremental.yearly_batches(read_table(spark, awkward_dir, "customer_changes"))
+    batches = yearly_batches(read_table(spark, awkward_dir, "customer_changes"))
     with pytest.raises(Exception, match="lost"):
         incremental.merge_accounts(customers, {**batches, 2018: unreadable(batches[2018])}, str(tmp_path))
     resumed = incremental.merge_accounts(customers, {**batches, 2017: unreadable(batches[2017])}, str(tmp_path))
@@ -63,7 +68,7 @@ def test_a_corrected_order_moves_and_other_months_stay(spark, miniature_dir, tmp
 
 def test_monthly_load_resumes_between_its_two_tables(spark, awkward_dir, tmp_path, monkeypatch):
     sources = read_sources(spark, awkward_dir, ["order_items", "orders"])
-    batches = incremental.yearly_batches(read_table(spark, awkward_dir, "order_changes"))
+    batches = yearly_batches(read_table(spark, awkward_dir, "order_changes"))
     replace = PartitionedTable.replace
 
     def replace_until_2018(table, months, rows, batch):
@@ -78,6 +83,21 @@ def test_monthly_load_resumes_between_its_two_tables(spark, awkward_dir, tmp_pat
     assert_matches_sql(sales.read(), statement("fact_incremental_load"), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["orders_upsert", "customers_merge", "dim_customer_incremental", "fact_incremental_load"])
+def test_half_a_log_and_then_all_of_it_equals_a_fresh_run(spark, awkward_dir, tmp_path, name):
+    shop, root = awkward_shop(), str(tmp_path / "load")
+    halves = {log: shop[log][::2] for log in ("order_changes", "customer_changes")}
+    getattr(loads, name)(spark, write_exports(tmp_path, shop | halves), root)
+    assert_matches_sql(getattr(loads, name)(spark, awkward_dir, root), statement(name), awkward_dir)
+
+
+def test_only_a_year_that_changed_gets_a_new_number(spark, awkward_dir, tmp_path):
+    log = read_table(spark, awkward_dir, "order_changes")
+    shorter = log.where("year(received_at) <> 2018 OR change_id % 2 = 0")
+    first, again, grown = (incremental.logged_batches(rows, str(tmp_path)).keys() for rows in (shorter, shorter, log))
+    assert first == again and grown - first == {max(first) + 1} and len(grown) == len(first)
+
+
 def test_sample_holds_a_tenth_of_the_orders_whole(spark, any_dir):
     orders, lines = (Counter(row[0] for row in rows_of(any_dir, name)) for name in ("orders", "order_items"))
     ids = orders.keys() - {None}
