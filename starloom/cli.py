@@ -18,6 +18,7 @@ from starloom.quality.profiles import PROFILE_KEY
 from starloom.queries.catalog import all_queries
 from starloom.session import build_session
 from starloom.storage.sinks import write_tables
+from starloom.storage.workspace import work_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,8 +67,9 @@ def _refresh(options: argparse.Namespace) -> None:
     result = refresh(build_session(**settings.get("spark", {})), config)
     if result.checks is not None:
         _show_report("Checks", result.checks.orderBy("passed", "table_name", "check_name"))
-    if result.drift is not None:
-        _show_report("Drifted since the last profile", result.drift.where("drifted").orderBy(*PROFILE_KEY, "metric"))
+    for title, drift in (("Drift in the sources", result.source_drift), ("Drift in the model", result.drift)):
+        if drift is not None:
+            _show_report(title, drift.where("drifted").orderBy(*PROFILE_KEY, "metric"))
     _show_report(f"Top categories of {config.year}", result.report.withColumn("revenue", F.format_number("revenue", 2)))
 
 
@@ -96,7 +98,9 @@ def _query(options: argparse.Namespace) -> None:
         if "root" not in inspect.signature(query).parameters:
             raise SystemExit(f"{options.name} keeps no tables, so it takes no --root")
         query = partial(query, root=options.root)
-    _deliver(query(build_session(), options.data_dir), options)
+    spark = build_session()
+    with work_scope(spark):
+        _deliver(query(spark, options.data_dir), options)
 
 
 def _list(options: argparse.Namespace) -> None:

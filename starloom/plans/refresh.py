@@ -1,8 +1,8 @@
 """The full refresh: load the sources, store the star schema, check and profile it, and report.
 
-Six folders can't be overwritten in one step, so a journal beside them records whether the last
-refresh got to its end. ``read_model`` refuses a model that is half old and half new, and a refresh
-that stopped needs no clean-up: it is simply started again.
+The new model is built and checked beside the stored one, and replaces it only when all is well (see
+``storage.releases``). A refresh that stopped leaves the earlier model readable and needs no clean-up:
+it is simply started again.
 """
 
 import logging
@@ -21,11 +21,12 @@ from starloom.plans.reports import top_categories
 from starloom.plans.validation import check_settings, guard_sources, validate_model
 from starloom.quality.drift import drift_since_last_run
 from starloom.quality.profile_store import new_run_id, save_profile
-from starloom.quality.profiles import estimate_profile
+from starloom.quality.profiles import estimate_profile, gap_profile
 from starloom.sources.catalog import load_sources
 from starloom.sources.schemas import SOURCE_SCHEMAS, Schemas
-from starloom.storage.files import Journal
-from starloom.storage.sinks import describe_tables, read_described, side_by_side, write_table, write_tables
+from starloom.storage.releases import Releases
+from starloom.storage.sinks import side_by_side, write_table, write_tables
+from starloom.storage.workspace import work_scope
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,7 @@ StepListener = Callable[[str], None]
 
 
 class UnfinishedModelError(RuntimeError):
-    """The last refresh is still running or has failed, so the stored tables may disagree."""
+    """No refresh has got to its end yet, so there is no model to read."""
 
 
 @dataclass(frozen=True)
@@ -47,6 +48,7 @@ class RefreshResult:
         report: The categories with the most revenue.
         checks, profile: The report of the checks and the saved profile, where they are configured.
         drift: That profile set beside the one that was saved before it, if there is one.
+        source_profile, source_drift: The same for the sources, with the rows that the model drops.
     """
 
     run_id: str
@@ -56,39 +58,46 @@ class RefreshResult:
     checks: DataFrame | None
     profile: DataFrame | None
     drift: DataFrame | None
+    source_profile: DataFrame | None
+    source_drift: DataFrame | None
 
 
 def refresh(spark: SparkSession, config: RefreshConfig, schemas: Schemas = SOURCE_SCHEMAS) -> RefreshResult:
     """Rebuild the model from the configured sources.
 
-    A missing source, an unreadable archive, a misspelled setting or a source that fails a blocking rule
-    is an error before the stored model is touched.
+    A missing source, an unreadable archive, a misspelled setting or a failed blocking rule is an error
+    that leaves the stored model as it was.
     """
-    return refresh_from(load_sources(spark, config, schemas), config)
+    with work_scope(spark):
+        return refresh_from(load_sources(spark, config, schemas), config)
 
 
 def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener = lambda step: None) -> RefreshResult:
     """Rebuild the model from sources that are already loaded, and record the outcome in the journal.
 
-    ``on_step`` hears of ``dimensions`` and ``fact`` once they are stored, and may raise to stop the run.
+    ``on_step`` hears of ``dimensions`` and ``fact`` once they are built, and may raise to stop the run.
     """
     rules = config.quality.all_rules() if config.quality else []
     check_settings(sources, rules, config.dimensions)
     guard_sources(sources, rules)
-    journal, run_id = _journal(session_of(sources), config.output_path), new_run_id()
-    journal.add({"run_id": run_id, "state": "running"})
+    spark, run_id = session_of(sources), new_run_id()
+    releases = Releases(spark, config.output_path)
+    folder = releases.begin(run_id)
     try:
-        model, dimension_rows = _store_model(sources, config, on_step)
-        checks, profile = _inspect_model(model, sources, config, run_id)
+        with work_scope(spark):
+            built, dimension_rows = _store_model(sources, config, folder, on_step)
+            checks, profile, source_profile = _inspect(built, sources, config, run_id)
     except Exception as error:
         log.error("Refresh %s of %s failed: %s", run_id, config.output_path, error)
-        journal.add({"run_id": run_id, "state": "failed", "error": str(error)})
+        releases.fail(run_id, str(error))
         raise
-    schemas = describe_tables(model)
-    journal.add({"run_id": run_id, "state": "complete", "tables": schemas, "dimension_rows": dimension_rows})
+    model = releases.release(run_id, built, dimension_rows=dimension_rows)
     report = top_categories(model, config.year, config.top)
-    drift = None if profile is None else drift_since_last_run(profile, config.profiling_path, run_id)
-    return RefreshResult(run_id, model, dimension_rows, report, checks, profile, drift)
+    drift = source_drift = None
+    if config.profiling_path:
+        drift = drift_since_last_run(profile, config.profiling_path, run_id)
+        source_drift = drift_since_last_run(source_profile, f"{config.profiling_path}/sources", run_id)
+    return RefreshResult(run_id, model, dimension_rows, report, checks, profile, drift, source_profile, source_drift)
 
 
 def store_dimensions(sources: Tables, root: str, declared: Sequence[DimensionSpec] = ()) -> dict[str, DataFrame]:
@@ -104,32 +113,34 @@ def store_dimensions(sources: Tables, root: str, declared: Sequence[DimensionSpe
 
 def refresh_status(spark: SparkSession, root: str) -> dict:
     """The last refresh's ``run_id`` and ``state``: running, failed (with its ``error``) or complete."""
-    return _journal(spark, root).last()
+    return Releases(spark, root).last_run()
 
 
 def read_model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables that the last refresh stored under ``root``, provided that it finished."""
-    status = refresh_status(spark, root)
-    if status.get("state") != "complete":
-        raise UnfinishedModelError(f"the last refresh of {root} is {status.get('state', 'missing')}")
-    return read_described(spark, root, status["tables"])
+    """The tables of the last refresh under ``root`` that got to its end."""
+    if model := Releases(spark, root).read():
+        return model
+    state = refresh_status(spark, root).get("state", "missing")
+    raise UnfinishedModelError(f"{root} has no model yet: its refresh is {state}")
 
 
-def _journal(spark: SparkSession, root: str) -> Journal:
-    return Journal(spark, f"{root}/refreshes")
+def has_sales(spark: SparkSession, root: str) -> bool:
+    """Whether a model with any fact row is stored under ``root``."""
+    model = Releases(spark, root).read()
+    return bool(model) and not model["fact_sales"].isEmpty()
 
 
 def _store_model(
-    sources: Tables, config: RefreshConfig, on_step: StepListener
+    sources: Tables, config: RefreshConfig, folder: str, on_step: StepListener
 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     """Write the dimensions and then the fact. Returns their scans and the dimensions' row counts."""
-    dimensions = store_dimensions(sources, config.output_path, config.dimensions)
+    dimensions = store_dimensions(sources, folder, config.dimensions)
     on_step("dimensions")
 
     def store_fact() -> DataFrame:
         rows = fact_sales(sources, dimensions, config.customer_match, config.dimensions)
         layout = ["date_key"] if config.partition_fact_by_day else []
-        return write_table(rows, f"{config.output_path}/fact_sales", layout)
+        return write_table(rows, f"{folder}/fact_sales", layout)
 
     fact, dimension_rows = side_by_side(session_of(sources), store_fact, partial(_report_sizes, dimensions))
     on_step("fact")
@@ -143,8 +154,8 @@ def _report_sizes(dimensions: Tables) -> dict[str, int]:
     return sizes
 
 
-def _inspect_model(model: Tables, sources: Tables, config: RefreshConfig, run_id: str) -> list[DataFrame | None]:
-    """The report of the checks and the saved profile; ``None`` for what is not configured."""
+def _inspect(model: Tables, sources: Tables, config: RefreshConfig, run_id: str) -> list[DataFrame | None]:
+    """The report of the checks and the saved profiles of model and sources; ``None`` for what is not configured."""
 
     def check() -> DataFrame | None:
         if not config.quality:
@@ -157,4 +168,9 @@ def _inspect_model(model: Tables, sources: Tables, config: RefreshConfig, run_id
         keys = [*DIMENSION_KEYS.values(), *(spec.key for spec in config.dimensions)]
         return save_profile(estimate_profile(model, identifiers=keys), config.profiling_path, run_id)
 
-    return side_by_side(session_of(model), check, profile)
+    def profile_sources() -> DataFrame | None:
+        if not config.profiling_path:
+            return None
+        return save_profile(gap_profile(sources), f"{config.profiling_path}/sources", run_id)
+
+    return side_by_side(session_of(model), check, profile, profile_sources)

@@ -11,7 +11,7 @@ from starloom.quality.profile_store import new_run_id, save_profile
 from starloom.quality.rules import Rule
 from starloom.sources.parquet import by_table_name, read_sources, read_table, table_name
 from starloom.sources.schemas import SOURCE_SCHEMAS
-from starloom.storage.workspace import shared_folder, work_folder
+from starloom.storage.workspace import work_folder
 
 CATEGORICAL_COLUMNS = {
     "orders": ["order_status"],
@@ -116,7 +116,7 @@ def profile_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_json_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Add this run's statistics of the main tables to the saved JSON reports, and read them back."""
     tables = _tables(spark, data_dir, "order_items", "orders", "customers", "sellers", "products")
-    root = root or f"{shared_folder(spark)}/source-profiles"
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir')}/source-profiles"
     return save_profile(profiles.basic_profile(tables), root, new_run_id())
 
 

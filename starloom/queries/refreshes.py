@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.config import QualityConfig, RefreshConfig
 from starloom.operators.rows import row_counts
-from starloom.plans.refresh import RefreshResult, refresh, store_dimensions
+from starloom.plans.refresh import RefreshResult, has_sales, refresh, store_dimensions
 from starloom.plans.reports import category_revenue
 from starloom.plans.validation import summarize_checks
 from starloom.sources.parquet import read_sources, table_path
@@ -24,12 +24,14 @@ def star_refresh_from_archives(spark: SparkSession, data_dir: str, root: str | N
 
 def star_refresh_corrected(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """From CSV files bound by name, with sales at the ordering address, to revenue by year and category."""
+    root = root or work_folder(spark, "model")
     result = _refresh(
         spark,
         table_path(data_dir, "csv_files"),
         root,
         source_format="csv_table",
-        optional_sources=list(SOURCE_SCHEMAS),
+        # A first delivery may be incomplete, but an incomplete one must not replace stored sales.
+        optional_sources=[] if has_sales(spark, root) else list(SOURCE_SCHEMAS),
         bind="name",
         customer_match="address",
     )

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    system, location = locate(spark, target)
+    if system.exists(location):
+        raise FileExistsError(target)
+    if not (system.mkdirs(location.getParent()) and system.rename(_path(spark, source), location)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a JSON file, or ``None`` if there is no such file."""
     system, location = locate(spark, path)
@@ -84,6 +94,10 @@ class Journal:
         """The entry with the greatest number; empty while there is none."""
         return read_json(self.spark, self._file(self.last_number())) or {}
 
+    def latest_first(self) -> Iterator[dict]:
+        """All entries, read one by one from the last."""
+        return (read_json(self.spark, self._file(number)) for number in reversed(self.numbers()))
+
     def add(self, entry: dict, number: int | None = None) -> None:
         """Add an entry, by default under the next free number."""
         write_json(self.spark, self._file(self.last_number() + 1 if number is None else number), entry)

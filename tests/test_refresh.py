@@ -26,11 +26,14 @@ from starloom.quality.rules import NotNull, References
 from starloom.queries import refreshes
 from starloom.queries.sql import statement
 from starloom.sources.archives import archive_blocks
-from starloom.sources.catalog import MissingSourceError
+from starloom.sources.catalog import MissingSourceError, load_sources
 from starloom.sources.csv import file_blocks
 from starloom.sources.deliveries import sources_from_blocks
 from starloom.sources.parquet import read_sources, read_table
 from starloom.sources.schemas import SOURCE_SCHEMAS
+from starloom.storage import releases
+from starloom.storage.files import list_names
+from starloom.storage.workspace import shared_folder, work_scope
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.made_up import MINIATURE_SHOP, csv_files_of, write_exports, write_parquet, zipped
 
@@ -134,16 +137,19 @@ def test_files_that_lack_a_column_are_listed(spark, tmp_path):
 def test_a_stopped_refresh_is_reported_and_can_start_again(spark, tmp_path):
     config = deliver(tmp_path, "parquet")
     sources = read_sources(spark, config.source_path)
-    refresh_from({**sources, "orders": sources["orders"].where("order_id = 'o3'")}, config)
 
     def stop(step):
         raise OSError(f"lost after {step}")
 
     with pytest.raises(OSError):
         refresh_from(sources, config, on_step=stop)
-    assert refresh_status(spark, config.output_path)["error"] == "lost after dimensions"
     with pytest.raises(UnfinishedModelError, match="failed"):
         read_model(spark, config.output_path)
+    refresh_from({**sources, "orders": sources["orders"].where("order_id = 'o3'")}, config)
+    with pytest.raises(OSError):
+        refresh_from(sources, config, on_step=stop)
+    assert refresh_status(spark, config.output_path)["error"] == "lost after dimensions"
+    assert_rows(row_counts(read_model(spark, config.output_path)), (SIZES | {"dim_date": 1, "fact_sales": 1}).items())
     refresh(spark, config)
     model = read_model(spark, config.output_path)
     assert_rows(row_counts(model), SIZES.items())
@@ -188,6 +194,59 @@ def test_a_refresh_reports_drift_since_the_one_before(spark, miniature_dir, tmp_
     assert_rows(drift.where("drifted").select("table_name", "column_name").distinct(), [("fact_sales", "price")])
 
 
+def test_source_drift_shows_the_gaps_that_the_model_drops(spark, miniature_dir, tmp_path):
+    config = RefreshConfig(miniature_dir, str(tmp_path / "model"), "parquet", profiling_path=str(tmp_path / "profiles"))
+    sources = read_sources(spark, miniature_dir)
+    refresh_from(sources, config)
+    undated = sources["orders"].withColumn("order_purchase_timestamp", F.lit(None).cast("timestamp_ntz"))
+    drift = refresh_from({**sources, "orders": undated}, config).source_drift.where("drifted AND metric LIKE '%share'")
+    assert_rows(drift.select("column_name", "old_value", "new_value"), [("order_purchase_timestamp", 0.2, 1.0)])
+
+
+def test_a_model_that_fails_a_blocking_rule_is_not_released(spark, tmp_path):
+    config = deliver(tmp_path, "parquet")
+    refresh(spark, config)
+    quality = QualityConfig([], [NotNull("dim_customer", ["geo_key"], blocking=True)])
+    with pytest.raises(FailedCheckError, match="dim_customer"):
+        refresh(spark, replace(config, quality=quality, customer_match="person"))
+    assert top_categories(read_model(spark, config.output_path)).collect() == BY_ADDRESS
+
+
+def test_a_release_that_stops_between_two_renames_reads_as_the_new_model(spark, tmp_path, monkeypatch):
+    config, rename = deliver(tmp_path, "parquet"), releases.rename
+    refresh(spark, config)
+
+    def rename_until_the_fact(session, source, target):
+        if target == f"{config.output_path}/fact_sales":
+            raise OSError("lost")
+        rename(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(releases, "rename", rename_until_the_fact)
+        refresh(spark, replace(config, customer_match="person"))
+    assert top_categories(read_model(spark, config.output_path)).collect() == BY_PERSON
+    assert refresh(spark, config).report.collect() == BY_ADDRESS
+
+
+def test_an_incomplete_delivery_replaces_no_stored_sales(spark, tmp_path):
+    files = [(name, name.split(".")[0], text) for name, text in csv_files_of(MINIATURE_SHOP).items()]
+    root = str(tmp_path / "model")
+    refreshes.star_refresh_corrected(spark, write_exports(tmp_path, {"csv_files": files}), root)
+    incomplete = write_exports(tmp_path, {"csv_files": [file for file in files if file[1] != "sellers"]})
+    with pytest.raises(MissingSourceError, match="sellers"):
+        refreshes.star_refresh_corrected(spark, incomplete, root)
+    assert top_categories(read_model(spark, root)).collect() == BY_ADDRESS
+
+
+@pytest.mark.parametrize("source_format", ["csv", "zip", "csv_table"])
+def test_text_is_parsed_once_into_tables_that_end_with_their_scope(spark, tmp_path, source_format):
+    before = list_names(spark, shared_folder(spark))
+    with work_scope(spark):
+        for rows in load_sources(spark, deliver(tmp_path, source_format)).values():
+            assert "FileScan parquet" in plan_of(rows) and "cast" not in plan_of(rows) and rows.count() > 0
+    assert list_names(spark, shared_folder(spark)) == before
+
+
 def test_a_fact_stored_by_day_is_read_only_for_the_reported_year(spark, miniature_dir, tmp_path):
     result = refresh(spark, RefreshConfig(miniature_dir, str(tmp_path), "parquet", partition_fact_by_day=True))
     assert result.report.collect() == BY_ADDRESS
