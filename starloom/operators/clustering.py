@@ -23,7 +23,8 @@ def cluster_of(
     if rows.isEmpty():
         return F.lit(0)
     points = rows.select(array_to_vector(F.array(*features)).alias("features"))
-    model = KMeans(k=k, seed=seed, tol=tolerance, maxIter=max_steps).fit(points)
+    # The block solver fails on fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, tol=tolerance, maxIter=max_steps, solver="row").fit(points)
     if model.summary.numIter == max_steps:
         log.warning("k-means had not settled after %d steps", max_steps)
     # The nearest centre c is the one with the greatest x . c - |c|^2 / 2.
