@@ -106,6 +106,10 @@ class RefreshConfig:
             values["quality"] = QualityConfig.from_mapping(settings["data_quality"])
         return cls(**values)
 
+    def fact_partitions(self) -> list[str]:
+        """The columns by which the stored fact is partitioned."""
+        return ["date_key"] if self.partition_fact_by_day else []
+
     def file_of(self, source: str) -> str:
         """The name under which a source is delivered."""
         usual = table_file(source) if self.source_format == "parquet" else f"{source}.csv"

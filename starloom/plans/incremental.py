@@ -26,7 +26,7 @@ from starloom.storage.workspace import work_scope, work_table
 
 Batches = Mapping[int, DataFrame]
 
-_NO_CHANGE = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "CAST(NULL AS BIGINT) AS change_id")
+NO_CHANGE = ("CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", "CAST(NULL AS BIGINT) AS change_id")
 
 
 def logged_batches(changes: DataFrame, root: str, by_year: bool = True) -> dict[int, DataFrame]:
@@ -54,7 +54,7 @@ def upsert_orders(orders: DataFrame, batches: Batches, root: str) -> DataFrame:
 
     ``merge_action`` says whether a row was ``kept`` from the export, ``updated``, or ``inserted`` since.
     """
-    exported = orders.selectExpr("*", "'kept' AS merge_action", *_NO_CHANGE)
+    exported = orders.selectExpr("*", "'kept' AS merge_action", *NO_CHANGE)
     table = KeyedTable(orders.sparkSession, root, exported.schema, ["order_id"], CHANGE_ORDER)
     table.load(exported)
     for number, changes in sorted(batches.items()):
@@ -70,7 +70,7 @@ def merge_accounts(customers: DataFrame, batches: Batches, root: str) -> DataFra
 
     A deleted account keeps a marked row, so that an older change that comes late can't revive it.
     """
-    exported = customers.selectExpr("*", "false AS is_deleted", *_NO_CHANGE)
+    exported = customers.selectExpr("*", "false AS is_deleted", *NO_CHANGE)
     table = KeyedTable(customers.sparkSession, root, exported.schema, ["customer_id"], CHANGE_ORDER)
     table.load(exported)
     for number, changes in sorted(batches.items()):
@@ -109,7 +109,7 @@ def load_monthly_sales(order_items: DataFrame, orders: DataFrame, batches: Batch
     spark = orders.sparkSession
     first = monthly_lines(order_items, orders)
     sales = PartitionedTable(spark, f"{root}/sales", first.schema, "month_start")
-    versions = AppendTable(spark, f"{root}/order_versions", orders.selectExpr("*", *_NO_CHANGE).schema)
+    versions = AppendTable(spark, f"{root}/order_versions", orders.selectExpr("*", *NO_CHANGE).schema)
     sales.replace([], first.hint("rebalance", "month_start"), 0)
     for number, changes in sorted(batches.items()):
         if not sales.has(number):

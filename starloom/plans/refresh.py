@@ -80,18 +80,12 @@ def refresh_from(sources: Tables, config: RefreshConfig, on_step: StepListener =
     rules = config.quality.all_rules() if config.quality else []
     check_settings(sources, rules, config.dimensions)
     guard_sources(sources, rules)
-    spark, run_id = session_of(sources), new_run_id()
-    releases = Releases(spark, config.output_path)
-    folder = releases.begin(run_id)
-    try:
-        with work_scope(spark):
-            built, dimension_rows = _store_model(sources, config, folder, on_step)
-            checks, profile, source_profile = _inspect(built, sources, config, run_id)
-    except Exception as error:
-        log.error("Refresh %s of %s failed: %s", run_id, config.output_path, error)
-        releases.fail(run_id, str(error))
-        raise
-    model = releases.release(run_id, built, dimension_rows=dimension_rows)
+    releases, run_id = Releases(session_of(sources), config.output_path), new_run_id()
+    with releases.building(run_id) as folder:
+        built, dimension_rows = _store_model(sources, config, folder, on_step)
+        checks, profile, source_profile = _inspect(built, sources, config, run_id)
+    settings = {"customer_match": config.customer_match, "fact_partitions": config.fact_partitions()}
+    model = releases.release(run_id, built, dimension_rows=dimension_rows, settings=settings)
     report = top_categories(model, config.year, config.top)
     drift = source_drift = None
     if config.profiling_path:
@@ -139,8 +133,7 @@ def _store_model(
 
     def store_fact() -> DataFrame:
         rows = fact_sales(sources, dimensions, config.customer_match, config.dimensions)
-        layout = ["date_key"] if config.partition_fact_by_day else []
-        return write_table(rows, f"{folder}/fact_sales", layout)
+        return write_table(rows, f"{folder}/fact_sales", config.fact_partitions())
 
     fact, dimension_rows = side_by_side(session_of(sources), store_fact, partial(_report_sizes, dimensions))
     on_step("fact")

@@ -55,6 +55,18 @@ def drift_since_last_run(profile: DataFrame, root: str, run_id: str) -> DataFram
     return compare_profiles(read_profile(profile.sparkSession, root, earlier[-1]), profile) if earlier else None
 
 
+def gap_drift_per_column(drift: DataFrame) -> DataFrame:
+    """A comparison of two gap profiles with one row per column, which has ``drifted`` by its missing share or mean."""
+    shown = {"rows": ("row_count", "bigint"), "missing": ("missing_count", "bigint"), "mean": ("mean_value", "double")}
+    values = (
+        F.expr(f"{kind}(max({side}_value) FILTER (WHERE metric = '{metric}')) AS {side}_{name}")
+        for name, (metric, kind) in shown.items()
+        for side in ("old", "new")
+    )
+    drifted = F.expr("bool_or(drifted AND metric IN ('missing_share', 'mean_value')) AS drifted")
+    return drift.groupBy(*PROFILE_KEY).agg(*values, drifted)
+
+
 def amount_drift(order_items: DataFrame, orders: DataFrame, old_year: int, new_year: int, root: str) -> DataFrame:
     """Profile two years' prices and freight, save both profiles under ``root`` and compare them."""
     years = orders_of_years(orders, old_year, new_year).selectExpr("order_id", "year(order_purchase_timestamp) AS year")

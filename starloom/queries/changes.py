@@ -6,11 +6,19 @@ that the log has gained since.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import history, incremental, order_history, sampling
+from starloom.config import RefreshConfig
+from starloom.operators.rows import Tables
+from starloom.plans import corrections, history, incremental, order_history, sampling, update
 from starloom.plans.dimensions import known_zips
+from starloom.plans.refresh import has_sales, refresh_from, store_dimensions
+from starloom.plans.reports import star_join
+from starloom.quality.drift import gap_drift_per_column
 from starloom.sources.parquet import read_sources, read_table
+from starloom.sources.schemas import CHANGE_LOGS, REEXPORTED
 from starloom.storage.workspace import work_folder
 
+_FACT_DIMENSIONS = ["dim_product", "dim_customer", "dim_seller", "dim_date"]
+
 
 def orders_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The stored orders after late and changed ones were merged in."""
@@ -48,6 +56,55 @@ def fact_incremental_load(spark: SparkSession, data_dir: str, root: str | None =
     return incremental.load_monthly_sales(**sources, batches=batches, root=root).read()
 
 
+def fact_order_line_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored sales fact after yearly batches of corrected, added and removed order lines."""
+    root = root or work_folder(spark, "corrected-sales")
+    batches = incremental.logged_batches(read_table(spark, data_dir, "order_item_changes"), root)
+    model = corrections.correct_lines(read_sources(spark, data_dir), batches, root, customer_match="person")
+    return star_join(model, _FACT_DIMENSIONS).select(
+        *("order_id", "order_item_id", "product_id", "category", "customer_unique_id", "seller_id"),
+        *("purchase_date", "price", "freight_value", "last_change_id"),
+    )
+
+
+def _logs(spark: SparkSession, data_dir: str) -> Tables:
+    return {source: read_table(spark, data_dir, log) for source, (log, _) in CHANGE_LOGS.items()}
+
+
+def _later_sources(spark: SparkSession, data_dir: str) -> Tables:
+    """The sources after their logs and the next export."""
+    exported_again = {name: read_table(spark, data_dir, f"next_{name}") for name in REEXPORTED}
+    return update.apply_logs(read_sources(spark, data_dir) | exported_again, _logs(spark, data_dir))
+
+
+def star_incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The sales of the stored model after the logs and the next export were carried into it."""
+    root = root or work_folder(spark, "model")
+    if not has_sales(spark, root):
+        refresh_from(read_sources(spark, data_dir), RefreshConfig(data_dir, root, "parquet", customer_match="person"))
+    model = update.update_model(_later_sources(spark, data_dir), _logs(spark, data_dir), root)
+    return star_join(model, _FACT_DIMENSIONS).select(
+        *("order_id", "product_id", "category", "customer_unique_id", "customer_city", "customer_state", "customer_zip"),
+        *("seller_id", "seller_city", "seller_state", "seller_zip", "purchase_date", "price", "freight_value"),
+    )
+
+
+def dimension_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The members that the logs and the next export add to or remove from the stored dimensions."""
+    root = root or work_folder(spark, "dimensions")
+    earlier = store_dimensions(read_sources(spark, data_dir), f"{root}/earlier")
+    return update.changed_members(earlier, store_dimensions(_later_sources(spark, data_dir), f"{root}/later"))
+
+
+def refresh_source_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh before and after the later changes, and flag the source columns whose gaps or mean moved."""
+    root = root or work_folder(spark, "model")
+    config = RefreshConfig(data_dir, root, "parquet", profiling_path=f"{root}/profiles")
+    refresh_from(read_sources(spark, data_dir), config)
+    drift = refresh_from(_later_sources(spark, data_dir), config).source_drift
+    return gap_drift_per_column(drift).withColumnRenamed("table_name", "source_name")
+
+
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's versions with their periods of validity."""
     return history.account_history(**read_sources(spark, data_dir, ["customers", "customer_changes"]))

@@ -1,5 +1,5 @@
 -- Fact rows before the customer member is chosen.
-SELECT i.order_id, i.price, i.freight_value, p.*, d.*, p AS product_member, s AS seller_member,
+SELECT i.order_id, i.order_item_id, i.price, i.freight_value, p.*, d.*, p AS product_member, s AS seller_member,
        s.seller_id, s.seller_city, s.seller_state, s.zip_prefix AS seller_zip,
        c.customer_unique_id, c.customer_city AS own_city, c.customer_state AS own_state, c.zip_prefix AS own_zip
 FROM shop_order_items i

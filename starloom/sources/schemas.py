@@ -51,10 +51,20 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+# Some sources are kept current by a log, named here with their key. Others come whole again, as next_<source>.
+CHANGE_LOGS = {
+    "customers": ("customer_changes", ["customer_id"]),
+    "orders": ("order_changes", ["order_id"]),
+    "order_items": ("order_item_changes", ["order_id", "order_item_id"]),
+}
+REEXPORTED = ("sellers", "products", "geolocation")
+
 TABLE_SCHEMAS = {
     **SOURCE_SCHEMAS,
     "order_changes": _change_log(SOURCE_SCHEMAS["orders"]),
     "customer_changes": _change_log(SOURCE_SCHEMAS["customers"], is_deleted=T.BooleanType()),
+    "order_item_changes": _change_log(SOURCE_SCHEMAS["order_items"], is_deleted=T.BooleanType()),
+    **{f"next_{name}": SOURCE_SCHEMAS[name] for name in REEXPORTED},
     "csv_files": _schema(file_name=_TEXT, source_name=_TEXT, csv_text=_TEXT),
     "archives": _schema(archive_name=_TEXT, zip_bytes=T.BinaryType()),
 }

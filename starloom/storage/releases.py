@@ -6,11 +6,18 @@ find a table in its build folder. The tables that were there move to ``<root>/_r
 back on; like unfinished builds, they are the owner's to expire.
 """
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.rows import Tables
 from starloom.storage.files import Journal, list_names, rename
 from starloom.storage.sinks import describe_tables, read_described
+from starloom.storage.workspace import work_scope
+
+log = logging.getLogger(__name__)
 
 
 class Releases:
@@ -29,14 +36,17 @@ class Releases:
         """The entry of the latest run that is ``complete``; empty while there is none."""
         return next((entry for entry in self._journal.latest_first() if entry["state"] == "complete"), {})
 
-    def begin(self, run_id: str) -> str:
-        """Record a run as ``running``, and return the folder in which it builds."""
+    @contextmanager
+    def building(self, run_id: str) -> Iterator[str]:
+        """The folder in which a run builds. The run is recorded as ``running``, and on an error as ``failed``."""
         self._journal.add({"run_id": run_id, "state": "running"})
-        return self._build_folder(run_id)
-
-    def fail(self, run_id: str, error: str) -> None:
-        """Record that a run ended without a release."""
-        self._journal.add({"run_id": run_id, "state": "failed", "error": error})
+        try:
+            with work_scope(self.spark):
+                yield self._build_folder(run_id)
+        except Exception as error:
+            log.error("Run %s of %s failed: %s", run_id, self.root, error)
+            self._journal.add({"run_id": run_id, "state": "failed", "error": str(error)})
+            raise
 
     def release(self, run_id: str, built: Tables, **details) -> dict[str, DataFrame]:
         """Make the tables that a run has built the current ones, and return scans of them."""

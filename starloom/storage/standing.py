@@ -1,4 +1,4 @@
-"""The tables that stand still while a stream is resolved against them."""
+"""The tables that stand still while batch after batch is resolved against them."""
 
 from collections.abc import Callable, Mapping
 from functools import partial

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import event_date, hours_between
 from starloom.operators.joins import flag_match, without_match
 from starloom.quality.rules import AcceptedValues, NotNull
+from starloom.storage.standing import narrowed, standing_tables
 from starloom.storage.tables import AppendTable, KeyedTable
 from starloom.streaming.runtime import StreamJob, batchwise_job
-from starloom.streaming.standing import narrowed, standing_tables
 
 
 def monitor_order_changes(

@@ -20,10 +20,10 @@ from starloom.plans.reports import best_categories_per_year, star_join
 from starloom.plans.weighted import member_weights, weighted_category_revenue
 from starloom.storage.lookups import BUCKET
 from starloom.storage.sinks import side_by_side
+from starloom.storage.standing import narrowed, standing_tables
 from starloom.storage.tables import AppendTable, KeyedTable
 from starloom.storage.workspace import work_folder
 from starloom.streaming.runtime import StreamJob, batchwise_job
-from starloom.streaming.standing import narrowed, standing_tables
 
 _FACT_SCHEMA = (
     "product_key bigint, customer_key bigint, seller_key bigint, date_key bigint,"

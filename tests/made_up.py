@@ -157,6 +157,11 @@ def awkward_shop(seed: int = 5) -> dict[str, list[tuple]]:
         (f"{file_name}.zip", zipped({f"x/{source}.csv": text, "x/": "", f"old_{source}.csv": text}))
         for file_name, source, text in shop["csv_files"]
     ] + [("cut.zip.tmp", zipped(csv_files_of(shop))[:200]), ("nothing.zip", zipped({}))]
+    line = ([f"o{n}" for n in range(25)], [1, 2, 4], ids("p", 32), ids("s", 9), amounts, amounts)
+    shop["order_item_changes"] = change_log(table(120, *line, [False] * 3 + [True]))
+    shop["next_sellers"] = shop["sellers"][2:] + table(2, ids("s", 9), zips, cities, states)
+    shop["next_products"] = shop["products"][3:] + table(4, ids("p", 32), categories, counts, counts, [None])
+    shop["next_geolocation"] = [row for row in shop["geolocation"] if row[0] != 3] + [(9, -10.0, -50.0, "new", "SP")]
     return shop
 
 

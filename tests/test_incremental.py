@@ -5,11 +5,15 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom.config import RefreshConfig
 from starloom.plans import incremental
 from starloom.plans.dimensions import dim_geolocation
 from starloom.plans.facts import build_model
+from starloom.plans.refresh import read_model, refresh_from
 from starloom.plans.sampling import write_sample
+from starloom.plans.update import apply_logs, update_model
 from starloom.queries import changes as loads
 from starloom.queries.changes import consistent_sample
 from starloom.queries.sql import statement
@@ -83,10 +87,35 @@ def test_monthly_load_resumes_between_its_two_tables(spark, awkward_dir, tmp_pat
     assert_matches_sql(sales.read(), statement("fact_incremental_load"), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["orders_upsert", "customers_merge", "dim_customer_incremental", "fact_incremental_load"])
+def test_a_stopped_update_leaves_the_model_and_a_repeated_one_changes_nothing(spark, miniature_dir, tmp_path):
+    sources, root = read_sources(spark, miniature_dir), str(tmp_path)
+    first = refresh_from(sources, RefreshConfig(miniature_dir, root)).model["fact_sales"].collect()
+    move = (1, "c1", "u1", 2002, "moved", "RJ", False, at("2018-02-01"), at("2018-02-01"))
+    logs = {"customers": spark.createDataFrame([move], TABLE_SCHEMAS["customer_changes"])}
+
+    def stop(step):
+        raise OSError(f"lost after {step}")
+
+    with pytest.raises(OSError):
+        update_model(apply_logs(sources, logs), logs, root, on_step=stop)
+    assert_rows(read_model(spark, root)["fact_sales"], first)
+    # No log names these lines, so only the order of the moved account may be derived from them.
+    dearer = apply_logs(sources, logs) | {"order_items": sources["order_items"].withColumn("price", F.lit(999.0))}
+    updated = update_model(dearer, logs, root)["fact_sales"].collect()
+    assert [row.order_id for row in updated if row not in first] == ["o1"] and len(updated) == len(first)
+    assert_rows(update_model(dearer, logs, root)["fact_sales"], updated)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("orders_upsert", "customers_merge", "dim_customer_incremental", "fact_incremental_load"),
+        *("fact_order_line_corrections", "star_incremental_refresh"),
+    ],
+)
 def test_half_a_log_and_then_all_of_it_equals_a_fresh_run(spark, awkward_dir, tmp_path, name):
     shop, root = awkward_shop(), str(tmp_path / "load")
-    halves = {log: shop[log][::2] for log in ("order_changes", "customer_changes")}
+    halves = {log: shop[log][::2] for log in ("order_changes", "customer_changes", "order_item_changes")}
     getattr(loads, name)(spark, write_exports(tmp_path, shop | halves), root)
     assert_matches_sql(getattr(loads, name)(spark, awkward_dir, root), statement(name), awkward_dir)
 
