@@ -82,7 +82,7 @@ def fit_compression_model(
 
 
 def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
-    """One row per row of ``documents`` (``doc_id``, ``text``): ``doc_id`` and the probability ``score`` that it is good.
+    """One row per row of ``documents`` (``doc_id``, ``text``): ``doc_id`` and its chance of being good, ``score``.
 
     Only the text counts, all of it, so equal texts tie. A null text scores as an empty one, whose size
     difference is 0. Repeated rows and null ids stay, further columns are ignored, and no rows give no rows.

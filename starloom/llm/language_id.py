@@ -6,7 +6,7 @@ saw. Prediction is a single pass over the texts, without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -95,10 +95,11 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
         spared[np.flatnonzero(labels == language)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
     dense = _follow_the_leader(_tf_idf(counts, idf), labels, np.flatnonzero(~spared), len(languages), training)
     used = dense.any(axis=1)
-    parts = (languages.tolist(), idf, np.cumsum(used, dtype=np.int32) * used, np.pad(dense[used], ((1, 0), (0, 0))).T.copy())
+    weights = np.pad(dense[used], ((1, 0), (0, 0))).T.copy()
+    model = LanguageModel(languages.tolist(), idf, np.cumsum(used, dtype=np.int32) * used, weights)
     if not spared.any():
-        return LanguageModel(*parts)
-    return LanguageModel(*parts, _best_temperature(LanguageModel(*parts).logits(counts)[spared], labels[spared]))
+        return model
+    return replace(model, temperature=_best_temperature(model.logits(counts)[spared], labels[spared]))
 
 
 def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -131,7 +132,7 @@ def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _count_grams(texts: pa.Array) -> tuple[_Sparse, np.ndarray]:
-    """The counts of each text's hashed n-grams, in lower case with all but letters blank, and whether it has a letter."""
+    """Each text's counts of hashed n-grams, in lower case with all but letters blank, and whether it has a letter."""
     lowered = pc.utf8_lower(texts.fill_null("")).to_pylist()
     # The blanks before each text keep the last n-grams of the text before from reaching into it.
     gap = " " * (_LONGEST_GRAM - 1)

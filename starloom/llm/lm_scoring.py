@@ -158,7 +158,9 @@ def _train(model: AttentionModel, rate: float, seed: int, batches: Iterable[pa.R
     return np.append(network.weights, 1.0) * seen
 
 
-def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def _sum_over_tasks(
+    rows: DataFrame, vector_of: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
     """The sum of one vector per task. Spark adds them entry by entry, and only the ``size`` sums are collected."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

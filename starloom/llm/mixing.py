@@ -202,22 +202,24 @@ def _counts_per_shard(sources: DataFrame, recipe: Recipe) -> DataFrame:
     and a permutation of all tickets deals them to the shards.
     """
     block, shard = recipe.block_words, recipe.shard_blocks
+    quota = f"owed DIV source_size * blocks + (owed % source_size + {block - 1}) DIV {block}"
     owing = (
         sources.selectExpr("source", "source_size", "CAST(round(target) AS BIGINT) AS owed")
         .where("owed > 0")
         .withColumn("blocks", F.expr(f"(source_size + {block - 1}) DIV {block}"))
-        .withColumn("tickets", F.expr(f"owed DIV source_size * blocks + (owed % source_size + {block - 1}) DIV {block}"))
+        .withColumn("tickets", F.expr(quota))
     )
     numbered = sliced_window(owing, [], ["source"], first=sum_before("tickets"), all_tickets=group_sum("tickets"))
     # Tickets are made bundle by bundle, so that a large source is spread over all tasks.
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tickets = (
-        numbered.withColumn("bundle", F.expr(f"explode(sequence(0L, tickets - 1, {shard}))"))
-        .repartition(tasks, "source", "bundle")
-        .withColumn("ticket", F.expr(f"explode(sequence(first + bundle, first + least(bundle + {shard}, tickets) - 1))"))
+    return (
+        numbered.withColumn("bundle", F.expr(f"explode(sequence(first, first + tickets - 1, {shard}))"))
+        .repartition(tasks, "bundle")
+        .withColumn("ticket", F.expr(f"explode(sequence(bundle, least(bundle + {shard}, first + tickets) - 1))"))
         .withColumn("drawn", permuted(F.col("ticket"), F.col("all_tickets"), F.lit(recipe.seed)))
+        .groupBy("source", "source_size", "owed", "blocks", F.expr(f"drawn DIV {shard}").alias("shard"))
+        .count()
     )
-    return tickets.groupBy("source", "source_size", "owed", "blocks", F.expr(f"drawn DIV {shard}").alias("shard")).count()
 
 
 def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
@@ -232,6 +234,6 @@ def _slots(counts: DataFrame, recipe: Recipe) -> DataFrame:
     block = F.when(turn < full_blocks, permuted(turn, full_blocks, F.xxhash64("source", "epoch", F.lit(recipe.seed))))
     before = F.col("epoch") * F.col("source_size") + turn * recipe.block_words
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64("source", "draw"), "source", "draw")
-    return draws.withColumn("slot", F.row_number().over(interleaved) - 1).select(
-        "shard", "slot", "source", "epoch", block.otherwise(turn).alias("block"), (F.col("owed") - before).alias("wanted")
-    )
+    slots = draws.withColumn("slot", F.row_number().over(interleaved) - 1)
+    drawn = {"block": block.otherwise(turn), "wanted": F.col("owed") - before}
+    return slots.withColumns(drawn).select("shard", "slot", "source", "epoch", *drawn)

@@ -60,8 +60,9 @@ def cut_pieces(
             counts = -(-sizes // capacity)
             rows, pieces = np.repeat(np.arange(len(chunk)), counts), positions_within(counts)
             lengths = np.minimum(sizes[rows] - pieces * capacity, capacity)
-            columns = {"doc_id": chunk["doc_id"].take(rows), "piece": pieces.astype(np.int32), "start": pieces * capacity}
-            yield pa.record_batch({**columns, "length": lengths, "ids": as_binary(ids, offsets_of(lengths))})
+            key = {"doc_id": chunk["doc_id"].take(rows), "piece": pieces.astype(np.int32)}
+            packed = as_binary(ids, offsets_of(lengths))
+            yield pa.record_batch({**key, "start": pieces * capacity, "length": lengths, "ids": packed})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
@@ -96,7 +97,8 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def pack_documents(documents: DataFrame, capacity: int = 2048, tokenizer_path: str | None = None) -> DataFrame:
     """The placed pieces of ``documents`` with their ``ids``, and the CRC-32 of those as ``ids_crc32``."""
-    return place_pieces(cut_pieces(documents, capacity, tokenizer_path).withColumn("ids_crc32", F.crc32("ids")), capacity)
+    pieces = cut_pieces(documents, capacity, tokenizer_path)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), capacity)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _FIRST_BAND = 8
 
 
 def shingle_sets(texts: pa.ChunkedArray, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingle hashes, ascending. Fewer words than ``size`` make one shingle, and none make none."""
+    """Each text's distinct shingle hashes, ascending. Fewer words than ``size``, if any, make one shingle."""
     words = split_words(texts, lower=True)
     widths = np.minimum(words.counts, size)
     counts = np.where(widths > 0, words.counts - widths + 1, 0)

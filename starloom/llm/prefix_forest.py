@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starloom.llm.words import positions_within
 
@@ -36,7 +37,7 @@ class ForestSettings:
     trees: int = 128
     effort: float = 3.5
     shard_rows: int = 16_384
-    block_queries: int = 1024
+    block_queries: int = 8192
     seed: int = 0
 
 
@@ -63,7 +64,7 @@ def nearest_neighbours(
     found = (
         indexed.groupBy(*cell)
         .cogroup(sent.groupBy(*cell))
-        .applyInArrow(lambda shard, block: _search(shard, block, k, settings), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(_FOUND))
     )
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     merged = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -13,8 +13,9 @@ def _windows(text: str, size: int) -> str:
 sizes AS (SELECT doc_id, len({_words(text)}) AS n_words FROM documents),
 windows AS (
     SELECT *, place + {size - 1} <= count(*) OVER (PARTITION BY doc_id) AS is_whole,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING)
-               AS passage
+           string_agg(word, ' ') OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+           ) AS passage
     FROM (
         SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
         FROM (SELECT doc_id, {_words(text)} AS words FROM documents)

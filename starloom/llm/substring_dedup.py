@@ -148,5 +148,5 @@ def _merged_spans(starts: np.ndarray, window: int, text_bounds: np.ndarray) -> t
 
 def _text_of(words: Words, starts: list[int], stops: list[int]) -> bytes:
     """Some stretches of words, each with the white space character that followed it."""
-    kept = (words.data[words.starts[start] : words.ends[stop - 1] + 1] for start, stop in zip(starts, stops) if start < stop)
-    return b"".join(kept)[:-1]
+    filled = ((start, stop) for start, stop in zip(starts, stops) if start < stop)
+    return b"".join(words.data[words.starts[start] : words.ends[stop - 1] + 1] for start, stop in filled)[:-1]

@@ -58,7 +58,8 @@ def test_a_mix_meets_its_targets_in_blocks_of_real_words(spark, many_tasks):
     blocks = block_texts(documents, mix).collect()
     used = Counter(word for block in blocks for word in words(block.text))
     assert max(used.values()) == 2
-    assert Counter(int(word.split(".")[0]) for word in used.elements()) == Counter({row[0]: row.taken for row in counted})
+    per_document = Counter(int(word.split(".")[0]) for word in used.elements())
+    assert per_document == Counter({row.doc_id: row.taken for row in counted})
     assert sorted(block.shard * 40 + block.slot for block in blocks) == list(range(len(blocks)))
     assert max(Counter(block.source for block in blocks if len(words(block.text)) != 16).values()) <= 2
     assert all(len({block.source for block in blocks if block.shard == shard}) > 2 for shard in range(5))
