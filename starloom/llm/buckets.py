@@ -1,13 +1,14 @@
 """Corpus-wide lookups for every word or window of a text, without a Spark row for each and without a broadcast.
 
-Documents are grouped into buckets of a few megabytes, and keys into as many shards. A bucket sends each
+Documents are grouped into buckets of some megabytes, and keys into as many shards. A bucket sends each
 shard its distinct keys as one row of packed arrays, a *parcel*; the shard answers in kind; and the answers
-are cogrouped with the bucket's documents. Both numbers grow with the corpus, so groups keep their size.
+are cogrouped with the bucket's documents. Both numbers grow with the corpus, so every group stays bounded.
 A key reaches its shard once per bucket however frequent it is, and copies of a text spread by their ids.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from starloom.llm.words import as_binary, from_binary, run_starts
 
-BUCKET_BYTES = 4 << 20
+_SMALLEST_BUCKET, _LARGEST_BUCKET = 4 << 20, 64 << 20
+# The text whose keys one parcel should carry, to outweigh the cost of its row.
+_PARCEL_TEXT_BYTES = 400
 # What a row costs besides its text, so that a bucket of empty texts is bounded too.
 _ROW_BYTES = 100
 
@@ -41,9 +44,14 @@ class Buckets:
         return paired.applyInArrow(lambda key, rows, mail: function(key[0].as_py(), rows, mail), schema)
 
 
-def in_buckets(documents: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> Buckets:
-    """Deal rows with ``doc_id`` and ``text`` to buckets by a hash of both, at least one bucket per core."""
+def in_buckets(documents: DataFrame, bucket_bytes: int | None = None) -> Buckets:
+    """Deal rows with ``doc_id`` and ``text`` to buckets by a hash of both, at least one bucket per core.
+
+    Parcels number up to the square of the buckets. So by default a bucket grows with the square root of
+    the corpus, from 4 MB to at most 64 MB. A Python worker needs about twenty times that.
+    """
     size = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
+    bucket_bytes = bucket_bytes or min(max(isqrt(size * _PARCEL_TEXT_BYTES), _SMALLEST_BUCKET), _LARGEST_BUCKET)
     count = max(size // bucket_bytes + 1, documents.sparkSession.sparkContext.defaultParallelism)
     bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
     return Buckets(documents.withColumn("bucket", bucket), count)

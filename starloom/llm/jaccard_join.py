@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import parity
-from starloom.llm.buckets import BUCKET_BYTES, in_buckets
+from starloom.llm.buckets import in_buckets
 from starloom.llm.corpus import stored_step
 from starloom.llm.count_min import estimated_counts, repeated_keys
 from starloom.llm.words import mix, offsets_of
@@ -40,7 +40,7 @@ def similarity_components(
     documents: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
-    bucket_bytes: int = BUCKET_BYTES,
+    bucket_bytes: int | None = None,
     tile_shingles: int = 500_000,
 ) -> DataFrame:
     """One row per row of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -82,7 +82,7 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     return single.select("row.*")
 
 
-def _keyed_sets(documents: DataFrame, threshold: Fraction, shingle_words: int, bucket_bytes: int) -> DataFrame:
+def _keyed_sets(documents: DataFrame, threshold: Fraction, shingle_words: int, bucket_bytes: int | None) -> DataFrame:
     """Every row's set size. Rows that may have a partner also have a digest, join keys and the set itself."""
     buckets = in_buckets(documents.select(F.col("doc_id").cast("long"), "text"), bucket_bytes)
     shards = buckets.count

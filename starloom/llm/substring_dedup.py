@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.functions.text import quoted
-from starloom.llm.buckets import BUCKET_BYTES, Parcels, in_buckets, per_shard, shard_of
+from starloom.llm.buckets import Parcels, in_buckets, per_shard, shard_of
 from starloom.llm.corpus import stored_step
 from starloom.llm.count_min import estimated_counts, repeated_keys
 from starloom.llm.words import Words, positions_within, span_hashes, split_words, sums_between, word_hashes
@@ -32,7 +32,7 @@ _CLAIMS = Parcels(keys=np.uint64, checks=np.uint32, firsts=np.int64, shared=np.b
 _VERDICTS = Parcels(keys=np.uint64, checks=np.uint32, firsts=np.int64)
 
 
-def remove_repeated_passages(documents: DataFrame, window: int = 50, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, window: int = 50, bucket_bytes: int | None = None) -> DataFrame:
     """``documents`` without the words under any ``window`` words that a document with a smaller ``doc_id`` has.
 
     Words are compared unchanged, and windows are judged on the input. Every row is returned, with the

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.buckets import BUCKET_BYTES, Parcels, in_buckets, per_shard, shard_of
+from starloom.llm.buckets import Parcels, in_buckets, per_shard, shard_of
 from starloom.llm.corpus import stored_step
 from starloom.llm.words import split_words, sums_between, word_hashes
 
@@ -25,7 +25,7 @@ _COUNTS = Parcels(words=np.uint64, counts=np.uint32)
 _TOTALS = Parcels(words=np.uint64, totals=np.int64, credited=np.bool_)
 
 
-def unigram_scores(documents: DataFrame, learn_from: Column, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def unigram_scores(documents: DataFrame, learn_from: Column, bucket_bytes: int | None = None) -> DataFrame:
     """Score all rows of ``documents`` (``doc_id``, ``text``) by the counts in those where ``learn_from`` is true.
 
     A text's tokens are its words, with A-Z in lower case and compared by 64-bit hashes, and then an end.
