@@ -70,7 +70,8 @@ def _companion_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
     ranked = sliced_window(companions, ["anchor"], ["descending", "product_id"], place=sum_before(F.lit(1)))
     tiers = F.explode(F.sequence(F.lit(1), _tier(F.col("depth") - 1)))
     wanted = skew_join(owned.withColumnRenamed("product_id", "anchor"), depths, "customer_unique_id")
-    return skew_join(wanted.withColumn("tier", tiers), ranked.withColumn("tier", _tier(F.col("place"))), ["anchor", "tier"])
+    tiered = ranked.withColumn("tier", _tier(F.col("place")))
+    return skew_join(wanted.withColumn("tier", tiers), tiered, ["anchor", "tier"])
 
 
 def _best_seller_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner"
     """
     crowded = right.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > rows_per_salt))
     salts = work_table(crowded.select(key, F.ceil(F.col("count") / rows_per_salt).alias("_salts")), "crowded-keys")
+    if salts.isEmpty():
+        return skew_join(left, right, key, how)
     count = F.coalesce("_salts", F.lit(1))
-    dealt = lookup(right, salts, key, ["_salts"]).withColumn("_salt", F.pmod(F.hash(*map(quoted, right.columns)), count))
+    own_salt = F.pmod(F.hash(*map(quoted, right.columns)), count)
+    dealt = lookup(right, salts, key, ["_salts"]).withColumn("_salt", own_salt)
     repeated = lookup(left, salts, key, ["_salts"]).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
     joined = skew_join(repeated, dealt.drop("_salts").withColumn("_matched", F.lit(True)), [key, "_salt"], how)
     # A salt may have got no row, but a crowded key has matches in the others.

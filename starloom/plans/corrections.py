@@ -24,7 +24,7 @@ _LINE = CHANGE_LOGS["order_items"][1]
 _LOOKUPS = {"order_keys": "order_id", "dim_product": "product_id", "dim_seller": "seller_id"}
 
 
-def correct_lines(sources: Tables, batches: Batches, root: str, customer_match: str = "address") -> dict[str, DataFrame]:
+def correct_lines(sources: Tables, batches: Batches, root: str, customer_match: str = "address") -> Tables:
     """Store the model at the first run, apply the batches of line changes that it lacks, and read it back.
 
     The fact also has each row's ``order_item_id`` and ``last_change_id``, which is null for an unchanged line.

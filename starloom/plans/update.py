@@ -33,7 +33,12 @@ _MEMBERS = {
         "state": "customer_state",
         "zip_prefix": "zip_prefix",
     },
-    "dim_seller": {"business_id": "seller_id", "city": "seller_city", "state": "seller_state", "zip_prefix": "zip_prefix"},
+    "dim_seller": {
+        "business_id": "seller_id",
+        "city": "seller_city",
+        "state": "seller_state",
+        "zip_prefix": "zip_prefix",
+    },
     "dim_product": {"business_id": "product_id", "category": "category"},
     "dim_geolocation": {"zip_prefix": "zip_prefix"},
     "dim_date": {"purchase_date": "purchase_date"},

@@ -187,10 +187,11 @@ def gap_profile(tables: Tables) -> DataFrame:
             count(*) AS row_count, {missing} AS missing_count, ({missing}) / greatest(count(*), 1) AS missing_share,
             {f"avg({value})" if _is_number(field) else "double(NULL)"} AS mean_value)"""
 
-    return union_all(
-        _named(rows.selectExpr(f"posexplode(array({', '.join(map(describe, rows.schema))})) AS (place, found)"), {name: rows})
-        for name, rows in tables.items()
-    ).select(*PROFILE_KEY, "found.*")
+    def per_place(rows: DataFrame) -> DataFrame:
+        described = ", ".join(map(describe, rows.schema))
+        return rows.selectExpr(f"posexplode(array({described})) AS (place, found)").select("place", "found.*")
+
+    return union_all(_named(per_place(rows), {name: rows}) for name, rows in tables.items())
 
 
 def _finite_sql(name: str) -> str:
@@ -209,10 +210,11 @@ def _summary(field: T.StructField, is_measure: bool) -> Column:
     parts = ["count(*) AS rows", f"count({name}) AS filled"]
     if is_measure:
         value = _finite_sql(name)
+        spread = f"zeroifnull(avg({value})) AS mean, zeroifnull(var_pop({value})) AS var"
         parts += [
             f"min({value}) AS least",
             f"max({value}) AS greatest",
-            f"struct(count({value}) AS n, zeroifnull(avg({value})) AS mean, zeroifnull(var_pop({value})) AS var) AS moments",
+            f"struct(count({value}) AS n, {spread}) AS moments",
             f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE}) AS quantiles",
         ]
     elif not _is_number(field):

@@ -40,6 +40,7 @@ def match_order_lines(order_items: DataFrame, orders: DataFrame, root: str) -> S
             all_orders = work_table(seen_orders.matching(new_lines), "earlier-orders").union(new_orders)
             completed = fan_out_join(seen_lines.matching(new_orders), new_orders, "order_id")
             pairs.append(fan_out_join(new_lines, all_orders, "order_id").union(completed), batch)
-        side_by_side(spark, partial(seen_lines.append, new_lines, batch), partial(seen_orders.append, new_orders, batch))
+        appends = partial(seen_lines.append, new_lines, batch), partial(seen_orders.append, new_orders, batch)
+        side_by_side(spark, *appends)
 
     return batchwise_job(both.where("order_id IS NOT NULL"), root, store, pairs.read)

@@ -130,7 +130,8 @@ def test_a_hot_order_is_matched_in_several_tasks(spark, tmp_path, configure):
 
 
 def test_one_order_is_fetched_from_twenty_batches_without_reading_them(spark, root, configure):
-    batches = [spark.range(n * 10_000, (n + 1) * 10_000, 1, 1).selectExpr("id", "id % 50_000 AS order_id") for n in range(20)]
+    ranges = (spark.range(start, start + 10_000, 1, 1) for start in range(0, 200_000, 10_000))
+    batches = [ids.withColumn("order_id", F.col("id") % 50_000) for ids in ranges]
     arrivals = LookupTable(spark, str(root), batches[0].schema, "order_id")
     for number, rows in enumerate(batches):
         arrivals.append(rows, number)
