@@ -69,7 +69,7 @@ def orphan_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
         F.struct(
             F.lit(rule.table).alias("table_name"),
             F.lit(",".join(rule.columns)).alias("column_name"),
-            F.concat_ws("|", *keys.parts[: len(rule.columns)]).alias("missing_value"),
+            keys.shown(rule).alias("missing_value"),
             keys.failed_rows(rule).alias("row_count"),
         )
         for rule in links
@@ -142,7 +142,7 @@ def _flag_failing_keys(rows: DataFrame, keys: KeyCounts, flags: Mapping[str, Key
     judged = keys.counts.select(*keys.parts, *verdicts)
     failing = work_table(judged.where(" OR ".join(flags)), "failing-keys")
     for flag, rule in flags.items():
-        keyed = rows.selectExpr("*", *keys.spelled(rule.columns))
+        keyed = rows.selectExpr("*", *keys.spelled(rule.listed_in(), rule.columns))
         marks = failing.where(flag).select(*keys.parts, flag)
         rows = skew_join(keyed, marks, keys.parts, "left", nulls_match=True).drop(*keys.parts)
     return rows

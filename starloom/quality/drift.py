@@ -12,8 +12,8 @@ from starloom.operators.distributions import ks_distance
 from starloom.operators.joins import skew_join
 from starloom.plans.lines import orders_of_years, with_category, with_order
 from starloom.quality.profile_store import read_profile, save_profile, saved_runs
-from starloom.quality.profiles import PROFILE_KEY, numeric_profile
-from starloom.storage.workspace import checkpointed, work_table
+from starloom.quality.profiles import PROFILE_KEY, numeric_profile_of_parts
+from starloom.storage.workspace import checkpointed
 
 _AMOUNTS = ("price", "freight_value")
 
@@ -70,9 +70,9 @@ def gap_drift_per_column(drift: DataFrame) -> DataFrame:
 def amount_drift(order_items: DataFrame, orders: DataFrame, old_year: int, new_year: int, root: str) -> DataFrame:
     """Profile two years' prices and freight, save both profiles under ``root`` and compare them."""
     years = orders_of_years(orders, old_year, new_year).selectExpr("order_id", "year(order_purchase_timestamp) AS year")
-    lines = work_table(skew_join(order_items, years.distinct(), "order_id").select("year", *_AMOUNTS), "amounts")
-    periods = {str(year): lines.where(F.col("year") == year).select(*_AMOUNTS) for year in (old_year, new_year)}
-    profiles = checkpointed(numeric_profile(periods))
+    lines = skew_join(order_items, years.distinct(), "order_id").select("year", *_AMOUNTS)
+    periods = [str(old_year), str(new_year)]
+    profiles = checkpointed(numeric_profile_of_parts(lines, "year", periods))
     metrics = [
         "row_count",
         "try_divide(null_count + non_finite_count, row_count) AS missing_share",

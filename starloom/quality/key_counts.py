@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from starloom.functions.keys import any_null
 from starloom.functions.text import quoted
@@ -25,7 +26,10 @@ from starloom.quality.rules import Key, KeyRule
 
 
 class KeyCounts:
-    """The table ``counts``, which holds each key as text in the columns ``parts``, and expressions over it."""
+    """The table ``counts``, which holds each key in the columns ``parts``, and expressions over it.
+
+    A key that is one whole number on all sides of its domain stays a number. Any other is held as text.
+    """
 
     def __init__(self, tables: Tables, rules: Sequence[KeyRule]):
         if not rules:
@@ -35,15 +39,27 @@ class KeyCounts:
             sides = self._domains.setdefault(rule.listed_in(), [rule.listed_in()])
             if rule.key() not in sides:
                 sides.append(rule.key())
-        self.parts = [f"_part_{place}" for place in range(max(len(rule.columns) for rule in rules))]
+        self.parts = [f"_part_{place}" for place in range(max(len(rule.columns) for rule in rules))] + ["_number"]
+        self._numbered = {
+            parent for parent, sides in self._domains.items() if all(_is_whole_number(tables, side) for side in sides)
+        }
         most_sides = max(map(len, self._domains.values()))
         per_side = (F.expr(f"count_if(side = {side}) AS rows_{side}") for side in range(most_sides))
         self.counts = self._mentions(tables).groupBy("domain", *self.parts).agg(*per_side)
 
-    def spelled(self, columns: Sequence[str]) -> list[str]:
-        """SQL for the ``parts`` of a key; a key of fewer columns is padded with empty text."""
-        texts = [f"string({quoted(name)})" for name in columns] + ["''"] * len(self.parts)
-        return [f"{text} AS {part}" for text, part in zip(texts, self.parts)]
+    def spelled(self, parent: Key, columns: Sequence[str]) -> list[str]:
+        """SQL for the ``parts`` of a key in the domain of ``parent``. Those that it doesn't need are constants."""
+        if parent in self._numbered:
+            texts, number = [], f"bigint({quoted(columns[0])})"
+        else:
+            texts, number = [f"string({quoted(name)})" for name in columns], "0L"
+        padding = ["''"] * (len(self.parts) - len(texts) - 1)
+        return [f"{value} AS {part}" for value, part in zip([*texts, *padding, number], self.parts)]
+
+    def shown(self, rule: KeyRule) -> Column:
+        """A key of the rule as one text."""
+        parts = ["_number"] if rule.listed_in() in self._numbered else self.parts[: len(rule.columns)]
+        return F.concat_ws("|", *parts)
 
     def listings(self) -> Column:
         """The rows of the parent that have the key."""
@@ -62,7 +78,13 @@ class KeyCounts:
     def _mentions(self, tables: Tables) -> DataFrame:
         """A row per key that a row holds, from one scan of each table."""
         held = defaultdict(list)
-        for domain, sides in enumerate(self._domains.values()):
+        for domain, (parent, sides) in enumerate(self._domains.items()):
             for side, (table, columns) in enumerate(sides):
-                held[table].append(f"struct({domain} AS domain, {side} AS side, {', '.join(self.spelled(columns))})")
+                parts = ", ".join(self.spelled(parent, columns))
+                held[table].append(f"struct({domain} AS domain, {side} AS side, {parts})")
         return union_all(tables[table].selectExpr(f"inline(array({', '.join(keys)}))") for table, keys in held.items())
+
+
+def _is_whole_number(tables: Tables, key: Key) -> bool:
+    fields = tables[key.table].select(*map(quoted, key.columns)).schema
+    return len(fields) == 1 and isinstance(fields[0].dataType, IntegralType)

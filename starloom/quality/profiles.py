@@ -57,6 +57,10 @@ def _value_counts(tables: Tables) -> DataFrame:
         each = (_cell(place, field) for place, field in enumerate(rows.schema, places))
         cells.append(rows.selectExpr(f"inline(array({', '.join(each)}))", "1 AS weight"))
         places += len(rows.columns)
+    return _counted(cells, places)
+
+
+def _counted(cells: Sequence[DataFrame], places: int) -> DataFrame:
     blanks = cells[0].sparkSession.range(0, places, 1, 1).selectExpr("int(id)", "string(NULL)", "double(NULL)", "0")
     return union_all(cells).union(blanks).groupBy("place", "text", "number").agg(F.sum("weight").alias("weight"))
 
@@ -93,9 +97,9 @@ def _distinct_count() -> Column:
     return F.expr("count_if(text IS NOT NULL OR number IS NOT NULL) AS distinct_count")
 
 
-def _describe_numbers(numbers: Tables, *statistics: Column) -> DataFrame:
+def _describe_numbers(counts: DataFrame, numbers: Tables, *statistics: Column) -> DataFrame:
     """Per column its counts, the ``statistics``, and the range, mean and spread of its finite values."""
-    ranked = rank_values(_value_counts(numbers).withColumn("value", finite("number")), ["place"])
+    ranked = rank_values(counts.withColumn("value", finite("number")), ["place"])
     return _named(ranked.groupBy("place").agg(*_counts(), *statistics, *_range_and_mean(), *_spread()), numbers)
 
 
@@ -109,7 +113,7 @@ def exact_profile(tables: Tables) -> DataFrame:
     """The basic profile with the spread of numbers, and the range of other columns as text."""
     parts = [no_rows(session_of(tables), PROFILE_SCHEMA)]
     if numbers := _columns_where(tables, _is_number):
-        parts.append(_describe_numbers(numbers, _distinct_count()))
+        parts.append(_describe_numbers(_value_counts(numbers), numbers, _distinct_count()))
     if others := _columns_where(tables, lambda field: not _is_number(field)):
         text_range = F.min("text").alias("min_text"), F.max("text").alias("max_text")
         summary = _value_counts(others).groupBy("place").agg(*_counts(), _distinct_count(), *text_range)
@@ -119,11 +123,24 @@ def exact_profile(tables: Tables) -> DataFrame:
 
 def numeric_profile(tables: Tables) -> DataFrame:
     """Exact statistics of the numeric columns. NaN and infinities are counted and then left out."""
-    return _describe_numbers(
-        _columns_where(tables, _is_number),
-        _rows_where("number IS NOT NULL AND value IS NULL").alias("non_finite_count"),
-        F.count("value").alias("distinct_count"),
-    )
+    numbers = _columns_where(tables, _is_number)
+    return _describe_finite(_value_counts(numbers), numbers)
+
+
+def numeric_profile_of_parts(rows: DataFrame, by: str, parts: Sequence[str]) -> DataFrame:
+    """The numeric profile of each of some ``parts`` of a table, named by their text in column ``by``, in one pass."""
+    fields = [field for field in rows.schema if _is_number(field) and field.name != by]
+    part = F.array_position(F.lit(list(parts)), F.col(by).cast("string")).cast("int") - 1
+    each = ", ".join(_cell(place, field) for place, field in enumerate(fields))
+    cells = rows.select(part.alias("part"), F.expr(f"inline(array({each}))")).where("part >= 0")
+    placed = cells.selectExpr(f"part * {len(fields)} + place AS place", "text", "number", "1 AS weight")
+    numbers = dict.fromkeys(parts, rows.select(*(quoted(field.name) for field in fields)))
+    return _describe_finite(_counted([placed], len(parts) * len(fields)), numbers)
+
+
+def _describe_finite(counts: DataFrame, numbers: Tables) -> DataFrame:
+    non_finite = _rows_where("number IS NOT NULL AND value IS NULL").alias("non_finite_count")
+    return _describe_numbers(counts, numbers, non_finite, F.count("value").alias("distinct_count"))
 
 
 def text_profile(tables: Tables) -> DataFrame:
