@@ -9,7 +9,7 @@ from starloom.sources.csv import bind_records, block_records, declared_columns,
 from starloom.sources.deliveries import declared_files
 from starloom.sources.schemas import Schemas
 from starloom.storage.sinks import write_table, write_tables
-from starloom.storage.workspace import work_folder
+from starloom.storage.workspace import work_folder, work_scope
 
 QUARANTINE = "quarantine"
 
@@ -62,10 +62,12 @@ def load_with_quarantine(files: DataFrame, schemas: Schemas, root: str) -> dict[
         "if(reason IS NULL, struct(places, fields), NULL) AS sound",
         "if(reason IS NULL, NULL, struct(file_name, line_no, reason, column_name, line AS raw_line)) AS faulty",
     )
-    staged = write_table(checked, work_folder(files.sparkSession, "checked-records"), ["destination"], rebalance=False)
+    with work_scope(files.sparkSession):
+        folder = work_folder(files.sparkSession, "checked-records")
+        staged = write_table(checked, folder, ["destination"], rebalance=False)
 
-    def bound_for(destination: str, part: str) -> DataFrame:
-        return staged.where(F.col("destination") == destination).select(f"{part}.*")
+        def bound_for(destination: str, part: str) -> DataFrame:
+            return staged.where(F.col("destination") == destination).select(f"{part}.*")
 
-    tables = {name: bind_records(bound_for(name, "sound"), schema) for name, schema in schemas.items()}
-    return write_tables({**tables, QUARANTINE: bound_for(QUARANTINE, "faulty")}, root)
+        tables = {name: bind_records(bound_for(name, "sound"), schema) for name, schema in schemas.items()}
+        return write_tables({**tables, QUARANTINE: bound_for(QUARANTINE, "faulty")}, root)

@@ -157,14 +157,14 @@ def test_staging_follows_the_delivery_and_unpacks_each_archive_once(spark, tmp_p
 
 
 def test_ordinary_times_survive_the_native_reader_while_deliveries_stay_strict(spark, tmp_path):
-    times = ["2018-11-04 00:05:07", "2018-11-04T00:05:07.250", "2018-11-04T00:05:07.250000Z", "2018-11-04", "2018-02-30"]
-    (tmp_path / "a.csv").write_text("\n".join(["time", *times, "04/11/2018 00:05", "30/02/2018 00:05"]))
+    times = ["2018-11-04 00:05:07", "2018-11-04T00:05:07.250", "2018-11-04T00:05:07.250000Z", "2018-11-04"]
+    (tmp_path / "a.csv").write_text("\n".join(["time", *times, "2018-02-30", "04/11/2018 00:05", "30/02/2018 00:05"]))
     schema = StructType.fromDDL("time timestamp_ntz")
 
     def found(rows):
         return [row.time for row in rows.dropna().collect()]
 
-    assert found(read_csv(spark, str(tmp_path), schema)) == [at(time.rstrip("Z")) for time in times[:4]]
+    assert found(read_csv(spark, str(tmp_path), schema)) == [at(time.rstrip("Z")) for time in times]
     assert found(read_csv(spark, str(tmp_path), schema, time_format="dd/MM/yyyy HH:mm")) == [at("2018-11-04 00:05")]
     assert set(found(read_in_blocks(spark, tmp_path, schema, "name"))) == {at(times[0]), at(times[3])}
 

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.storage.sinks import write_table
+from starloom.storage.files import list_names
+from starloom.storage.sinks import side_by_side, write_table
 from starloom.storage.tables import AppendTable, KeyedTable, PartitionedTable
-from starloom.storage.workspace import checkpointed, shared_folder, work_folder, work_table
+from starloom.storage.workspace import checkpointed, scoped_table, shared_folder, work_folder, work_scope, work_table
 from tests.comparison import assert_rows
 
 SCHEMA = "k int, v bigint"
@@ -105,3 +106,14 @@ def test_only_named_partitions_are_replaced(spark, rows, tmp_path):
     assert_rows(table.read(), [(1, 1), (2, 20), (4, 40)])
     assert table.read([1]).inputFiles() == untouched
     assert sorted(Path(folder).name for folder in table.unused_folders()) == ["k=2", "k=3"]
+
+
+def test_a_scope_removes_its_own_work_tables_and_no_others(spark):
+    outside = work_table(spark.range(3), "outside")
+    before = set(list_names(spark, shared_folder(spark)))
+    with pytest.raises(OSError), work_scope(spark):
+        side_by_side(spark, lambda: work_table(outside, "in-a-thread"))
+        raise OSError("lost")
+    kept = scoped_table(spark, "result", lambda: work_table(outside, "step"))
+    assert [name.split("-")[0] for name in set(list_names(spark, shared_folder(spark))) - before] == ["result"]
+    assert_rows(kept, outside)
