@@ -8,7 +8,7 @@
    the Hamming distance of their sketches first, and exactly where that allows a link.
 
 So every pair that could join two components is examined, and the components are those of the full join.
-Pairs inside a component are never listed.
+Pairs inside a component are listed only by ``similar_pairs``, which puts all members through step 3.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm import parity
@@ -32,6 +32,7 @@ from starloom.storage.workspace import scoped_table
 
 _SETS = "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, shingles binary"
 _LINKS = "a bigint, b bigint"
+_TILE_SHINGLES = 500_000
 # What a set weighs in a tile besides its shingles, so that a tile of tiny sets is bounded too.
 _SET_WEIGHT = 200
 
@@ -41,7 +42,7 @@ def similarity_components(
     threshold: float = 0.75,
     shingle_words: int = 5,
     bucket_bytes: int | None = None,
-    tile_shingles: int = 500_000,
+    tile_shingles: int = _TILE_SHINGLES,
 ) -> DataFrame:
     """One row per row of ``documents`` (``doc_id``, ``text``): ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -54,19 +55,35 @@ def similarity_components(
     through any of their texts. A row without an id links with nothing and has a null component. Further
     columns are ignored, and an empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator(10_000)
+    ratio = _as_ratio(threshold)
 
     def build() -> DataFrame:
         sets = _keyed_sets(documents, ratio, shingle_words, bucket_bytes)
-        labels = _link(sets.where("digest IS NOT NULL"), ratio, tile_shingles)
+        labels = _link(sets, ratio, tile_shingles)
         labelled = lookup(sets, labels, {"doc_id": "node"}, ["component"])
         return labelled.selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id")
 
     return scoped_table(documents.sparkSession, "similarity-components", build)
 
 
+def similar_pairs(
+    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile_shingles: int = _TILE_SHINGLES
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between two different sets as ``a < b``, and each ``doc_id`` with its ``representative``.
+
+    A set is named by its representative, the smallest id that has it, so exact copies add no pairs. Near
+    copies do, by the square of their number. A document without any link may be absent from both tables.
+    Odd rows count as in ``similarity_components``.
+    """
+    ratio = _as_ratio(threshold)
+    nodes, copies, members = _gather(_keyed_sets(documents, ratio, shingle_words, None))
+    everyone = members.union(members.selectExpr("pivot", "pivot AS node").distinct())
+    tiles = _tiles(everyone.withColumn("component", F.col("node")), nodes, tile_shingles)
+    links = tiles.applyInArrow(lambda tile: _link_tile(ratio, tile, every_pair=True), _LINKS)
+    pairs = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return pairs, copies.withColumnRenamed("node", "representative").distinct()
+
+
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The rows of ``documents``, with all their columns, of which one per component stays: that with the smallest id.
 
@@ -82,6 +99,12 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, shingle_
     return single.select("row.*")
 
 
+def _as_ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _keyed_sets(documents: DataFrame, threshold: Fraction, shingle_words: int, bucket_bytes: int | None) -> DataFrame:
     """Every row's set size. Rows that may have a partner also have a digest, join keys and the set itself."""
     buckets = in_buckets(documents.select(F.col("doc_id").cast("long"), "text"), bucket_bytes)
@@ -122,8 +145,9 @@ def _segments(sets: list[np.ndarray], threshold: Fraction) -> tuple[np.ndarray,
     return mix(np.concatenate([np.empty(0, np.uint64), *keys])), placed
 
 
-def _link(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
-    """``node`` and ``component`` for every document that links with another."""
+def _gather(keyed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct sets that may have a partner, the ``node`` of each document's set, and each pivot's members."""
+    sets = keyed.where("digest IS NOT NULL")
     payload = (F.any_value(name).alias(name) for name in ("n_shingles", "keys", "shingles"))
     nodes = stored_step(sets.groupBy("digest").agg(F.min("doc_id").alias("node"), *payload), "distinct-sets")
     copies = skew_join(sets.select("digest", "doc_id"), nodes.select("digest", "node"), "digest").drop("digest")
@@ -131,14 +155,19 @@ def _link(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame
     postings = nodes.select(F.explode("keys").alias("key"), "node")
     pivots = postings.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     met = skew_join(postings, pivots.where("last > pivot").drop("last"), "key")
-    members = stored_step(met.where("node > pivot").select("pivot", "node").distinct(), "pivot-members")
+    return nodes, copies, stored_step(met.where("node > pivot").select("pivot", "node").distinct(), "pivot-members")
 
+
+def _link(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """``node`` and ``component`` for every document that links with another."""
+    nodes, copies, members = _gather(sets)
     pairs = skew_join(members, nodes.select("node", "shingles"), "node")
     pairs = skew_join(pairs, nodes.selectExpr("node AS pivot", "shingles AS pivot_shingles"), "pivot")
     verified = pairs.mapInArrow(partial(_verify_pairs, threshold), _LINKS)
     rough = _components(stored_step(verified.union(copies), "pivot-links"))
 
-    tiles = _tiles(members, rough, nodes, tile_shingles).groupBy("pivot", "row_block", "column_block")
+    labelled = lookup(members, rough, "node", ["component"]).withColumn("component", F.coalesce("component", "node"))
+    tiles = _tiles(labelled, nodes, tile_shingles)
     further = stored_step(tiles.applyInArrow(lambda tile: _link_tile(threshold, tile), _LINKS), "tile-links")
     labels = rough if further.isEmpty() else _merged(rough, _components(further))
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
@@ -166,13 +195,12 @@ def _sets_in(cells: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     return (np.frombuffer(cell.as_py(), np.uint64) for cell in cells)
 
 
-def _tiles(members: DataFrame, labels: DataFrame, nodes: DataFrame, tile_shingles: int) -> DataFrame:
+def _tiles(labelled: DataFrame, nodes: DataFrame, tile_shingles: int) -> GroupedData:
     """The sets of each tile of each pivot whose members lie in several components.
 
     Every open pair has a *stray*: a member outside the pivot's largest component. Strays are cut into row
     blocks and all members into column blocks, so a huge group with a few strays costs linear work.
     """
-    labelled = lookup(members, labels, "node", ["component"]).withColumn("component", F.coalesce("component", "node"))
     weighed = skew_join(labelled, nodes.select("node", (F.col("n_shingles") + _SET_WEIGHT).alias("weight")), "node")
     shares = weighed.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     grids = shares.groupBy("pivot").agg(
@@ -189,11 +217,12 @@ def _tiles(members: DataFrame, labels: DataFrame, nodes: DataFrame, tile_shingle
     as_row = F.transform(all_columns, lambda column: F.struct(own_row, column, F.lit(True))).cast(kind)
     places = F.inline(F.when(stray, F.concat(as_column, as_row)).otherwise(as_column))
     with_sets = skew_join(unsettled, nodes.select("node", "shingles"), "node")
-    return with_sets.select("pivot", "component", stray.alias("stray"), "shingles", places)
+    placed = with_sets.select("pivot", "component", stray.alias("stray"), "shingles", places)
+    return placed.groupBy("pivot", "row_block", "column_block")
 
 
-def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Links between the components of a tile's rows and columns, as few as join the same ones."""
+def _link_tile(threshold: Fraction, tile: pa.Table, every_pair: bool = False) -> pa.Table:
+    """Links between the components of a tile's rows and columns: all, or as few as join the same ones."""
     sets = list(_sets_in(tile["shingles"]))
     sizes = np.array([len(shingles) for shingles in sets])
     width = parity.sketch_width(int(sizes.mean()))
@@ -207,6 +236,7 @@ def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
         for other in others[close].tolist():
             if joined[other] != joined[row] and parity.is_similar(sets[row], sets[other], threshold):
                 links.append((components[row], components[other]))
-                joined[joined == joined[other]] = joined[row]
+                if not every_pair:
+                    joined[joined == joined[other]] = joined[row]
     a, b = np.array(links, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})

@@ -11,17 +11,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm import parity
-from starloom.llm.jaccard_join import drop_near_duplicates, similarity_components
+from starloom.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tests.comparison import assert_rows
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashing_columns, words
 
 
-def brute_force(rows, percent=75, size=5):
-    def shingles(text):
-        found = [word.encode().lower() for word in words(text)]
-        return {tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, 1)) if found}
+def shingles_of(text, size=5):
+    found = [word.encode().lower() for word in words(text)]
+    return frozenset(tuple(found[start : start + size]) for start in range(max(len(found) - size + 1, 1)) if found)
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows, percent=75, size=5):
+    sets = [(doc_id, shingles_of(text, size)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in sets}
     for (a, one), (b, other) in combinations([entry for entry in sets if entry[0] is not None and entry[1]], 2):
         if component[a] != component[b] and 100 * len(one & other) >= percent * len(one | other):
@@ -53,6 +54,16 @@ def test_components_equal_those_of_all_pairs(spark, many_tasks, percent, size):
     assert_rows(found, brute_force(rows, percent, size))
 
 
+def test_pairs_of_representatives_lose_no_link(spark):
+    rows = families(1)
+    first = {shingles_of(text): doc_id for doc_id, text in reversed(rows)}
+    linked = (pair for pair in combinations(first, 2) if 4 * len(pair[0] & pair[1]) >= 3 * len(pair[0] | pair[1]))
+    pairs, membership = similar_pairs(table(spark, rows), tile_shingles=5000)
+    assert_rows(pairs, [sorted(map(first.get, pair)) for pair in linked])
+    copies = [(doc_id, first[shingles_of(text)]) for doc_id, text in rows if doc_id not in first.values()]
+    assert_rows(membership.where("doc_id <> representative"), copies)
+
+
 def test_odd_rows_and_a_tie_at_the_threshold(spark):
     base = prose(5, 104).split()
     rows = [*enumerate(ODD_TEXTS * 2), (50, " ".join(base)), (51, " ".join(base[:79])), (52, " ".join(base[26:]))]
