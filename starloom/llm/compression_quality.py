@@ -1,7 +1,7 @@
 """A quality classifier made of two zstandard dictionaries, one trained on good text and one on bad.
 
 A text compresses better with the dictionary of its own kind. The difference of its two compressed sizes,
-per byte, becomes a probability through isotonic regression on labelled texts that neither dictionary saw.
+per byte, becomes a probability through an isotonic regression that is fitted by cross-validation.
 Scoring is a single pass over the texts, without a shuffle.
 """
 
@@ -23,7 +23,7 @@ _SEGMENT_BYTES = 1024
 # Added to a text's size before dividing by it: a few bytes gained on a tiny text are little evidence.
 _PRIOR_BYTES = 64
 _CHUNK_BYTES = 4 << 20
-_CALIBRATE_EVERY = 3
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -57,8 +57,8 @@ def fit_compression_model(
 
     The sample has at most ``max_rows`` whole texts, half for either label, and ``max_bytes`` in all. The
     calibration weighs it back to the labels' true shares. Rows without an id or a label of 0 or 1 are
-    left out, repeated rows count once, and a document with both labels counts for both. Where there is
-    too little to calibrate on, every text scores the smoothed share of good labels; without any, 0.5.
+    left out, repeated rows count once, and a document with both labels counts for both. With fewer than
+    two texts of a label, every text scores the smoothed share of good labels; without any, 0.5.
     """
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label IN (0, 1)")
     # At most ``max_rows`` ids.
@@ -67,18 +67,10 @@ def fit_compression_model(
     order = ["draw", "label", "text"]
     drawn = texts.where(F.length("text") <= max_bytes // 4).join(chosen, "doc_id").distinct().orderBy(*order)
     filled = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy(*order))
-    sample = drawn.limit(max_rows).withColumn("filled", filled).where(F.col("filled") <= max_bytes // 2).collect()
-
-    bad, good = ([row for row in sample if row.label == label] for label in (0, 1))
-    spared = [row for rows in (bad, good) for row in rows[1::_CALIBRATE_EVERY]]
-    del bad[1::_CALIBRATE_EVERY], good[1::_CALIBRATE_EVERY]
-    model = CompressionModel(*(_dictionary([row.text for row in rows], dictionary_bytes) for rows in (good, bad)))
-    if len({row.label for row in spared}) < 2:
-        share = (1 + sum(row.weight * row.label for row in sample)) / (2 + sum(row.weight for row in sample))
-        return replace(model, chances=(share,))
-    kinds, weights = np.array([row.label for row in spared]), np.array([row.weight for row in spared])
-    knots, chances = _calibration(model.differences([row.text for row in spared]), kinds, weights)
-    return replace(model, knots=knots, chances=chances)
+    fitting = drawn.limit(max_rows).withColumn("filled", filled).where(F.col("filled") <= max_bytes // 2)
+    sample = sorted(fitting.select(*order, "weight").collect())
+    kinds, weights = np.array([row.label for row in sample], int), np.array([row.weight for row in sample])
+    return _cross_fitted(np.array([bytes(row.text) for row in sample], object), kinds, weights, dictionary_bytes)
 
 
 def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
@@ -96,6 +88,22 @@ def score_quality(documents: DataFrame, model: CompressionModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id bigint, score double")
 
 
+def _cross_fitted(texts: np.ndarray, labels: np.ndarray, weights: np.ndarray, size: int) -> CompressionModel:
+    """Dictionaries of all texts, calibrated on each fold's differences under dictionaries of the other folds."""
+
+    def trained_on(chosen: np.ndarray | bool) -> CompressionModel:
+        return CompressionModel(*(_dictionary(texts[chosen & (labels == label)], size) for label in (1, 0)))
+
+    if np.bincount(labels, minlength=2).min() < 2:
+        return CompressionModel(b"", b"", chances=((1 + weights @ labels) / (2 + weights.sum()),))
+    folds = np.where(labels, np.cumsum(labels), np.cumsum(1 - labels)) % _FOLDS
+    differences = np.zeros(len(texts))
+    for fold in np.unique(folds):
+        differences[folds == fold] = trained_on(folds != fold).differences(texts[folds == fold])
+    knots, chances = _calibration(differences, labels, weights)
+    return replace(trained_on(True), knots=knots, chances=chances)
+
+
 def _segments(text: bytes) -> list[bytes]:
     count = -(-len(text) // _SEGMENT_BYTES)
     return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]
@@ -103,7 +111,7 @@ def _segments(text: bytes) -> list[bytes]:
 
 def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
     """A trained dictionary or, from texts too few to train on, those texts as they are."""
-    segments = [part for text in texts for part in _segments(bytes(text))]
+    segments = [part for text in texts for part in _segments(text)]
     try:
         return zstandard.train_dictionary(size, segments, k=256, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
