@@ -2,8 +2,8 @@
 
 import json
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +11,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from starloom.llm.words import offsets_of, split_words, word_hashes
+from starloom.llm.words import Words, offsets_of, split_words, word_hashes
 
 # The one pipeline known to encode a text as its words one by one: it drops white space, and no step looks across it.
 _WORDWISE_NORMALIZERS = [
@@ -26,6 +26,7 @@ _WORDWISE_PRETOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORDWISE_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+_WORD_END = "</w>"
 
 _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
@@ -61,18 +62,22 @@ class SubwordEncoder:
         self._tokenizer.no_padding()
         self._wordwise = _is_wordwise(self._tokenizer)
         if self._wordwise:
-            # No word holds a line break, so as a token it can mark where each word's ids end.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+            self._bare = Tokenizer(self._tokenizer.model)
+            to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
             self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the bounds of each text's. A null text has none."""
         if not self._wordwise:
-            encoded = list(self._ids_of(texts.fill_null("").to_pylist()))
-            return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of([len(ids) for ids in encoded])
+            ids, sizes = self._encode_apart(texts.fill_null("").to_pylist())
+            return ids, offsets_of(sizes)
         if len(self._ids) > _CACHE_IDS:
             self._forget()
-        words = split_words(texts)
+        words = _without_stops(split_words(texts))
         codes, keys = pd.factorize(word_hashes(words))
         slots = (keys % _CACHE_SLOTS).view(np.int64)
         found = self._cache[slots]
@@ -80,8 +85,14 @@ class SubwordEncoder:
         example = np.empty(len(keys), np.int64)
         example[codes] = np.arange(len(codes))
         spans = zip(words.starts[example[missed]].tolist(), words.ends[example[missed]].tolist())
+        unknown = [words.data[start:end].decode(errors="replace") for start, end in spans]
+        lettered = np.fromiter(map(str.isalpha, unknown), bool, len(unknown))
+        for chosen, encode in ((lettered, self._encode_together), (~lettered, self._encode_apart)):
+            ids, sizes = encode(list(compress(unknown, chosen.tolist())))
+            found["start"][missed[chosen]] = len(self._ids) + offsets_of(sizes)[:-1]
+            found["size"][missed[chosen]] = sizes
+            self._ids = np.concatenate([self._ids, ids])
         found["key"] = keys
-        found["start"][missed], found["size"][missed] = self._learn([words.data[start:end] for start, end in spans])
         self._cache[slots[missed]] = found[missed]
 
         sizes = found["size"][codes]
@@ -93,19 +104,40 @@ class SubwordEncoder:
         self._cache = np.zeros(_CACHE_SLOTS, [("key", np.uint64), ("start", np.int32), ("size", np.int32)])
         self._ids = np.empty(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode and store some words; return where each one's ids start, and how many they are."""
-        groups = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        lines = [b"\n".join([*group, b""]).decode(errors="replace") for group in groups]
-        ids = np.fromiter(chain.from_iterable(self._ids_of(lines)), np.uint32)
-        is_end = ids == self._tokenizer.token_to_id("\n")
-        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-        starts = len(self._ids) + offsets_of(sizes)[:-1]
-        self._ids = np.concatenate([self._ids, ids[~is_end]])
-        return starts, sizes
-
-    def _ids_of(self, texts: list[str]) -> Iterator[list[int]]:
-        return (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+    def _encode_apart(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
+        encoded = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters, in far fewer calls: the ids that end a word show where to cut."""
+        parts = [self._encode_apart([])]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL]
+            ids = self._encode_letters(" ".join(group))
+            sizes = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+            # Normalising turns a few letters into a letter and a mark, which splits their word.
+            parts.append((ids, sizes) if len(sizes) == len(group) else self._encode_apart(group))
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode_letters(self, line: str) -> np.ndarray:
+        """For Latin-1 letters and blanks, the tokenizer's costly patterns only fold case and split at the blanks."""
+        tokenizer, line = (self._tokenizer, line) if re.search(r"[^\x00-\xff]", line) else (self._bare, line.lower())
+        return np.array(tokenizer.encode_batch_fast([line], add_special_tokens=False)[0].ids, np.uint32)
+
+
+def _without_stops(words: Words) -> Words:
+    """Make a final comma or full stop after a Latin letter a word of its own, as the tokenizer will."""
+    codes = np.frombuffer(words.data, np.uint8)
+    last = codes[words.ends - 1]
+    stopped = np.flatnonzero((last == ord(".")) | (last == ord(",")))
+    lead, before = codes[words.ends[stopped] - 3], codes[words.ends[stopped] - 2]
+    # In UTF-8, 0xC3 leads the accented Latin letters and the signs for times and divide.
+    accented = (lead == 0xC3) & (before != 0x97) & (before != 0xB7)
+    split = stopped[accented | (before >= ord("a")) & (before <= ord("z"))]
+    cuts = words.ends[split] - 1
+    starts, ends = np.insert(words.starts, split + 1, cuts), np.insert(words.ends, split, cuts)
+    return Words(words.data, starts, ends, words.bounds + np.searchsorted(split, words.bounds))
 
 
 def _is_wordwise(tokenizer: Tokenizer) -> bool:
@@ -116,7 +148,8 @@ def _is_wordwise(tokenizer: Tokenizer) -> bool:
     return (
         normalizer.get("normalizers") == _WORDWISE_NORMALIZERS
         and pretokenizer.get("pretokenizers") == _WORDWISE_PRETOKENIZERS
-        and all(token.content.split() == [token.content] for token in tokenizer.get_added_tokens_decoder().values())
+        and getattr(tokenizer.model, "end_of_word_suffix", None) == _WORD_END
+        and all(re.fullmatch(r"<\|\w+\|>", token.content) for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 

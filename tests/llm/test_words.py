@@ -44,7 +44,9 @@ def test_cached_encoding_equals_the_tokenizer(file, monkeypatch):
     monkeypatch.setattr(subwords, "_CACHE_IDS", 2000)
     definition = Path(os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
     encoder, tokenizer = subwords.SubwordEncoder(definition), Tokenizer.from_str(definition)
-    for texts in ([prose(1, 200)], [prose(1, 300), prose(2, 50)], ODD_TEXTS, [None], ODD_TEXTS[::-1]):
+    stops = ["end. and, a.. it's, e.g. , x'. É. ×. ÷, 1.", "a.", "", ".", "<|ENDOFTEXT|> <|endoftext|>."]
+    latin = prose(2, 500, "".join(filter(str.isalpha, map(chr, range(256)))))
+    for texts in ([prose(1, 200)], [prose(1, 700), latin], ODD_TEXTS, [None], stops, ODD_TEXTS[::-1]):
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
