@@ -76,7 +76,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
         skew_join(_blocks(layout, recipe.block_words), slots, ["source", "block"], nulls_match=True)
         .withColumn("length", F.least("length", F.col("wanted") - F.col("offset")))
         .where("length > 0")
-        .select("shard", "slot", "offset", *_ROW_KEY, "place", "epoch", "start", "length")
+        .select("shard", "slot", "offset", *_ROW_KEY, "place", "size", "epoch", "start", "length")
     )
     return Mix(sources, layout, spans)
 
@@ -111,13 +111,15 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     A document that is taken whole keeps its text. Of any other, the words taken are joined by spaces.
     """
-    takes = mix.spans.groupBy(*_ROW_KEY, "place", "epoch").agg(
-        F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("taken")
+    spans = F.sort_array(F.collect_list(F.struct("start", "length")))
+    takes = mix.spans.groupBy(F.struct(*_ROW_KEY).alias("key"), "place", "size", "epoch").agg(
+        F.when(F.sum("length") < F.col("size"), spans).alias("spans")
     )
-    rows = documents.select(*_row_key(), F.struct("*").alias("row")).dropDuplicates(_ROW_KEY)
-    joined = _with_words(skew_join(rows, takes, _ROW_KEY, nulls_match=True), F.col("row.text"))
-    text = F.when(F.col("taken") == F.size("words"), F.col("row.text"))
-    text = text.otherwise(F.array_join(F.transform("spans", _words_in), " "))
+    # A struct finds null fields equal. With the very same type on both sides, the join reuses the texts' shuffle.
+    key = F.struct(*_row_key()).cast(takes.schema["key"].dataType)
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    joined = _with_words(rows.join(takes, "key"), F.when(F.isnotnull("spans"), F.col("row.text")))
+    text = F.coalesce(F.array_join(F.transform("spans", _words_in), " "), "row.text")
     return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

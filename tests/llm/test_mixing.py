@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.mixing import Recipe, block_texts, mixed_documents, permuted, plan_mix, words_taken
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.llm.texts import table, with_clashing_columns, words
 
 RECIPE = Recipe(weights=(3, 1, 2), total_share=1.5, max_epochs=2, block_words=16, shard_blocks=40)
@@ -66,6 +66,7 @@ def test_a_mix_meets_its_targets_in_blocks_of_real_words(spark, many_tasks):
 
     rows = mixed_documents(documents, mix)
     assert rows.dtypes == documents.dtypes
+    assert "hashpartitioning(cast(key" not in plan_of(rows) and plan_of(rows).count("hashpartitioning(key") == 2
     texts = [row.text for row in rows.collect()]
     assert Counter(word for text in texts for word in words(text)) == used
     assert len(set(texts) & {row[1] for row in ROWS}) > 100
