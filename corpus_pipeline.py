@@ -6,19 +6,26 @@ the last return the columns that they were given.
 Null and empty texts end in the first stage, and repeated rows in the second. A null id, language or source
 is no reason to drop a document, long texts are processed whole, further columns pass through, and an empty
 table gives an empty result. Each stage's operator states the details.
+
+To store the sequences: ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import read_corpus_table
 from starloom.llm.jaccard_join import drop_near_duplicates
 from starloom.llm.mixing import mixed_documents, plan_mix
-from starloom.llm.packing import pack_documents
+from starloom.llm.packing import assemble_sequences, pack_documents
 from starloom.llm.quality_rules import keep_good_documents
 from starloom.llm.queries import MIX_RECIPE
 from starloom.llm.substring_dedup import remove_repeated_passages
-from starloom.storage.workspace import scoped_table, work_table
+from starloom.session import build_session
+from starloom.storage.files import exists
+from starloom.storage.workspace import scoped_table, work_scope, work_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,6 +80,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoped_table(spark, "packed-corpus", through_all_stages)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into training sequences, one Parquet row each. No work table stays behind."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    if exists(spark, options.output):
+        parser.error(f"{options.output} exists already")
+    with work_scope(spark):
+        assemble_sequences(run(spark, options.data_dir)).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, where there is one, true to a text that may have been cut."""
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main()
