@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starloom.storage.workspace import work_table
+from starloom.storage.files import list_names
+from starloom.storage.workspace import shared_folder, work_table
 from tests.llm.texts import ODD_TEXTS, prose, table, with_clashing_columns, words
 
 
@@ -45,3 +46,13 @@ def test_a_whole_run_on_odd_and_on_no_documents(spark, odd_corpus_dir, empty_cor
     loads = corpus_pipeline.run(spark, odd_corpus_dir).groupBy("sequence_id").sum("length").collect()
     assert max(load for _, load in loads) == 2048
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+def test_the_command_stores_whole_sequences_and_replaces_nothing(spark, odd_corpus_dir, tmp_path):
+    arguments, work_tables = [odd_corpus_dir, f"{tmp_path}/sequences"], list_names(spark, shared_folder(spark))
+    corpus_pipeline.main(arguments)
+    sequences = spark.read.parquet(arguments[1]).collect()
+    assert sequences and all(len(row.ids) == 4 * sum(part.length for part in row.parts) for row in sequences)
+    assert list_names(spark, shared_folder(spark)) == work_tables
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
