@@ -69,7 +69,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     ``base_failed`` marks texts that are too short or too repetitive; they don't shape the fences.
     ``outliers`` names the signals on which any other text is beyond a fence, and ``kept`` is true if
-    there is none. A value on a fence is kept.
+    there is none. A value on a fence is kept. Exact copies weigh on their group's fences by the logarithm
+    of their number, so that a crowd of one spoiled text doesn't become the norm and make outliers of clean ones.
 
     A null or empty text has no words and fails the base rules; a long one is measured whole. A null
     language or source is a group of its own. Repeated rows and null ids are judged like any other row,
@@ -94,7 +95,7 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < max(rules.min_words, 1)) | too_repetitive
     measured = work_table(_measure(documents).withColumn("base_failed", base_failed), "text-measures")
-    quartiles = work_table(_quartiles(measured.where(~F.col("base_failed")), rules), "group-quartiles")
+    quartiles = work_table(_quartiles(_damp_copies(measured.where(~F.col("base_failed"))), rules), "group-quartiles")
     names = [signal.name for signal in rules.signals]
     crossed = (F.when(~F.col("base_failed"), _crossed_fence(signal, rules.reach)) for signal in rules.signals)
     return (
@@ -150,6 +151,12 @@ def _words_in_repeats(windows: Column) -> Column:
     return F.zeroifnull(F.array_size(F.array_distinct(F.flatten(covered))))
 
 
+def _damp_copies(measured: DataFrame) -> DataFrame:
+    """``1 + log2(n)`` rows, rounded down, for ``n`` copies of a text. They collapse before the shuffle."""
+    texts = measured.groupBy(*measured.drop("doc_id").columns).count()
+    return texts.withColumn("vote", F.explode(F.sequence(F.lit(1), F.length(F.bin("count")))))
+
+
 def _quartiles(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Per language and source, each signal's quartiles from the narrowest level that has enough texts."""
     names = [signal.name for signal in rules.signals]

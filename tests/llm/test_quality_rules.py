@@ -40,3 +40,9 @@ def test_filtering_keeps_whole_rows_whatever_their_ids(spark):
     bad = [*enumerate(ODD_TEXTS), (20, prose(1, 49)), (None, prose(5, 90).upper()), (22, "again " * 60_000)]
     kept = keep_good_documents(with_clashing_columns(table(spark, good + bad)))
     assert_rows(kept, with_clashing_columns(table(spark, good)))
+
+
+def test_a_crowd_of_copies_does_not_move_the_fences(spark):
+    clean = [(n, prose(n, 80)) for n in range(60)]
+    spoiled = [(n, prose(99, 80).replace(" ", "### ")) for n in range(60, 400)]
+    assert_rows(keep_good_documents(table(spark, clean + spoiled)), table(spark, clean))
