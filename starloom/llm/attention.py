@@ -85,7 +85,9 @@ class Network:
 
     def __init__(self, shape: Shape, table: Table, weights: np.ndarray):
         self.shape, self.table, self.weights = shape, table, weights
-        self._layers = shape.split(weights)
+        self._gradient = np.zeros_like(weights)
+        self._layers, self._slopes = shape.split(weights), shape.split(self._gradient)
+        self._row_prior = np.tile(table.row_prior, (shape.stride, 1))
         self._overlap = shape.context - shape.stride
         self._causal = np.tri(shape.stride, shape.context, self._overlap, np.float32)
 
@@ -118,50 +120,51 @@ class Network:
         return (np.log(state.row.of_truth() * state.column.of_truth()) * batch.real).reshape(-1, self.shape.stride)
 
     def gradient(self, batch: Batch) -> np.ndarray:
-        """The gradient of minus the sum of ``log_probabilities``."""
-        layers, state, width = self._layers, self._forward(batch), self.shape.width
-        gradient = np.zeros_like(self.weights)
-        d = self.shape.split(gradient)
-
-        d_row, d_column = state.row.errors(batch.real), state.column.errors(batch.real)
-        d.row[:], d.column[:] = state.hidden.T @ d_row, state.gated.T @ d_column
-        d_gated = d_column @ layers.column.T
-        _add_rows(d.gate, state.rows, d_gated * state.hidden)
-        d_hidden = d_row @ layers.row.T + d_gated * state.gates
-
-        d.value[:] = state.attended.T @ d_hidden
-        d_attended = (d_hidden @ layers.value.T).reshape(state.queries.shape)
+        """The gradient of minus the sum of ``log_probabilities``. The next call overwrites it."""
+        layers, d, state = self._layers, self._slopes, self._forward(batch)
+        self._gradient.fill(0)
+
+        d_column = state.column.into_errors(batch.real)
+        d_hidden = _back_through(layers.column, d.column, state.gated, d_column)
+        _add_rows(d.gate, state.rows, np.multiply(d_hidden, state.hidden, out=state.gated))
+        d_hidden *= state.gates
+        d_hidden += _back_through(layers.row, d.row, state.hidden, state.row.into_errors(batch.real))
+
+        d_attended = _back_through(layers.value, d.value, state.attended, d_hidden)
         d_scores = d_attended @ state.keys
-        d_scores -= _row_sums(d_scores * state.attention)
+        d_scores -= _row_sums(np.multiply(d_attended, state.attended, out=state.attended))
         d_scores *= state.attention
-        d_queries = (d_scores @ state.inputs).reshape(-1, width)
-        d.query[:] = state.own.T @ d_queries
+        d_hidden += _back_through(layers.query, d.query, state.own, d_scores @ state.inputs)
 
-        d_inputs = state.attention.mT @ d_attended + d_scores.mT @ state.queries
-        d_inputs[:, self._overlap :] += (d_hidden + d_queries @ layers.query.T).reshape(state.queries.shape)
-        d.places[:] = d_inputs.sum(axis=0)
-        _add_rows(d.cells, batch.inputs.ravel(), d_inputs)
-        return gradient
+        d_inputs = state.attention.mT @ d_attended
+        d_inputs += np.matmul(d_scores.mT, state.queries, out=state.inputs)
+        d_inputs[:, self._overlap :] += d_hidden
+        d_inputs.sum(axis=0, out=d.places)
+        _add_rows(d.cells, batch.inputs, d_inputs)
+        return self._gradient
 
     def _forward(self, batch: Batch) -> SimpleNamespace:
-        layers, width = self._layers, self.shape.width
-        state = SimpleNamespace(inputs=layers.cells.take(batch.inputs, axis=0) + layers.places)
-        state.own = state.inputs[:, self._overlap :].reshape(-1, width)
+        """Every step's values, by window and place."""
+        layers = self._layers
+        state = SimpleNamespace(inputs=layers.cells.take(batch.inputs, axis=0))
+        state.inputs += layers.places
+        state.own = state.inputs[:, self._overlap :].copy()
         # With one head, the key matrix folds into the query's and the output matrix into the value's.
-        state.queries = (state.own @ layers.query).reshape(-1, self.shape.stride, width)
-        state.keys = state.inputs.mT
+        state.queries, state.keys = _through(layers.query, state.own), state.inputs.mT.copy()
         state.attention = _odds(state.queries @ state.keys)
         state.attention *= self._causal
         state.attention *= 1 / _row_sums(state.attention)
-        state.attended = (state.attention @ state.inputs).reshape(-1, width)
-        state.hidden = state.own + state.attended @ layers.value
+        state.attended = state.attention @ state.inputs
+        state.hidden = _through(layers.value, state.attended)
+        state.hidden += state.own
 
         state.rows = batch.targets // self.shape.side
-        state.row = _Softmax(state.hidden @ layers.row, self.table.row_prior, state.rows)
-        state.gates = layers.gate.take(state.rows, axis=0)
+        state.row = _Softmax(_through(layers.row, state.hidden), self._row_prior, state.rows)
+        state.gates = layers.gate.take(state.rows, axis=0).reshape(state.hidden.shape)
         state.gated = state.hidden * state.gates
         columns = batch.targets - state.rows * self.shape.side
-        state.column = _Softmax(state.gated @ layers.column, self.table.column_prior.take(state.rows, axis=0), columns)
+        prior = self.table.column_prior.take(state.rows, axis=0).reshape(-1, *self._row_prior.shape)
+        state.column = _Softmax(_through(layers.column, state.gated), prior, columns)
         return state
 
 
@@ -187,17 +190,35 @@ class _Softmax:
 
     def __init__(self, logits: np.ndarray, prior: np.ndarray, truth: np.ndarray):
         logits += prior
-        self._odds = _odds(logits)
+        self._odds = _odds(logits).reshape(len(truth), -1)
         self._sums = _row_sums(self._odds)
-        self._truth = np.arange(0, logits.size, logits.shape[1]) + truth
+        self._truth = np.arange(0, logits.size, logits.shape[-1]) + truth
 
     def of_truth(self) -> np.ndarray:
         return self._odds.take(self._truth).astype(float) / self._sums[:, 0]
 
-    def errors(self, real: np.ndarray) -> np.ndarray:
-        errors = self._odds * (real[:, None] / self._sums)
-        errors.ravel()[self._truth] -= real
-        return errors
+    def into_errors(self, real: np.ndarray) -> np.ndarray:
+        """The probabilities less the truth, in place of the odds."""
+        self._odds *= real[:, None] / self._sums
+        self._odds.ravel()[self._truth] -= real
+        return self._odds
+
+
+def _in_slabs(values: np.ndarray, count: int) -> np.ndarray:
+    """Rows in ``count`` equal slabs. BLAS multiplies small matrices without repacking them, up to twice as fast."""
+    return values.reshape(count, -1, values.shape[-1])
+
+
+def _through(matrix: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """``inputs @ matrix`` for inputs by window and place."""
+    return (_in_slabs(inputs, inputs.shape[1]) @ matrix).reshape(*inputs.shape[:2], -1)
+
+
+def _back_through(matrix: np.ndarray, d_matrix: np.ndarray, inputs: np.ndarray, d_outputs: np.ndarray) -> np.ndarray:
+    """The gradient of ``_through`` by its inputs. That by the matrix is written to ``d_matrix``."""
+    slabs, d_slabs = (_in_slabs(values, inputs.shape[1]) for values in (inputs, d_outputs))
+    (slabs.mT @ d_slabs).sum(axis=0, out=d_matrix)
+    return (d_slabs @ matrix.T.copy()).reshape(inputs.shape)
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
@@ -213,5 +234,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``matrix[rows] += values``, with repeated rows adding up."""
+    if matrix.shape[1] % 2 == 0:
+        # ``add.at`` pays per element, and a complex number adds two entries at once.
+        matrix, values = (array.view(np.result_type(array, np.complex64)) for array in (matrix, values))
     places = np.arange(matrix.size).reshape(matrix.shape).take(rows, axis=0)
     np.add.at(matrix.ravel(), places.ravel(), values.ravel())
