@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.attention import Adam, Network, Shape, Table
-from starloom.llm.subwords import SubwordEncoder, shared_tokenizer, vocabulary_size, with_end
+from starloom.llm.subwords import SharedTokenizer, with_end
 from starloom.llm.word_counts import unigram_scores
 from starloom.llm.words import as_binary, from_binary, in_chunks, sums_between
 from starloom.operators.joins import lookup
@@ -91,14 +91,12 @@ def score_documents(
 
 def tokenize(documents: DataFrame, learn_from: Column, tokenizer_path: str | None = None) -> Tokens:
     """Store ``doc_id``, a hash of the text as ``content``, whether the row ``learns``, and its ``ids``."""
-    tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_path)
-    size = vocabulary_size(tokenizer.value) + 1
+    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
+    size = tokenizer.vocabulary_size() + 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
-            encoder = encoder or SubwordEncoder(tokenizer.value)
-            ids, bounds = with_end(*encoder.encode(chunk["text"]), size - 1)
+            ids, bounds = with_end(*tokenizer.encode(chunk["text"]), size - 1)
             yield chunk.drop_columns("text").append_column("ids", as_binary(ids.astype(_id_type(size)), bounds))
 
     columns = F.col("doc_id").cast("long"), F.xxhash64("text").alias("content"), learn_from.alias("learns"), "text"

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.subwords import SubwordEncoder, shared_tokenizer, with_end
+from starloom.llm.subwords import SharedTokenizer, with_end
 from starloom.llm.words import as_binary, in_chunks, offsets_of, positions_within
 from starloom.operators.ordered import sliced_window, sum_before
 from starloom.storage.sinks import read_stored
@@ -49,13 +49,11 @@ def cut_pieces(
     A null or empty text is one piece that holds the end id, and a long text loses nothing. Each row is a
     document, also if it repeats another or has no id. Further columns are ignored; no rows give no pieces.
     """
-    tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = SharedTokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
-            encoder = encoder or SubwordEncoder(tokenizer.value)
-            ids, bounds = with_end(*encoder.encode(chunk["text"]), end_id)
+            ids, bounds = with_end(*tokenizer.encode(chunk["text"]), end_id)
             sizes = np.diff(bounds)
             counts = -(-sizes // capacity)
             rows, pieces = np.repeat(np.arange(len(chunk)), counts), positions_within(counts)

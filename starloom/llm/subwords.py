@@ -1,15 +1,15 @@
-"""Subword ids of many texts, by a ``tokenizers`` file, with each distinct word encoded once per task."""
+"""Subword ids of many texts, by a ``tokenizers`` file, with each distinct word encoded once per worker."""
 
 import json
 import os
 import re
 from itertools import chain, compress
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -33,18 +33,30 @@ _CACHE_IDS = 1 << 23
 _WORDS_PER_CALL = 256
 
 
-def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
+class SharedTokenizer:
     """A tokenizer file's content for all tasks; by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
 
     Only the machine that submits the job needs the file. Its size doesn't depend on the data.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
+    def __init__(self, spark: SparkSession, path: str | None = None):
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        content = SimpleNamespace(definition=file.read_text(encoding="utf-8"), encoder=None)
+        self._shared = spark.sparkContext.broadcast(content)
 
-def vocabulary_size(definition: str) -> int:
-    """The number of ids of a tokenizer."""
-    return Tokenizer.from_str(definition).get_vocab_size()
+    def vocabulary_size(self) -> int:
+        """The number of ids."""
+        return Tokenizer.from_str(self._shared.value.definition).get_vocab_size()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``SubwordEncoder.encode`` inside a task.
+
+        A Python worker keeps its copy of a broadcast for as long as its tasks need it. The encoder lives
+        there, so the next task finds it built and its cache warm. No result depends on that.
+        """
+        own = self._shared.value
+        own.encoder = own.encoder or SubwordEncoder(own.definition)
+        return own.encoder.encode(texts)
 
 
 class SubwordEncoder:
