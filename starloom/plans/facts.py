@@ -4,6 +4,7 @@ Null keys never match, repeated source rows multiply, and orders of every status
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from starloom.functions.dates import event_date
 from starloom.operators.dimensions import DimensionSpec, attach_key
 from starloom.operators.fan_out import fan_out_join
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import Tables, split_incomplete
+from starloom.operators.rows import Tables, session_of, split_incomplete
 from starloom.plans.dimensions import CUSTOMER, build_dimensions, locate
 from starloom.plans.lines import priced_lines
+from starloom.storage.sinks import side_by_side
 
 CUSTOMER_MATCHES = ("address", "person")
 FACT_KEYS = ("product_key", "customer_key", "seller_key", "date_key")
@@ -61,22 +63,29 @@ def resolve_orders(sources: Tables, dimensions: Tables, customer_match: str) ->
     return dated.where("date_key IS NOT NULL")
 
 
+def resolve_goods(order_items: DataFrame, dimensions: Tables) -> DataFrame:
+    """Every line with the columns of its product and seller; nulls where it has none.
+
+    A product has at most one member per category, but nothing bounds the addresses of a seller.
+    """
+    with_products = skew_join(order_items, dimensions["dim_product"], "product_id", "left")
+    return fan_out_join(with_products, in_role(dimensions["dim_seller"], "seller"), "seller_id", "left")
+
+
 def resolve_lines(order_items: DataFrame, resolved_orders: DataFrame, dimensions: Tables) -> DataFrame:
     """Every line with the columns of its four members; nulls where it has none."""
-    members = {
-        "product_id": dimensions["dim_product"],
-        "seller_id": in_role(dimensions["dim_seller"], "seller"),
-        "order_id": resolved_orders,
-    }
-    for key, rows in members.items():
-        order_items = skew_join(order_items, rows, key, "left")
-    return order_items
+    return skew_join(resolve_goods(order_items, dimensions), resolved_orders, "order_id", "left")
 
 
 def described_sales(sources: Tables, dimensions: Tables, customer_match: str = "address") -> DataFrame:
     """The rows of the sales fact, with all attributes of their members still beside the keys."""
-    orders = resolve_orders(sources, dimensions, customer_match)
-    complete, _ = split_incomplete(resolve_lines(sources["order_items"], orders, dimensions), FACT_COLUMNS)
+    # Either may first count a dimension's crowded keys, a job too small to fill a cluster.
+    goods, orders = side_by_side(
+        session_of(sources),
+        partial(resolve_goods, sources["order_items"], dimensions),
+        partial(resolve_orders, sources, dimensions, customer_match),
+    )
+    complete, _ = split_incomplete(skew_join(goods, orders, "order_id", "left"), FACT_COLUMNS)
     return complete
 
 

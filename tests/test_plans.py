@@ -8,7 +8,7 @@ from starloom.operators.joins import skew_join
 from starloom.operators.ordered import sliced_window, sum_before
 from starloom.operators.temporal import as_of_join
 from starloom.plans.dimensions import build_dimensions
-from starloom.plans.facts import build_model, resolve_orders
+from starloom.plans.facts import build_model, resolve_goods, resolve_orders
 from starloom.plans.rejects import rejected_lines
 from starloom.queries import analytics, model
 from starloom.sources.parquet import read_sources
@@ -142,6 +142,16 @@ def test_a_person_with_many_addresses_and_orders_is_split_at_default_thresholds(
     assert largest_share(resolve_orders(sources, build_dimensions(sources), "person")) < 0.2
 
 
+def test_a_seller_with_many_addresses_and_lines_is_split_at_default_thresholds(hot_shop, configure):
+    configure(MANY_TASKS | {"spark.sql.shuffle.partitions": "32"})
+    one_seller = {"seller_id": F.lit("hot"), "seller_city": F.col("seller_id")}
+    sources = hot_shop | {"sellers": hot_shop["sellers"].limit(1000).withColumns(one_seller).checkpoint()}
+    lines = hot_shop["order_items"].limit(1000).withColumn("seller_id", F.lit("hot")).checkpoint()
+    resolved = resolve_goods(lines, build_dimensions(sources))
+    assert resolved.count() == 1000 * 1000
+    assert largest_share(resolved) < 0.2
+
+
 def test_resolving_keys_by_salts_gives_the_rows_of_a_plain_join(spark, many_tasks):
     rows = spark.range(300).selectExpr("id", "nullif(id % 30, 7) AS person")
     members = spark.range(600).selectExpr("nullif(floor(sqrt(id)), 20) AS person", "id DIV 20 AS member")
