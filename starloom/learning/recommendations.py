@@ -3,12 +3,16 @@
 Every buyer's every product counts, whichever order it came in. A product's *companions* are all those that
 two or more of its buyers have too. A buyer of ``m`` products needs only the first ``m + k`` entries of any
 ranked list, because ``k`` of those are new to them; so the result is that of scoring every product.
+
+Pairs and offers far outnumber the purchases. So numbers stand in for the ids of buyers and products until the
+best offers are chosen, and offers travel to their buyer as lists rather than row by row.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.baskets import repeated_pairs
+from starloom.operators.broadcasts import broadcast_if_fits
 from starloom.operators.joins import skew_join
 from starloom.operators.ordered import sliced_window, sum_before
 from starloom.operators.rows import top_k_per_group, union_all
@@ -18,6 +22,8 @@ from starloom.storage.workspace import work_table
 # Added to a product's buyers, so that a coincidence among a few doesn't look like a rule.
 _DOUBT = 20
 _FIRST_TIER = 16
+# Up to this depth one task ranks a buyer's offers, of which there are at most its square.
+_ONE_TASK_DEPTH = 1024
 
 
 def owned_products(order_items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -41,22 +47,54 @@ def recommend(owned: DataFrame, k: int = 10) -> DataFrame:
     or, if that is more, the share of all buyers who have it (``best_seller``).
     """
     owned = work_table(owned.select("customer_unique_id", "product_id"), "owned-products")
-    depths = work_table(owned.groupBy("customer_unique_id").agg((F.count("*") + k).alias("depth")), "buyer-depths")
-    offers = [_companion_offers(owned, depths), _best_seller_offers(owned, depths)]
-    candidates = (
-        union_all([*offers, owned.withColumn("is_owned", F.lit(True))], allow_missing=True)
-        .groupBy("customer_unique_id", "product_id")
-        .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "is_owned")))
-        .where("is_owned IS NULL")
-        .withColumn("score", F.greatest("score", "popularity"))
-    )
-    return top_k_per_group(candidates, ["customer_unique_id"], "score", k, ["product_id"], "rank").selectExpr(
+    products = _number_products(owned)
+    product_ids = broadcast_if_fits(products.select("product", "product_id"), "product_id")
+    buyers = _number_buyers(skew_join(owned, product_ids, "product_id"), k)
+    buyer_count, deepest = buyers.select(F.count("*"), F.zeroifnull(F.max("depth"))).first()
+    lists = [_companion_offers(buyers, deepest), _best_seller_offers(buyers, products, buyer_count, deepest)]
+    bought = buyers.selectExpr("buyer", "depth", "products", "true AS is_owned")
+    offers = union_all([*lists, bought], allow_missing=True)
+
+    fits_task = F.col("depth") <= _ONE_TASK_DEPTH
+    best = _best_offers(offers.where(fits_task).drop("depth").repartition("buyer"), k)
+    if deepest > _ONE_TASK_DEPTH:
+        best = best.union(_best_offers(offers.where(~fits_task), k))
+    # A buyer has at most k rows, so a plain join can reuse their partitioning.
+    named = best.join(buyers.select("buyer", "customer_unique_id"), "buyer")
+    return skew_join(named, product_ids, "product").selectExpr(
         "customer_unique_id",
         "rank",
         "product_id",
         "score",
-        "if(score = popularity, 'best_seller', 'bought_together') AS reason",
+        "if(is_best_seller, 'best_seller', 'bought_together') AS reason",
+    )
+
+
+def _number_products(owned: DataFrame) -> DataFrame:
+    """Each product's ``count`` of buyers, and as ``product`` a number that sorts like its id."""
+    sales = owned.groupBy("product_id").count().orderBy("product_id")
+    return work_table(sales.withColumn("product", F.monotonically_increasing_id()), "numbered-products")
+
+
+def _number_buyers(owned: DataFrame, k: int) -> DataFrame:
+    """Each person's number as ``buyer``, their ``products``, and the ``depth`` to which they need a ranked list."""
+    baskets = owned.groupBy("customer_unique_id").agg(F.collect_list("product").alias("products"))
+    added = {"buyer": F.monotonically_increasing_id(), "depth": F.size("products") + k}
+    return work_table(baskets.withColumns(added), "numbered-buyers")
+
+
+def _best_offers(offers: DataFrame, k: int) -> DataFrame:
+    """Each buyer's ``k`` best among the listed products that they don't own."""
+    entries = offers.selectExpr("buyer", "is_owned", "score", "popularity", "posexplode(products) AS (place, product)")
+    highest = (F.max(F.get(name, "place")).alias(name) for name in ("score", "popularity"))
+    candidates = (
+        entries.groupBy("buyer", "product")
+        .agg(*highest, F.max("is_owned").alias("is_owned"))
+        .where("is_owned IS NULL")
+        .withColumn("score", F.greatest("score", "popularity"))
+        .selectExpr("buyer", "product", "score", "score <=> popularity AS is_best_seller")
     )
+    return top_k_per_group(candidates, ["buyer"], "score", k, ["product"], "rank")
 
 
 def _tier(place: Column) -> Column:
@@ -64,24 +102,37 @@ def _tier(place: Column) -> Column:
     return F.length(F.bin(F.floor(place / _FIRST_TIER) + 1))
 
 
-def _companion_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
-    """Each owned product's companions down to the buyer's depth. A join by tier never touches the deeper ones."""
-    companions = work_table(learn_companions(owned), "companions").withColumn("descending", -F.col("score"))
-    ranked = sliced_window(companions, ["anchor"], ["descending", "product_id"], place=sum_before(F.lit(1)))
+def _tier_lists(scored: DataFrame, group: list[str], deepest: int) -> DataFrame:
+    """Per group and ``tier``, the ``products`` from the best down, their ``scores``, and the place of the first."""
+    descending = scored.withColumn("descending", -F.col("score"))
+    ranked = sliced_window(descending, group, ["descending", "product"], place=sum_before(F.lit(1)))
+    return (
+        ranked.where(F.col("place") < deepest)
+        .groupBy(*group, _tier(F.col("place")).alias("tier"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "product", "score"))).alias("list"))
+        .selectExpr(*group, "tier", "list[0].place AS first_place", "list.product AS products", "list.score AS scores")
+    )
+
+
+def _down_to_depth(wanted: DataFrame, lists: DataFrame, group: list[str], measure: str) -> DataFrame:
+    """The lists that buyers want, cut at their depth. A join by tier never touches the deeper ones."""
     tiers = F.explode(F.sequence(F.lit(1), _tier(F.col("depth") - 1)))
-    wanted = skew_join(owned.withColumnRenamed("product_id", "anchor"), depths, "customer_unique_id")
-    tiered = ranked.withColumn("tier", _tier(F.col("place")))
-    return skew_join(wanted.withColumn("tier", tiers), tiered, ["anchor", "tier"])
+    length = "int(depth - first_place)"
+    return skew_join(wanted.withColumn("tier", tiers), lists, [*group, "tier"]).selectExpr(
+        "buyer", "depth", f"slice(products, 1, {length}) AS products", f"slice(scores, 1, {length}) AS {measure}"
+    )
+
 
+def _companion_offers(buyers: DataFrame, deepest: int) -> DataFrame:
+    """Each owned product's companions down to the buyer's depth."""
+    anchors = buyers.selectExpr("buyer", "depth", "explode(products) AS anchor")
+    learned = learn_companions(anchors.selectExpr("buyer AS customer_unique_id", "anchor AS product_id"))
+    companions = work_table(learned.withColumnRenamed("product_id", "product"), "companions")
+    return _down_to_depth(anchors, _tier_lists(companions, ["anchor"], deepest), ["anchor"], "score")
 
-def _best_seller_offers(owned: DataFrame, depths: DataFrame) -> DataFrame:
+
+def _best_seller_offers(buyers: DataFrame, products: DataFrame, buyer_count: int, deepest: int) -> DataFrame:
     """The best sellers down to each buyer's depth."""
-    buyers, deepest = depths.select(F.count("*"), F.max("depth")).first()
-    sales = owned.groupBy("product_id").count().withColumn("descending", -F.col("count"))
-    ranking = (
-        sliced_window(sales, [], ["descending", "product_id"], place=sum_before(F.lit(1)))
-        .where(F.col("place") < deepest)
-        .select("place", "product_id", (F.col("count") / buyers).alias("popularity"))
-    )
-    places = depths.selectExpr("customer_unique_id", "explode(sequence(0, depth - 1)) AS place")
-    return skew_join(places, work_table(ranking, "best-sellers"), "place")
+    shares = products.select("product", (F.col("count") / buyer_count).alias("score"))
+    lists = work_table(_tier_lists(shares, [], deepest), "best-sellers")
+    return _down_to_depth(buyers.select("buyer", "depth"), lists, [], "popularity")

@@ -76,3 +76,19 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text. Once the rows were collected, it is the one that adaptive execution chose."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """The bytes that collecting the rows writes to shuffles."""
+
+    def below(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())

@@ -16,7 +16,7 @@ from starloom.learning.repeat_purchase import predict_repeat_purchase
 from starloom.queries import learning
 from starloom.queries.sql import expand
 from starloom.sources.parquet import read_sources
-from tests.comparison import assert_matches_sql, assert_rows, connect
+from tests.comparison import assert_matches_sql, assert_rows, connect, shuffled_bytes
 
 FREIGHT_LINES = expand("""
     SELECT i.*, CASE WHEN freight_value IS NULL OR NOT isfinite(freight_value) THEN 'missing'
@@ -206,3 +206,23 @@ def test_purchases_in_separate_orders_teach_the_recommendations(spark):
     customers = lines.selectExpr("customer_id", "customer_unique_id", "'SP' AS customer_state")
     offers = recommend(owned_products(lines.select("order_id", "product_id"), orders, customers), k=1)
     assert offers.where("customer_unique_id = 'new'").first().product_id == "stove"
+
+
+def overlapping_baskets(spark, id_bytes):
+    """Made-up purchases: each of 100 buyers has 15 of 40 products, whose ids are random."""
+    chance, letters = random.Random(3), random.Random(4)
+    catalogue = [f"{number:02d}{letters.randbytes(id_bytes // 2).hex()}" for number in range(40)]
+    owned = [(f"u{n}", product) for n in range(100) for product in chance.sample(catalogue, 15)]
+    return spark.createDataFrame(owned, "customer_unique_id string, product_id string")
+
+
+def test_offers_are_shuffled_without_their_product_ids(spark, many_tasks):
+    short, long = (shuffled_bytes(recommend(overlapping_baskets(spark, id_bytes))) for id_bytes in (0, 2000))
+    assert long - short < 3 * 40 * 2000
+
+
+def test_a_buyer_who_is_ranked_in_several_tasks_gets_the_same_offers(spark, monkeypatch):
+    owned = overlapping_baskets(spark, 0).where("customer_unique_id < 'u5' OR product_id < '10'")
+    expected = recommend(owned).collect()
+    monkeypatch.setattr("starloom.learning.recommendations._ONE_TASK_DEPTH", 22)
+    assert_rows(recommend(owned), expected)
