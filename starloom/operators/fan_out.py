@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
+from starloom.operators.broadcasts import broadcast_if_fits
 from starloom.operators.joins import lookup, skew_join
 from starloom.storage.workspace import work_table
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 8) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows_per_salt: int = 8, small_right: bool = False
+) -> DataFrame:
     """An ``inner`` or ``left`` join in which no shuffled row has more than about ``rows_per_salt`` matches.
 
     A key's right rows are dealt to as many salts as that takes, and its left rows go to each of them. The
     deal is by a hash of all columns, so number exact copies if there may be many. ``right`` is read twice.
+    With ``small_right``, a right side without a crowded key is also measured, and broadcast if it fits.
     """
     crowded = right.groupBy(key).count().where(F.isnotnull(key) & (F.col("count") > rows_per_salt))
     salts = work_table(crowded.select(key, F.ceil(F.col("count") / rows_per_salt).alias("_salts")), "crowded-keys")
     if salts.isEmpty():
-        return skew_join(left, right, key, how)
+        return skew_join(left, broadcast_if_fits(right, key) if small_right else right, key, how)
     count = F.coalesce("_salts", F.lit(1))
     own_salt = F.pmod(F.hash(*map(quoted, right.columns)), count)
     dealt = lookup(right, salts, key, ["_salts"]).withColumn("_salt", own_salt)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import event_date
+from starloom.operators.broadcasts import broadcast_if_fits
 from starloom.operators.dimensions import DimensionSpec, attach_key
 from starloom.operators.fan_out import fan_out_join
 from starloom.operators.joins import skew_join
@@ -68,8 +69,10 @@ def resolve_goods(order_items: DataFrame, dimensions: Tables) -> DataFrame:
 
     A product has at most one member per category, but nothing bounds the addresses of a seller.
     """
-    with_products = skew_join(order_items, dimensions["dim_product"], "product_id", "left")
-    return fan_out_join(with_products, in_role(dimensions["dim_seller"], "seller"), "seller_id", "left")
+    products = broadcast_if_fits(dimensions["dim_product"], "product_id")
+    with_products = skew_join(order_items, products, "product_id", "left")
+    sellers = in_role(dimensions["dim_seller"], "seller")
+    return fan_out_join(with_products, sellers, "seller_id", "left", small_right=True)
 
 
 def resolve_lines(order_items: DataFrame, resolved_orders: DataFrame, dimensions: Tables) -> DataFrame:

@@ -7,19 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import line_total
-from starloom.functions.text import NO_LABEL
+from starloom.functions.text import NO_LABEL, quoted
+from starloom.operators.broadcasts import fits_broadcast
 from starloom.operators.joins import skew_join
 from starloom.operators.rows import Tables, session_of, top_k, top_k_per_group
 from starloom.plans.dimensions import DIMENSION_KEYS
 from starloom.plans.facts import in_role
 
+# From few members to many, because attributes that repeat often compress well in the shuffles that follow.
+# The calendar is too small to need a shuffle.
+_JOIN_ORDER = ("dim_seller", "dim_product", "dim_customer", "dim_date")
+_CATALOGUES = ("dim_seller", "dim_product")
+
 
 def star_join(model: Tables, dimensions: Sequence[str]) -> DataFrame:
-    """The sales fact with the attributes of some of its dimensions, joined by surrogate key."""
+    """The sales fact with the attributes of some of its dimensions, joined by surrogate key.
+
+    Sellers and products are broadcast if they fit, and then come last, so that no shuffle carries their attributes.
+    """
     sales = model["fact_sales"]
-    for name in dimensions:
-        sales = skew_join(sales, in_role(model[name], name.removeprefix("dim_")), DIMENSION_KEYS[name])
-    return sales
+    members = {name: in_role(model[name], name.removeprefix("dim_")) for name in dimensions}
+    attributes = (column for name, rows in members.items() for column in rows.columns if column != DIMENSION_KEYS[name])
+    columns = [*sales.columns, *attributes]
+    small = {name for name in members if name in _CATALOGUES and fits_broadcast(members[name], DIMENSION_KEYS[name])}
+    for name in sorted(members, key=lambda name: (name in small, _JOIN_ORDER.index(name))):
+        sales = skew_join(sales, F.broadcast(members[name]) if name in small else members[name], DIMENSION_KEYS[name])
+    return sales.select(*map(quoted, columns))
 
 
 def filter_report(sales: DataFrame, year: int | None, exclude: Sequence[str] = (NO_LABEL,)) -> DataFrame:

@@ -1,10 +1,13 @@
 """Between two full refreshes: what the later changes make of the sources, the dimensions and the stored fact."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import DimensionSpec, dimension_members, new_members
-from starloom.operators.joins import with_match, without_match
+from starloom.operators.dimensions import DimensionSpec, new_members
+from starloom.operators.joins import without_match
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.rows import Tables, latest_per_key, project, session_of, union_all
 from starloom.plans.dimensions import (
     BUSINESS_KEYS,
@@ -22,7 +25,7 @@ from starloom.plans.refresh import StepListener, read_model
 from starloom.quality.profile_store import new_run_id
 from starloom.sources.schemas import CHANGE_LOGS, CHANGE_ORDER
 from starloom.storage.releases import Releases
-from starloom.storage.sinks import write_table, write_tables
+from starloom.storage.sinks import side_by_side, write_table, write_tables
 from starloom.storage.workspace import work_table, work_tables
 
 # What makes a member of each dimension, under names that all five share.
@@ -93,23 +96,36 @@ def update_model(
             (SELLER, locate(current["sellers"], "seller_zip_code_prefix", built["dim_geolocation"])),
             (PRODUCT, categorize(current["products"], current["translation"])),
         )
-        moves = work_tables({spec.name: _moves(stored[spec.name], rows, spec) for spec, rows in described}, "members")
+        compared = {spec.name: _unshared(stored[spec.name], rows, spec) for spec, rows in described}
+        unshared = work_tables(compared, "unshared-members")
+        keyed = {spec.name: _moves(stored[spec.name], unshared[spec.name], spec) for spec, _ in described}
+        moves = work_tables(keyed, "members")
         built |= write_tables({name: _moved(stored[name], moves[name], DIMENSION_KEYS[name]) for name in moves}, folder)
         on_step("dimensions")
 
-        reached = work_table(_orders_reached(current, logs, moves), "reached-orders")
-        theirs = {name: with_match(current[name], reached, "order_id") for name in ("orders", "order_items")}
+        reached = KeyFilter(work_table(_orders_reached(current, logs, moves), "reached-orders"), ["order_id"])
+        # The few other lines among the candidates find no order, and so give no fact row.
+        lines = reached.candidates(current["order_items"])
+        theirs = {"orders": reached.with_match(current["orders"]), "order_items": lines}
         derived = fact_sales({**current, **theirs}, built, settings["customer_match"])
-        rows = without_match(stored["fact_sales"], reached, "order_id").union(derived)
+        rows = reached.without_match(stored["fact_sales"]).union(derived)
         built["fact_sales"] = write_table(rows, f"{folder}/fact_sales", settings["fact_partitions"])
         on_step("fact")
     return releases.release(run_id, built, settings=settings)
 
 
-def _moves(dimension: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _unshared(dimension: DataFrame, rows: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The members that only the dimension has, with their keys, and those that only ``rows`` have; in one shuffle."""
+    mentions = dimension.unionByName(project(rows, spec.attributes), allowMissingColumns=True)
+    is_current = F.bool_or(F.isnull(spec.key)).alias("is_current")
+    members = mentions.groupBy(*spec.attributes).agg(F.max(spec.key).alias(spec.key), is_current)
+    return members.where(F.isnull(spec.key) | ~F.col("is_current")).drop("is_current")
+
+
+def _moves(dimension: DataFrame, unshared: DataFrame, spec: DimensionSpec) -> DataFrame:
     """The keyed members that join a dimension (``is_new``) or leave it."""
-    gone = without_match(dimension, dimension_members(rows, spec), list(spec.attributes), nulls_match=True)
-    joining = new_members(dimension, rows, spec)
+    gone = unshared.where(F.isnotnull(spec.key))
+    joining = new_members(dimension, unshared.where(F.isnull(spec.key)), spec)
     return joining.withColumn("is_new", F.lit(True)).unionByName(gone.withColumn("is_new", F.lit(False)))
 
 
@@ -119,12 +135,17 @@ def _moved(dimension: DataFrame, moves: DataFrame, key: str) -> DataFrame:
 
 def _orders_reached(current: Tables, logs: Tables, moves: Tables) -> DataFrame:
     def touched(source: str, dimension: str) -> DataFrame:
-        return with_match(current[source], moves[dimension], BUSINESS_KEYS[dimension])
+        return KeyFilter(moves[dimension], [BUSINESS_KEYS[dimension]]).with_match(current[source])
 
     def ids(key: str, sources: list[str], *others: DataFrame) -> DataFrame:
         return union_all(rows.select(key) for rows in (*others, *(logs[name] for name in sources if name in logs)))
 
-    accounts = ids("customer_id", ["customers"], touched("customers", "dim_customer"))
-    by_account = with_match(current["orders"], accounts, "customer_id")
-    by_line = touched("order_items", "dim_product"), touched("order_items", "dim_seller")
+    by_person, *by_line = side_by_side(
+        session_of(current),
+        partial(touched, "customers", "dim_customer"),
+        partial(touched, "order_items", "dim_product"),
+        partial(touched, "order_items", "dim_seller"),
+    )
+    accounts = work_table(ids("customer_id", ["customers"], by_person), "reached-accounts")
+    by_account = KeyFilter(accounts, ["customer_id"]).with_match(current["orders"])
     return ids("order_id", ["orders", "order_items"], by_account, *by_line).distinct()

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import resolve_keys
 from starloom.operators.joins import skew_join
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.ordered import sliced_window, sum_before
 from starloom.operators.temporal import as_of_join
 from starloom.plans.dimensions import build_dimensions
 from starloom.plans.facts import build_model, resolve_goods, resolve_orders
 from starloom.plans.rejects import rejected_lines
+from starloom.plans.reports import star_join
 from starloom.queries import analytics, model
 from starloom.sources.parquet import read_sources
 from starloom.storage.sinks import write_table
-from tests.comparison import assert_rows, plan_of
+from tests.comparison import assert_rows, plan_of, shuffled_bytes
 from tests.settings import MANY_TASKS, SMALL_IS_LARGE
 
 ROWS = 90_000
@@ -156,3 +158,25 @@ def test_resolving_keys_by_salts_gives_the_rows_of_a_plain_join(spark, many_task
     rows = spark.range(300).selectExpr("id", "nullif(id % 30, 7) AS person")
     members = spark.range(600).selectExpr("nullif(floor(sqrt(id)), 20) AS person", "id DIV 20 AS member")
     assert_rows(resolve_keys(rows, {"person": members}), rows.join(members, "person", "left")["id", "person", "member"])
+
+
+@pytest.mark.parametrize("threshold, fits", [("16k", True), ("1k", False)])
+def test_lines_are_shuffled_only_for_catalogues_that_do_not_fit(hot_shop, configure, threshold, fits):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    dimensions = build_dimensions(hot_shop)
+    resolved = resolve_goods(hot_shop["order_items"].where("order_item_id < 2000"), dimensions)
+    fact = resolved.select("order_item_id", "product_key", "seller_key").checkpoint()
+    sales = star_join(dimensions | {"fact_sales": fact}, ["dim_product", "dim_seller"])
+    assert [shuffled_bytes(rows) == 0 for rows in (resolved, sales)] == [fits, fits]
+    assert sales.columns[:6] == [*fact.columns, "product_id", "category", "seller_id"]
+    assert_rows(sales, resolved.select(sales.columns))
+
+
+@pytest.mark.parametrize("count, most_candidates", [(None, 600), (0, 10_000)])
+def test_a_key_filter_matches_exactly_however_full_it_is(spark, many_tasks, count, most_candidates):
+    rows = spark.range(10_000).selectExpr("nullif(id % 5000, 7) AS key", "id")
+    keys = spark.range(300).selectExpr("nullif(int(id DIV 2), 9) AS key")
+    wanted = KeyFilter(keys, ["key"], count)
+    assert_rows(wanted.with_match(rows), rows.join(keys, "key", "left_semi"))
+    assert_rows(wanted.without_match(rows), rows.join(keys, "key", "left_anti"))
+    assert wanted.candidates(rows).count() <= most_candidates
