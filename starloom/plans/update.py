@@ -1,5 +1,6 @@
 """Between two full refreshes: what the later changes make of the sources, the dimensions and the stored fact."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,14 +50,20 @@ _MEMBERS = {
 
 
 def apply_logs(sources: Tables, logs: Tables) -> dict[str, DataFrame]:
-    """The sources after ``{source: change log}``: a key's latest change replaces its rows by one, or by none."""
-    current = dict(sources)
-    for name, changes in logs.items():
-        key = CHANGE_LOGS[name][1]
-        latest = latest_per_key(changes, key, CHANGE_ORDER)
-        live = latest.where("NOT is_deleted") if "is_deleted" in changes.columns else latest
-        current[name] = without_match(sources[name], changes, key).union(live.select(*sources[name].columns))
-    return current
+    """The sources after ``{source: change log}``: a key's latest change replaces its rows by one, or by none.
+
+    What the logs change is worked out once, into work tables. Reading a source then takes no shuffle.
+    """
+    applied = (partial(_apply_log, sources[name], changes, CHANGE_LOGS[name][1]) for name, changes in logs.items())
+    return {**sources, **dict(zip(logs, side_by_side(session_of(sources), *applied)))}
+
+
+def _apply_log(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    changed = KeyFilter(changes, key)
+    latest = latest_per_key(changes, key, CHANGE_ORDER)
+    live = latest.where("NOT is_deleted") if "is_deleted" in changes.columns else latest
+    replacements = without_match(changed.candidates(rows), changes, key).union(live.select(*rows.columns))
+    return changed.ruled_out(rows).union(work_table(replacements, "changed-rows"))
 
 
 def changed_members(earlier: Tables, later: Tables) -> DataFrame:

@@ -20,7 +20,7 @@ from starloom.queries.sql import statement
 from starloom.sources.parquet import read_sources, read_table
 from starloom.sources.schemas import TABLE_SCHEMAS
 from starloom.storage.tables import PartitionedTable
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, shuffled_bytes
 from tests.made_up import at, awkward_shop, rows_of, write_exports
 
 
@@ -143,3 +143,13 @@ def test_sample_gives_the_same_fact_rows_as_the_sources(spark, awkward_dir, tmp_
     assert_rows(shuffled["orders"], sample["orders"])
     expected = build_model(sources)["fact_sales"].join(sample["orders"], "order_id", "left_semi")
     assert_rows(build_model(sample)["fact_sales"].select(expected.columns), expected)
+
+
+def test_a_source_is_read_without_a_shuffle_once_its_log_is_applied(spark, many_tasks):
+    day = at("2018-01-01")
+    exported = [(f"o{n % 900}" if n else None, "c", "created", day) for n in range(1000)]
+    changed = [(order, "c", "shipped", day) for order in ("o1", "o500", "new")]
+    log = spark.createDataFrame([(n, *row, day, day) for n, row in enumerate(changed)], TABLE_SCHEMAS["order_changes"])
+    orders = apply_logs({"orders": spark.createDataFrame(exported, TABLE_SCHEMAS["orders"])}, {"orders": log})["orders"]
+    assert shuffled_bytes(orders) == 0
+    assert_rows(orders, [row for row in exported if row[0] not in ("o1", "o500")] + changed)
