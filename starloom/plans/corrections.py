@@ -8,7 +8,8 @@ line's latest change stand for it. So a batch's cost follows its lines and the e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import with_match, without_match
+from starloom.operators.joins import with_match
+from starloom.operators.key_filter import KeyFilter
 from starloom.operators.rows import Tables, latest_per_key, session_of, split_incomplete
 from starloom.plans.dimensions import DIMENSION_KEYS
 from starloom.plans.facts import FACT_COLUMNS, resolve_lines, resolve_orders
@@ -64,5 +65,5 @@ def _current(fact: AppendTable) -> DataFrame:
     corrections = fact.read_after(0)
     latest = latest_per_key(corrections.select(*_LINE, *CHANGE_ORDER), _LINE, CHANGE_ORDER)
     corrected, _ = split_incomplete(with_match(corrections, latest, "change_id"), FACT_COLUMNS)
-    rows = without_match(fact.read(0), corrections, _LINE).union(corrected)
+    rows = KeyFilter(corrections, _LINE).without_match(fact.read(0)).union(corrected)
     return rows.drop("changed_at").withColumnRenamed("change_id", "last_change_id")

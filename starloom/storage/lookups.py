@@ -4,10 +4,13 @@ Each file is sorted by a hash bucket of the key and cut into small pages. A look
 in a filter, and Parquet's page index skips all pages that hold none of them.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
+from starloom.operators.key_filter import KeyFilter
 from starloom.storage.sinks import read_stored
 from starloom.storage.workspace import work_table
 
@@ -32,8 +35,23 @@ def matching(stored: DataFrame, key: str, probes: DataFrame) -> DataFrame:
     keys = work_table(probes.select(key).distinct(), "wanted-keys")
     # At most 4,096 numbers, however many keys there are.
     buckets = keys.agg(F.collect_set(_bucket_of(key))).first()[0]
-    nearby = stored.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
-    return skew_join(nearby.drop(BUCKET), keys, key, "left_semi")
+    return skew_join(_in_buckets(stored, buckets), keys, key, "left_semi")
+
+
+def candidates_for(probes: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts such a table down to the rows whose key occurs in ``probes`` and a few others.
+
+    It takes no shuffle, and is enough for a table that is joined with the probes afterwards.
+    """
+    buckets, count = probes.agg(F.collect_set(_bucket_of(key)), F.approx_count_distinct(key)).first()
+    wanted = KeyFilter(probes, [key], count)
+    return lambda stored: wanted.candidates(_in_buckets(stored, buckets))
+
+
+def _in_buckets(stored: DataFrame, buckets: Sequence[int]) -> DataFrame:
+    if len(buckets) < _BUCKETS:
+        stored = stored.where(f"{BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+    return stored.drop(BUCKET)
 
 
 def _bucket_of(key: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.rows import Tables
 from starloom.storage.files import read_json, write_json
-from starloom.storage.lookups import matching, write_for_lookups
+from starloom.storage.lookups import candidates_for, write_for_lookups
 from starloom.storage.sinks import describe_tables, read_described, side_by_side, write_table
 from starloom.storage.workspace import work_scope
 
@@ -37,6 +37,8 @@ def standing_tables(
 
 
 def narrowed(standing: Tables, keys: Mapping[str, str], arrived: DataFrame) -> dict[str, DataFrame]:
-    """The standing tables, those in ``{table: key}`` cut down to the rows that a batch can match."""
-    lookups = (partial(matching, standing[name], key, arrived) for name, key in keys.items())
-    return {**standing, **dict(zip(keys, side_by_side(arrived.sparkSession, *lookups)))}
+    """The standing tables, those in ``{table: key}`` cut down to little more than the rows that a batch matches."""
+    columns = sorted(set(keys.values()))
+    lookups = (partial(candidates_for, arrived, key) for key in columns)
+    cuts = dict(zip(columns, side_by_side(arrived.sparkSession, *lookups)))
+    return {**standing, **{name: cuts[key](standing[name]) for name, key in keys.items()}}
