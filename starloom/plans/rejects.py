@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import line_total
 from starloom.operators.joins import flag_match, skew_join
-from starloom.operators.rows import Tables
+from starloom.operators.key_filter import KeyFilter
+from starloom.operators.rows import Tables, union_all
 from starloom.plans.dimensions import known_zips
 from starloom.plans.lines import account_orders, priced_lines, with_order
 from starloom.plans.weighted import member_weights, movers
@@ -40,6 +41,25 @@ def explain_rejects(order_items: DataFrame, faults: DataFrame, products: DataFra
     return lines.select(*order_items.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 
+def doubtful_lines(order_items: DataFrame, faults: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """All lines for which ``explain_rejects`` finds a reason, and a few others. Only distinct ids are shuffled."""
+    sound = {"order_id": faults.where("order_fault = ''"), "product_id": products, "seller_id": sellers}
+    # Distinct ids have no hot key, so a plain join can reuse their partitioning.
+    unsound = union_all(
+        order_items.select(key)
+        .distinct()
+        .join(table.select(key).distinct().withColumn("is_sound", F.lit(True)), key, "left")
+        .where("is_sound IS NULL")
+        .selectExpr(f"string({key}) AS id")
+        for key, table in sound.items()
+    )
+    ids, lines = KeyFilter(work_table(unsound, "unsound-ids"), ["id"]), order_items
+    for key in sound:
+        lines = ids.flag(lines, [key], f"_doubtful_{key}")
+    lacks_amount = (f"{name} IS NULL OR isnan({name})" for name in ("price", "freight_value"))
+    return lines.where(" OR ".join([*(f"_doubtful_{key}" for key in sound), *lacks_amount])).select(order_items.columns)
+
+
 def rejected_lines(sources: Tables) -> DataFrame:
     """The order lines of the sources that give no fact row, with their ``reason``."""
     faults = order_faults(sources["orders"], sources["customers"])

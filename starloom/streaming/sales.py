@@ -15,7 +15,7 @@ from starloom.operators.rows import Tables, split_incomplete
 from starloom.plans.facts import FACT_COLUMNS, resolve_lines, resolve_orders
 from starloom.plans.lines import dated_orders, priced_lines
 from starloom.plans.refresh import store_dimensions
-from starloom.plans.rejects import explain_rejects, order_faults
+from starloom.plans.rejects import doubtful_lines, explain_rejects, order_faults
 from starloom.plans.reports import best_categories_per_year, star_join
 from starloom.plans.weighted import member_weights, weighted_category_revenue
 from starloom.storage.lookups import BUCKET
@@ -59,7 +59,8 @@ def load_fact(order_items: DataFrame, sources: Tables, root: str, customer_match
     def store(lines: DataFrame, batch: int) -> None:
         tables = narrowed(standing, _FACT_LOOKUPS, lines)
         complete, _ = split_incomplete(resolve_lines(lines, tables["order_keys"], tables), FACT_COLUMNS)
-        rejected = explain_rejects(lines, tables["order_faults"], tables["dim_product"], tables["dim_seller"])
+        parents = tables["order_faults"], tables["dim_product"], tables["dim_seller"]
+        rejected = explain_rejects(doubtful_lines(lines, *parents), *parents)
         side_by_side(spark, partial(fact.append, complete, batch), partial(quarantine.append, rejected, batch))
 
     def read() -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from starloom.plans.rejects import explain_rejects
 from starloom.queries import streams
 from starloom.queries.sql import statement
 from starloom.sources.parquet import read_table, table_path
@@ -15,8 +16,8 @@ from starloom.sources.schemas import SOURCE_SCHEMAS
 from starloom.storage.files import Journal
 from starloom.storage.tables import LookupTable
 from starloom.streaming.sales import fact_quarantine
-from tests.comparison import assert_matches_sql
-from tests.made_up import awkward_shop, write_parquet
+from tests.comparison import assert_matches_sql, assert_rows
+from tests.made_up import MINIATURE_SHOP, awkward_shop, write_exports, write_parquet
 from tests.settings import SMALL_IS_LARGE
 
 STREAMED = {
@@ -141,3 +142,20 @@ def test_one_order_is_fetched_from_twenty_batches_without_reading_them(spark, ro
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() <= 25_000
     assert len({Path(file).parent for file in found.inputFiles() if "batch=" in file}) == 6
+
+
+def test_only_doubtful_lines_are_examined_for_the_quarantine(spark, tmp_path, monkeypatch):
+    sound = [("o1", number, "p1", "s1", 1.0, 1.0) for number in range(1000)]
+    faulty = [("lost", 1, "p1", "s1", 1.0, 1.0), ("o1", 1, None, "s1", 1.0, 1.0), ("o1", 1, "p1", "s1", 1.0, None)]
+    data_dir, root = write_exports(tmp_path, MINIATURE_SHOP | {"order_items": sound + faulty}), str(tmp_path / "load")
+    examined = []
+
+    def count_and_explain(lines, *parents):
+        examined.append(lines.count())
+        return explain_rejects(lines, *parents)
+
+    monkeypatch.setattr("starloom.streaming.sales.explain_rejects", count_and_explain)
+    assert streams.stream_fact_load(spark, data_dir, root).count() == len(sound)
+    assert examined == [len(faulty)]
+    quarantined = fact_quarantine(read_table(spark, data_dir, "order_items"), root).read()
+    assert_rows(quarantined, [(*line, why) for line, why in zip(faulty, ("no_order", "no_product", "no_freight"))])
